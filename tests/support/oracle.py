@@ -1,0 +1,50 @@
+"""Running SQL in DuckDB over a folder of raw tables, and comparing its result with Spark's."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.schemas import SCHEMAS
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return pa.table(connection.sql(sql))
+
+
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_table(rows.toArrow(), sql_result(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows in any order. Doubles may differ by the order of addition."""
+    assert _types(actual) == _types(expected), f"{_types(actual)} != {_types(expected)}"
+    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
+    for row, other in zip(got, wanted):
+        assert all(map(_same, row, other)), f"{row} != {other} ({len(got)} and {len(wanted)} rows)"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def _types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns.sort(key=lambda column: pa.types.is_floating(column.type))
+    rows = zip(*[column.to_pylist() for column in columns])
+    return sorted(rows, key=lambda row: [f"{v + 0.0:.6e}" if isinstance(v, float) else repr(v) for v in row])
+
+
+def _same(one, other) -> bool:
+    if isinstance(one, float) and isinstance(other, float) and math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-6):
+        return True
+    return repr(one) == repr(other)

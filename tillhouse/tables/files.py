@@ -1,0 +1,39 @@
+"""Small metadata files on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that may not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self, inside: str = ".") -> list[str]:
+        """The entries of the folder or of a subfolder, without hidden ones."""
+        entries = self._files.globStatus(self._to_path(self.path, f"{inside}/[^._]*"))
+        return sorted(entry.getPath().getName() for entry in entries or ())
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._to_path(self.path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all, by writing a draft and renaming it."""
+        final = self._to_path(self.path, name)
+        draft = self._to_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
