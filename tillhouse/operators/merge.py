@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import union_all
 from tillhouse.operators.skew import lookup
 from tillhouse.tables import Release, StoredTable
 
@@ -32,7 +31,7 @@ def merge(
     """
     table.spec.check_columns(incoming)
     table.spec.check_extends(base.spec)
-    keys = (incoming if retiring is None else retiring).select(F.col(key).alias("_key")).distinct()
+    keys = (incoming if retiring is None else retiring).select(F.col(key).alias("_key"))
     exposed_key = F.col(key) if only_where is None else F.when(only_where, F.col(key))
 
     exposed = base.read() if only_where is None else base.read().where(only_where)
@@ -41,4 +40,4 @@ def merge(
 
     survivors = lookup(base.read(losses).withColumn("_key", exposed_key), keys, "_key", "left_anti")
     notes = {**(notes or {}), "replaced_rows": sum(losses.values())}
-    return table.extend(base, union_all([incoming, survivors.drop("_key")]), dropping=losses, notes=notes)
+    return table.extend(base, incoming, losses, survivors.drop("_key"), notes)

@@ -58,8 +58,14 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how!r} join.")
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+
+    if how in ("left_semi", "left_anti"):
+        dimension = dimension.select(keys).distinct()
     searched = facts if typical_facts is None else typical_facts
-    hot = {} if fits_broadcast(dimension) or searched.isStreaming else hot_keys(searched, keys)
+    hashes_agree = facts.select(keys).dtypes == dimension.select(keys).dtypes
+    hot = hot_keys(searched, keys) if hashes_agree and not searched.isStreaming else {}
     if not hot:
         return facts.join(dimension, keys, how)
 

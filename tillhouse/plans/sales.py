@@ -51,19 +51,17 @@ def order_items(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     # With one array per field, Spark reads only the fields that a query goes on to use. Exploding
     # the structs themselves would always read all of them, and the names are most of the bytes.
-    arrays = orders.withColumns({f"_{f}": F.col("ordered_products")[f] for f in ("id", "name", "price", "qty")})
+    arrays = orders.selectExpr("*", *[f"ordered_products.{f} AS _{f}" for f in ("id", "name", "price", "qty")])
     # The outer form keeps Spark from computing the array a second time for an emptiness filter.
-    elements = arrays.select("*", F.posexplode_outer("_qty").alias("_index", "_quantity"))
-    index = F.col("_index")
-    unit_price, quantity = F.col("_price")[index].cast("double"), F.col("_quantity").cast("bigint")
-    return elements.where(index.isNotNull()).select(
+    elements = arrays.selectExpr("*", "posexplode_outer(_qty) AS (_index, _quantity)").where("_index IS NOT NULL")
+    return elements.selectExpr(
         *ORDER_COLUMNS,
-        F.col("_id")[index].cast("string").alias("product_id"),
-        F.col("_name")[index].cast("string").alias("product_name"),
-        unit_price.alias("unit_price"),
-        quantity.alias("quantity"),
-        (unit_price * quantity).alias("line_revenue"),
-        *[(index + 1).alias(name) if name == "line_no" else name for name in carry],
+        "string(_id[_index]) AS product_id",
+        "string(_name[_index]) AS product_name",
+        "double(_price[_index]) AS unit_price",
+        "bigint(_quantity) AS quantity",
+        "double(_price[_index]) * bigint(_quantity) AS line_revenue",
+        *["_index + 1 AS line_no" if name == "line_no" else f"`{name}`" for name in carry],
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.time import period_start, utc_date
 
@@ -120,10 +121,10 @@ class TableSpec:
         if unproven:
             has_null = " OR ".join(f"`{name}` IS NULL" for name in unproven)
             first_null = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in unproven])
-            offender = rows.where(has_null).select(first_null).first()
+            offender = rows.where(has_null).agg(F.min(first_null)).first()[0]
             if offender:
-                raise ContractViolation(self.name, "null_value", offender[0], "is required but holds a null")
-        return rows.select([F.col(f.name).alias(f.name, metadata={"comment": f.description}) for f in self.fields])
+                raise ContractViolation(self.name, "null_value", offender, "is required but holds a null")
+        return rows.to(StructType.fromDDL(self.ddl))
 
     def check_extends(self, stored: TableSpec) -> None:
         """Refuse to build on stored rows unless this contract only adds optional columns to theirs."""

@@ -86,25 +86,30 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> Release:
         """Publish `rows` as the whole table."""
-        return self.publish(self.latest(), self.spec, self._write(rows, self.spec), notes)
+        return self.publish(self.latest(), self.spec, self._write(self.spec.enforce(rows), self.spec), notes)
 
     def extend(
-        self, base: Release, rows: DataFrame, dropping: Collection[str] = (), notes: Mapping | None = None
+        self,
+        base: Release,
+        rows: DataFrame,
+        dropping: Collection[str] = (),
+        survivors: DataFrame | None = None,
+        notes: Mapping | None = None,
     ) -> Release:
-        """Publish `base` without the partitions in `dropping` and with `rows` added.
+        """Publish `base` with `rows` added, and without the partitions in `dropping` but for their `survivors`.
 
         All other files stay as they are, also when the contract has gained a column. So does the
         stored partitioning, which only a full replacement can change.
         """
-        self.spec.check_columns(rows)
         self.spec.check_extends(base.spec)
         spec = replace(self.spec, partitioning=base.spec.partitioning)
+        written = [spec.enforce(rows)] if survivors is None else [spec.enforce(rows), survivors]
         kept = {label: folders for label, folders in base.partitions.items() if label not in dropping}
         crowded = [label for label, folders in kept.items() if len(folders) >= MOST_FOLDERS_PER_PARTITION]
         if crowded:
-            rows = union_all([rows, base.read(crowded)])
+            written.append(base.read(crowded))
             kept = {label: folders for label, folders in kept.items() if label not in crowded}
-        for label, folders in self._write(rows, spec).items():
+        for label, folders in self._write(union_all(written), spec).items():
             kept[label] = kept.get(label, []) + folders
         return self.publish(base, spec, kept, notes)
 
@@ -123,7 +128,6 @@ class StoredTable:
         return _parse_release(self.spark, self.path, number, text)
 
     def _write(self, rows: DataFrame, spec: TableSpec) -> dict[str, list[str]]:
-        rows = spec.enforce(rows)
         name = uuid.uuid4().hex
         if spec.partitioning is None:
             rows.write.parquet(f"{self.path}/data/{name}")
