@@ -2,25 +2,31 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
+
+
 class Folder:
     """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = hadoop_path(spark, path)
 
     def names(self, inside: str = ".") -> list[str]:
         """The entries of the folder or of a subfolder, without hidden ones."""
-        entries = self._files.globStatus(self._to_path(self.path, f"{inside}/[^._]*"))
+        entries = self._files.globStatus(self._root.suffix(f"/{inside}/[^._]*"))
         return sorted(entry.getPath().getName() for entry in entries or ())
 
     def read(self, name: str) -> str:
         """The text of a file."""
-        stream = self._files.open(self._to_path(self.path, name))
+        stream = self._files.open(self._root.suffix(f"/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -28,8 +34,8 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, by writing a draft and renaming it."""
-        final = self._to_path(self.path, name)
-        draft = self._to_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
+        final = self._root.suffix(f"/{name}")
+        draft = final.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -1,4 +1,4 @@
-"""Keys derived from other columns."""
+"""Deriving keys from other columns, and counting them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "-"
 NULL_KEY_PART = "_null_"
 
+# 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def surrogate_key(*columns: str) -> Column:
     """A stable, never null key: the hex MD5 of the columns' text, in which a null keeps its place."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+
+
+def distinct_sketch(column: str) -> Column:
+    """An aggregate: a HyperLogLog sketch of the non-null values of a column of any type."""
+    # A sketch would ignore the empty text, which is a value like any other; its hash is counted.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)

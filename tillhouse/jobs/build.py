@@ -1,7 +1,8 @@
 """Building the tables of one domain and testing them, reusing whatever is still up to date.
 
-Each table is published together with a digest of what it was built from. A build skips the tables
-whose digest still holds, so a repeated build does nothing and a stopped one continues where it was.
+Each table is published together with the state of the inputs that it was built from. A build skips
+the tables whose inputs are still in that state, so a repeated build does nothing and a stopped one
+continues where it was.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.quality.rules import DataTest, Relations, run_tests
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,10 @@ class View:
     inputs: tuple[str, ...]
     revision: int = 1
 
+    @property
+    def definition(self) -> tuple:
+        return (self.revision,)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -87,6 +92,10 @@ class Table:
     def name(self) -> str:
         return self.spec.name
 
+    @property
+    def definition(self) -> tuple:
+        return (self.revision, self.spec)
+
 
 @dataclass(frozen=True)
 class Domain:
@@ -106,6 +115,10 @@ class Domain:
         inputs = self.models[name].inputs if name in self.models else ()
         return {name}.union(*map(self.lineage, inputs))
 
+    def dependants(self, names: Set[str]) -> list[str]:
+        """The tables that are, or derive from, one of the named models or inputs."""
+        return [table.name for table in self.tables if self.lineage(table.name) & names]
+
     def relations(self, inputs: Inputs) -> Relations:
         """A function from any name in the domain to its rows, derived afresh from `inputs`."""
 
@@ -142,16 +155,17 @@ class Outcome:
 
 def build(domain: Domain, run: Run) -> Outcome:
     """Bring the domain's tables and test results up to date. Failing tests are reported, not raised."""
-    tested_models = {name for test in domain.tests for name in test.reads}
-    lineages = {name: domain.lineage(name) for name in tested_models | {table.name for table in domain.tables}}
-    input_states = run.inputs.states(sorted(set().union(*lineages.values()) - domain.models.keys()))
-    states = {**input_states, **{name: model.revision for name, model in domain.models.items()}}
-    digests = {name: _digest({part: states[part] for part in lineage}) for name, lineage in lineages.items()}
-
-    notes = {table.name: {"built_from": _digest([digests[table.name], table.spec])} for table in domain.tables}
-    releases = {table.name: run.warehouse.table(table.spec).latest() for table in domain.tables}
-    current = {name for name, stored in releases.items() if stored and notes[name].items() <= stored.notes.items()}
-    outdated = [table for table in domain.tables if run.full_refresh or table.name not in current]
+    needed = {table.name for table in domain.tables} | {name for test in domain.tests for name in test.reads}
+    outside_inputs = set().union(*map(domain.lineage, needed)) - domain.models.keys()
+    input_states = run.inputs.states(sorted(outside_inputs))
+    origins = {name: _origin(domain, name, input_states) for name in needed}
+
+    earlier = {table.name: run.warehouse.table(table.spec).latest() for table in domain.tables}
+    outdated = [
+        table
+        for table in domain.tables
+        if run.full_refresh or not _is_current(earlier[table.name], origins[table.name])
+    ]
     log.info("%s: building %s", domain.name, ", ".join(table.name for table in outdated) or "nothing")
 
     # A broken promise to other domains stops the build before any table is written.
@@ -160,31 +174,43 @@ def build(domain: Domain, run: Run) -> Outcome:
         if table.spec.public:
             table.spec.check_columns(derived(table.name))
 
-    def store(table: Table) -> Release:
-        return table.store(run, table, derived(table.name), notes[table.name])
+    def store(table: Table) -> tuple[str, Release]:
+        return table.name, table.store(run, table, derived(table.name), origins[table.name])
+
+    releases = earlier | dict(concurrently(run.warehouse.spark, [partial(store, table) for table in outdated]))
+    built = frozenset(name for name, release in releases.items() if release != earlier[name])
 
-    stored = {release.spec.name: release for release in side_by_side(run.warehouse.spark, store, outdated)}
-    built = frozenset(name for name, release in stored.items() if release != releases[name])
-    releases |= stored
+    def stored_or_derived(name: str) -> DataFrame:
+        return releases[name].read() if name in releases else derived(name)
 
-    tested = _update_test_results(
-        domain.tests,
-        run.warehouse,
-        lambda name: releases[name].read() if name in releases else derived(name),
-        digests | {name: _digest(release.partitions) for name, release in releases.items()},
-    )
+    contents = origins | {name: release.partitions for name, release in releases.items()}
+    tested = _update_test_results(domain.tests, run.warehouse, stored_or_derived, contents)
     return Outcome(releases, built, tested, input_states)
 
 
+def _origin(domain: Domain, name: str, input_states: Mapping[str, object]) -> dict:
+    """What a model's rows depend on: the state of its outside inputs, and the definitions on the way."""
+    lineage = domain.lineage(name)
+    definitions = {model.name: model.definition for model in domain.models.values() if model.name in lineage}
+    return {
+        "input_states": {source: state for source, state in input_states.items() if source in lineage},
+        "definition": _digest(definitions),
+    }
+
+
+def _is_current(stored: Release | None, origin: Mapping) -> bool:
+    return stored is not None and all(stored.notes.get(part) == value for part, value in origin.items())
+
+
 def _update_test_results(
-    tests: Iterable[DataTest], warehouse: Warehouse, relation: Relations, digests: Mapping[str, str]
+    tests: Sequence[DataTest], warehouse: Warehouse, relation: Relations, contents: Mapping[str, object]
 ) -> frozenset[str]:
     """Test the models whose rows, parents or tests changed since their results were stored."""
     suites = {test.model: [other for other in tests if other.model == test.model] for test in tests}
     if not suites:
         return frozenset()
     covers = {
-        model: _digest([(test, [digests[name] for name in test.reads]) for test in suite])
+        model: _digest([(test, [contents[name] for name in test.reads]) for test in suite])
         for model, suite in suites.items()
     }
     table = warehouse.table(TEST_RESULTS)

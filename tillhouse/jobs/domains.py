@@ -1,6 +1,9 @@
 """The three domains. The platform turns raw loads into published tables; the others build on those."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +13,15 @@ from tillhouse.jobs.sales_loads import load_sales
 from tillhouse.jobs.snapshots import CUSTOMERS_SNAPSHOT, live_customers, take_snapshot
 from tillhouse.plans import business, customers, finance, marketing, sales, staging
 from tillhouse.quality import suites
-from tillhouse.tables import Release
+from tillhouse.tables import Partitioning, Release
 
 
-def _merge_new_lines(run: Run, model: Table, lines: DataFrame, notes: Mapping) -> Release:
+def _merge_new_lines(
+    run: Run, model: Table, lines: DataFrame, notes: Mapping, lookback: timedelta = timedelta(0)
+) -> Release:
     if run.full_refresh:
         return store_whole(run, model, lines, notes)
-    return load_sales(run.warehouse, lines, spec=model.spec, notes=notes)
+    return load_sales(run.warehouse, lines, lookback, model.spec, notes)
 
 
 def _extend_history(run: Run, model: Table, records: DataFrame, notes: Mapping) -> Release:
@@ -26,9 +31,8 @@ def _extend_history(run: Run, model: Table, records: DataFrame, notes: Mapping)
 def _refresh_changed_days(run: Run, model: Table, rows: DataFrame, notes: Mapping) -> Release:
     view = run.warehouse.table(model.spec)
     stored = view.latest()
-    in_full = run.full_refresh or stored is None or stored.notes.get("revision") != model.revision
-    fact = run.inputs.release(*model.inputs)
-    return refresh_by_day(view, fact, model.derive, in_full, {**notes, "revision": model.revision})
+    in_full = run.full_refresh or stored is None or stored.notes.get("definition") != notes["definition"]
+    return refresh_by_day(view, run.inputs.release(*model.inputs), model.derive, in_full, notes)
 
 
 STAGING = (
@@ -84,3 +88,21 @@ FINANCE = Domain(
 )
 
 CONSUMERS = (MARKETING, FINANCE)
+
+DOMAINS = {domain.name: domain for domain in (PLATFORM, *CONSUMERS)}
+
+# All models as one graph, for following lineage across domains. It is never built.
+ALL_MODELS = Domain(
+    "all",
+    views=tuple(view for domain in DOMAINS.values() for view in domain.views),
+    tables=tuple(table for domain in DOMAINS.values() for table in domain.tables),
+)
+
+
+def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str = "month") -> Domain:
+    """The platform with a lookback for the sales load, and the sales fact partitioned by another period.
+
+    A merge rewrites the partitions that lose a line, so very large facts do better by day.
+    """
+    spec = replace(sales.FCT_SALES, partitioning=Partitioning("order_datetime", sales_grain))
+    return PLATFORM.changing(spec.name, spec=spec, store=partial(_merge_new_lines, lookback=lookback))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.frames import literal_rows, union_all
 from tillhouse.functions.time import as_utc
 from tillhouse.jobs.build import Domain, Outcome, Run, build
-from tillhouse.jobs.domains import CONSUMERS, PLATFORM, STAGING
+from tillhouse.jobs.domains import ALL_MODELS, CONSUMERS, PLATFORM, STAGING
 from tillhouse.jobs.published import Published
 from tillhouse.quality.freshness import SOURCE_FRESHNESS, freshness
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently
 from tillhouse.sources import Sources
 from tillhouse.tables import Release, Warehouse
 
@@ -49,7 +50,8 @@ def run_production(
         return domain.name, build_consumer(domain, producer, warehouse.area(domain.name), run_at, full_refresh)
 
     produced = build_platform(sources, producer, run_at, full_refresh, platform)
-    return {platform.name: produced, **dict(side_by_side(sources.spark, consume, CONSUMERS))}
+    consumed = concurrently(sources.spark, [partial(consume, domain) for domain in CONSUMERS])
+    return {platform.name: produced, **dict(consumed)}
 
 
 def build_trial(
@@ -65,7 +67,7 @@ def build_trial(
     `changes` maps model names to their new logic. Unaffected inputs are read from production, which
     is never written. Returns each built table's row count and its revenue on both sides.
     """
-    unknown = changes.keys() - {name for domain in (PLATFORM, *CONSUMERS) for name in domain.models}
+    unknown = changes.keys() - ALL_MODELS.models.keys()
     if unknown or not changes:
         raise ValueError(f"A trial needs changes to known models, not to {sorted(unknown)}.")
     if trial.location == production.location:
@@ -74,13 +76,15 @@ def build_trial(
     def try_out(domain: Domain, inputs: Sources | Published, affected: set[str]) -> Mapping[str, Release]:
         for name, derive in changes.items():
             domain = domain.changing(name, derive=derive)
-        selected = [table.name for table in domain.tables if domain.lineage(table.name) & affected]
+        selected = domain.dependants(affected)
         run = Run(inputs, trial.area(domain.name), run_at, full_refresh=True)
         return build(domain.only(*selected, tested=tested), run).releases if selected else {}
 
     produced = try_out(PLATFORM, sources, set(changes))
     published = Published(production.area(PLATFORM.name), stand_ins=produced)
-    consumed = side_by_side(sources.spark, lambda d: try_out(d, published, {*changes, *produced}), CONSUMERS)
+    consumed = concurrently(
+        sources.spark, [partial(try_out, domain, published, {*changes, *produced}) for domain in CONSUMERS]
+    )
 
     sides = [
         totals(release).select("*", F.lit(release is candidate).alias("is_candidate"))

@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import MICROS_PER_SECOND, as_utc, instant
-from tillhouse.operators.latest import repeated_keys, split_surplus
+from tillhouse.operators.latest import contested_keys, repeated_keys, split_surplus
 from tillhouse.operators.merge import merge
 from tillhouse.plans.sales import FCT_SALES, LINE_KEY
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
+from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,13 +80,14 @@ def load_sales(
 
     mark = high_water_mark(base)
     is_new = F.col("order_datetime") > F.timestamp_micros(F.lit(mark - lookback // timedelta(microseconds=1)))
-    selected = materialize(lines.where(is_new), "new-lines")
-    notes = {**(notes or {}), "watermark": mark, "selected_rows": selected.count(), "replaced_rows": 0}
-    log.info("Merging %d lines into %s", notes["selected_rows"], table.path)
-    if not notes["selected_rows"]:
-        return table.extend(base, selected, notes=notes)
-    _report_repeats(warehouse, selected)
-    return merge(table, base, selected, LINE_KEY, notes=notes)
+    staged = table.stage(base, lines.where(is_new))
+    selected = staged.read()
+    if not staged.partitions:
+        return table.extend(base, [], notes={**(notes or {}), "watermark": mark, "selected_rows": 0})
+
+    count, _ = concurrently(warehouse.spark, [selected.count, partial(_report_repeats, warehouse, selected)])
+    log.info("Merging %d lines into %s", count, table.path)
+    return merge(table, base, staged, LINE_KEY, notes={**(notes or {}), "watermark": mark, "selected_rows": count})
 
 
 def high_water_mark(fact: Release) -> int:
@@ -102,17 +105,15 @@ def upsert_sales(warehouse: Warehouse, numbered_lines: DataFrame, batch: str) ->
     """
     table = warehouse.table(FCT_SALES)
     FCT_SALES.check_columns(numbered_lines.drop("line_no"))
-    merit = F.struct("quantity", "sales_order_id", (-F.col("line_no")).alias("earliness"))
-    winners, surplus = split_surplus(materialize(numbered_lines, "offered-lines"), LINE_KEY, merit)
-
-    set_aside = warehouse.table(SURPLUS_LINES)
-    earlier = set_aside.latest_or_empty()
-    if earlier.notes.get("batch") != batch:
-        set_aside.extend(earlier, surplus.withColumn("batch", F.lit(batch)), notes={"batch": batch})
-
-    base = table.latest()
-    winners = winners.drop("line_no")
-    return merge(table, base, winners, LINE_KEY) if base else table.replace(winners)
+    priority = F.struct("quantity", "sales_order_id", (-F.col("line_no")).alias("negated_line_no"))
+    with temporary(contested_keys(numbered_lines, LINE_KEY, priority), "contested-keys") as contested:
+        winners, surplus = split_surplus(numbered_lines, contested, LINE_KEY, priority)
+        _set_aside(warehouse, surplus, batch)
+        base = table.latest()
+        if base is None:
+            return table.replace(winners.drop("line_no"))
+        staged = table.stage(base, winners.drop("line_no"))
+    return merge(table, base, staged, LINE_KEY)
 
 
 def run_scheduled_load(warehouse: Warehouse, lines: DataFrame, run_at: datetime) -> Release:
@@ -143,7 +144,15 @@ def _log_latest_run(warehouse: Warehouse) -> Release:
         F.count("*").alias("stored_lines"),
         F.sum("line_revenue").alias("stored_revenue"),
     )
-    return table.extend(run_log, entry, notes={"run_at": run_at})
+    return table.append(run_log, entry, {"run_at": run_at})
+
+
+def _set_aside(warehouse: Warehouse, surplus: DataFrame, batch: str) -> None:
+    """Store a batch's surplus lines, unless an attempt that stopped later on has done so."""
+    table = warehouse.table(SURPLUS_LINES)
+    earlier = table.latest_or_empty()
+    if earlier.notes.get("batch") != batch:
+        table.append(earlier, surplus.withColumn("batch", F.lit(batch)), {"batch": batch})
 
 
 def _report_repeats(warehouse: Warehouse, lines: DataFrame) -> None:

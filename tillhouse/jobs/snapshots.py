@@ -90,4 +90,4 @@ def take_snapshot(
     if base is None:
         return table.replace(first_versions(records, run_at), notes)
     versions = advance_versions(base.read([UNDATED]), records, key, tracked, run_at, close_missing)
-    return table.extend(base, versions, dropping=[UNDATED], notes=notes)
+    return table.extend(base, [table.stage(base, versions)], dropping=[UNDATED], notes=notes)

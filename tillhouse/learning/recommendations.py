@@ -37,10 +37,10 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
     # further down can beat those. So these candidates always hold the exact best ones.
     wanted = profiles.select(
         BUSINESS_KEY,
-        F.explode(F.array("circle", F.lit(EVERYONE))).alias("circle"),
+        F.explode(F.array("peer_group", F.lit(EVERYONE))).alias("peer_group"),
         F.explode(F.sequence(F.lit(0), F.col("owned") + (count - 1))).alias("place"),
     )
-    offers = lookup(wanted, rankings, ["circle", "place"]).select(BUSINESS_KEY, "product_id", "score")
+    offers = lookup(wanted, rankings, ["peer_group", "place"]).select(BUSINESS_KEY, "product_id", "score")
     eligible = (
         union_all([offers, purchases])
         .groupBy(BUSINESS_KEY, "product_id")
@@ -56,27 +56,30 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
 
 
 def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each customer's `circle` of peers and number of `owned` products, and each circle's ranking."""
+    """Each customer's `peer_group` and number of `owned` products, and each group's ranking."""
     buyers = F.count("*")
-    popularity = history.groupBy("product_id").agg(buyers.alias("buyers"), (1 - 1 / F.log2(buyers + 1)).alias("fame"))
+    popularity = history.groupBy("product_id").agg(
+        buyers.alias("buyers"), (1 - 1 / F.log2(buyers + 1)).alias("popularity")
+    )
     popularity = materialize(popularity, "product-popularity")
 
-    # Weighting by buyers favours well-known products, whose circles are large enough to learn from.
+    # Weighting by buyers favours well-known products, whose peer groups are large enough to learn from.
     favourite = F.max(F.struct(F.col("past_lines") * F.col("buyers"), "product_id"))["product_id"]
     profiles = (
         lookup(history, popularity, "product_id")
         .groupBy(BUSINESS_KEY)
-        .agg(F.concat(F.lit("fans of "), favourite).alias("circle"), F.count("*").alias("owned"))
+        .agg(F.concat(F.lit("buyers of "), favourite).alias("peer_group"), F.count("*").alias("owned"))
     )
     profiles = materialize(profiles, "customer-profiles")
 
-    peers = lookup(history, profiles, BUSINESS_KEY).groupBy("circle", "product_id").agg(buyers.alias("peers"))
+    peers = lookup(history, profiles, BUSINESS_KEY).groupBy("peer_group", "product_id").agg(buyers.alias("peers"))
     scores = union_all(
         [
             lookup(peers, popularity, "product_id"),
-            popularity.withColumns({"circle": F.lit(EVERYONE), "peers": F.lit(0)}),
+            popularity.withColumns({"peer_group": F.lit(EVERYONE), "peers": F.lit(0)}),
         ]
-    ).select("circle", "product_id", (F.col("peers") + F.col("fame")).alias("score"))
-    scores = materialize(scores, "product-scores").withColumn("worseness", -F.col("score"))
-    ranked = OrderedGroups.of(scores, ["circle"], ["worseness", "product_id"]).with_sum_before("place", F.lit(1))
-    return profiles, materialize(ranked.rows.drop("worseness"), "product-rankings")
+    ).select("peer_group", "product_id", (F.col("peers") + F.col("popularity")).alias("score"))
+    scores = materialize(scores, "product-scores").withColumn("negated_score", -F.col("score"))
+    best_first = OrderedGroups.of(scores, ["peer_group"], ["negated_score", "product_id"])
+    ranked = best_first.with_sum_before("place", F.lit(1)).rows.drop("negated_score")
+    return profiles, materialize(ranked, "product-rankings")

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import distinct_sketch
 from tillhouse.functions.numbers import is_finite
 from tillhouse.functions.time import periods_of, utc_date, utc_month
 from tillhouse.plans.customers import REGION, with_customer
 from tillhouse.tables import Field, TableSpec
 
-# 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
-SKETCH_BITS = 14
-
 BASKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 DAILY_SALES_SKETCHES = TableSpec(
@@ -36,18 +34,13 @@ def daily_sketches(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(utc_date("order_datetime").alias("order_date"), "region")
         .agg(
             F.sum("line_revenue").alias("total_revenue"),
-            _sketch("order_number").alias("orders"),
-            _sketch("customer_id").alias("customers"),
+            distinct_sketch("order_number").alias("orders"),
+            distinct_sketch("customer_id").alias("customers"),
         )
         .where(F.col("order_date").isNotNull())
     )
 
 
-def _sketch(column: str) -> Column:
-    # A sketch would ignore the empty text, which is a value like any other; its hash is counted.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
-
-
 def estimate_by_grain(sketches: DataFrame, grains: Sequence[str] = ("week", "month", "year")) -> DataFrame:
     """Exact revenue and estimated orders and customers per period and region, from the summaries alone."""
     return (

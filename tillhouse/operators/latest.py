@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
 
 
 class BrokenKey(ValueError):
@@ -58,14 +57,18 @@ def require_unique(rows: DataFrame, *key: str) -> None:
         raise BrokenKey(f"{', '.join(key)} must identify each row, but there is {offender.asDict()}.")
 
 
-def split_surplus(rows: DataFrame, key: str, merit: Column) -> tuple[DataFrame, DataFrame]:
-    """The row with the greatest `merit` of each key, and all other rows.
+def contested_keys(rows: DataFrame, key: str, priority: Column) -> DataFrame:
+    """The keys that have several rows, each with the greatest `priority` among them as `best`."""
+    counted = rows.groupBy(key).agg(F.max(priority).alias("best"), F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1).drop("row_count")
 
-    `merit` must differ between the rows of a key. Only key and merit are shuffled to find the
-    winners, and only the contested keys are joined back.
+
+def split_surplus(rows: DataFrame, contested: DataFrame, key: str, priority: Column) -> tuple[DataFrame, DataFrame]:
+    """The row with the greatest `priority` of each key, and all other rows, given their `contested_keys`.
+
+    `priority` must differ between the rows of a key. While the contested keys fit a broadcast, the
+    rows themselves are never shuffled.
     """
-    contests = rows.groupBy(key).agg(F.max(merit).alias("_best"), F.count("*").alias("_rows"))
-    winners = materialize(contests.where(F.col("_rows") > 1).drop("_rows"), "contested-keys")
-    judged = lookup(rows, winners, key, "left")
-    wins = F.col("_best").isNull() | (merit == F.col("_best"))
+    judged = lookup(rows, contested.withColumnRenamed("best", "_best"), key, "left")
+    wins = F.col("_best").isNull() | (priority == F.col("_best"))
     return judged.where(wins).select(rows.columns), judged.where(~wins).select(rows.columns)

@@ -5,39 +5,45 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup
-from tillhouse.tables import Release, StoredTable
+from tillhouse.operators.skew import fits_broadcast, lookup
+from tillhouse.scratch import temporary
+from tillhouse.tables import Release, StoredTable, Written
 
 
 def merge(
     table: StoredTable,
     base: Release,
-    incoming: DataFrame,
+    incoming: Written,
     key: str,
     *,
     retiring: DataFrame | None = None,
     only_where: Column | None = None,
     notes: Mapping | None = None,
 ) -> Release:
-    """Publish `base` with all rows of the incoming keys replaced by the incoming rows.
+    """Publish `base` with all rows of the incoming keys replaced by the staged `incoming` rows.
 
     A key may have several rows on either side. `retiring` holds the keys whose stored rows give way,
     if these are more than the incoming ones; `only_where` protects the stored rows that don't meet
     it. Merging the same rows again changes nothing. The release notes count the `replaced_rows`.
 
-    A scan of the key column finds the partitions that lose a row, and only those are rewritten. So a
-    row that moves to another partition leaves no copy behind, and new keys are simply appended.
-    `incoming` is read more than once and should be cheap to read.
+    A scan of the key column finds the stored keys that are replaced, and only their partitions are
+    rewritten. So a row that moves to another partition leaves no copy behind, and a load of new keys
+    rewrites nothing. Replaced keys are usually far fewer than incoming ones; while they fit a
+    broadcast, the rewritten rows are not shuffled at all.
     """
-    table.spec.check_columns(incoming)
-    table.spec.check_extends(base.spec)
-    keys = (incoming if retiring is None else retiring).select(F.col(key).alias("_key"))
-    exposed_key = F.col(key) if only_where is None else F.when(only_where, F.col(key))
-
+    keys = (incoming.read() if retiring is None else retiring).select(F.col(key).alias("_key"))
     exposed = base.read() if only_where is None else base.read().where(only_where)
     located = exposed.select(F.col(key).alias("_key"), base.partition_label().alias("partition"))
-    losses = dict(lookup(located, keys, "_key", "left_semi").groupBy("partition").count().collect())
-
-    survivors = lookup(base.read(losses).withColumn("_key", exposed_key), keys, "_key", "left_anti")
-    notes = {**(notes or {}), "replaced_rows": sum(losses.values())}
-    return table.extend(base, incoming, losses, survivors.drop("_key"), notes)
+    matches = lookup(located, keys, "_key", "left_semi").groupBy("_key", "partition").count()
+
+    with temporary(matches, "replaced-keys") as replaced:
+        losses = dict(replaced.groupBy("partition").sum("count").collect())
+        notes = {**(notes or {}), "replaced_rows": sum(losses.values())}
+        if not losses:
+            return table.extend(base, [incoming], notes=notes)
+
+        replaced_keys = replaced.select("_key")
+        exposed_key = F.col(key) if only_where is None else F.when(only_where, F.col(key))
+        survivors = lookup(base.read(losses).withColumn("_key", exposed_key), replaced_keys, "_key", "left_anti")
+        kept = table.rewrite(base, survivors.drop("_key"), regroup=not fits_broadcast(replaced_keys))
+    return table.extend(base, [kept, incoming], dropping=losses, notes=notes)

@@ -1,13 +1,16 @@
 """Finding the keys that hold a large share of all rows, and joining on them without a straggler."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
 
+LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
+
+# Hot keys are found from a random draw of rows whose size depends on the cluster, not on the data.
 DRAWS_PER_TASK = 16
 MOST_DRAWS = 32_768
 DRAWS_OF_A_HOT_KEY = 8
@@ -19,26 +22,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], values: dict[str, Column] | None = None) -> dict[int, list]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column] | None = None
+) -> dict[int, list[dict]]:
     """The `xxhash64` of each key that would fill half a task or more, with `values` from its drawn rows.
 
-    A fixed number of rows is drawn at random in one pass: each row enters one lottery, and each
-    lottery has one winner. The number of a key's winners measures its share. The draws only decide
-    how work is spread, never what a result holds.
+    Each row falls into one of a fixed number of slots at random, and one random row of each slot is
+    drawn, in a single pass. How often a key is drawn measures its share. The draw only decides how
+    work is spread, never what a result holds.
     """
     values = values or {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = rows.select(
+    slotted = rows.select(
         F.xxhash64(*keys).alias("key_hash"),
         *[value.alias(name) for name, value in values.items()],
-        (F.rand(1) * min(tasks * DRAWS_PER_TASK, MOST_DRAWS)).cast("int").alias("lottery"),
-        F.rand(2**32).alias("ticket"),
+        (F.rand(1) * min(tasks * DRAWS_PER_TASK, MOST_DRAWS)).cast("int").alias("slot"),
+        F.rand(2**32).alias("chance"),
     )
-    winners = entries.groupBy("lottery").agg(*[F.min_by(c, "ticket").alias(c) for c in ("key_hash", *values)])
+    drawn = slotted.groupBy("slot").agg(*[F.min_by(name, "chance").alias(name) for name in ("key_hash", *values)])
     draws = defaultdict(list)
-    for winner in winners.collect():
-        draws[winner.key_hash].append({name: winner[name] for name in values})
-    return {key_hash: drawn for key_hash, drawn in draws.items() if len(drawn) >= DRAWS_OF_A_HOT_KEY}
+    for row in drawn.collect():
+        draws[row.key_hash].append({name: row[name] for name in values})
+    return {key_hash: found for key_hash, found in draws.items() if len(found) >= DRAWS_OF_A_HOT_KEY}
 
 
 def lookup(
@@ -55,8 +60,8 @@ def lookup(
     those keys' dimension rows are repeated. A stream can't be searched for hot keys, so it passes
     `typical_facts` in its place.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup can't be a {how!r} join.")
+    if how not in LOOKUP_KINDS:
+        raise ValueError(f"A lookup can't be a {how!r} join; choose from {', '.join(LOOKUP_KINDS)}.")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
@@ -68,8 +73,13 @@ def lookup(
     hot = hot_keys(searched, keys) if hashes_agree and not searched.isStreaming else {}
     if not hot:
         return facts.join(dimension, keys, how)
+    return _salted_join(facts, dimension, keys, how, {key_hash: len(found) for key_hash, found in hot.items()})
+
 
-    counts = [{"_hash": key_hash, "_salts": len(drawn)} for key_hash, drawn in hot.items()]
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, salts_of: Mapping[int, int]
+) -> DataFrame:
+    counts = [{"_hash": key_hash, "_salts": salts} for key_hash, salts in salts_of.items()]
     salt_counts = F.broadcast(literal_rows(facts.sparkSession, counts, "_hash bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 

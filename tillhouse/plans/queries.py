@@ -61,7 +61,7 @@ def stg_ret_orders_text(
     warehouse = Warehouse(spark, target)
     orders = TableSpec.fitting("typed_text_orders", "Business orders converted from text.", accepted)
     quarantine = TableSpec.fitting("rejected_text_orders", "Orders with unreadable values, and their text.", rejected)
-    stored = [warehouse.table(orders).replace(accepted), warehouse.table(quarantine).replace(rejected)]
+    stored = warehouse.replace_all({orders: accepted, quarantine: rejected})
     return union_all(release.read() for release in stored).drop("raw")
 
 
@@ -96,8 +96,10 @@ def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None)
     """Publish the customer dimension, and set aside the records without a business key."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
     unkeyed = customers.unkeyed_customers(staging.stg_customers(sources.read("customers")))
-    warehouse.table(customers.UNKEYED_CUSTOMERS).replace(unkeyed)
-    return warehouse.table(customers.DIM_CUSTOMERS).replace(customers.customer_dimension(sources)).read()
+    dimension, _ = warehouse.replace_all(
+        {customers.DIM_CUSTOMERS: customers.customer_dimension(sources), customers.UNKEYED_CUSTOMERS: unkeyed}
+    )
+    return dimension.read()
 
 
 def dim_loyalty_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -13,8 +13,10 @@ from tillhouse.jobs.domains import PLATFORM
 from tillhouse.operators.diff import diff_rows
 from tillhouse.plans.customers import BUSINESS_KEY, customer_dimension
 from tillhouse.plans.sales import LINE_KEY
-from tillhouse.quality import audits, suites
+from tillhouse.plans.staging import stg_sales_orders
+from tillhouse.quality import audits, duplicates, lateness, suites
 from tillhouse.quality.freshness import freshness
+from tillhouse.quality.profile import profile
 from tillhouse.quality.rules import AcceptedRange, DataTest, Relations, Unique, run_tests
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import CORE_SOURCES
@@ -124,6 +126,38 @@ def dim_customers_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_rows(customer_dimension(sources), customer_dimension(sources.synced()), BUSINESS_KEY)
 
 
+def check_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop orders that were sent again under a new id, with the revenue that they count twice."""
+    return duplicates.resent_orders(_models(spark, data_dir)("stg_sales_orders"))
+
+
+def check_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The support tickets and business accounts that were entered again under a new id."""
+    models = _models(spark, data_dir)
+    return union_all(
+        find(models(model)).select(F.lit(model).alias("model"), F.col(row_id).alias("row_id"), "original_id")
+        for model, row_id, find in (
+            ("stg_ret_tickets", "ticket_id", duplicates.refiled_tickets),
+            ("stg_ret_customers", "ret_customer_id", duplicates.reentered_accounts),
+        )
+    )
+
+
+def sales_lookback_coverage(
+    spark: SparkSession, data_dir: str, lookback_hours: Sequence[int] = lateness.LOOKBACK_HOURS
+) -> DataFrame:
+    """How many order changes a daily incremental load would skip with each lookback, to help choose one."""
+    sources = Sources(spark, data_dir)
+    changes = stg_sales_orders(sources.read("sales_order_changes"), carry=["change_id"])
+    return lateness.lookback_coverage(stg_sales_orders(sources.read("sales_orders")), changes, lookback_hours)
+
+
+def published_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, estimated distinct values and range of each column of the public tables."""
+    models = _models(spark, data_dir)
+    return union_all(profile(models(table.name), table.name) for table in PLATFORM.tables if table.spec.public)
+
+
 def _models(spark: SparkSession, data_dir: str) -> Relations:
     return PLATFORM.relations(Sources(spark, data_dir))
 

@@ -142,49 +142,55 @@ class Relationship(DataTest):
 def run_tests(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
     """One row per test with its number of `failures`, passing tests included.
 
-    However many tests there are, each model is scanned once and all share one large shuffle. A row
-    casts a vote for each test that it bears on: its key for a test of keys, or an empty vote for a
-    rule that it breaks. Equal votes are combined before the shuffle, so hot keys cost nothing.
+    However many tests there are, each model is scanned once and all share one large shuffle, before
+    which equal keys are combined. So a hot key costs nothing.
     """
-    ballots = defaultdict(list)
-    for number, test in enumerate(tests):
-        if isinstance(test, RowTest):
-            ballots[test.model].append(_vote(number, test.is_broken(), F.lit("")))
-        elif isinstance(test, Unique):
-            ballots[test.model].append(_key_vote(number, test.column, *test.together_with))
-        else:
-            ballots[test.model].append(_key_vote(number, test.column))
-            ballots[test.parent].append(_key_vote(number, test.parent_column, is_parent=True))
-
-    votes = union_all(relation(model).select(F.inline(F.array(*cast))) for model, cast in ballots.items())
-    tallies = (
-        votes.where(F.col("number").isNotNull())
-        .groupBy("number", "key")
-        .agg(F.count("*").alias("votes"), F.bool_or("is_parent").alias("has_parent"))
+    tests_uniqueness = F.col("test_no").isin([n for n, test in enumerate(tests) if isinstance(test, Unique)])
+    failures = F.when(tests_uniqueness, F.when(F.col("rows") > 1, 1)).when(~F.col("has_parent"), F.col("rows"))
+    counted = (
+        _findings(tests, relation)
+        .groupBy("test_no", "key")
+        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .groupBy("test_no")
+        .agg(F.sum(failures).alias("failures"))
     )
-    tests_uniqueness = F.col("number").isin([n for n, test in enumerate(tests) if isinstance(test, Unique)])
-    failures = F.when(tests_uniqueness, F.when(F.col("votes") > 1, 1)).when(~F.col("has_parent"), F.col("votes"))
-    counted = tallies.groupBy("number").agg(F.sum(failures).alias("failures"))
-
     declared = literal_rows(
-        votes.sparkSession,
+        counted.sparkSession,
         [
-            {"number": n, "model": t.model, "column_name": t.column, "test_name": t.name, "severity": t.severity}
+            {"test_no": n, "model": t.model, "column_name": t.column, "test_name": t.name, "severity": t.severity}
             for n, t in enumerate(tests)
         ],
-        "number int, model string, column_name string, test_name string, severity string",
+        "test_no int, model string, column_name string, test_name string, severity string",
     )
     total = F.coalesce("failures", F.lit(0))
-    return declared.join(F.broadcast(counted), "number", "left").select(
+    # The counts have at most one row per test.
+    return declared.join(F.broadcast(counted), "test_no", "left").select(
         "model", "column_name", "test_name", total.alias("failures"), (total == 0).alias("passed"), "severity"
     )
 
 
-def _vote(number: int, is_cast: Column, key: Column, is_parent: bool = False) -> Column:
-    return F.struct(F.when(is_cast, number).alias("number"), key.alias("key"), F.lit(is_parent).alias("is_parent"))
+def _findings(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
+    """What each row means to each test: its key for a test of keys, an empty key for a rule that it breaks."""
+    by_model = defaultdict(list)
+    for test_no, test in enumerate(tests):
+        if isinstance(test, RowTest):
+            by_model[test.model].append(_finding(test_no, test.is_broken(), F.lit("")))
+        elif isinstance(test, Unique):
+            by_model[test.model].append(_key_finding(test_no, test.column, *test.together_with))
+        elif isinstance(test, Relationship):
+            by_model[test.model].append(_key_finding(test_no, test.column))
+            by_model[test.parent].append(_key_finding(test_no, test.parent_column, is_parent=True))
+        else:
+            raise TypeError(f"Can't run a test of the kind {type(test).__name__}.")
+    stacked = union_all(relation(model).select(F.inline(F.array(*found))) for model, found in by_model.items())
+    return stacked.where(F.col("test_no").isNotNull())
+
+
+def _finding(test_no: int, applies: Column, key: Column, is_parent: bool = False) -> Column:
+    return F.struct(F.when(applies, test_no).alias("test_no"), key.alias("key"), F.lit(is_parent).alias("is_parent"))
 
 
-def _key_vote(number: int, *columns: str, is_parent: bool = False) -> Column:
-    key = F.to_json(F.array(*[F.col(c).cast("string") for c in columns])) if columns[1:] else F.col(columns[0])
+def _key_finding(test_no: int, *columns: str, is_parent: bool = False) -> Column:
+    parts = [F.col(name).cast("string") for name in columns]
     is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-    return _vote(number, is_complete, key.cast("string"), is_parent)
+    return _finding(test_no, is_complete, parts[0] if len(parts) == 1 else F.to_json(F.array(*parts)), is_parent)

@@ -194,3 +194,37 @@ DIM_CUSTOMERS_DIFF = f"""
         FROM ({models.DIM_CUSTOMERS}) earlier
         FULL JOIN ({models.customer_dimension(models.synced_customers())}) later USING (customer_business_key))
     WHERE changed_columns IS DISTINCT FROM ''"""
+
+CHECK_RESENT_ORDERS = f"""
+    SELECT sales_order_id,
+        min(sales_order_id) OVER (PARTITION BY order_number, customer_id, order_datetime, ordered_products)
+            AS original_order_id,
+        order_number, coalesce(len(ordered_products), 0) AS repeated_lines,
+        coalesce(list_sum([item.price * item.qty FOR item IN ordered_products]), 0) AS repeated_revenue
+    FROM ({models.STG_SALES_ORDERS}) WHERE order_number IS NOT NULL
+    QUALIFY sales_order_id > original_order_id"""
+
+CHECK_DUPLICATE_RECORDS = f"""
+    SELECT 'stg_ret_tickets' AS model, id AS row_id,
+        min(id) OVER (PARTITION BY ticket_user_id, issue_type, created_at) AS original_id
+    FROM ret_tickets WHERE {LIVE} AND created_at IS NOT NULL QUALIFY row_id > original_id
+    UNION ALL
+    SELECT 'stg_ret_customers' AS model, id AS row_id,
+        min(id) OVER (PARTITION BY lower(trim(company_name, ' ')), lower(trim(email, ' '))) AS original_id
+    FROM ret_customers WHERE {LIVE} AND trim(company_name, ' ') <> '' QUALIFY row_id > original_id"""
+
+SALES_LOOKBACK_COVERAGE = f"""
+    WITH changes AS MATERIALIZED (
+        SELECT DISTINCT change_id, {models.utc_date("_synced_at")} AS load_date, epoch_us(order_datetime) AS ordered_at
+        FROM {models.timed_orders("sales_order_changes")}),
+    judged AS (
+        SELECT *, greatest(
+            (SELECT epoch_us(max(order_datetime)) FROM ({models.STG_SALES_ORDERS})),
+            (SELECT max(ordered_at) FROM changes earlier WHERE earlier.load_date < changes.load_date)) AS mark
+        FROM changes)
+    SELECT lookback_hours,
+        count(change_id) FILTER (ordered_at IS NULL OR mark - ordered_at >= lookback_hours * 3600000000)
+            AS skipped_changes,
+        count(change_id) AS change_count, 1 - skipped_changes / nullif(change_count, 0) AS coverage
+    FROM (SELECT unnest([0, 24, 72, 168, 720, 2160]) AS lookback_hours) LEFT JOIN judged ON true
+    GROUP BY lookback_hours"""

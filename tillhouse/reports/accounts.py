@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL, floor_divide, or_zero
-from tillhouse.functions.time import MICROS_PER_SECOND, utc_date
+from tillhouse.functions.time import MICROS_PER_SECOND, period_start, utc_date
 from tillhouse.operators.nearest import as_of_join
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.business import is_lost
 
 ACCOUNT = "ret_customer_id"
 
+# The breakdowns of a cube over month and status, in the order of their grouping ids.
+BREAKDOWNS = ["month_status", "month", "status", "total"]
+
 
 def account_summary(accounts: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each live account's orders and tickets. Both are totalled before the join, so neither multiplies."""
@@ -37,6 +40,25 @@ def account_summary(accounts: DataFrame, orders: DataFrame, tickets: DataFrame)
     )
 
 
+def bookings_dashboard(mart: DataFrame) -> DataFrame:
+    """The business order mart by month and status, by either alone, and in total.
+
+    Its figures add up, so the orders aren't read again. Statuses that differ only in case fall together.
+    """
+    sums = {
+        "order_count": F.sum("order_count"),
+        "gross_amount": F.sum("gross_amount").cast(MONEY_TOTAL),
+        "net_booked_amount": F.sum("net_booked_amount").cast(MONEY_TOTAL),
+        "lost_order_share": F.sum(F.col("cancelled_orders") + F.col("returned_orders")) / F.sum("order_count"),
+    }
+    return (
+        mart.withColumns({"order_month": period_start(F.col("order_date"), "month"), "status": F.lower("order_status")})
+        .cube("order_month", "status")
+        .agg(F.lit(BREAKDOWNS)[F.grouping_id()].alias("breakdown"), *[s.alias(name) for name, s in sums.items()])
+        .select("breakdown", "order_month", "status", *sums)
+    )
+
+
 def ticket_backlog(tickets: DataFrame, accounts: DataFrame, today: date) -> DataFrame:
     """Open tickets and their age by account region and issue type.
 
@@ -80,7 +102,8 @@ def ticket_preceding_order(tickets: DataFrame, orders: DataFrame) -> DataFrame:
 
 def cancel_return_reasons(orders: DataFrame) -> DataFrame:
     """Why orders were cancelled or returned, and what each reason took off the bookings."""
-    lost = orders.where(is_lost()).withColumn("outcome", F.when(F.col("is_cancelled"), "cancelled").otherwise("returned"))
+    outcome = F.when(F.col("is_cancelled"), "cancelled").otherwise("returned")
+    lost = orders.where(is_lost()).withColumn("outcome", outcome)
     reason = F.when(F.col("has_cancel_return_reason"), F.lower(F.trim("cancel_return_reason")))
     reasons = lost.groupBy("outcome", reason.alias("reason")).agg(
         F.count("*").alias("order_count"),

@@ -1,4 +1,4 @@
-"""What sells where, what is looked at before it sells, and what sells together."""
+"""The products: what sells where, what is looked at before it sells, and what sells together."""
 
 import math
 from fractions import Fraction
@@ -11,6 +11,49 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.latest import top_rows
 from tillhouse.plans.customers import with_customer
 from tillhouse.scratch import materialize
+from tillhouse.tables import Field, TableSpec
+
+DIM_PRODUCTS = TableSpec(
+    "dim_products",
+    "Each product that has been ordered, under the name that most of its lines give it.",
+    (
+        Field("product_id", "string", "The product."),
+        Field("product_name", "string", "Its most frequent name; of several, the least. Null if no line has one."),
+        Field("name_count", "bigint", "How many different names its lines give it."),
+        Field("line_count", "bigint", "How many sales lines it has."),
+        Field("min_price", "double", "Its lowest unit price above 0."),
+        Field("max_price", "double", "Its highest unit price above 0."),
+        Field("first_sold_at", "timestamp", "The time of its first dated order."),
+        Field("last_sold_at", "timestamp", "The time of its latest dated order."),
+    ),
+    primary_key=("product_id",),
+)
+
+
+def product_dimension(sales: DataFrame) -> DataFrame:
+    """One row per product id. The sources have no product table, and orders spell names in several ways."""
+    price = F.when(F.col("unit_price") > 0, F.col("unit_price"))
+    spellings = (
+        sales.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "product_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(price).alias("min_price"),
+            F.max(price).alias("max_price"),
+            F.min("order_datetime").alias("first_sold_at"),
+            F.max("order_datetime").alias("last_sold_at"),
+        )
+    )
+    preference = F.when(F.col("product_name").isNotNull(), F.struct(-F.col("lines"), "product_name"))
+    return spellings.groupBy("product_id").agg(
+        F.min_by("product_name", preference).alias("product_name"),
+        F.count("product_name").alias("name_count"),
+        F.sum("lines").alias("line_count"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.min("first_sold_at").alias("first_sold_at"),
+        F.max("last_sold_at").alias("last_sold_at"),
+    )
 
 
 def top_products(sales: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:

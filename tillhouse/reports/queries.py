@@ -82,6 +82,11 @@ def b2b_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.withColumn("margin_status", status)
 
 
+def b2b_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net bookings of business orders by month and status, with subtotals."""
+    return accounts.bookings_dashboard(finance.b2b_orders(business_orders(Sources(spark, data_dir))))
+
+
 def b2b_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business account's orders, net bookings and support load."""
     sources = Sources(spark, data_dir)
@@ -105,6 +110,12 @@ def cancel_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.cancel_return_reasons(business_orders(Sources(spark, data_dir)))
 
 
+def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store a product dimension derived from the sales lines, with one name for each product."""
+    dimension = products.product_dimension(sales_lines(Sources(spark, data_dir)))
+    return Warehouse(spark, target).table(products.DIM_PRODUCTS).replace(dimension).read()
+
+
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each region and loyalty segment."""
     sources = Sources(spark, data_dir)
@@ -122,6 +133,6 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_and_tested(spec: TableSpec, rows: DataFrame, target: str | None) -> DataFrame:
-    stored = Warehouse(rows.sparkSession, target).table(spec).replace(rows).read()
-    require_unique(stored, *spec.primary_key)
-    return stored
+    """Publish a mart only if its key is unique and never null."""
+    table = Warehouse(rows.sparkSession, target).table(spec)
+    return table.replace(rows, audit=lambda written: require_unique(written, *spec.primary_key)).read()

@@ -180,3 +180,26 @@ FREQUENT_PRODUCT_SETS = f"""
     SELECT array_to_string(products, ',') AS product_ids, len(products)::INTEGER AS set_size, count(*) AS basket_count,
         count(*) / (SELECT n FROM baskets) AS support
     FROM holders WHERE len(products) > 1 GROUP BY products"""
+
+DIM_PRODUCTS = f"""
+    SELECT product_id,
+        first(product_name ORDER BY uses DESC, product_name) FILTER (product_name IS NOT NULL) AS product_name,
+        count(DISTINCT product_name) AS name_count, count(*) AS line_count,
+        min(unit_price) FILTER (unit_price > 0) AS min_price, max(unit_price) FILTER (unit_price > 0) AS max_price,
+        min(order_datetime) AS first_sold_at, max(order_datetime) AS last_sold_at
+    FROM (SELECT *, count(*) OVER (PARTITION BY product_id, product_name) AS uses FROM ({FCT_SALES}))
+    WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+B2B_DASHBOARD = " UNION ALL ".join(
+    f"""SELECT '{breakdown}' AS breakdown, {month}::DATE AS order_month, {status}::VARCHAR AS status,
+        count(*) AS order_count, sum(order_amount)::DECIMAL(28, 2) AS gross_amount,
+        sum(if(is_cancelled OR is_returned, 0, order_amount))::DECIMAL(28, 2) AS net_booked_amount,
+        avg((is_cancelled OR is_returned)::INTEGER) AS lost_order_share
+    FROM ({FCT_ORDERS}) GROUP BY order_month, status"""
+    for breakdown, month, status in [
+        ("month_status", utc_period("month", "created_at"), "lower(order_status)"),
+        ("month", utc_period("month", "created_at"), "NULL"),
+        ("status", "NULL", "lower(order_status)"),
+        ("total", "NULL", "NULL"),
+    ]
+)

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +31,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and read them back: the lineage is cut and Spark knows their true size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _round_trip(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that scheduled jobs and streams leave nothing behind.
+
+    The write fails on a folder that exists, so the one removed at the end was made by this call.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    written = _round_trip(rows, folder)
+    try:
+        yield written
+    finally:
+        files, path = hadoop_path(rows.sparkSession, folder)
+        files.delete(path, True)
+
+
+def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,19 +7,23 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these settings. They make skew visible to the adaptive planner on large
-# clusters and give stored timestamps the statistics that filters need.
+# No result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let the adaptive planner see and split skewed partitions on large clusters too.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The default encoding of timestamps has no statistics, so filters on them would skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build generates more classes than the default cache holds, and a stream needs them again each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes longer than planning a small model.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,11 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call `work` on all items at once, so that small Spark jobs don't leave the cluster idle.
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that small ones don't leave the cluster idle.
 
-    Every call runs to its end before the first failure is raised.
+    Every job runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [call.result() for call in calls]

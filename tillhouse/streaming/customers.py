@@ -9,7 +9,7 @@ from tillhouse.jobs.snapshots import CUSTOMER_FIELDS, TRACKED_COLUMNS
 from tillhouse.operators.history import versions_from_log
 from tillhouse.operators.merge import merge
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 from tillhouse.sources import is_live
 from tillhouse.sources.schemas import SYNCED_AT
 from tillhouse.streaming.sink import keep_current, unseen_changes
@@ -50,7 +50,8 @@ CUSTOMER_HISTORY = TableSpec(
 def start_customer_history(raw_customers: DataFrame, warehouse: Warehouse) -> None:
     """Store a first version of each live record, unless the history has already begun."""
     records = raw_customers.where(is_live()).select("id", *VALUE_COLUMNS)
-    for spec, first_values in ((CUSTOMER_LOG, {"is_present": F.lit(True)}), (CUSTOMER_HISTORY, {"version_no": F.lit(1)})):
+    beginnings = {CUSTOMER_LOG: {"is_present": F.lit(True)}, CUSTOMER_HISTORY: {"version_no": F.lit(1)}}
+    for spec, first_values in beginnings.items():
         table = warehouse.table(spec)
         if table.latest() is None:
             table.replace(union_all([no_rows(warehouse.spark, spec.ddl), records.withColumns(first_values)]))
@@ -74,12 +75,18 @@ def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     log, history = warehouse.table(CUSTOMER_LOG), warehouse.table(CUSTOMER_HISTORY)
     logged = log.latest_or_empty()
     entries = changes.withColumn("is_present", is_live() & ~F.col("_removed").eqNullSafe(True))
-    logged = log.extend(logged, unseen_changes(entries.select(CUSTOMER_LOG.columns), logged.read()))
+    logged = log.append(logged, unseen_changes(entries.select(CUSTOMER_LOG.columns), logged.read()))
 
-    changed_ids = materialize(changes.select("id").distinct(), "changed-customers")
-    their_log = lookup(logged.read(), changed_ids, "id", "left_semi")
     is_affected = F.col("to_change_id").isNull() | (F.col("to_change_id") >= first_change)
-    versions = versions_from_log(their_log, "id", "change_id", "is_present", TRACKED_COLUMNS).select(
+    with temporary(changes.select("id").distinct(), "changed-customers") as changed_ids:
+        versions = _versions(lookup(logged.read(), changed_ids, "id", "left_semi"))
+        base = history.latest_or_empty()
+        staged = history.stage(base, versions.where(is_affected))
+        merge(history, base, staged, "id", retiring=changed_ids, only_where=is_affected)
+
+
+def _versions(log: DataFrame) -> DataFrame:
+    return versions_from_log(log, "id", "change_id", "is_present", TRACKED_COLUMNS).select(
         "id",
         "version_no",
         *VALUE_COLUMNS,
@@ -87,5 +94,3 @@ def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         F.col("closed_by.change_id").alias("to_change_id"),
         F.col("closed_by")[SYNCED_AT].alias("closed_at"),
     )
-    versions = materialize(versions.where(is_affected), "customer-versions")
-    merge(history, history.latest_or_empty(), versions, "id", retiring=changed_ids, only_where=is_affected)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.latest import latest_by
 from tillhouse.operators.merge import merge
 from tillhouse.plans.sales import FCT_SALES, ITEM_COLUMNS, ORDER_COLUMNS, lines_of
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 from tillhouse.sources.schemas import SYNCED_AT
 from tillhouse.streaming.sink import keep_current, unseen_changes
 from tillhouse.tables import Field, Partitioning, TableSpec, Warehouse
@@ -44,7 +44,7 @@ def keep_order_item_log(changes: DataFrame, warehouse: Warehouse, every: str | N
     def apply_batch(batch: DataFrame, _: int) -> None:
         stored = table.latest()
         lines = lines_of(unseen_changes(batch, stored.read()), carry=["change_id", "line_no", SYNCED_AT])
-        table.extend(stored, lines.select(ORDER_ITEM_LOG.columns))
+        table.append(stored, lines.select(ORDER_ITEM_LOG.columns))
 
     return keep_current(table, changes, apply_batch, every)
 
@@ -71,9 +71,10 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         .agg(F.max("change_id").alias("_applied"))
     )
     is_news = F.col("_applied").isNull() | (F.col("_applied") < F.col("change_id"))
-    winners = latest_by(changes, "id", "change_id").join(rivals, "id", "left").where(is_news)
-    winners = materialize(winners.drop("_applied", "clicked_items", "promo_info"), "order-changes")
+    newest = latest_by(changes, "id", "change_id").join(rivals, "id", "left").where(is_news)
 
-    changed_orders = winners.select(F.col("id").alias("sales_order_id"))
-    merge(fact, fact.latest_or_empty(), lines_of(winners), "sales_order_id", retiring=changed_orders)
-    ledger.extend(applied, winners.select(APPLIED_ORDER_CHANGES.columns))
+    with temporary(newest.drop("_applied", "clicked_items", "promo_info"), "order-changes") as winners:
+        base = fact.latest_or_empty()
+        changed_orders = winners.select(F.col("id").alias("sales_order_id"))
+        merge(fact, base, fact.stage(base, lines_of(winners)), "sales_order_id", retiring=changed_orders)
+        ledger.append(applied, winners.select(APPLIED_ORDER_CHANGES.columns))

@@ -1,7 +1,7 @@
 """Declaring tables, and writing them so that readers never see half a result."""
 
 from tillhouse.tables.spec import ContractViolation, Field, Partitioning, TableSpec
-from tillhouse.tables.store import NotPublished, Release, StoredTable, Warehouse
+from tillhouse.tables.store import NotPublished, Release, StoredTable, Warehouse, Written
 
 __all__ = [
     "ContractViolation",
@@ -12,4 +12,5 @@ __all__ = [
     "StoredTable",
     "TableSpec",
     "Warehouse",
+    "Written",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.time import period_start, utc_date
+from tillhouse.functions.time import period_start, require_grain, utc_date
 
 UNDATED = "undated"
 
@@ -41,12 +41,19 @@ class Partitioning:
     column: str
     grain: str = "month"
 
+    def __post_init__(self):
+        require_grain(self.grain)
+
+    def period(self) -> Column:
+        """The first date of a row's period; null for an undated row."""
+        return period_start(utc_date(self.column), self.grain)
+
     def label(self) -> Column:
-        """The partition that a row belongs in."""
+        """The name of the partition that a row belongs in."""
         return self.label_of(utc_date(self.column))
 
     def label_of(self, day: Column) -> Column:
-        """The partition that holds the rows of a date."""
+        """The name of the partition that holds the rows of a date."""
         return F.coalesce(period_start(day, self.grain).cast("string"), F.lit(UNDATED))
 
 

@@ -15,24 +15,30 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import no_rows, union_all
+from tillhouse.files import Folder
+from tillhouse.frames import no_rows
 from tillhouse.scratch import new_folder
-from tillhouse.tables.files import Folder
+from tillhouse.session import concurrently
 from tillhouse.tables.spec import UNDATED, TableSpec
 
 log = logging.getLogger(__name__)
 
 PART = "part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = "all"
 
-# A partition that has grown by this many appends is rewritten as one folder by the next write.
-MOST_FOLDERS_PER_PARTITION = 16
+# Folders are named after the kind of write. Once a partition has this many appended ones, they are
+# combined, so frequent small loads don't pile up files and no row is combined twice.
+FULL, APPENDED, REWRITTEN = "full", "appended", "rewritten"
+MOST_APPENDED_FOLDERS = 16
 
 
 class NotPublished(LookupError):
@@ -40,35 +46,53 @@ class NotPublished(LookupError):
 
 
 @dataclass(frozen=True)
-class Release:
-    """One published state of a table. `notes` hold what its writer needs to continue from it."""
+class Written:
+    """Rows that lie in a table's data folders, published or not."""
 
     spark: SparkSession
     path: str
-    number: int
     spec: TableSpec
     partitions: Mapping[str, list[str]]
-    notes: Mapping
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table or of some partitions. Columns added later are null on older rows."""
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The paths of all folders, or of those of some partitions."""
         wanted = self.partitions if partitions is None else partitions
-        folders = [f"{self.path}/data/{name}" for label in wanted for name in self.partitions.get(label, ())]
+        return [f"{self.path}/data/{name}" for label in wanted for name in self.partitions.get(label, ())]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Columns added later are null on older rows."""
+        folders = self.folders(partitions)
         if not folders:
             return no_rows(self.spark, self.spec.ddl)
         return self.spark.read.schema(self.spec.ddl).parquet(*folders)
 
+    def read_between(self, since: date | None, until: date | None) -> DataFrame:
+        """The partitions that can hold rows from `since` to before `until`. They may hold others too."""
+        if self.spec.partitioning is None or not (since or until):
+            return self.read()
+        labels = [label for label in self.dated_partitions() if not until or _by_date(label) < _by_date(str(until))]
+        started = [label for label in labels if since and _by_date(label) <= _by_date(str(since))]
+        return self.read(set(labels) - set(started[:-1]))
+
     def partition_label(self) -> Column:
         """The partition that a row of this table lies in."""
         return self.spec.partitioning.label() if self.spec.partitioning else F.lit(WHOLE_TABLE)
 
     def dated_partitions(self) -> list[str]:
         """The partitions that can hold dated rows, oldest first."""
-        return sorted(self.partitions.keys() - {UNDATED}, key=lambda label: (len(label), label))
+        return sorted(self.partitions.keys() - {UNDATED}, key=_by_date)
+
+
+@dataclass(frozen=True)
+class Release(Written):
+    """One published state of a table. `notes` hold what its writer needs to continue from it."""
+
+    number: int
+    notes: Mapping
 
 
 class StoredTable:
-    """The writing side of a table. Every write is checked against the contract first."""
+    """The writing side of a table. New rows are always checked against the contract first."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -84,34 +108,40 @@ class StoredTable:
         """The latest release, after publishing an empty one if there is none."""
         return self.latest() or self.publish(None, self.spec, {}, None)
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> Release:
-        """Publish `rows` as the whole table."""
-        return self.publish(self.latest(), self.spec, self._write(self.spec.enforce(rows), self.spec), notes)
+    def replace(
+        self, rows: DataFrame, notes: Mapping | None = None, audit: Callable[[DataFrame], None] | None = None
+    ) -> Release:
+        """Publish `rows` as the whole table, unless `audit` raises on them as they were written."""
+        base, written = self.latest(), self._write(self.spec.enforce(rows), self.spec, FULL)
+        if audit:
+            audit(written.read())
+        return self.publish(base, self.spec, written.partitions, notes)
+
+    def append(self, base: Release, rows: DataFrame, notes: Mapping | None = None) -> Release:
+        """Publish `base` with `rows` added."""
+        return self.extend(base, [self.stage(base, rows)], notes=notes)
+
+    def stage(self, base: Release, rows: DataFrame) -> Written:
+        """Write new rows for `base` where a job can inspect them but readers don't see them yet."""
+        spec = self._spec_on(base)
+        return self._write(spec.enforce(rows), spec, APPENDED)
+
+    def rewrite(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
+        """Write rows of `base` again. Those that no shuffle has scattered need no `regroup` by partition."""
+        return self._write(rows, base.spec, REWRITTEN, regroup)
 
     def extend(
-        self,
-        base: Release,
-        rows: DataFrame,
-        dropping: Collection[str] = (),
-        survivors: DataFrame | None = None,
-        notes: Mapping | None = None,
+        self, base: Release, added: Collection[Written], dropping: Collection[str] = (), notes: Mapping | None = None
     ) -> Release:
-        """Publish `base` with `rows` added, and without the partitions in `dropping` but for their `survivors`.
+        """Publish `base` without the partitions in `dropping` and with the `added` rows.
 
-        All other files stay as they are, also when the contract has gained a column. So does the
-        stored partitioning, which only a full replacement can change.
+        All other files stay as they are, also when the contract has gained a column.
         """
-        self.spec.check_extends(base.spec)
-        spec = replace(self.spec, partitioning=base.spec.partitioning)
-        written = [spec.enforce(rows)] if survivors is None else [spec.enforce(rows), survivors]
-        kept = {label: folders for label, folders in base.partitions.items() if label not in dropping}
-        crowded = [label for label, folders in kept.items() if len(folders) >= MOST_FOLDERS_PER_PARTITION]
-        if crowded:
-            written.append(base.read(crowded))
-            kept = {label: folders for label, folders in kept.items() if label not in crowded}
-        for label, folders in self._write(union_all(written), spec).items():
-            kept[label] = kept.get(label, []) + folders
-        return self.publish(base, spec, kept, notes)
+        spec = self._spec_on(base)
+        partitions = {label: folders for label, folders in base.partitions.items() if label not in dropping}
+        for written in added:
+            partitions = _joined(partitions, written.partitions)
+        return self.publish(base, spec, self._combine_appends(spec, partitions), notes)
 
     def annotate(self, base: Release, notes: Mapping) -> Release:
         """Publish the rows of `base` again with other notes."""
@@ -127,16 +157,36 @@ class StoredTable:
         log.info("Published release %d of %s", number, self.path)
         return _parse_release(self.spark, self.path, number, text)
 
-    def _write(self, rows: DataFrame, spec: TableSpec) -> dict[str, list[str]]:
-        name = uuid.uuid4().hex
+    def _spec_on(self, base: Release) -> TableSpec:
+        """The contract for building on `base`, whose partitioning only a full replacement can change."""
+        self.spec.check_extends(base.spec)
+        return replace(self.spec, partitioning=base.spec.partitioning)
+
+    def _write(self, rows: DataFrame, spec: TableSpec, kind: str, regroup: bool = True) -> Written:
+        name = f"{kind}-{uuid.uuid4().hex}"
         if spec.partitioning is None:
             rows.write.parquet(f"{self.path}/data/{name}")
-            return {WHOLE_TABLE: [name]}
-        # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
-        labelled = rows.withColumn(PART, spec.partitioning.label()).hint("rebalance", PART)
-        labelled.write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
-        written = self._folder.names(f"data/{name}")
-        return {folder.removeprefix(f"{PART}="): [f"{name}/{folder}"] for folder in written}
+            return Written(self.spark, self.path, spec, {WHOLE_TABLE: [name]})
+
+        rows = rows.withColumn(PART, spec.partitioning.period())
+        if regroup:
+            # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
+            rows = rows.hint("rebalance", PART)
+        rows.write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
+        partitions = {
+            folder.removeprefix(f"{PART}=").replace(NULL_PART, UNDATED): [f"{name}/{folder}"]
+            for folder in self._folder.names(f"data/{name}")
+        }
+        return Written(self.spark, self.path, spec, partitions)
+
+    def _combine_appends(self, spec: TableSpec, partitions: dict[str, list[str]]) -> dict[str, list[str]]:
+        appended = {label: [f for f in folders if f.startswith(APPENDED)] for label, folders in partitions.items()}
+        crowded = {label: folders for label, folders in appended.items() if len(folders) >= MOST_APPENDED_FOLDERS}
+        if not crowded:
+            return partitions
+        combined = self._write(Written(self.spark, self.path, spec, crowded).read(), spec, REWRITTEN)
+        rest = {label: [f for f in folders if f not in crowded.get(label, ())] for label, folders in partitions.items()}
+        return _joined(rest, combined.partitions)
 
 
 class Warehouse:
@@ -154,6 +204,10 @@ class Warehouse:
         """A table to write under the given contract."""
         return StoredTable(self.spark, f"{self.location}/{spec.name}", spec)
 
+    def replace_all(self, contents: Mapping[TableSpec, DataFrame]) -> list[Release]:
+        """Replace several independent tables at once."""
+        return concurrently(self.spark, [partial(self.table(spec).replace, rows) for spec, rows in contents.items()])
+
     def names(self) -> list[str]:
         """The tables that have been published here."""
         folder = Folder(self.spark, self.location)
@@ -187,6 +241,15 @@ class Warehouse:
         return [f"{folder.path}/data/{part}" for part in expired]
 
 
+def _by_date(label: str) -> tuple[int, str]:
+    """Orders ISO dates, also those with a year of five digits."""
+    return len(label), label
+
+
+def _joined(one: Mapping[str, list[str]], other: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    return {label: [*one.get(label, ()), *other.get(label, ())] for label in {**one, **other}}
+
+
 def _newest_releases(spark: SparkSession, folder: Folder, count: int) -> list[Release]:
     return [
         _parse_release(spark, folder.path, int(name.removesuffix(".json")), folder.read(f"releases/{name}"))
@@ -196,4 +259,4 @@ def _newest_releases(spark: SparkSession, folder: Folder, count: int) -> list[Re
 
 def _parse_release(spark: SparkSession, path: str, number: int, text: str) -> Release:
     stored = json.loads(text)
-    return Release(spark, path, number, TableSpec.from_dict(stored["spec"]), stored["partitions"], stored["notes"])
+    return Release(spark, path, TableSpec.from_dict(stored["spec"]), stored["partitions"], number, stored["notes"])
