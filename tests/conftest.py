@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.session import local_session
+from tests.support import odd_tables as odd
+from tests.support.session import LIKE_A_LARGE_CLUSTER, local_session, session_with
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.tables import Warehouse
 
 
@@ -12,6 +14,11 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("spark"))
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    return session_with(spark, LIKE_A_LARGE_CLUSTER)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -27,6 +34,16 @@ def large_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return odd.land_all(tmp_path_factory.mktemp("odd"), odd.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return odd.land_all(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,15 +1,14 @@
-"""The Spark session of the tests."""
+"""The Spark sessions of the tests."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillhouse.session import build_session
 
-# Settings under which no table counts as small, so that joins take the path that large tables take.
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# No table counts as small, so joins take the path of large tables, and the clock is far from UTC.
+LIKE_A_LARGE_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"}
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -29,14 +28,9 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -65,7 +65,8 @@ LINES_PER_KEY = """
 
 FCT_SALES_DRIFT = f"""
     SELECT sales_order_line_id,
-        CASE WHEN kept.lines IS NULL THEN 'missing' WHEN fresh.lines IS NULL THEN 'stale' ELSE 'changed' END AS difference,
+        CASE WHEN kept.lines IS NULL THEN 'missing' WHEN fresh.lines IS NULL THEN 'stale' ELSE 'changed' END
+            AS difference,
         coalesce(len(kept.lines), 0) AS kept_lines, coalesce(len(fresh.lines), 0) AS reloaded_lines,
         kept.revenue AS kept_revenue, fresh.revenue AS reloaded_revenue
     FROM ({LINES_PER_KEY.format(FCT_SALES_INCREMENTAL)}) kept
@@ -113,7 +114,8 @@ MARKETING_BUILD = " UNION ALL ".join(
 
 FINANCE_BUILD = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS row_count, min(order_date) AS first_date,
-        max(order_date) AS last_date, sum({amount})::DOUBLE AS total_amount, {failures} AS test_failures FROM ({mart})"""
+        max(order_date) AS last_date, sum({amount})::DOUBLE AS total_amount, {failures} AS test_failures
+    FROM ({mart})"""
     for name, mart, amount, failures in [
         ("fct_daily_revenue", models.FCT_DAILY_REVENUE, "total_revenue", "count(*) - count(order_date)"),
         ("mart_b2b_orders", models.MART_B2B_ORDERS, "net_booked_amount", "0"),

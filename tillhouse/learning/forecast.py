@@ -39,8 +39,8 @@ def _fit(past: DataFrame, horizon_days: int) -> Column:
 
     # A day without sales counts as 0 if its week has any. Wholly empty weeks say nothing about weekdays.
     trading_days = past.select(F.explode(F.sequence(day - weekday, day - weekday + 6)).alias("day")).distinct()
-    history = trading_days.join(past, "day", "left").select("day", F.try_divide(or_zero("revenue"), trend).alias("ratio"))
-    history = materialize(history, "revenue-ratios")
+    ratio = F.try_divide(or_zero("revenue"), trend).alias("ratio")
+    history = materialize(trading_days.join(past, "day", "left").select("day", ratio), "revenue-ratios")
 
     factors = dict(history.groupBy(weekday).agg(or_zero(F.median("ratio"))).collect())
     factor = F.lit([factors[number] for number in range(7)])[weekday]

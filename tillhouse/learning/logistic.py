@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import concurrently
+
 
 def fit_log_odds(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
     """The log odds of a boolean outcome as an expression on the features, which must be finite.
@@ -27,6 +30,20 @@ def fit_log_odds(examples: DataFrame, features: Sequence[Column], outcome: str)
     return sum(terms, F.lit(model.intercept))
 
 
+def fit_best_log_odds(examples: DataFrame, candidates: Sequence[Sequence[Column]], outcome: str) -> Column:
+    """`fit_log_odds` with the set of features that has the lowest Bayesian information criterion.
+
+    So a feature is used only if there are enough examples to show that it helps.
+    """
+    fits = concurrently(examples.sparkSession, [partial(fit_log_odds, examples, each, outcome) for each in candidates])
+    deviances = [2 * F.sum(F.log1p(F.exp(F.when(F.col(outcome), -fit).otherwise(fit)))) for fit in fits]
+    count, *misfits = examples.agg(F.count("*"), *deviances).first()
+    if not count:
+        return fits[0]
+    criteria = [misfit + len(features) * math.log(count) for misfit, features in zip(misfits, candidates)]
+    return fits[criteria.index(min(criteria))]
+
+
 def probability(log_odds: Column) -> Column:
     """Log odds as a number from 0 to 1."""
     return 1 / (1 + F.exp(-log_odds))

@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import utc_date
-from tillhouse.learning.logistic import fit_log_odds, probability
+from tillhouse.learning.logistic import fit_best_log_odds, probability
 from tillhouse.plans.customers import BUSINESS_KEY
 from tillhouse.scratch import materialize
 
-FEATURES = ("recency_days", "frequency", "tenure_days", "recent_lines")
+HABITS_BEYOND_RECENCY = ("frequency", "tenure_days", "recent_lines")
 
 
 def repeat_purchase(sales: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """For each customer who bought before the cutoff: the chance of buying within the horizon, and the truth.
 
     The model is trained on the same question asked one horizon earlier, whose answers were all known
-    at the cutoff.
+    at the cutoff. Recency says the most; other habits are used if those answers show that they add to it.
     """
     training_cutoff = cutoff - timedelta(days=horizon_days)
     habits = _habits(sales, [training_cutoff, cutoff], horizon_days).join(customers.select(BUSINESS_KEY), BUSINESS_KEY)
     habits = materialize(habits, "buying-habits")
     examples = habits.where(F.col("cutoff") == training_cutoff)
-    log_odds = fit_log_odds(examples, [F.log1p(name) for name in FEATURES], "bought_again")
+    recency = [F.col("recency_days"), F.log1p("recency_days")]
+    candidates = [recency, recency + [F.log1p(name) for name in HABITS_BEYOND_RECENCY]]
+    log_odds = fit_best_log_odds(examples, candidates, "bought_again")
     return habits.where(F.col("cutoff") == cutoff).select(
         BUSINESS_KEY, "recency_days", "frequency", "bought_again", probability(log_odds).alias("probability")
     )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import distinct_sketch
 from tillhouse.functions.numbers import is_finite
+from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.time import periods_of, utc_date, utc_month
 from tillhouse.plans.customers import REGION, with_customer
 from tillhouse.tables import Field, TableSpec
@@ -48,8 +48,8 @@ def estimate_by_grain(sketches: DataFrame, grains: Sequence[str] = ("week", "mon
         .groupBy("grain", "period_start", "region")
         .agg(
             F.sum("total_revenue").alias("total_revenue"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            distinct_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            distinct_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
     )
 

@@ -32,7 +32,8 @@ METRICS_REGION_SEGMENT_WEEK = f"""
     SELECT region, loyalty_segment, {utc_period("week", "order_datetime")} AS order_week, {SIX_METRICS}
     FROM {LINES_WITH_ANY_CUSTOMER} GROUP BY ALL"""
 
-METRICS_LAST_MONTH = f"SELECT * EXCLUDE (order_month) FROM ({METRICS_REGION_MONTH}) WHERE order_month = DATE '2025-06-01'"
+METRICS_LAST_MONTH = f"""
+    SELECT * EXCLUDE (order_month) FROM ({METRICS_REGION_MONTH}) WHERE order_month = DATE '2025-06-01'"""
 
 METRIC_VIEW_PRODUCTS = f"""
     SELECT product_name, sum(line_revenue) AS total_revenue, sum(quantity)::BIGINT AS total_units,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.keys import distinct_sketch
+from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 
 
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _figures(field: T.StructField) -> Column:
     figures = {
         "column_name": F.lit(field.name),
         "null_count": F.count_if(value.isNull()),
-        "approx_distinct": F.hll_sketch_estimate(distinct_sketch(field.name)),
+        "approx_distinct": distinct_estimate(distinct_sketch(field.name)),
     }
     for name, applies_to, measure, data_type in (
         ("number", T.NumericType, value, "double"),

@@ -89,7 +89,8 @@ CHECK_UNIQUE = " UNION ALL ".join(
 )
 
 CHECK_NOT_NULL = " UNION ALL ".join(
-    f"SELECT '{model}' AS model, '{column}' AS column_name, {key} AS row_id FROM {rows_of(model)} WHERE {column} IS NULL"
+    f"""SELECT '{model}' AS model, '{column}' AS column_name, {key} AS row_id
+    FROM {rows_of(model)} WHERE {column} IS NULL"""
     for model, column, key in [
         ("stg_ret_orders", "order_status", "order_id"),
         ("fct_orders", "ret_customer_id", "order_id"),
@@ -115,7 +116,8 @@ CHECK_RELATIONSHIPS = " UNION ALL ".join(
 )
 
 CHECK_AMOUNT_RANGE = f"""
-    SELECT order_id, ret_customer_id, order_amount, order_status FROM ({models.STG_RET_ORDERS}) WHERE order_amount < 0"""
+    SELECT order_id, ret_customer_id, order_amount, order_status
+    FROM ({models.STG_RET_ORDERS}) WHERE order_amount < 0"""
 
 CHECK_SALES_AMOUNTS = f"""
     SELECT sales_order_line_id, unit_price, quantity, line_revenue FROM ({models.FCT_SALES}) WHERE {NEGATIVE_LINE}"""

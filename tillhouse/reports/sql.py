@@ -29,7 +29,9 @@ MART_LOYALTY_COHORTS = f"""
         count(DISTINCT customer_id) FILTER (age = month_offset) AS active_customers,
         coalesce(sum(line_revenue) FILTER (age = month_offset), 0) AS revenue,
         coalesce(sum(line_revenue) FILTER (age <= month_offset), 0) AS cumulative_revenue
-    FROM (SELECT *, datediff('month', cohort_month, sold_in) AS age, unnest(range(7))::INTEGER AS month_offset FROM placed)
+    FROM (
+        SELECT *, datediff('month', cohort_month, sold_in) AS age, unnest(range(7))::INTEGER AS month_offset
+        FROM placed)
     GROUP BY ALL"""
 
 CUSTOMER_IDENTITY_GROUPS = f"""
@@ -38,7 +40,8 @@ CUSTOMER_IDENTITY_GROUPS = f"""
         SELECT customer_id, 'tax' AS kind, tax_id AS mark FROM keyed WHERE trim(tax_id, ' ') <> ''
         UNION SELECT customer_id, 'address', ship_to_address FROM keyed WHERE trim(ship_to_address, ' ') <> ''),
     links AS MATERIALIZED (
-        SELECT DISTINCT one.customer_id AS here, other.customer_id AS there FROM marks one JOIN marks other USING (kind, mark)),
+        SELECT DISTINCT one.customer_id AS here, other.customer_id AS there
+        FROM marks one JOIN marks other USING (kind, mark)),
     reach AS (
         SELECT customer_id AS origin, customer_id AS reached FROM keyed
         UNION SELECT origin, there FROM reach JOIN links ON here = reached)
@@ -122,7 +125,8 @@ B2B_ACCOUNT_SUMMARY = f"""
 
 TICKET_BACKLOG = f"""
     SELECT region, issue_type, count(*) AS ticket_count, count(*) FILTER (is_open) AS open_tickets,
-        (max(age) FILTER (is_open))::INTEGER AS oldest_open_days, median(age::DOUBLE) FILTER (is_open) AS median_open_days
+        (max(age) FILTER (is_open))::INTEGER AS oldest_open_days,
+        median(age::DOUBLE) FILTER (is_open) AS median_open_days
     FROM (SELECT *, DATE '2025-07-01' - {utc_date("created_at")} AS age FROM ({FCT_SUPPORT_TICKETS}))
     LEFT JOIN ({models.STG_RET_CUSTOMERS}) USING (ret_customer_id)
     GROUP BY ALL"""
@@ -131,7 +135,8 @@ TICKET_PRECEDING_ORDER = f"""
     SELECT ticket_id, ticket.ret_customer_id, issue_type, order_id, order_status,
         (epoch_us(ticket.created_at) - epoch_us(placed.created_at)) // 1000000 AS seconds_since_order
     FROM ({FCT_SUPPORT_TICKETS}) ticket
-    ASOF LEFT JOIN (SELECT DISTINCT ON (ret_customer_id, created_at) * FROM ({FCT_ORDERS}) ORDER BY order_id DESC) placed
+    ASOF LEFT JOIN (
+        SELECT DISTINCT ON (ret_customer_id, created_at) * FROM ({FCT_ORDERS}) ORDER BY order_id DESC) placed
         ON placed.ret_customer_id = ticket.ret_customer_id AND ticket.created_at >= placed.created_at"""
 
 CANCEL_RETURN_REASONS = f"""
@@ -169,7 +174,8 @@ FREQUENT_PRODUCT_SETS = f"""
     WITH RECURSIVE contents AS MATERIALIZED (
         SELECT DISTINCT order_number, product_id FROM ({FCT_SALES})
         WHERE order_number IS NOT NULL AND product_id IS NOT NULL),
-    baskets AS MATERIALIZED (SELECT count(DISTINCT order_number) AS n, greatest(5, ceil(n / 2000)) AS enough FROM contents),
+    baskets AS MATERIALIZED (
+        SELECT count(DISTINCT order_number) AS n, greatest(5, ceil(n / 2000)) AS enough FROM contents),
     holders AS (
         SELECT order_number, [product_id] AS products FROM contents
         QUALIFY count(*) OVER (PARTITION BY product_id) >= (SELECT enough FROM baskets)

@@ -34,7 +34,8 @@ STREAM_CUSTOMER_HISTORY = f"""
         SELECT *, CASE WHEN {LIVE} AND _removed IS NOT TRUE THEN [{TRACKED}] END AS tracked
         FROM (FROM customers UNION ALL BY NAME SELECT DISTINCT ON (change_id) * FROM customer_changes)),
     turns AS (
-        FROM entries QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST))
+        FROM entries
+        QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST))
     SELECT id, (count(tracked) OVER record)::INTEGER AS version_no, customer_id, {TRACKED},
         change_id AS from_change_id, lead(change_id) OVER record AS to_change_id
     FROM turns WINDOW record AS (PARTITION BY id ORDER BY change_id NULLS FIRST)
