@@ -21,7 +21,7 @@ VISITS = TableSpec(
         Field("seen_at", "timestamp", "When it began.", refers_to="calendar.moment"),
     ),
     primary_key=("id",),
-    partitioning=Partitioning("seen_at"),
+    partitioning=Partitioning("seen_at", scattered=True),
 )
 NOTE = Field("note", "string", "Anything.")
 

@@ -13,7 +13,7 @@ from tillhouse.jobs.sales_loads import load_sales
 from tillhouse.jobs.snapshots import CUSTOMERS_SNAPSHOT, live_customers, take_snapshot
 from tillhouse.plans import business, customers, finance, marketing, sales, staging
 from tillhouse.quality import suites
-from tillhouse.tables import Partitioning, Release
+from tillhouse.tables import Release
 
 
 def _merge_new_lines(
@@ -104,5 +104,5 @@ def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str = "month
 
     A merge rewrites the partitions that lose a line, so very large facts do better by day.
     """
-    spec = replace(sales.FCT_SALES, partitioning=Partitioning("order_datetime", sales_grain))
+    spec = replace(sales.FCT_SALES, partitioning=replace(sales.FCT_SALES.partitioning, grain=sales_grain))
     return PLATFORM.changing(spec.name, spec=spec, store=partial(_merge_new_lines, lookback=lookback))

@@ -5,13 +5,12 @@ share of the nodes disappears each time, so a chain of any length needs a logari
 passes, each cheaper than the last. Neighbours are only ever aggregated, never listed.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import fits_broadcast, lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize
 
 
@@ -25,15 +24,17 @@ def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> D
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes."""
     links = _proper(links)
-    places = links.select(F.col("a").alias("node"), F.col("b").alias("host")).limit(0)
-    for seed in itertools.count():
-        if links.isEmpty():
-            return places.withColumnRenamed("host", "component")
-        moves = _choose_hosts(links, seed)
+    passes = []
+    while not passes or not links.isEmpty():
+        moves = _choose_hosts(links, seed=len(passes))
         links = _proper(_follow(_follow(links, "a", moves), "b", moves))
-        places = _follow(places, "host", moves) if seed else moves
-        if seed and not fits_broadcast(moves):
-            places = materialize(places, "places")
+        passes.append(moves)
+
+    # Going back from the last pass joins the moves of each pass once, instead of all nodes every time.
+    final_hosts = passes.pop()
+    for moves in reversed(passes):
+        final_hosts = materialize(_follow(moves, "host", final_hosts), "final-hosts")
+    return final_hosts.withColumnRenamed("host", "component")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

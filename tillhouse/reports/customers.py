@@ -111,7 +111,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     keyed = customers.where(F.col(BUSINESS_KEY).isNotNull())
     values = keyed.unpivot(BUSINESS_KEY, list(IDENTIFYING_COLUMNS), "kind", "value")
     links = links_by_shared_value(values.where(has_content(F.col("value"))), BUSINESS_KEY, ["kind", "value"])
-    members = materialize(connected_components(links).withColumnRenamed("node", BUSINESS_KEY), "linked-keys")
+    members = connected_components(links).withColumnRenamed("node", BUSINESS_KEY)
     groups = members.groupBy("component").agg(F.min(BUSINESS_KEY).alias("least"), F.count("*").alias("size"))
     return (
         keyed.select(BUSINESS_KEY)

@@ -36,10 +36,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder for each calendar period of a timestamp column, and one for its nulls."""
+    """One folder for each calendar period of a timestamp column, and one for its nulls.
+
+    If the rows of one write are `scattered` over many periods, they are shuffled by period first, so
+    that not every task writes a small file to every folder.
+    """
 
     column: str
     grain: str = "month"
+    scattered: bool = False
 
     def __post_init__(self):
         require_grain(self.grain)

@@ -169,7 +169,7 @@ class StoredTable:
             return Written(self.spark, self.path, spec, {WHOLE_TABLE: [name]})
 
         rows = rows.withColumn(PART, spec.partitioning.period())
-        if regroup:
+        if regroup and spec.partitioning.scattered:
             # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
             rows = rows.hint("rebalance", PART)
         rows.write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
