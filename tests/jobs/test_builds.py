@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.oracle import assert_matches_sql
+from tests.support.comparison import assert_matches_sql
 from tests.support.rows import at, bag, item, land, order, rows_of
 from tests.support.stops import stopped_before_publishing
 from tillhouse.jobs import sql as jobs_sql

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.oracle import assert_matches_sql, sql_result
+from tests.support.comparison import assert_matches_sql, sql_result
 from tests.support.rows import frame, rows_of
 from tillhouse.defaults import FORECAST_START, TRAINING_CUTOFF
 from tillhouse.functions.time import instant
@@ -29,7 +29,7 @@ DAYS_BEFORE_CUTOFF = f"(DATE '{TRAINING_CUTOFF}' - {utc_date('order_datetime')})
 
 @pytest.fixture(params=["medium_tables", "large_tables", "odd_tables", "empty_tables"])
 def tables(request):
-    """A folder of raw tables, and whether it holds enough real patterns to judge a model's quality."""
+    """A folder of raw tables, and whether it holds enough real patterns to measure a model's quality."""
     return request.getfixturevalue(request.param), request.param in ("medium_tables", "large_tables")
 
 

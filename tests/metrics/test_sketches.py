@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from tests.support.oracle import sql_result
+from tests.support.comparison import sql_result
 from tests.support.rows import bag, rows_of
 from tillhouse.metrics import queries, sketches
 from tillhouse.metrics.sql import LINES_WITH_ANY_CUSTOMER, SIX_METRICS

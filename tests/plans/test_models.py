@@ -92,6 +92,7 @@ def test_the_margin_takes_off_losses_and_any_costs(spark):
 
     assert margins(facts) == {"shipped": 100, "Cancelled": 0, None: None}
     assert margins(facts.withColumn("cost_amount", F.lit(25))) == {"shipped": 75, "Cancelled": -50, None: None}
+    assert bag(finance.with_gross_margin(finance.b2b_orders(facts)), "daily_margin_pct") == Counter({(80,): 3})
 
 
 def test_staging_models_are_offered_as_views(spark, small_tables):

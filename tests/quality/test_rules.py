@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support.oracle import sql_result
+from tests.support.comparison import sql_result
 from tests.support.rows import at, bag, frame, item, order, raw, rows_of
 from tillhouse.plans import sql as plans_sql
 from tillhouse.plans.staging import stg_sales_orders

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support.oracle import sql_result
+from tests.support.comparison import sql_result
 from tests.support.rows import bag, raw
 from tillhouse.plans.staging import stg_customers
 from tillhouse.reports import queries

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import odd_tables as odd
-from tests.support.oracle import assert_matches_sql
+from tests.support.comparison import assert_matches_sql
 from tests.support.rows import item, land, order
 from tests.support.stops import stopped_after_publishing, stopped_before_publishing
 from tillhouse.plans.queries import fct_daily_revenue

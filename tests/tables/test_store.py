@@ -137,12 +137,22 @@ def test_a_range_of_dates_reads_only_its_partitions(table, since, until, expecte
     assert ids(table.latest().read_between(since, until)) == expected
 
 
-def test_expired_folders_are_those_that_no_kept_release_uses(spark, warehouse, table):
+def test_expired_paths_are_those_that_no_kept_release_uses(spark, warehouse, table):
     base = table.latest()
     merge(table, base, table.stage(base, visits(spark, (1, "2025-01-02"))), "id")
     (without_survivors,) = map(str, Path(table.path).glob("data/rewritten-*"))
-    assert warehouse.expired_folders("visits", releases_to_keep=2) == [without_survivors]
-    assert warehouse.expired_folders("visits", releases_to_keep=1) == [*base.folders(["2025-01-01"]), without_survivors]
+    assert warehouse.expired_paths("visits", releases_to_keep=2) == [without_survivors]
+    assert warehouse.expired_paths("visits", releases_to_keep=1) == [
+        f"{table.path}/releases/0000000001.json",
+        *base.folders(["2025-01-01"]),
+        without_survivors,
+    ]
+
+
+def test_the_newest_of_many_releases_is_read(table):
+    for number in range(2, 31):
+        table.annotate(table.latest(), {"number": number})
+    assert table.latest().notes == {"number": 30}
 
 
 def test_an_unpublished_table_says_so(warehouse):

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.oracle import assert_matches_sql
+from tests.support.comparison import assert_matches_sql
 from tillhouse.cli import CHECK_FAILED, REFUSED, SUCCESS, main
 from tillhouse.jobs.sql import FCT_SALES_LOOKBACK
 from tillhouse.metrics.sql import METRICS_LAST_MONTH
@@ -40,6 +40,19 @@ def test_a_query_stores_its_table_at_the_target(run, spark, small_tables, tmp_pa
     assert_matches_sql(Warehouse(spark, tmp_path).read("fct_orders"), FCT_ORDERS, small_tables)
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        ("source_freshness --set checked_at=2100-01-01T06:00", "|error"),
+        ('metrics_last_month --set today=2025-03-09 --set where={"customer__region":[null]}', "|NULL"),
+        ("check_accepted_values --set order_statuses=pending,shipped", "|completed"),
+        ("sales_lookback_coverage --set lookback_hours=5,4321", "|4321"),
+    ],
+)
+def test_parameters_of_queries_can_be_set(run, small_tables, query, expected):
+    assert expected in run(f"query {query} --sources {small_tables}")[1]
+
+
 def test_overdue_sources_fail_the_freshness_check(run, small_tables):
     assert run(f"freshness --sources {small_tables} --at 2000-01-01")[0] == SUCCESS
     assert run(f"freshness --sources {small_tables} --at 2100-01-01")[0] == CHECK_FAILED
@@ -51,6 +64,7 @@ def test_lineage_crosses_domains(run):
 
 def test_every_query_is_listed_with_its_purpose(run):
     assert all(len(line.split()) > 3 for line in run("list")[1].splitlines())
+    assert "avg_basket_value" in run("list metrics")[1]
 
 
 @pytest.mark.parametrize(
@@ -58,6 +72,8 @@ def test_every_query_is_listed_with_its_purpose(run):
     [
         "query nothing --sources {0}",
         "query metrics_total --sources {0} --target {0}",
+        "query ticket_backlog --sources {0} --set tomorrow=2025-01-01",
+        "query ticket_backlog --sources {0} --set today=soon",
         "lineage nothing",
         "build --warehouse {0}",
         "build --warehouse {0} --domain finance",

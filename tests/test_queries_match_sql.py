@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.oracle import assert_same_table, sql_result
+from tests.support.comparison import assert_same_table, sql_result
 from tillhouse.cli import ready_made_queries
 from tillhouse.jobs import sql as jobs_sql
 from tillhouse.metrics import sql as metrics_sql

@@ -2,13 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.functions.time import GRAINS
@@ -16,7 +16,7 @@ from tillhouse.jobs.build import TEST_RESULTS, Outcome
 from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, PLATFORM, tuned_platform
 from tillhouse.jobs.production import build_consumer, build_platform, run_production
 from tillhouse.jobs.published import Published, describe_tables
-from tillhouse.metrics import MetricQuestion
+from tillhouse.metrics import SALES_METRICS, MetricQuestion
 from tillhouse.quality.freshness import freshness
 from tillhouse.session import build_session
 from tillhouse.sources import Sources
@@ -116,18 +116,23 @@ def _lineage(options: argparse.Namespace) -> int:
 
 
 def _expired(options: argparse.Namespace) -> int:
-    """List the data folders that the newest releases no longer use. Removes nothing."""
+    """List the files and folders that the newest releases no longer need. Removes nothing."""
     for area in map(_warehouse(options).area, DOMAINS):
         for name in area.names():
-            for folder in area.expired_folders(name, options.keep):
-                print(folder)
+            for path in area.expired_paths(name, options.keep):
+                print(path)
     return SUCCESS
 
 
-def _list(_: argparse.Namespace) -> int:
-    """List the ready-made queries."""
-    for name, query in ready_made_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+def _list(options: argparse.Namespace) -> int:
+    """List the ready-made queries, the metrics, or the dimensions of metrics."""
+    entries = {
+        "queries": {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()},
+        "metrics": {metric.name: metric.description for metric in SALES_METRICS.metrics},
+        "dimensions": {d.name: d.listing()["dimension_type"] for d in SALES_METRICS.dimensions},
+    }
+    for name, description in entries[options.kind].items():
+        print(f"{name:34}{description}")
     return SUCCESS
 
 
@@ -136,10 +141,31 @@ def _query(options: argparse.Namespace) -> int:
     query = ready_made_queries().get(options.name)
     if query is None:
         raise ValueError(f"Unknown query {options.name!r}; the command 'list' shows them all.")
-    if options.target and "target" not in inspect.signature(query).parameters:
-        raise ValueError(f"{options.name} stores no table; use --output to keep its result.")
-    target = {"target": options.target} if options.target else {}
-    return _deliver(query(build_session(), options.sources, **target), options)
+    parameters = inspect.signature(query).parameters
+    arguments = {name: _parse_argument(parameters, name, text) for name, text in options.set}
+    if options.target:
+        if "target" not in parameters:
+            raise ValueError(f"{options.name} stores no table; use --output to keep its result.")
+        arguments["target"] = options.target
+    return _deliver(query(build_session(), options.sources, **arguments), options)
+
+
+def _parse_argument(parameters: Mapping[str, inspect.Parameter], name: str, text: str) -> object:
+    """Read a query's argument as the type of its default: an ISO date or time, hours, or else JSON."""
+    if name not in parameters or parameters[name].default is inspect.Parameter.empty:
+        raise ValueError(f"The query has no optional parameter {name!r}.")
+    default = parameters[name].default
+    if isinstance(default, tuple):
+        return [_parse_like(default[0], part) for part in text.split(",")]
+    return _parse_like(default, text)
+
+
+def _parse_like(example: object, text: str) -> object:
+    if isinstance(example, date):
+        return type(example).fromisoformat(text)
+    if isinstance(example, timedelta):
+        return timedelta(hours=float(text))
+    return text if isinstance(example, str) else json.loads(text)
 
 
 def _sources(options: argparse.Namespace) -> Sources:
@@ -166,18 +192,15 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_assignments(parser: argparse.ArgumentParser, flag: str, shape: str, purpose: str) -> None:
+    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar=shape, help=purpose)
+
+
 def _add_source_options(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument("--sources", required=required, help="the folder of the raw tables")
     parser.add_argument("--in-catalog", action="store_true", help="--sources names a schema of the catalog")
     parser.add_argument("--with-changes", action="store_true", help="apply the sources' change logs")
-    parser.add_argument(
-        "--landed-name",
-        type=_assignment,
-        action="append",
-        default=[],
-        metavar="COLUMN=NAME",
-        help="the loader's own name for a column",
-    )
+    _add_assignments(parser, "--landed-name", "COLUMN=NAME", "the loader's own name for a column")
 
 
 def _add_warehouse_option(parser: argparse.ArgumentParser) -> None:
@@ -221,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--grain", choices=GRAINS, default="day", help="the period of the dimension order_date")
     metrics.add_argument("--since", type=date.fromisoformat, help="the first UTC date that counts")
     metrics.add_argument("--until", type=date.fromisoformat, help="the first UTC date that doesn't")
-    metrics.add_argument("--where", type=_assignment, action="append", default=[], metavar="DIMENSION=VALUE")
+    _add_assignments(metrics, "--where", "DIMENSION=VALUE", "a value to keep")
     _add_output_options(metrics)
 
     docs = command("docs", _docs)
@@ -235,11 +258,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse_option(expired)
     expired.add_argument("--keep", type=int, default=2, help="how many releases of each table must stay readable")
 
-    command("list", _list)
+    kinds = ["queries", "metrics", "dimensions"]
+    command("list", _list).add_argument("kind", nargs="?", choices=kinds, default=kinds[0])
 
     query = command("query", _query)
     query.add_argument("name")
     query.add_argument("--sources", required=True, help="the folder of the raw tables")
     query.add_argument("--target", help="where the query stores its tables; a stream resumes from there")
+    _add_assignments(query, "--set", "PARAMETER=VALUE", "such as today=2025-09-01; commas separate a list")
     _add_output_options(query)
     return parser

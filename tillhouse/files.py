@@ -19,10 +19,11 @@ class Folder:
         self.path = path
         self._files, self._root = hadoop_path(spark, path)
 
-    def names(self, inside: str = ".") -> list[str]:
-        """The entries of the folder or of a subfolder, without hidden ones."""
-        entries = self._files.globStatus(self._root.suffix(f"/{inside}/[^._]*"))
-        return sorted(entry.getPath().getName() for entry in entries or ())
+    def names(self, inside: str = ".", last: int | None = None) -> list[str]:
+        """The sorted entries of the folder or of a subfolder, without hidden ones; or the `last` few of them."""
+        entries = self._files.globStatus(self._root.suffix(f"/{inside}/[^._]*")) or ()
+        positions = range(len(entries))
+        return [entries[position].getPath().getName() for position in (positions[-last:] if last else positions)]
 
     def read(self, name: str) -> str:
         """The text of a file."""

@@ -114,7 +114,7 @@ def totals(release: Release) -> DataFrame:
 
 
 def _store_freshness(target: Warehouse, loads: list, checked_at: datetime) -> None:
-    """Judge the load times that the build has already measured."""
+    """Report on the load times that the build has already measured."""
     table = target.table(SOURCE_FRESHNESS)
     stored, notes = table.latest(), {"checked_at": as_utc(checked_at).isoformat(), "loads": loads}
     if stored is None or stored.notes != notes:

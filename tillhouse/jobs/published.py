@@ -1,11 +1,13 @@
 """The tables that one domain offers to the others, and their documentation."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.frames import literal_rows
-from tillhouse.tables import Release, Warehouse
+from tillhouse.session import concurrently
+from tillhouse.tables import ContractViolation, Release, TableSpec, Warehouse
 
 
 class InternalTable(PermissionError):
@@ -35,6 +37,29 @@ class Published:
         return {name: self.release(name).partitions for name in names}
 
 
+def offer_candidates(warehouse: Warehouse, candidates: Mapping[str, tuple[TableSpec, DataFrame]]) -> DataFrame:
+    """Publish each named candidate in an area of its own if it keeps its contract, and report on all.
+
+    One refusal doesn't stop the others. `stored_rows` counts what each target holds afterwards.
+    """
+
+    def offer(name: str, spec: TableSpec, rows: DataFrame) -> dict:
+        table = warehouse.area(name).table(spec)
+        try:
+            table.replace(rows)
+            verdict = {"accepted": True}
+        except ContractViolation as refusal:
+            verdict = {"accepted": False, "violation": refusal.violation, "column_name": refusal.column}
+        stored = table.latest()
+        return {"candidate": name, **verdict, "stored_rows": stored.read().count() if stored else 0}
+
+    return literal_rows(
+        warehouse.spark,
+        concurrently(warehouse.spark, [partial(offer, name, *offered) for name, offered in candidates.items()]),
+        "candidate string, accepted boolean, violation string, column_name string, stored_rows bigint",
+    )
+
+
 def describe_tables(warehouse: Warehouse, public_only: bool = True) -> DataFrame:
     """One row per column of the stored tables, from the contracts that were stored with them."""
     specs = [warehouse.release(name).spec for name in warehouse.names()]

@@ -14,12 +14,14 @@ from tillhouse.frames import union_all
 from tillhouse.functions.numbers import or_zero
 from tillhouse.jobs.build import TEST_RESULTS, Domain, Run, build
 from tillhouse.jobs.domains import FINANCE, MARKETING, PLATFORM
-from tillhouse.jobs.production import build_consumer, build_platform, totals
+from tillhouse.jobs.production import build_consumer, build_platform, run_production, totals
 from tillhouse.jobs.published import describe_tables
 from tillhouse.jobs.refresh import refresh_by_day
-from tillhouse.jobs.sales_loads import load_sales, upsert_sales
+from tillhouse.jobs.rehearsals import StopsAfterArea, StopsDuringWrite, until_stopped
+from tillhouse.jobs.sales_loads import SALES_LOAD_LOG, load_sales, run_scheduled_load, upsert_sales
 from tillhouse.jobs.snapshots import CUSTOMERS_SNAPSHOT, live_customers, take_snapshot
 from tillhouse.operators.latest import latest_by
+from tillhouse.plans.customers import UNKEYED_CUSTOMERS
 from tillhouse.plans.finance import FCT_DAILY_REVENUE, daily_revenue
 from tillhouse.plans.sales import FCT_SALES, SALES_CHANNEL, lines_of, sales_lines
 from tillhouse.quality.audits import sales_drift
@@ -95,6 +97,28 @@ def state_aware_build(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def production_run_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build all domains, then stop the next run after the platform and restart it; return each table's growth."""
+    warehouse = Warehouse(spark, target)
+    before = run_production(Sources(spark, data_dir), warehouse, defaults.FIRST_RUN)
+    with until_stopped():
+        run_production(Sources(spark, data_dir).synced(), StopsAfterArea(warehouse, PLATFORM.name), defaults.LAST_RUN)
+    after = run_production(Sources(spark, data_dir).synced(), Warehouse(spark, warehouse.location), defaults.LAST_RUN)
+
+    measured = union_all(
+        totals(release).withColumn("run_no", F.lit(run_no))
+        for run_no, outcomes in enumerate((before, after))
+        for outcome in outcomes.values()
+        for name, release in outcome.releases.items()
+        if name != UNKEYED_CUSTOMERS.name
+    )
+    return measured.groupBy("table_name").agg(
+        F.min_by("row_count", "run_no").alias("rows_before"),
+        F.max_by("row_count", "run_no").alias("rows_after"),
+        F.max_by("revenue", "run_no").alias("revenue_after"),
+    )
+
+
 def published_table_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the public tables and list their columns, keys and descriptions as they are stored."""
     warehouse = Warehouse(spark, target)
@@ -126,6 +150,24 @@ def fct_sales_lookback(
     return load_sales(warehouse, sales_lines(sources.synced()), lookback).read()
 
 
+def fct_sales_scheduled_runs(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    runs: Sequence[datetime] = defaults.MONTHLY_RUNS,
+    stopped_run: int = 3,
+) -> DataFrame:
+    """The log of a series of incremental loads, one of which is stopped during its write and started again."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+    for run_no, run_at in enumerate(runs, start=1):
+        lines = sales_lines(sources.synced(as_of=run_at))
+        if run_no == stopped_run:
+            with until_stopped():
+                run_scheduled_load(StopsDuringWrite(warehouse, FCT_SALES.name), lines, run_at)
+        run_scheduled_load(Warehouse(spark, warehouse.location), lines, run_at)
+    return warehouse.read(SALES_LOAD_LOG.name)
+
+
 def fct_sales_new_column(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sales fact after an incremental load that brings the sales channel, once the contract allows it."""
     sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)

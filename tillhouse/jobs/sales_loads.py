@@ -103,17 +103,15 @@ def upsert_sales(warehouse: Warehouse, numbered_lines: DataFrame, batch: str) ->
     Of a batch's lines with one key, that with the highest quantity wins, then that of the highest
     order id, then the lowest `line_no`. The others are set aside under the name of the `batch`.
     """
-    table = warehouse.table(FCT_SALES)
     FCT_SALES.check_columns(numbered_lines.drop("line_no"))
     priority = F.struct("quantity", "sales_order_id", (-F.col("line_no")).alias("negated_line_no"))
     with temporary(contested_keys(numbered_lines, LINE_KEY, priority), "contested-keys") as contested:
         winners, surplus = split_surplus(numbered_lines, contested, LINE_KEY, priority)
-        _set_aside(warehouse, surplus, batch)
-        base = table.latest()
-        if base is None:
-            return table.replace(winners.drop("line_no"))
-        staged = table.stage(base, winners.drop("line_no"))
-    return merge(table, base, staged, LINE_KEY)
+        release, _ = concurrently(
+            warehouse.spark,
+            [partial(_merge_lines, warehouse, winners.drop("line_no")), partial(_set_aside, warehouse, surplus, batch)],
+        )
+    return release
 
 
 def run_scheduled_load(warehouse: Warehouse, lines: DataFrame, run_at: datetime) -> Release:
@@ -147,8 +145,14 @@ def _log_latest_run(warehouse: Warehouse) -> Release:
     return table.append(run_log, entry, {"run_at": run_at})
 
 
+def _merge_lines(warehouse: Warehouse, lines: DataFrame) -> Release:
+    table = warehouse.table(FCT_SALES)
+    base = table.latest()
+    return merge(table, base, table.stage(base, lines), LINE_KEY) if base else table.replace(lines)
+
+
 def _set_aside(warehouse: Warehouse, surplus: DataFrame, batch: str) -> None:
-    """Store a batch's surplus lines, unless an attempt that stopped later on has done so."""
+    """Store a batch's surplus lines, unless an earlier attempt at the batch has done so."""
     table = warehouse.table(SURPLUS_LINES)
     earlier = table.latest_or_empty()
     if earlier.notes.get("batch") != batch:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import literal_rows
+from tillhouse.frames import literal_rows, union_all
 from tillhouse.functions.time import instant, period_start, require_grain, utc_date
 from tillhouse.metrics.definitions import ORDER_DATE, SALES_METRICS, Dimension, Measure, Metric, MetricSet
 from tillhouse.plans.customers import BUSINESS_KEY, with_customer
@@ -108,14 +108,17 @@ def list_metrics(spark: SparkSession, definitions: MetricSet = SALES_METRICS) ->
 
 def catalog(sales: DataFrame, customers: DataFrame, definitions: MetricSet = SALES_METRICS) -> DataFrame:
     """`list_metrics` with the `value_count` that each dimension has on offer among the lines."""
-    names = [dimension.name for dimension in definitions.dimensions]
-    question = MetricQuestion(by=names, definitions=definitions)
-    values = [value.alias(name) for name, value in zip(names, question.groups().values())]
-    counts = (
-        question.lines(sales, customers)
-        .select(values)
-        .agg(*[F.count_distinct(name).alias(name) for name in names])
-        .unpivot([], names, "dimension_name", "value_count")
-    )
+
+    def value_counts(rows: DataFrame, names: list[str]) -> DataFrame:
+        question = MetricQuestion(by=names, definitions=definitions)
+        counts = [F.count_distinct(value).alias(name) for name, value in zip(names, question.groups().values())]
+        return question.lines(rows, customers).agg(*counts).unpivot([], names, "dimension_name", "value_count")
+
+    # The attributes of customers are looked up once per buyer, not once per line.
+    parts = [
+        (sales, [d.name for d in definitions.dimensions if not d.of_customer]),
+        (sales.select("customer_id").distinct(), [d.name for d in definitions.dimensions if d.of_customer]),
+    ]
+    per_dimension = union_all(value_counts(rows, names) for rows, names in parts if names)
     listing = list_metrics(sales.sparkSession, definitions)
-    return listing.join(F.broadcast(counts), "dimension_name").select(*listing.columns, "value_count")
+    return listing.join(F.broadcast(per_dimension), "dimension_name").select(*listing.columns, "value_count")

@@ -69,6 +69,6 @@ def split_surplus(rows: DataFrame, contested: DataFrame, key: str, priority: Col
     `priority` must differ between the rows of a key. While the contested keys fit a broadcast, the
     rows themselves are never shuffled.
     """
-    judged = lookup(rows, contested.withColumnRenamed("best", "_best"), key, "left")
+    compared = lookup(rows, contested.withColumnRenamed("best", "_best"), key, "left")
     wins = F.col("_best").isNull() | (priority == F.col("_best"))
-    return judged.where(wins).select(rows.columns), judged.where(~wins).select(rows.columns)
+    return compared.where(wins).select(rows.columns), compared.where(~wins).select(rows.columns)

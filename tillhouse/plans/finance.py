@@ -1,10 +1,11 @@
 """Finance's marts. They count every sale, whoever the customer is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL, or_zero, safe_divide
 from tillhouse.functions.time import utc_date
+from tillhouse.operators.skew import lookup
 from tillhouse.plans.business import ORDER_STATUS, is_lost
 from tillhouse.tables import Field, TableSpec
 
@@ -70,9 +71,20 @@ def b2b_orders(orders: DataFrame) -> DataFrame:
 def with_gross_margin(mart: DataFrame) -> DataFrame:
     """Add the percentage of the gross amount that is left after cancellations, returns and costs.
 
-    The sources record no costs. Until a caller joins a `cost_amount` to the orders, the margin shows
-    only what cancellations and returns take. It is null where the gross amount is null or 0.
+    `gross_margin_pct` is that of the row and `daily_margin_pct` that of all statuses of its date. Both are
+    null for a gross amount of null or 0. The sources record no costs: until a caller joins a `cost_amount`
+    to the orders, only cancellations and returns count, so a row's own margin is either 0 or 100.
     """
-    cost = or_zero("cost_amount") if "cost_amount" in mart.columns else F.lit(0)
-    left = (F.col("net_booked_amount") - cost).cast("double")
-    return mart.withColumn("gross_margin_pct", safe_divide(left, F.col("gross_amount").cast("double")) * 100 + 0.0)
+    gross = F.col("gross_amount")
+    left = F.col("net_booked_amount") - (or_zero("cost_amount") if "cost_amount" in mart.columns else 0)
+    # As part of a struct, a null date joins like any other.
+    keyed = mart.withColumn("_day", F.struct("order_date"))
+    days = keyed.groupBy("_day").agg(_percentage(F.sum(left), F.sum(gross)).alias("daily_margin_pct"))
+    return lookup(keyed, days, "_day").select(
+        *mart.columns, _percentage(left, gross).alias("gross_margin_pct"), "daily_margin_pct"
+    )
+
+
+def _percentage(part: Column, whole: Column) -> Column:
+    # Adding 0 turns a negative zero into a plain one.
+    return safe_divide(part.cast("double"), whole.cast("double")) * 100 + 0.0

@@ -27,7 +27,7 @@ SOURCE_FRESHNESS = TableSpec(
 def freshness(
     loads: DataFrame, checked_at: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> DataFrame:
-    """Judge the rows of `Sources.loads`. A source that was never loaded is an error."""
+    """The age and status of each row of `Sources.loads`. A source that was never loaded is an error."""
     age = (F.unix_micros(instant(checked_at)) - F.unix_micros("max_loaded_at")) / MICROS_PER_SECOND
     status = (
         F.when(age.isNull() | (age > error_after.total_seconds()), "error")

@@ -219,7 +219,7 @@ SALES_LOOKBACK_COVERAGE = f"""
     WITH changes AS MATERIALIZED (
         SELECT DISTINCT change_id, {models.utc_date("_synced_at")} AS load_date, epoch_us(order_datetime) AS ordered_at
         FROM {models.timed_orders("sales_order_changes")}),
-    judged AS (
+    marked AS (
         SELECT *, greatest(
             (SELECT epoch_us(max(order_datetime)) FROM ({models.STG_SALES_ORDERS})),
             (SELECT max(ordered_at) FROM changes earlier WHERE earlier.load_date < changes.load_date)) AS mark
@@ -228,5 +228,5 @@ SALES_LOOKBACK_COVERAGE = f"""
         count(change_id) FILTER (ordered_at IS NULL OR mark - ordered_at >= lookback_hours * 3600000000)
             AS skipped_changes,
         count(change_id) AS change_count, 1 - skipped_changes / nullif(change_count, 0) AS coverage
-    FROM (SELECT unnest([0, 24, 72, 168, 720, 2160]) AS lookback_hours) LEFT JOIN judged ON true
+    FROM (SELECT unnest([0, 24, 72, 168, 720, 2160]) AS lookback_hours) LEFT JOIN marked ON true
     GROUP BY lookback_hours"""

@@ -12,8 +12,9 @@ from tillhouse.plans import finance, staging
 from tillhouse.plans.business import business_accounts, business_orders, support_tickets
 from tillhouse.plans.customers import current_customers, customer_dimension, customer_keys, segment_dimension
 from tillhouse.plans.sales import sales_lines
-from tillhouse.quality.suites import PLAUSIBLE_MARGIN
+from tillhouse.quality.suites import PLAUSIBLE_DAILY_MARGIN, PLAUSIBLE_MARGIN
 from tillhouse.reports import accounts, customers, products, revenue, segments
+from tillhouse.scratch import materialize
 from tillhouse.sources import Sources
 from tillhouse.tables import TableSpec, Warehouse
 
@@ -76,10 +77,11 @@ def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> Data
 
 
 def b2b_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business order mart with a gross margin, and a warning on rows where it leaves 0 to 100."""
-    mart = finance.with_gross_margin(finance.b2b_orders(business_orders(Sources(spark, data_dir))))
-    status = F.when(PLAUSIBLE_MARGIN.is_broken(), PLAUSIBLE_MARGIN.severity).otherwise("pass")
-    return mart.withColumn("margin_status", status)
+    """The business order mart with the gross margin of each row and day, and a warning if one leaves 0 to 100."""
+    mart = materialize(finance.b2b_orders(business_orders(Sources(spark, data_dir))), "b2b-orders")
+    is_implausible = PLAUSIBLE_MARGIN.is_broken() | PLAUSIBLE_DAILY_MARGIN.is_broken()
+    status = F.when(is_implausible, PLAUSIBLE_MARGIN.severity).otherwise("pass")
+    return finance.with_gross_margin(mart).withColumn("margin_status", status)
 
 
 def b2b_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

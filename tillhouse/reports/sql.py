@@ -104,9 +104,12 @@ REVENUE_BY_SEGMENT_AT_ORDER_TIME = f"""
     GROUP BY ALL"""
 
 B2B_GROSS_MARGIN = f"""
-    SELECT *, 100 * net_booked_amount::DOUBLE / nullif(gross_amount, 0)::DOUBLE + 0 AS gross_margin_pct,
-        if(round(gross_margin_pct, 9) NOT BETWEEN 0 AND 100, 'warn', 'pass') AS margin_status
-    FROM ({models.MART_B2B_ORDERS})"""
+    SELECT *, net_booked_amount::DOUBLE / nullif(gross_amount, 0)::DOUBLE * 100 AS gross_margin_pct,
+        (sum(net_booked_amount) OVER day)::DOUBLE / nullif(sum(gross_amount) OVER day, 0)::DOUBLE * 100
+            AS daily_margin_pct,
+        if(gross_margin_pct NOT BETWEEN 0 AND 100 OR daily_margin_pct NOT BETWEEN 0 AND 100, 'warn', 'pass')
+            AS margin_status
+    FROM ({models.MART_B2B_ORDERS}) WINDOW day AS (PARTITION BY order_date)"""
 
 B2B_ACCOUNT_SUMMARY = f"""
     SELECT account.ret_customer_id, company_name, region, booked.*, filed.*

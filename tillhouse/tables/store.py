@@ -211,7 +211,7 @@ class Warehouse:
     def names(self) -> list[str]:
         """The tables that have been published here."""
         folder = Folder(self.spark, self.location)
-        return [name for name in folder.names() if folder.names(f"{name}/releases")]
+        return [name for name in folder.names() if folder.names(f"{name}/releases", last=1)]
 
     def release(self, name: str) -> Release:
         """The latest release of a table, with the contract that it was stored under."""
@@ -224,8 +224,8 @@ class Warehouse:
         """The current rows of a table."""
         return self.release(name).read()
 
-    def expired_folders(self, name: str, releases_to_keep: int = 2) -> list[str]:
-        """Folders that none of a table's newest releases uses, for a retention policy to remove.
+    def expired_paths(self, name: str, releases_to_keep: int = 2) -> list[str]:
+        """A table's older release files and the folders that no newer one uses, for a retention policy to remove.
 
         A write in progress is listed too, so ask while no job is writing the table.
         """
@@ -238,7 +238,8 @@ class Warehouse:
         for write in sorted(set(folder.names("data")) - used):
             parts = {f"{write}/{part}" for part in folder.names(f"data/{write}")}
             expired += sorted(parts - used) if parts & used else [write]
-        return [f"{folder.path}/data/{part}" for part in expired]
+        older = [f"{folder.path}/releases/{file}" for file in folder.names("releases")[:-releases_to_keep]]
+        return older + [f"{folder.path}/data/{part}" for part in expired]
 
 
 def _by_date(label: str) -> tuple[int, str]:
@@ -253,7 +254,7 @@ def _joined(one: Mapping[str, list[str]], other: Mapping[str, list[str]]) -> dic
 def _newest_releases(spark: SparkSession, folder: Folder, count: int) -> list[Release]:
     return [
         _parse_release(spark, folder.path, int(name.removesuffix(".json")), folder.read(f"releases/{name}"))
-        for name in reversed(folder.names("releases")[-count:])
+        for name in reversed(folder.names("releases", last=count))
     ]
 
 
