@@ -60,6 +60,14 @@ def test_a_fact_without_dated_lines_takes_all_after_1900(warehouse, lines):
     assert quantities(loaded) == Counter([(1, 1), (3, 1)])
 
 
+def test_the_ends_of_the_calendar_are_stored_and_merged_like_other_dates(warehouse, lines):
+    times = ["0001-01-01T00:00:00+14:00", "1582-10-10", "99999999999"]
+    load_sales(warehouse, lines([order(number, time, item("mug")) for number, time in enumerate(times)]))
+    for time, quantity in (("9999-12-31T23:00:00-05:00", 2), ("9999-12-31", 3)):
+        loaded = load_sales(warehouse, lines([order(0, time, item("mug", qty=quantity))]))
+        assert quantities(loaded) == Counter([(0, 2), (1, 1), (2, 1)])
+
+
 def test_a_new_column_is_refused_until_it_is_declared(warehouse, lines):
     first = load_sales(warehouse, lines(FIRST_LOAD))
     with pytest.raises(ContractViolation, match="sales_channel"):

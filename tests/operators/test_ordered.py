@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag, frame, rows_of
+from tests.support.session import session_with
 from tillhouse.operators.nearest import MOST_STEPS_IN_ONE_EXPRESSION, as_of_join, place_on_ladder
 from tillhouse.operators.ordered import SLICE, OrderedGroups
 from tillhouse.operators.ranking import exact_boundaries, score
@@ -45,6 +46,16 @@ def test_no_window_holds_a_hot_group_whole(events):
     assert max(slices.values()) < ROWS / 12
 
 
+def test_the_many_cuts_of_a_large_cluster_are_one_constant_and_one_search(spark, capsys):
+    wide = session_with(spark, {"spark.sql.shuffle.partitions": "2000"})
+    ordered = OrderedGroups.of(wide.range(40_000, numPartitions=4).withColumn("key", F.lit(1)), ["key"], ["id"])
+    ordered.sliced.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("element_at") == 1 and "from_json" not in plan
+    assert ordered.sliced.select(SLICE).distinct().count() > 10_000
+    assert ordered.with_sum_before("rank", F.lit(1)).rows.where("rank = id").count() == 40_000
+
+
 def test_as_of_join_equals_a_search_of_all_states(spark):
     chance = random.Random(3)
     keys, times = ["a", "a", "a", "b", "c", None], [*range(25), None]

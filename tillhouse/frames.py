@@ -1,12 +1,13 @@
 """Small helpers for putting DataFrames together."""
 
-import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import literal_array
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name; absent columns are null."""
@@ -15,9 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows of settings or metadata as a constant in the plan, which needs no Python worker."""
-    text = json.dumps(list(rows), default=str)
-    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(literal_array(rows, f"struct<{schema}>")))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

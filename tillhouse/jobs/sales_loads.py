@@ -80,7 +80,7 @@ def load_sales(
 
     mark = high_water_mark(base)
     is_new = F.col("order_datetime") > F.timestamp_micros(F.lit(mark - lookback // timedelta(microseconds=1)))
-    staged = table.stage(base, lines.where(is_new))
+    staged = table.stage(base, lines.where(is_new), regroup=False)
     selected = staged.read()
     if not staged.partitions:
         return table.extend(base, [], notes={**(notes or {}), "watermark": mark, "selected_rows": 0})

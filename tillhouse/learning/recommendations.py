@@ -18,8 +18,10 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.customers import BUSINESS_KEY, with_customer
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_tasks
 
 EVERYONE = "everyone"
+PLACES_PER_BLOCK = 256
 
 
 def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
@@ -33,14 +35,8 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
     purchases = materialize(purchases, "purchases")
     profiles, rankings = _learn(purchases.where(F.col("past_lines") > 0).drop("bought_later"))
 
-    # Of a ranking's first `owned + count` products at least `count` are new to the customer, and none
-    # further down can beat those. So these candidates always hold the exact best ones.
-    wanted = profiles.select(
-        BUSINESS_KEY,
-        F.explode(F.array("peer_group", F.lit(EVERYONE))).alias("peer_group"),
-        F.explode(F.sequence(F.lit(0), F.col("owned") + (count - 1))).alias("place"),
-    )
-    offers = lookup(wanted, rankings, ["peer_group", "place"]).select(BUSINESS_KEY, "product_id", "score")
+    candidates = _candidate_places(profiles, count)
+    offers = lookup(candidates, rankings, ["peer_group", "place"]).select(BUSINESS_KEY, "product_id", "score")
     eligible = (
         union_all([offers, purchases])
         .groupBy(BUSINESS_KEY, "product_id")
@@ -55,6 +51,24 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
     return best.select(BUSINESS_KEY, "product_rank", "product_id", "score", "bought_later")
 
 
+def _candidate_places(profiles: DataFrame, count: int) -> DataFrame:
+    """The places in their own group's ranking and in everyone's that can hold a customer's best products.
+
+    Of a ranking's first `owned + count` products at least `count` are new to the customer, and none
+    further down can beat those, so the result stays exact. The places are spread over the tasks in
+    blocks before they are listed, since one customer may own most of the catalogue.
+    """
+    last_place = F.col("owned") + (count - 1)
+    blocks = profiles.select(
+        BUSINESS_KEY,
+        "owned",
+        F.explode(F.array("peer_group", F.lit(EVERYONE))).alias("peer_group"),
+        F.explode(F.sequence(F.lit(0), last_place, F.lit(PLACES_PER_BLOCK))).alias("first_place"),
+    ).repartition(shuffle_tasks(profiles.sparkSession), BUSINESS_KEY, "first_place")
+    places = F.sequence("first_place", F.least(F.col("first_place") + (PLACES_PER_BLOCK - 1), last_place))
+    return blocks.select(BUSINESS_KEY, "peer_group", F.explode(places).alias("place"))
+
+
 def _learn(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each customer's `peer_group` and number of `owned` products, and each group's ranking."""
     buyers = F.count("*")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import no_rows, union_all
+from tillhouse.functions.arrays import literal_array
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize
 
@@ -55,7 +56,7 @@ def _count_companions(baskets: DataFrame, vocabulary: list[str]) -> DataFrame:
         .agg(vector_to_array(Summarizer.numNonZeros(F.col("vector"))).alias("tally"))
         .select("first", F.posexplode("tally").alias("index", "baskets"))
     )
-    item = F.lit(vocabulary)[F.col("index")]
+    item = literal_array(vocabulary, "string")[F.col("index")]
     return tallies.where(item > F.col("first")).select(
         F.array("first").alias("items"), item.alias("item"), F.col("baskets").cast("bigint").alias("basket_count")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.arrays import count_up_to, literal_array
 from tillhouse.operators.ordered import OrderedGroups
 
 MOST_STEPS_IN_ONE_EXPRESSION = 100
@@ -41,9 +42,9 @@ def place_on_ladder(rows: DataFrame, value: str, row_key: str, ladder: DataFrame
     height = F.col(value)
     if len(steps) <= MOST_STEPS_IN_ONE_EXPRESSION:
         steps.sort(key=lambda step: step.threshold)
-        names = F.lit([step.step for step in steps]).cast("array<string>")
-        thresholds = F.lit([step.threshold for step in steps]).cast("array<bigint>")
-        passed = F.when(height.isNotNull(), F.size(F.filter(thresholds, lambda threshold: threshold <= height)))
+        names = literal_array([step.step for step in steps], "string")
+        thresholds = literal_array([step.threshold for step in steps], "bigint")
+        passed = F.when(height.isNotNull(), count_up_to(height, thresholds, len(steps)))
         return rows.withColumn("_passed", passed).select(
             *rows.columns,
             F.get(names, F.col("_passed") - 1).alias("step"),

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task. Here a hot group is cut into slices at values drawn from
 its own rows. The window runs within each slice, and one summary row per slice carries what the
-other slices need to know. The number of cuts is fixed, so cuts and summaries can be broadcast.
+other slices need to know. The number of cuts has a fixed limit, so the summaries can be broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.frames import literal_rows
+from tillhouse.functions.arrays import count_up_to, literal_array
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.skew import hot_keys
 
@@ -41,22 +41,15 @@ class OrderedGroups:
         if not hot:
             return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, False)
 
-        placed = rows.withColumns(
-            {"_hash": F.xxhash64(*keys), "_position": F.struct(*[c.alias(n) for n, c in position.items()])}
+        key_hash = F.xxhash64(*keys)
+        place = F.struct(key_hash.alias("key_hash"), *[value.alias(name) for name, value in position.items()])
+        cuts = [{"key_hash": hot_hash, **cut} for hot_hash, drawn in hot.items() for cut in drawn]
+        ((_, cut_type),) = rows.select(place).dtypes
+        sorted_cuts = F.sort_array(literal_array(cuts, cut_type))
+        sliced = rows.withColumn(IS_HOT, key_hash.isin(list(hot))).withColumn(
+            SLICE, F.when(F.col(IS_HOT), count_up_to(place, sorted_cuts, len(cuts)))
         )
-        cuts = literal_rows(
-            rows.sparkSession,
-            [{"_hash": key_hash, "_cuts": drawn} for key_hash, drawn in hot.items()],
-            f"_hash bigint, _cuts array<{dict(placed.dtypes)['_position']}>",
-        ).select("_hash", F.sort_array("_cuts").alias("_cuts"), F.lit(0).alias(SLICE), F.lit(True).alias(IS_HOT))
-        placed = placed.join(F.broadcast(cuts), "_hash", "left")
-        # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
-        # Never filter on its result: pushing the filter down would inline the steps into each other.
-        for bit in reversed(range(max(map(len, hot.values())).bit_length())):
-            further = F.col(SLICE) + 2**bit
-            passed = F.try_element_at("_cuts", further) <= F.col("_position")
-            placed = placed.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return cls(placed.select(*rows.columns, SLICE, IS_HOT), keys, order, True)
+        return cls(sliced, keys, order, True)
 
     @property
     def rows(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
+from tillhouse.session import shuffle_tasks
 
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -32,11 +33,11 @@ def hot_keys(
     work is spread, never what a result holds.
     """
     values = values or {}
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = min(shuffle_tasks(rows.sparkSession) * DRAWS_PER_TASK, MOST_DRAWS)
     slotted = rows.select(
         F.xxhash64(*keys).alias("key_hash"),
         *[value.alias(name) for name, value in values.items()],
-        (F.rand(1) * min(tasks * DRAWS_PER_TASK, MOST_DRAWS)).cast("int").alias("slot"),
+        (F.rand(1) * slots).cast("int").alias("slot"),
         F.rand(2**32).alias("chance"),
     )
     drawn = slotted.groupBy("slot").agg(*[F.min_by(name, "chance").alias(name) for name in ("key_hash", *values)])

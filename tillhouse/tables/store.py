@@ -121,10 +121,13 @@ class StoredTable:
         """Publish `base` with `rows` added."""
         return self.extend(base, [self.stage(base, rows)], notes=notes)
 
-    def stage(self, base: Release, rows: DataFrame) -> Written:
-        """Write new rows for `base` where a job can inspect them but readers don't see them yet."""
+    def stage(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
+        """Write new rows for `base` where a job can inspect them but readers don't see them yet.
+
+        Rows that are known to fall into few partitions need no `regroup`.
+        """
         spec = self._spec_on(base)
-        return self._write(spec.enforce(rows), spec, APPENDED)
+        return self._write(spec.enforce(rows), spec, APPENDED, regroup)
 
     def rewrite(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
         """Write rows of `base` again. Those that no shuffle has scattered need no `regroup` by partition."""
