@@ -54,6 +54,17 @@ def test_a_lookback_picks_up_late_and_tied_lines_once(warehouse, lines):
         assert quantities(loaded) == AFTER_BOTH + Counter([(5, 1), (6, 1)])
 
 
+def test_a_large_fact_is_partitioned_by_day_and_stays_so(warehouse, lines, monkeypatch):
+    view = warehouse.table(FCT_DAILY_REVENUE)
+    with monkeypatch.context() as patched:
+        patched.setattr("tillhouse.tables.spec.LARGE_INPUT_BYTES", 100)
+        refresh_by_day(view, load_sales(warehouse, lines(FIRST_LOAD)), daily_revenue)
+    fact = load_sales(warehouse, lines(LATER_LOAD))
+    assert fact.dated_partitions() == ["2025-02-15", "2025-03-15", "2025-03-16", "2025-04-01"]
+    assert quantities(fact) == AFTER_BOTH
+    assert bag(refresh_by_day(view, fact, daily_revenue).read()) == bag(daily_revenue(fact.read()))
+
+
 def test_a_fact_without_dated_lines_takes_all_after_1900(warehouse, lines):
     load_sales(warehouse, lines([order(1, None, item("mug"))]))
     loaded = load_sales(warehouse, lines([order(2, "1900-01-01", item("mug")), order(3, "1900-01-02", item("mug"))]))

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import bag, rows_of
 from tests.support.session import LIKE_A_LARGE_CLUSTER, session_with
-from tillhouse.operators.skew import fits_broadcast, hot_keys, lookup
+from tillhouse.operators.skew import hot_keys, lookup
+from tillhouse.sizes import fits_broadcast
 
 ROWS = 24_000
 

@@ -229,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--run-at", **a_time)
     build.add_argument("--full-refresh", action="store_true", help="rebuild every table that keeps no history")
     build.add_argument("--lookback-hours", type=float, default=0, help="how far the sales load looks back")
-    build.add_argument("--sales-grain", choices=GRAINS, default="month", help="the partitions of a new sales fact")
+    build.add_argument("--sales-grain", choices=GRAINS, help="the partitions of a new sales fact, whatever its size")
     build.add_argument("--register-as", metavar="PREFIX", help="offer the tables as PREFIX_<domain>.<table> in SQL")
     build.add_argument("--strict", action="store_true", help="exit with 1 if a data test of severity 'error' fails")
 

@@ -99,10 +99,9 @@ ALL_MODELS = Domain(
 )
 
 
-def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str = "month") -> Domain:
-    """The platform with a lookback for the sales load, and the sales fact partitioned by another period.
-
-    A merge rewrites the partitions that lose a line, so very large facts do better by day.
-    """
-    spec = replace(sales.FCT_SALES, partitioning=replace(sales.FCT_SALES.partitioning, grain=sales_grain))
+def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str | None = None) -> Domain:
+    """The platform with a lookback for the sales load, and a fixed grain for the partitions of a new fact."""
+    spec = sales.FCT_SALES
+    if sales_grain:
+        spec = replace(spec, partitioning=replace(spec.partitioning, grain=sales_grain, grain_if_large=None))
     return PLATFORM.changing(spec.name, spec=spec, store=partial(_merge_new_lines, lookback=lookback))

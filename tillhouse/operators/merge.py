@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import fits_broadcast, lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.scratch import temporary
+from tillhouse.sizes import fits_broadcast
 from tillhouse.tables import Release, StoredTable, Written
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
 from tillhouse.session import shuffle_tasks
+from tillhouse.sizes import fits_broadcast
 
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -17,12 +18,6 @@ MOST_DRAWS = 32_768
 DRAWS_OF_A_HOT_KEY = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column] | None = None
 ) -> dict[int, list[dict]]:

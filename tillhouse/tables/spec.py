@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.time import period_start, require_grain, utc_date
+from tillhouse.sizes import input_bytes
 
 UNDATED = "undated"
 
+# From this size on, a few years of rows fill at least one good-sized file a day.
+LARGE_INPUT_BYTES = 100 * 2**30
+
 
 class ContractViolation(ValueError):
     """Rows that don't fit their table: a 'missing_column', 'extra_column', 'wrong_type' or 'null_value'."""
@@ -39,12 +43,14 @@ class Partitioning:
     """One folder for each calendar period of a timestamp column, and one for its nulls.
 
     If the rows of one write are `scattered` over many periods, they are shuffled by period first, so
-    that not every task writes a small file to every folder.
+    that not every task writes a small file to every folder. A table that is loaded in full from very
+    large inputs takes the `grain_if_large`, which leaves a merge less to rewrite.
     """
 
     column: str
     grain: str = "month"
     scattered: bool = False
+    grain_if_large: str | None = None
 
     def __post_init__(self):
         require_grain(self.grain)
@@ -110,6 +116,13 @@ class TableSpec:
         """The same contract with more columns at its end."""
         return replace(self, fields=self.fields + fields)
 
+    def sized_for(self, rows: DataFrame) -> TableSpec:
+        """The same contract with the partitions that suit a full load of these rows."""
+        finer = self.partitioning and self.partitioning.grain_if_large
+        if finer and input_bytes(rows) >= LARGE_INPUT_BYTES:
+            return replace(self, partitioning=replace(self.partitioning, grain=finer))
+        return self
+
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rows whose column names or types differ from the declared ones. Reads no data."""
         offered = dict(rows.dtypes)

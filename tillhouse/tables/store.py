@@ -112,10 +112,11 @@ class StoredTable:
         self, rows: DataFrame, notes: Mapping | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> Release:
         """Publish `rows` as the whole table, unless `audit` raises on them as they were written."""
-        base, written = self.latest(), self._write(self.spec.enforce(rows), self.spec, FULL)
+        base, spec = self.latest(), self.spec.sized_for(rows)
+        written = self._write(spec.enforce(rows), spec, FULL)
         if audit:
             audit(written.read())
-        return self.publish(base, self.spec, written.partitions, notes)
+        return self.publish(base, spec, written.partitions, notes)
 
     def append(self, base: Release, rows: DataFrame, notes: Mapping | None = None) -> Release:
         """Publish `base` with `rows` added."""
