@@ -99,7 +99,7 @@ def test_an_upsert_keeps_one_line_per_key_whatever_its_date(warehouse, lines):
     expected[9, 5.0, at("2020-01-01")] = 1
     with stopped_before_publishing("fct_sales"):
         upsert_sales(warehouse, lines(corrections, "line_no"), "second")
-    for batch, name in ((corrections, "second"), (corrections, "second"), ([], "empty")):
+    for batch, name in ((corrections, "second"), ([], "empty"), (corrections, "second")):
         merged = upsert_sales(warehouse, lines(batch, "line_no"), name)
         assert bag(merged.read(), "sales_order_id", "unit_price", "order_datetime") == expected
     assert bag(warehouse.read("surplus_sales_lines"), "unit_price") == Counter([(1.0,), (3.0,), (4.0,)])

@@ -81,13 +81,14 @@ def load_sales(
     mark = high_water_mark(base)
     is_new = F.col("order_datetime") > F.timestamp_micros(F.lit(mark - lookback // timedelta(microseconds=1)))
     staged = table.stage(base, lines.where(is_new), regroup=False)
-    selected = staged.read()
+    notes = {**(notes or {}), "watermark": mark}
     if not staged.partitions:
-        return table.extend(base, [], notes={**(notes or {}), "watermark": mark, "selected_rows": 0})
+        return table.extend(base, [], notes={**notes, "selected_rows": 0})
 
+    selected = staged.read()
     count, _ = concurrently(warehouse.spark, [selected.count, partial(_report_repeats, warehouse, selected)])
     log.info("Merging %d lines into %s", count, table.path)
-    return merge(table, base, staged, LINE_KEY, notes={**(notes or {}), "watermark": mark, "selected_rows": count})
+    return merge(table, base, staged, LINE_KEY, notes={**notes, "selected_rows": count})
 
 
 def high_water_mark(fact: Release) -> int:
@@ -155,8 +156,8 @@ def _set_aside(warehouse: Warehouse, surplus: DataFrame, batch: str) -> None:
     """Store a batch's surplus lines, unless an earlier attempt at the batch has done so."""
     table = warehouse.table(SURPLUS_LINES)
     earlier = table.latest_or_empty()
-    if earlier.notes.get("batch") != batch:
-        table.append(earlier, surplus.withColumn("batch", F.lit(batch)), {"batch": batch})
+    if earlier.read().where(F.col("batch") == batch).isEmpty():
+        table.append(earlier, surplus.withColumn("batch", F.lit(batch)))
 
 
 def _report_repeats(warehouse: Warehouse, lines: DataFrame) -> None:
