@@ -51,6 +51,7 @@ def order_items(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     # With one array per field, Spark reads only the fields that a query goes on to use. Exploding
     # the structs themselves would always read all of them, and the names are most of the bytes.
+    # This relies on whole-stage code generation; without it the arrays are copied for every line.
     arrays = orders.selectExpr("*", *[f"ordered_products.{f} AS _{f}" for f in ("id", "name", "price", "qty")])
     # The outer form keeps Spark from computing the array a second time for an emptiness filter.
     elements = arrays.selectExpr("*", "posexplode_outer(_qty) AS (_index, _quantity)").where("_index IS NOT NULL")
