@@ -45,6 +45,8 @@ def test_ratios_are_ratios_of_sums(sales):
 def test_grouping_by_customer_keeps_the_lines_of_strangers(sales, customers):
     answer = MetricQuestion(["total_revenue"], by=["customer__region"]).answer(sales, customers)
     assert bag(answer) == Counter([("North", 50.0), ("South", 50.0), (None, 10.0)])
+    counted = MetricQuestion(["total_orders"], by=["customer__region"]).answer(sales, customers)
+    assert bag(counted) == Counter([("North", 2), ("South", 1), (None, 1)])
 
 
 @pytest.mark.parametrize(

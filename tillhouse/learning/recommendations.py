@@ -28,10 +28,11 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
     """The best products that each customer had not bought by the cutoff, and whether they did later."""
     is_past = F.col("order_datetime") < instant(cutoff)
     purchases = (
-        with_customer(sales.where(F.col("product_id").isNotNull()), customers, how="left_semi")
-        .groupBy(F.col("customer_id").alias(BUSINESS_KEY), "product_id")
+        sales.where(F.col("product_id").isNotNull())
+        .groupBy("customer_id", "product_id")
         .agg(F.count_if(is_past).alias("past_lines"), F.bool_or(~is_past).alias("bought_later"))
     )
+    purchases = with_customer(purchases, customers, typical_sales=sales).withColumnRenamed("customer_id", BUSINESS_KEY)
     purchases = materialize(purchases, "purchases")
     profiles, rankings = _learn(purchases.where(F.col("past_lines") > 0).drop("bought_later"))
 

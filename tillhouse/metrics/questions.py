@@ -49,40 +49,59 @@ class MetricQuestion:
 
     def answer(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
         """One row per group that has lines. Distinct counts don't add up, so this always reads lines."""
-        groups = self.groups()
-        grouped = self.lines(sales, customers).groupBy([value.alias(name) for name, value in groups.items()])
+        lines, groups = self._within_dates(sales), self.groups()
+        rows = self._totalled(lines) if self._customer_attributes() else lines
+        grouped = self._joined_and_filtered(rows, customers, lines).groupBy([v.alias(n) for n, v in groups.items()])
         return grouped.agg(*[measure.aggregate() for measure in self.measures]).select(*groups, *self.values())
 
     def lines(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-        """The lines that the question is about, with the customer attributes that it needs.
+        """The lines that the question is about, with the customer attributes that it needs."""
+        lines = self._within_dates(sales)
+        return self._joined_and_filtered(lines, customers, lines)
 
-        Lines of unknown customers stay, so grouping by a customer attribute never changes a total.
-        """
+    def groups(self) -> dict[str, Column]:
+        """The result's grouping columns, as expressions on `lines`."""
+        time_column = "order_date" if self.grain == "day" else f"order_{self.grain}"
+        dimensions = [self.definitions.dimension(name) for name in self.by]
+        return {time_column if d.is_time else d.column: self._value_of(d) for d in dimensions}
+
+    def values(self) -> list[Column]:
+        """The result's metric columns, as expressions on the aggregated measures."""
+        return [metric.value().alias(metric.name) for metric in self.asked]
+
+    def _dimensions(self) -> list[Dimension]:
+        return [self.definitions.dimension(name) for name in dict.fromkeys((*self.by, *self.where))]
+
+    def _customer_attributes(self) -> list[str]:
+        return [dimension.column for dimension in self._dimensions() if dimension.of_customer]
+
+    def _within_dates(self, sales: DataFrame) -> DataFrame:
         if self.since:
             sales = sales.where(F.col(ORDER_DATE.column) >= instant(self.since))
         if self.until:
             sales = sales.where(F.col(ORDER_DATE.column) < instant(self.until))
-        used = [self.definitions.dimension(name) for name in dict.fromkeys((*self.by, *self.where))]
-        attributes = [dimension.column for dimension in used if dimension.of_customer]
+        return sales
+
+    def _totalled(self, lines: DataFrame) -> DataFrame:
+        """Sum up the lines that the question doesn't tell apart, which leaves about one row per order to join."""
+        keys = [dimension.column for dimension in self._dimensions() if not dimension.of_customer]
+        keys = list(dict.fromkeys(["customer_id", *keys, *[m.column for m in self.measures if m.distinct]]))
+        sums = [F.sum(measure.column).alias(measure.column) for measure in self.measures if not measure.distinct]
+        return lines.groupBy(keys).agg(*sums) if sums else lines.select(keys).distinct()
+
+    def _joined_and_filtered(self, rows: DataFrame, customers: DataFrame | None, lines: DataFrame) -> DataFrame:
+        """Rows of unknown customers stay, so grouping by a customer attribute never changes a total."""
+        attributes = self._customer_attributes()
         if attributes:
             if customers is None:
                 raise ValueError(f"Asking about {', '.join(attributes)} needs the customer dimension.")
-            sales = with_customer(sales, _one_per_key(customers, attributes), *attributes, how="left")
+            unique_customers = _one_per_key(customers, attributes)
+            rows = with_customer(rows, unique_customers, *attributes, how="left", typical_sales=lines)
         for name, wanted in self.where.items():
             value = self._value_of(self.definitions.dimension(name))
             is_wanted = value.isin([option for option in wanted if option is not None])
-            sales = sales.where(is_wanted | value.isNull() if None in wanted else is_wanted)
-        return sales
-
-    def groups(self) -> dict[str, Column]:
-        """The result's grouping columns, as expressions on `lines`."""
-        time_column = "order_date" if self.grain == "day" else f"order_{self.grain}"
-        dimensions = [self.definitions.dimension(name) for name in self.by]
-        return {time_column if d.is_time else d.column: self._value_of(d) for d in dimensions}
-
-    def values(self) -> list[Column]:
-        """The result's metric columns, as expressions on the aggregated measures."""
-        return [metric.value().alias(metric.name) for metric in self.asked]
+            rows = rows.where(is_wanted | value.isNull() if None in wanted else is_wanted)
+        return rows
 
     def _value_of(self, dimension: Dimension) -> Column:
         return period_start(utc_date(dimension.column), self.grain) if dimension.is_time else F.col(dimension.column)

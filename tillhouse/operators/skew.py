@@ -53,8 +53,8 @@ def lookup(
 
     A dimension within the broadcast threshold is left to Spark, which then doesn't shuffle the
     facts. Beyond it, each hot key, null included, is salted in proportion to its share, and only
-    those keys' dimension rows are repeated. A stream can't be searched for hot keys, so it passes
-    `typical_facts` in its place.
+    those keys' dimension rows are repeated. Hot keys are searched for in `typical_facts` if these are
+    given, for facts that are a stream or costly to compute twice.
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"A lookup can't be a {how!r} join; choose from {', '.join(LOOKUP_KINDS)}.")

@@ -1,6 +1,6 @@
 """Marketing's marts. They count only the sales of known customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import safe_divide
@@ -52,22 +52,28 @@ def customer_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_loyalty(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue, units and basket value by loyalty segment and region.
-
-    Customers can share an order number, so orders are counted from the lines and not per customer.
-    """
-    totals = (
-        with_customer(sales, customers, *LOYALTY_GROUP)
-        .groupBy(*LOYALTY_GROUP)
-        .agg(
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.sum("quantity").alias("total_units"),
-            F.sum("line_revenue").alias("total_revenue"),
-        )
+def customer_orders(sales: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """Units and revenue per known customer and order number, totalled before the join to the `attributes`."""
+    orders = sales.groupBy("customer_id", "order_number").agg(
+        F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
     )
-    return with_basket_value(totals)
+    return with_customer(orders, customers, *attributes, typical_sales=sales)
+
+
+def loyalty_totals() -> list[Column]:
+    """The figures of a group of `customer_orders`. Customers can share an order number, which counts once."""
+    return [
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("order_number").alias("order_count"),
+        F.sum("units").alias("total_units"),
+        F.sum("revenue").alias("total_revenue"),
+    ]
+
+
+def customer_loyalty(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, units and basket value by loyalty segment and region."""
+    orders = customer_orders(sales, customers, *LOYALTY_GROUP)
+    return with_basket_value(orders.groupBy(*LOYALTY_GROUP).agg(*loyalty_totals()))
 
 
 def with_basket_value(totals: DataFrame) -> DataFrame:

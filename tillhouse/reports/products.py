@@ -60,13 +60,16 @@ def top_products(sales: DataFrame, customers: DataFrame, count: int = 10) -> Dat
     """The products with the most units in each region and loyalty segment; ties go to the least id."""
     group = ["region", "loyalty_segment"]
     counted = sales.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    purchases = counted.groupBy("customer_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
+    )
     products = (
-        with_customer(counted, customers, *group)
+        with_customer(purchases, customers, *group, typical_sales=sales)
         .groupBy(*group, "product_id")
         .agg(
-            F.sum("quantity").alias("total_units"),
-            F.sum("line_revenue").alias("total_revenue"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("units").alias("total_units"),
+            F.sum("revenue").alias("total_revenue"),
+            F.count("*").alias("customer_count"),
         )
     )
     best = top_rows(products, group, [F.desc("total_units"), F.asc("product_id")], count, "product_rank")

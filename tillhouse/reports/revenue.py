@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.time import utc_month
 from tillhouse.operators.nearest import as_of_join
-from tillhouse.plans.customers import BUSINESS_KEY, with_customer
-from tillhouse.plans.marketing import with_basket_value
+from tillhouse.plans.customers import BUSINESS_KEY
+from tillhouse.plans.marketing import customer_orders, loyalty_totals, with_basket_value
 from tillhouse.scratch import materialize
 from tillhouse.sources import is_live
 
@@ -21,17 +21,9 @@ def loyalty_dashboard(sales: DataFrame, customers: DataFrame) -> DataFrame:
     The subtotals are counted anew, since one order number can occur in several cells.
     """
     totals = (
-        with_customer(sales, customers, "loyalty_segment", "region")
-        .groupBy("loyalty_segment", "region", "customer_id", "order_number")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+        customer_orders(sales, customers, "loyalty_segment", "region")
         .cube("loyalty_segment", "region")
-        .agg(
-            F.lit(BREAKDOWNS)[F.grouping_id()].alias("breakdown"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.sum("units").alias("total_units"),
-            F.sum("revenue").alias("total_revenue"),
-        )
+        .agg(F.lit(BREAKDOWNS)[F.grouping_id()].alias("breakdown"), *loyalty_totals())
     )
     return with_basket_value(totals.select("breakdown", *[name for name in totals.columns if name != "breakdown"]))
 
