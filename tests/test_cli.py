@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support.comparison import assert_matches_sql
-from tillhouse.cli import CHECK_FAILED, REFUSED, SUCCESS, main
+from tillhouse.cli import CHECK_FAILED, REFUSED, SUCCESS, main, ready_made_queries
 from tillhouse.jobs.sql import FCT_SALES_LOOKBACK
 from tillhouse.metrics.sql import METRICS_LAST_MONTH
 from tillhouse.plans.sql import FCT_DAILY_REVENUE, FCT_ORDERS
@@ -67,6 +67,11 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert "avg_basket_value" in run("list metrics")[1]
 
 
+def test_the_readme_names_every_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     "line",
     [

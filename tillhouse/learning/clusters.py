@@ -26,6 +26,7 @@ def rfm_clusters(values: DataFrame, clusters: int = 5, seed: int = 7) -> DataFra
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
     assigned = kmeans.fit(points).transform(points)
 
+    # There is one mean per cluster, so they can be broadcast.
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, point)).alias("mean"))
     distance = F.sqrt(sum((coordinate - F.col("mean")[axis]) ** 2 for axis, coordinate in enumerate(point)))
     return assigned.join(F.broadcast(means), "cluster_id").select(

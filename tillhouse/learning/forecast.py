@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite, or_zero
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary
 
 TREND_HALF_LIFE_DAYS = 365
 LEVEL_HALF_LIFE_DAYS = 56
@@ -40,12 +40,12 @@ def _fit(past: DataFrame, horizon_days: int) -> Column:
     # A day without sales counts as 0 if its week has any. Wholly empty weeks say nothing about weekdays.
     trading_days = past.select(F.explode(F.sequence(day - weekday, day - weekday + 6)).alias("day")).distinct()
     ratio = F.try_divide(or_zero("revenue"), trend).alias("ratio")
-    history = materialize(trading_days.join(past, "day", "left").select("day", ratio), "revenue-ratios")
-
-    factors = dict(history.groupBy(weekday).agg(or_zero(F.median("ratio"))).collect())
-    factor = F.lit([factors[number] for number in range(7)])[weekday]
     weight = F.floor(1_000_000 * _fading(LEVEL_HALF_LIFE_DAYS))
-    level = history.agg(F.percentile(F.try_divide("ratio", factor), 0.5, weight)).first()[0]
+
+    with temporary(trading_days.join(past, "day", "left").select("day", ratio), "revenue-ratios") as history:
+        factors = dict(history.groupBy(weekday).agg(or_zero(F.median("ratio"))).collect())
+        factor = F.lit([factors[number] for number in range(7)])[weekday]
+        level = history.agg(F.percentile(F.try_divide("ratio", factor), 0.5, weight)).first()[0]
     return F.greatest(trend * factor * (level or 0.0), F.lit(0.0))
 
 

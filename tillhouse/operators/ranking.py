@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 
 
 def exact_boundaries(rows: DataFrame, measures: Mapping[str, Column], bands: int) -> dict[str, list]:
     """The `bands - 1` boundaries of each measure. The measures are never null and share a type."""
     total = rows.count()
     stacked = F.array(*[F.struct(F.lit(n).alias("measure"), v.alias("value")) for n, v in measures.items()])
-    histogram = materialize(rows.select(F.inline(stacked)).groupBy("measure", "value").count(), "histogram")
-    ranked = OrderedGroups.of(histogram, ["measure"], ["value"]).with_sum_before("lower", F.col("count")).rows
-
     positions = F.array(*[F.lit(-(-band * total // bands)) for band in range(1, bands)])
     holds_position = F.col("position").between(F.col("lower") + 1, F.col("lower") + F.col("count"))
-    found = ranked.withColumn("position", F.explode(positions)).where(holds_position).collect()
+
+    with temporary(rows.select(F.inline(stacked)).groupBy("measure", "value").count(), "histogram") as histogram:
+        ranked = OrderedGroups.of(histogram, ["measure"], ["value"]).with_sum_before("lower", F.col("count")).rows
+        found = ranked.withColumn("position", F.explode(positions)).where(holds_position).collect()
     return {name: sorted(row.value for row in found if row.measure == name) for name in measures}
 
 

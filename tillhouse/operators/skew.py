@@ -75,6 +75,7 @@ def lookup(
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, salts_of: Mapping[int, int]
 ) -> DataFrame:
+    # There can't be more hot keys than the limit on draws allows.
     counts = [{"_hash": key_hash, "_salts": salts} for key_hash, salts in salts_of.items()]
     salt_counts = F.broadcast(literal_rows(facts.sparkSession, counts, "_hash bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import union_all
 from tillhouse.jobs.sales_loads import reload_sales
 from tillhouse.plans import business, customers, finance, marketing, sales, staging
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 from tillhouse.sources import Sources
 from tillhouse.tables import TableSpec, Warehouse
 
@@ -126,8 +126,10 @@ def mart_customer_loyalty(spark: SparkSession, data_dir: str, target: str | None
     """Store revenue, units and basket value by loyalty segment and region."""
     sources = Sources(spark, data_dir)
     dimension = customers.customer_dimension(sources).select(customers.BUSINESS_KEY, *marketing.LOYALTY_GROUP)
-    mart = marketing.customer_loyalty(sales.sales_lines(sources), materialize(dimension, "customers"))
-    return _stored(marketing.MART_CUSTOMER_LOYALTY, mart, target)
+    # Once the dimension is written, Spark knows whether it is small enough to broadcast.
+    with temporary(dimension, "customers") as written:
+        mart = marketing.customer_loyalty(sales.sales_lines(sources), written)
+        return _stored(marketing.MART_CUSTOMER_LOYALTY, mart, target)
 
 
 def mart_segment_region_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
