@@ -9,7 +9,7 @@ from tests.support.rows import at, bag, item, land, order, rows_of
 from tests.support.stops import stopped_before_publishing
 from tillhouse.jobs import sql as jobs_sql
 from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, FINANCE, PLATFORM
-from tillhouse.jobs.production import build_consumer, build_trial, run_production
+from tillhouse.jobs.production import build_consumer, build_platform, build_trial, run_production
 from tillhouse.jobs.published import InternalTable, Published, describe_tables
 from tillhouse.jobs.queries import published_table_docs
 from tillhouse.plans import business, sales
@@ -72,6 +72,25 @@ def test_only_what_derives_from_a_new_load_is_built_and_tested(spark, production
     assert_matches_sql(production.area("platform").read("data_test_results").drop("severity"), all_tests, landing)
 
 
+@pytest.mark.parametrize(("loaded_on", "is_read_whole"), [("2025-09-30", False), ("2020-01-01", True)])
+def test_the_sales_load_reads_old_orders_only_if_a_load_was_backdated(
+    spark, production, odd_tables, tmp_path, loaded_on, is_read_whole
+):
+    landing = shutil.copytree(odd_tables, tmp_path / "landing")
+    land(landing, "sales_orders", [order(9_000, "2025-09-29", item("mug"), _synced_at=at(loaded_on))])
+    platform, offered = production.area("platform"), []
+    stored_lines = platform.read("fct_sales").count()
+
+    def watched_store(run, model, lines, notes):
+        offered.append(lines.count())
+        return PLATFORM.models["fct_sales"].store(run, model, lines, notes)
+
+    watched = PLATFORM.changing("fct_sales", store=watched_store).only("fct_sales", tested=False)
+    build_platform(Sources(spark, str(landing)), platform, OCTOBER, domain=watched)
+    assert offered == [stored_lines + 1 if is_read_whole else 1]
+    assert platform.read("fct_sales").count() == stored_lines + 1
+
+
 def test_a_revised_model_is_built_again_without_new_data(production, sources):
     def no_tickets(tickets):
         return business.fct_support_tickets(tickets).limit(0)

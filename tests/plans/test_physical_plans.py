@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tillhouse.cli import ready_made_queries
+from tillhouse.plans.sales import sales_lines
+from tillhouse.sources import Sources
 
 QUERIES = ready_made_queries()
 
@@ -30,6 +32,12 @@ def test_filters_reach_the_files(plan_of):
     assert "_deleted" in pushed and "LessThan(amount" in pushed
 
 
+def test_the_filter_for_new_loads_passes_the_change_log_and_reaches_the_files(spark, small_tables, capsys):
+    sources = Sources(spark, small_tables).synced()
+    sales_lines(sources.after(sources.states(["sales_orders"]))).explain("formatted")
+    assert re.search(r"/sales_orders.parquet\]\nPushedFilters: .*GreaterThan\(_synced_at", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", ["customers_enriched", "top_products_by_region"])
 def test_the_best_rows_of_a_key_are_chosen_before_the_shuffle_too(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))

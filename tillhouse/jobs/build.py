@@ -80,12 +80,17 @@ class View:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored model. Raise the `revision` of a model when its logic changes, to have it built again."""
+    """A stored model. Raise the `revision` of a model when its logic changes, to have it built again.
+
+    A table built from raw `Sources` can ask for `new_loads_only` if its `store` would take nothing from
+    rows that it has seen before.
+    """
 
     spec: TableSpec
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     store: Callable[[Run, Table, DataFrame, Mapping], Release] = store_whole
+    new_loads_only: bool = False
     revision: int = 1
 
     @property
@@ -175,7 +180,11 @@ def build(domain: Domain, run: Run) -> Outcome:
             table.spec.check_columns(derived(table.name))
 
     def store(table: Table) -> tuple[str, Release]:
-        return table.name, table.store(run, table, derived(table.name), origins[table.name])
+        stored, origin, relation = earlier[table.name], origins[table.name], derived
+        continues = not run.full_refresh and stored and stored.notes.get("definition") == origin["definition"]
+        if table.new_loads_only and continues:
+            relation = domain.relations(run.inputs.after(stored.notes["input_states"]))
+        return table.name, table.store(run, table, relation(table.name), origin)
 
     releases = earlier | dict(concurrently(run.warehouse.spark, [partial(store, table) for table in outdated]))
     built = frozenset(name for name, release in releases.items() if release != earlier[name])

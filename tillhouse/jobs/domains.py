@@ -52,7 +52,7 @@ PLATFORM = Domain(
         View("customers_enriched", customers.customers_enriched, ("stg_customers", "stg_loyalty_segments")),
     ),
     tables=(
-        Table(sales.FCT_SALES, sales.fct_sales, ("order_items",), store=_merge_new_lines),
+        Table(sales.FCT_SALES, sales.fct_sales, ("order_items",), store=_merge_new_lines, new_loads_only=True),
         Table(CUSTOMERS_SNAPSHOT, live_customers, ("customers",), store=_extend_history),
         Table(customers.DIM_CUSTOMERS, customers.dim_customers, ("customers_enriched",)),
         Table(customers.UNKEYED_CUSTOMERS, customers.unkeyed_customers, ("stg_customers",)),
@@ -104,4 +104,5 @@ def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str | None =
     spec = sales.FCT_SALES
     if sales_grain:
         spec = replace(spec, partitioning=replace(spec.partitioning, grain=sales_grain, grain_if_large=None))
-    return PLATFORM.changing(spec.name, spec=spec, store=partial(_merge_new_lines, lookback=lookback))
+    store = partial(_merge_new_lines, lookback=lookback)
+    return PLATFORM.changing(spec.name, spec=spec, store=store, new_loads_only=not lookback)

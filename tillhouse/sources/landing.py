@@ -36,16 +36,28 @@ class Sources:
     landed_names: Mapping[str, str] = field(default_factory=dict)
     with_changes: bool = False
     as_of: datetime | None = None
+    loaded_after: Mapping[str, int] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def synced(self, as_of: datetime | None = None) -> Sources:
         """The same sources with their change logs applied: all changes, or those loaded before `as_of`."""
         return replace(self, with_changes=True, as_of=as_of)
 
+    def after(self, earlier: Mapping[str, Mapping]) -> Sources:
+        """The same sources without the rows that they had received when their `states` were the `earlier` ones.
+
+        The filter on the load time reaches the files, so old loads aren't read. A source that has
+        changed in any other way than by later loads is still read whole.
+        """
+        marks = {name: state["max_loaded_at"] for name, state in earlier.items() if state["received_rows"]}
+        back_then = self.states(marks, up_to=marks) if marks else {}
+        return replace(self, loaded_after={name: marks[name] for name in marks if back_then[name] == earlier[name]})
+
     def read(self, name: str) -> DataFrame:
         """The rows of a raw table, soft-deleted ones included."""
         changes = self._changes(name)
-        return self._landed(name) if changes is None else apply_changes(self._landed(name), changes)
+        rows = self._landed(name) if changes is None else apply_changes(self._landed(name), changes)
+        return rows.where(_is_loaded_after(self.loaded_after[name])) if name in self.loaded_after else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that the loader adds to it."""
@@ -58,19 +70,25 @@ class Sources:
         pattern = f"{self.location}/{{{name}.parquet}}"
         return self._renamed(reader.schema(self._file_schema(name)).parquet(pattern))
 
-    def loads(self, names: Iterable[str]) -> DataFrame:
-        """One row per source: how many rows it has received, when the last came, and their checksum."""
-        return union_all(self._load_summary(name) for name in names)
+    def loads(self, names: Iterable[str], up_to: Mapping[str, int] | None = None) -> DataFrame:
+        """One row per source: how many rows it has received, when the last came, and their checksum.
+
+        `up_to` gives sources the last load time that counts, in epoch microseconds.
+        """
+        return union_all(self._load_summary(name, (up_to or {}).get(name)) for name in names)
 
-    def states(self, names: Iterable[str]) -> dict[str, dict]:
+    def states(self, names: Iterable[str], up_to: Mapping[str, int] | None = None) -> dict[str, dict]:
         """For each source, a small value that changes whenever the source receives a row."""
-        loads = self.loads(names).withColumn("max_loaded_at", F.unix_micros("max_loaded_at"))
+        loads = self.loads(names, up_to).withColumn("max_loaded_at", F.unix_micros("max_loaded_at"))
         return {row.source_table: row.asDict() for row in loads.collect()}
 
-    def _load_summary(self, name: str) -> DataFrame:
+    def _load_summary(self, name: str, up_to: int | None) -> DataFrame:
         key = next(iter(SCHEMAS[name]))
         tables = [table for table in (self._landed(name), self._changes(name)) if table is not None]
-        return union_all(table.select(key, SYNCED_AT) for table in tables).agg(
+        received = union_all(table.select(key, SYNCED_AT) for table in tables)
+        if up_to is not None:
+            received = received.where(~_is_loaded_after(up_to))
+        return received.agg(
             F.lit(name).alias("source_table"),
             F.count("*").alias("received_rows"),
             F.max(SYNCED_AT).alias("max_loaded_at"),
@@ -112,3 +130,7 @@ class Sources:
         if not self.landed_names:
             return rows
         return rows.withColumnsRenamed({landed: column for column, landed in self.landed_names.items()})
+
+
+def _is_loaded_after(epoch_micros: int) -> Column:
+    return F.col(SYNCED_AT) > F.timestamp_micros(F.lit(epoch_micros))
