@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,13 @@ from tillhouse.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows of megabytes each. By default a row group's size is first checked after 100 rows.
+WIDE_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -29,19 +36,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once and read them back: the lineage is cut and Spark knows their true size."""
-    return _round_trip(rows, new_folder(rows.sparkSession, label))
+    return _round_trip(rows, new_folder(rows.sparkSession, label), options)
 
 
 @contextmanager
-def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that scheduled jobs and streams leave nothing behind.
 
     The write fails on a folder that exists, so the one removed at the end was made by this call.
     """
     folder = new_folder(rows.sparkSession, label)
-    written = _round_trip(rows, folder)
+    written = _round_trip(rows, folder, options)
     try:
         yield written
     finally:
@@ -49,6 +56,6 @@ def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(path, True)
 
 
-def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(folder)
+def _round_trip(rows: DataFrame, folder: str, options: Mapping[str, str] | None) -> DataFrame:
+    rows.write.mode("errorifexists").options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
