@@ -5,11 +5,14 @@ import pytest
 
 from tests.support.rows import at, bag, item, order, raw, rows_of
 from tests.support.stops import stopped_before_publishing
+from tests.support.work import rows_in_files, scans_during
+from tillhouse.jobs.domains import tuned_platform
 from tillhouse.jobs.refresh import refresh_by_day
 from tillhouse.jobs.sales_loads import high_water_mark, load_sales, run_scheduled_load, upsert_sales
+from tillhouse.operators.merge import fold
 from tillhouse.plans.finance import FCT_DAILY_REVENUE, daily_revenue
 from tillhouse.plans.sales import FCT_SALES, SALES_CHANNEL, lines_of
-from tillhouse.tables import ContractViolation
+from tillhouse.tables import ContractViolation, Warehouse
 
 FIRST_LOAD = [
     order(1, "2025-01-15", item("mug")),
@@ -42,8 +45,8 @@ def test_later_loads_take_only_newer_lines_and_repeat_harmlessly(warehouse, line
     first = load_sales(warehouse, lines(FIRST_LOAD))
     second = load_sales(warehouse, lines(LATER_LOAD))
     assert quantities(second) == AFTER_BOTH
-    assert set(first.folders()) - set(second.folders()) == set(first.folders(["2025-01-01"]))
-    assert load_sales(warehouse, lines(LATER_LOAD)).partitions == second.partitions
+    assert second.folders()[:-1] == first.folders()
+    assert load_sales(warehouse, lines(LATER_LOAD)).version == second.version
     assert rows_of(warehouse.read("repeated_line_keys"), "row_count") == [(2,)]
 
 
@@ -54,13 +57,34 @@ def test_a_lookback_picks_up_late_and_tied_lines_once(warehouse, lines):
         assert quantities(loaded) == AFTER_BOTH + Counter([(5, 1), (6, 1)])
 
 
-def test_a_large_fact_is_partitioned_by_day_and_stays_so(warehouse, lines, monkeypatch):
-    view = warehouse.table(FCT_DAILY_REVENUE)
-    with monkeypatch.context() as patched:
-        patched.setattr("tillhouse.tables.spec.LARGE_INPUT_BYTES", 100)
-        refresh_by_day(view, load_sales(warehouse, lines(FIRST_LOAD)), daily_revenue)
+def test_edits_in_every_month_rewrite_nothing_and_scan_the_fact_once(large_spark, warehouse):
+    def lines(orders):
+        return lines_of(raw(large_spark, "sales_orders", orders))
+
+    warehouse = Warehouse(large_spark, warehouse.location)
+    first = load_sales(warehouse, lines([order(n, f"2024-{n % 12 + 1:02d}-10", item("mug")) for n in range(240)]))
+    edits = lines([order(n, "2025-01-05", item("mug", qty=2)) for n in range(12)])
+    scans = scans_during(large_spark, lambda: load_sales(warehouse, edits))
+
+    fact = warehouse.release("fct_sales")
+    assert quantities(fact) == Counter((n, 2 if n < 12 else 1) for n in range(240))
+    assert fact.folders()[0] == first.folders()[0]
+    assert (rows_in_files(f"{fact.path}/data"), rows_in_files(f"{fact.path}/retired")) == (240 + 12, 12)
+    (whole,) = [scan for scan in scans if first.folders()[0] in scan and "PartitionFilters: []" in scan]
+    assert "line_revenue" not in whole
+
+
+def test_the_mark_falls_back_when_the_newest_period_has_lost_its_lines(warehouse, lines):
+    upsert_sales(warehouse, lines(FIRST_LOAD, "line_no"), "first")
+    moved = upsert_sales(warehouse, lines([order(3, "2024-01-01", item("mug"))], "line_no"), "second")
+    assert high_water_mark(moved) == at("2025-02-15").timestamp() * 1_000_000
+
+
+def test_a_fact_keeps_the_grain_of_its_first_load(warehouse, lines):
+    view, by_day = warehouse.table(FCT_DAILY_REVENUE), tuned_platform(sales_grain="day").models["fct_sales"].spec
+    refresh_by_day(view, load_sales(warehouse, lines(FIRST_LOAD), spec=by_day), daily_revenue)
     fact = load_sales(warehouse, lines(LATER_LOAD))
-    assert fact.dated_partitions() == ["2025-02-15", "2025-03-15", "2025-03-16", "2025-04-01"]
+    assert fact.periods() == ["2025-01-15", "2025-02-15", "2025-03-15", "2025-03-16", "2025-04-01"]
     assert quantities(fact) == AFTER_BOTH
     assert bag(refresh_by_day(view, fact, daily_revenue).read()) == bag(daily_revenue(fact.read()))
 
@@ -120,7 +144,7 @@ def test_a_stopped_scheduled_run_leaves_no_trace(warehouse, lines, stopped_at):
     assert quantities(warehouse.release("fct_sales")) == AFTER_BOTH
 
 
-def test_a_refresh_reads_only_changed_months_and_drops_emptied_dates(warehouse, lines):
+def test_a_refresh_reads_only_changed_dates_and_drops_emptied_dates(warehouse, lines):
     view, orders_read = warehouse.table(FCT_DAILY_REVENUE), []
 
     def watched_revenue(sales):
@@ -133,4 +157,14 @@ def test_a_refresh_reads_only_changed_months_and_drops_emptied_dates(warehouse,
     assert bag(refreshed.read()) == bag(daily_revenue(fact.read()))
     assert (date(2025, 1, 15),) not in bag(refreshed.read(), "order_date")
     assert refresh_by_day(view, fact, watched_revenue) == refreshed
-    assert orders_read == [{1, 2, 3, 4}, {1, 3, 8}]
+    assert orders_read == [{1, 2, 3, 4}, {1, 8}]
+
+
+def test_a_refresh_follows_undated_lines_missed_loads_and_folds(warehouse, lines):
+    view = warehouse.table(FCT_DAILY_REVENUE)
+    refresh_by_day(view, upsert_sales(warehouse, lines(FIRST_LOAD, "line_no"), "first"), daily_revenue)
+    for moved in (order(4, "2025-01-15", item("mug")), order(2, "2025-02-16", item("mug"))):
+        fact = upsert_sales(warehouse, lines([moved], "line_no"), "later")
+    expected = Counter([(date(2025, 1, 15), 2), (date(2025, 2, 16), 1), (date(2025, 3, 15), 1)])
+    for release in (fact, fold(warehouse.table(FCT_SALES))):
+        assert bag(refresh_by_day(view, release, daily_revenue).read(), "order_date", "order_count") == expected

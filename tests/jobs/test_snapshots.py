@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.rows import at, bag, raw
 from tests.support.stops import stopped_before_publishing
+from tests.support.work import rows_in_files
 from tillhouse.jobs.snapshots import CUSTOMERS_SNAPSHOT, live_customers, take_snapshot
 from tillhouse.operators.latest import BrokenKey
 
@@ -50,7 +51,12 @@ def test_a_returning_record_opens_a_version_and_closed_ones_are_not_rewritten(sn
     second = snapshot(SECOND, AUGUST)
     third = snapshot([*SECOND, FIRST[3]], SEPTEMBER)
     assert versions(third) == AFTER_BOTH + Counter([(4, "D", None, SEPTEMBER, None)])
-    assert third.partitions["2025-08-01"] == second.partitions["2025-08-01"]
+    assert versions(third.since(second.version)) == Counter([(4, "D", None, SEPTEMBER, None)])
+
+
+def test_a_run_without_tracked_changes_writes_no_row(snapshot):
+    release = snapshot([{**record, "customer_name": "Renamed"} for record in FIRST], AUGUST)
+    assert release.is_plain and rows_in_files(release.path) == len(FIRST)
 
 
 def test_a_stopped_or_repeated_run_adds_no_second_version(snapshot):
@@ -64,8 +70,9 @@ def test_absent_records_can_be_left_open(snapshot):
     assert snapshot([], AUGUST, close_missing=False).read().where("snapshot_valid_to IS NULL").count() == len(FIRST)
 
 
-def test_a_repeated_id_is_refused(snapshot, warehouse):
+@pytest.mark.parametrize("surplus", [SECOND[0], {"id": 1, "city": "B"}, {"id": None}])
+def test_a_repeated_or_null_id_is_refused(snapshot, warehouse, surplus):
     before = warehouse.release("customers_snapshot")
     with pytest.raises(BrokenKey):
-        snapshot([*SECOND, SECOND[0]], AUGUST)
+        snapshot([*SECOND, surplus], AUGUST)
     assert warehouse.release("customers_snapshot") == before

@@ -6,6 +6,7 @@ from tests.support import odd_tables as odd
 from tests.support.comparison import assert_matches_sql
 from tests.support.rows import item, land, order
 from tests.support.stops import stopped_after_publishing, stopped_before_publishing
+from tests.support.work import rows_in_files
 from tillhouse.plans.queries import fct_daily_revenue
 from tillhouse.streaming import queries, sql
 
@@ -45,6 +46,27 @@ def test_batches_stops_and_restarts_do_not_change_the_result(spark, tmp_path, wa
     assert warehouse.release(kept) == finished
 
 
+@pytest.mark.parametrize(
+    ("name", "first_load", "make_row", "rows_per_change"),
+    [
+        ("stream_fct_sales", "sales_orders", lambda n, value: order(n, f"2024-{n % 12 + 1:02d}-10", item(value)), 1),
+        ("stream_customer_history", "customers", lambda n, value: {"id": n, "city": value}, 2),
+    ],
+)
+def test_the_rows_written_follow_the_batches_and_not_the_table(
+    large_spark, tmp_path, warehouse, name, first_load, make_row, rows_per_change
+):
+    source, kept = STREAMS[name]
+    land(tmp_path, first_load, [make_row(n, "old") for n in range(600)])
+    for batch in range(6):
+        land(tmp_path, source, [make_row(n, "new") | {"change_id": n} for n in range(12 * batch, 12 * batch + 12)])
+    result = getattr(queries, name)(large_spark, str(tmp_path), warehouse.location, files_per_batch=1)
+
+    assert_matches_sql(result, getattr(sql, name.upper()), tmp_path)
+    assert rows_in_files(f"{warehouse.location}/{kept}/data") == 600 + 72 * rows_per_change
+    assert rows_in_files(f"{warehouse.location}/{kept}/retired") == 72
+
+
 def test_a_stream_refuses_to_add_to_totals_that_it_did_not_write(spark, tmp_path, warehouse):
     land(tmp_path, "sales_orders", [order(1, "2025-01-01", item("mug"))])
     fct_daily_revenue(spark, str(tmp_path), warehouse.location)

@@ -19,6 +19,7 @@ def local_session(folder: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
         },
     )

@@ -25,11 +25,11 @@ def stopped_after_publishing(table_name: str) -> AbstractContextManager:
 def _stopped(table_name: str, publishes: bool) -> Iterator[None]:
     publish = StoredTable.publish
 
-    def publish_or_stop(table, base, spec, partitions, notes):
-        if spec.name != table_name or not partitions:
-            return publish(table, base, spec, partitions, notes)
+    def publish_or_stop(table, base, written, notes):
+        if written.spec.name != table_name or not written.writes:
+            return publish(table, base, written, notes)
         if publishes:
-            publish(table, base, spec, partitions, notes)
+            publish(table, base, written, notes)
         raise RuntimeError(STOP)
 
     with mock.patch.object(StoredTable, "publish", publish_or_stop), pytest.raises(Exception, match=STOP):

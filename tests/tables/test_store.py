@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import at, bag, frame
 from tests.support.stops import stopped_before_publishing
+from tests.support.work import plan_of, rows_in_files
 from tillhouse.operators.latest import BrokenKey, require_unique
-from tillhouse.operators.merge import merge
-from tillhouse.tables import ContractViolation, Field, NotPublished, Partitioning, TableSpec, Warehouse, store
-from tillhouse.tables.catalog import register
+from tillhouse.operators.merge import fold, merge
+from tillhouse.tables import ContractViolation, Field, NotPublished, Partitioning, TableSpec, Warehouse
+from tillhouse.tables.catalog import register, register_table
 
 VISITS = TableSpec(
     "visits",
@@ -44,7 +46,7 @@ def table(spark, warehouse):
 def test_rows_and_descriptions_come_back_from_the_location_alone(spark, warehouse, table):
     release = Warehouse(spark, warehouse.location).release("visits")
     assert release.spec == VISITS
-    assert set(release.partitions) == {"2025-01-01", "2025-02-01", "2025-03-01", "undated"}
+    assert release.periods() == ["2025-01-01", "2025-02-01", "2025-03-01"]
     assert ids(release.read()) == [1, 2, 3, 4]
     assert spark.read.parquet(*release.folders()).schema["id"].metadata["comment"] == "The visit's key."
 
@@ -101,26 +103,41 @@ def test_a_new_column_needs_no_rewrite_but_other_changes_do(spark, warehouse, ta
 
 
 @pytest.mark.parametrize("session", ["spark", "large_spark"])
-def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(request, session, warehouse, table):
+def test_a_merge_replaces_rows_without_rewriting_a_file(request, session, warehouse, table):
     spark = request.getfixturevalue(session)
     table = Warehouse(spark, warehouse.location).table(VISITS)
     base = table.append(table.latest(), visits(spark, (5, None)))
     incoming = visits(spark, (1, "2025-03-01"), (4, "2025-04-01"), (4, "2025-04-02"), (6, "2025-02-02"))
     merged = merge(table, base, table.stage(base, incoming), "id")
 
-    assert bag(merged.read()) == bag(incoming) + bag(visits(spark, (2, "2025-02-01"), (3, "2025-03-15"), (5, None)))
-    assert set(base.folders()) & set(merged.folders()) == set(base.folders(["2025-02-01", "2025-03-01"]))
-    assert "2025-01-01" not in merged.partitions
+    expected = bag(incoming) + bag(visits(spark, (2, "2025-02-01"), (3, "2025-03-15"), (5, None)))
+    assert bag(merged.read()) == expected
+    assert merged.folders()[:-1] == base.folders()
+    assert rows_in_files(f"{table.path}/data") == 5 + 4
+    assert bag(merged.retired(), "id", "day") == Counter([(1, date(2025, 1, 31)), (4, None)])
     assert merged.notes["replaced_rows"] == 2
 
+    again = merge(table, merged, table.stage(merged, incoming), "id")
+    assert bag(again.read()) == expected
+    assert again.notes["replaced_rows"] == 4
 
-def test_small_appends_are_combined_without_the_first_load(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "MOST_APPENDED_FOLDERS", 3)
-    first_load = table.latest().folders(["undated"])
+
+def test_a_merge_needs_a_declared_key(spark, table):
+    base = table.latest()
+    with pytest.raises(ValueError, match="merged by id"):
+        merge(table, base, table.stage(base, visits(spark, (1, None))), "seen_at")
+
+
+def test_folding_makes_one_folder_of_appends_and_merges(spark, table):
     for key in (5, 6, 7):
-        release = table.append(table.latest(), visits(spark, (key, None)))
-    assert ids(release.read()) == [1, 2, 3, 4, 5, 6, 7]
-    assert release.folders(["undated"])[:-1] == first_load
+        base = table.append(table.latest(), visits(spark, (key, None)))
+    merged = merge(table, base, table.stage(base, visits(spark, (1, None), (6, "2025-05-05"))), "id", notes={"run": 7})
+    folded = fold(table)
+    assert folded.is_plain and not merged.is_plain
+    assert bag(folded.read()) == bag(merged.read())
+    assert ids(folded.read()) == [1, 2, 3, 4, 5, 6, 7]
+    assert folded.notes == merged.notes
+    assert fold(table) == folded
 
 
 @pytest.mark.parametrize(
@@ -134,19 +151,20 @@ def test_small_appends_are_combined_without_the_first_load(spark, table, monkeyp
     ],
 )
 def test_a_range_of_dates_reads_only_its_partitions(table, since, until, expected):
-    assert ids(table.latest().read_between(since, until)) == expected
+    rows = table.latest().read_between(since, until)
+    assert ids(rows) == expected
+    assert bool(re.search(r"PartitionFilters: .*period", plan_of(rows))) == bool(since or until)
 
 
 def test_expired_paths_are_those_that_no_kept_release_uses(spark, warehouse, table):
     base = table.latest()
-    merge(table, base, table.stage(base, visits(spark, (1, "2025-01-02"))), "id")
-    (without_survivors,) = map(str, Path(table.path).glob("data/rewritten-*"))
-    assert warehouse.expired_paths("visits", releases_to_keep=2) == [without_survivors]
-    assert warehouse.expired_paths("visits", releases_to_keep=1) == [
-        f"{table.path}/releases/0000000001.json",
-        *base.folders(["2025-01-01"]),
-        without_survivors,
-    ]
+    merged = merge(table, base, table.stage(base, visits(spark, (1, "2025-01-02"))), "id")
+    releases = [f"{table.path}/releases/000000000{number}.json" for number in (1, 2)]
+    assert warehouse.expired_paths("visits", releases_to_keep=1) == releases[:1]
+    fold(table)
+    assert warehouse.expired_paths("visits", releases_to_keep=2) == releases[:1]
+    retired = f"{table.path}/retired/{merged.retirements[0]}"
+    assert warehouse.expired_paths("visits", releases_to_keep=1) == [*releases, *sorted(merged.folders()), retired]
 
 
 def test_the_newest_of_many_releases_is_read(table):
@@ -163,9 +181,11 @@ def test_an_unpublished_table_says_so(warehouse):
 
 def test_the_catalog_follows_releases_and_shows_their_descriptions(spark, warehouse, table):
     view = register(table.latest(), "store_test")
-    assert bag(spark.table(view)) == bag(table.latest().read())
+    assert bag(spark.table(view).drop("period")) == bag(table.latest().read())
+    assert re.search(r"PartitionFilters: .*period", plan_of(spark.table(view).where("period = '2025-02-01'")))
     assert spark.catalog.getTable(view).description == "The shop's visits."
-    assert [column.description for column in spark.catalog.listColumns(view)] == ["The visit's key.", "When it began."]
+    descriptions = [column.description for column in spark.catalog.listColumns(view)]
+    assert descriptions[:-1] == ["The visit's key.", "When it began."] and descriptions[-1]
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
     assert properties.items() >= {"primary_key": "id", "refers_to.seen_at": "calendar.moment"}.items()
 
@@ -177,3 +197,24 @@ def test_the_catalog_follows_releases_and_shows_their_descriptions(spark, wareho
     register(warehouse.table(VISITS.adding(NOTE)).append(replaced, noted), "store_test")
     assert bag(spark.table(view), "id", "note") == Counter([(9, None), (10, "new")])
     assert spark.table(register(table.replace(visits(spark)), "store_test")).isEmpty()
+
+
+def test_a_plain_release_can_be_a_catalog_table_and_a_merged_one_a_view(spark, table):
+    name = register_table(table.latest(), "plain_test")
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+    assert ids(spark.table(name).where("period IS NULL OR period < '2025-03-01'")) == [1, 2, 4]
+
+    for day in ("2025-06-01", "2025-07-01"):
+        merged = merge(table, table.latest(), table.stage(table.latest(), visits(spark, (1, day))), "id")
+    with pytest.raises(ValueError, match="fold it first"):
+        register_table(merged, "plain_test")
+    assert bag(spark.table(register(merged, "plain_test")).drop("period")) == bag(merged.read())
+    assert bag(spark.table(register_table(fold(table), "plain_test")).drop("period")) == bag(merged.read())
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, table):
+    spark.sql("CREATE SCHEMA managed_test")
+    spark.range(3).write.saveAsTable("managed_test.visits")
+    with pytest.raises(ValueError, match="managed"):
+        register_table(table.latest(), "managed_test")
+    assert ids(spark.table("managed_test.visits")) == [0, 1, 2]

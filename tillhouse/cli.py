@@ -17,6 +17,7 @@ from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, PLATFORM, tuned_platform
 from tillhouse.jobs.production import build_consumer, build_platform, run_production
 from tillhouse.jobs.published import Published, describe_tables
 from tillhouse.metrics import SALES_METRICS, MetricQuestion
+from tillhouse.operators.merge import fold
 from tillhouse.quality.freshness import freshness
 from tillhouse.session import build_session
 from tillhouse.sources import Sources
@@ -115,6 +116,15 @@ def _lineage(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _fold(options: argparse.Namespace) -> int:
+    """Rewrite the tables that loads have merged into as plain folders. Run it while no job is writing them."""
+    for area in map(_warehouse(options).area, options.area or DOMAINS):
+        for name in area.names():
+            if not (release := area.release(name)).is_plain:
+                print(f"{release.path}: folded, release {fold(area.table(release.spec)).number}")
+    return SUCCESS
+
+
 def _expired(options: argparse.Namespace) -> int:
     """List the files and folders that the newest releases no longer need. Removes nothing."""
     for area in map(_warehouse(options).area, DOMAINS):
@@ -229,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--run-at", **a_time)
     build.add_argument("--full-refresh", action="store_true", help="rebuild every table that keeps no history")
     build.add_argument("--lookback-hours", type=float, default=0, help="how far the sales load looks back")
-    build.add_argument("--sales-grain", choices=GRAINS, help="the partitions of a new sales fact, whatever its size")
+    build.add_argument("--sales-grain", choices=GRAINS, help="the periods of a new sales fact; by default months")
     build.add_argument("--register-as", metavar="PREFIX", help="offer the tables as PREFIX_<domain>.<table> in SQL")
     build.add_argument("--strict", action="store_true", help="exit with 1 if a data test of severity 'error' fails")
 
@@ -254,6 +264,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("lineage", _lineage).add_argument("name")
 
+    folding = command("fold", _fold)
+    _add_warehouse_option(folding)
+    folding.add_argument("--area", action="append", help="a folder of the warehouse; by default those of all domains")
+
     expired = command("expired", _expired)
     _add_warehouse_option(expired)
     expired.add_argument("--keep", type=int, default=2, help="how many releases of each table must stay readable")

@@ -192,7 +192,7 @@ def build(domain: Domain, run: Run) -> Outcome:
     def stored_or_derived(name: str) -> DataFrame:
         return releases[name].read() if name in releases else derived(name)
 
-    contents = origins | {name: release.partitions for name, release in releases.items()}
+    contents = origins | {name: release.version for name, release in releases.items()}
     tested = _update_test_results(domain.tests, run.warehouse, stored_or_derived, contents)
     return Outcome(releases, built, tested, input_states)
 

@@ -100,9 +100,9 @@ ALL_MODELS = Domain(
 
 
 def tuned_platform(lookback: timedelta = timedelta(0), sales_grain: str | None = None) -> Domain:
-    """The platform with a lookback for the sales load, and a fixed grain for the partitions of a new fact."""
+    """The platform with a lookback for the sales load, and another grain for the partitions of a new fact."""
     spec = sales.FCT_SALES
     if sales_grain:
-        spec = replace(spec, partitioning=replace(spec.partitioning, grain=sales_grain, grain_if_large=None))
+        spec = replace(spec, partitioning=replace(spec.partitioning, grain=sales_grain))
     store = partial(_merge_new_lines, lookback=lookback)
     return PLATFORM.changing(spec.name, spec=spec, store=store, new_loads_only=not lookback)

@@ -34,7 +34,7 @@ class Published:
 
     def states(self, names: Iterable[str]) -> dict[str, object]:
         """For each table, a value that changes whenever its files do."""
-        return {name: self.release(name).partitions for name in names}
+        return {name: self.release(name).version for name in names}
 
 
 def offer_candidates(warehouse: Warehouse, candidates: Mapping[str, tuple[TableSpec, DataFrame]]) -> DataFrame:

@@ -1,13 +1,16 @@
 """Refreshing a stored daily aggregate of the sales fact."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
-from tillhouse.tables import Release, StoredTable
+from tillhouse.functions.time import utc_date
+from tillhouse.tables import Release, StoredTable, Written
+from tillhouse.tables.store import PERIOD
 
 log = logging.getLogger(__name__)
 
@@ -21,21 +24,34 @@ def refresh_by_day(
 ) -> Release:
     """Make `view` equal to `aggregate(fact)`, whose rows each depend on one `order_date` alone.
 
-    The view remembers the folders of the fact that it was computed from. Only partitions whose
-    folders differ now are read, and their dates are recomputed whole, because distinct counts can't
-    be adjusted. So a date that lost its last line loses its row, however many loads were missed.
+    The view remembers the version of the fact that it was computed from. Only the dates that gained or
+    lost a line since are recomputed, and those whole, because distinct counts can't be adjusted. So a
+    date that lost its last line loses its row, however many loads were missed.
     """
-    partitioning = fact.spec.partitioning
-    notes = {**(notes or {}), "fact_partitioning": repr(partitioning), "fact_partitions": fact.partitions}
+    notes = {**(notes or {}), "fact_version": fact.version}
     base = view.latest()
-    comparable = base and base.spec == view.spec and base.notes.get("fact_partitioning") == repr(partitioning)
-    if in_full or partitioning is None or not comparable:
+    is_comparable = base and base.spec == view.spec and "fact_version" in base.notes and fact.spec.partitioning
+    news = fact.since(base.notes["fact_version"]) if is_comparable and not in_full else None
+    if news is None:
         return view.replace(aggregate(fact.read()), notes)
 
-    then, now = base.notes["fact_partitions"], fact.partitions
-    changed = sorted(label for label in then.keys() | now.keys() if then.get(label) != now.get(label))
-    log.info("Refreshing %s from %d changed partitions of %s", view.path, len(changed), fact.path)
+    day = utc_date(fact.spec.partitioning.column)
+    changed = _changed_days(news, day)
+    log.info("Refreshing %s from %d changed dates of %s", view.path, len(changed), fact.path)
     if not changed:
         return view.annotate(base, notes)
-    unaffected = base.read().where(~partitioning.label_of(F.col("order_date")).isin(changed))
-    return view.replace(union_all([unaffected, aggregate(fact.read(changed))]), notes)
+    unaffected = base.read().where(~_is_among(F.col("order_date"), changed))
+    lines = fact.read(_is_among(F.col(PERIOD), set(changed.values()))).where(_is_among(day, changed))
+    return view.replace(union_all([unaffected, aggregate(lines)]), notes)
+
+
+def _changed_days(news: Written, day: Column) -> dict[int | None, int | None]:
+    """The dates that gained or lost rows, each with its period; in days since 1970. The calendar bounds them."""
+    gained = replace(news, retirements=[]).located().select(day.alias("day"), PERIOD)
+    days = gained.union(news.retired().select("day", PERIOD))
+    return dict(days.select(F.unix_date("day"), F.unix_date(PERIOD)).distinct().collect())
+
+
+def _is_among(day: Column, numbers: Collection[int | None]) -> Column:
+    is_listed = F.unix_date(day).isin([number for number in numbers if number is not None])
+    return F.when(day.isNull(), None in numbers).otherwise(is_listed)

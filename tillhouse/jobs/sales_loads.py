@@ -15,6 +15,7 @@ from tillhouse.plans.sales import FCT_SALES, LINE_KEY
 from tillhouse.scratch import temporary
 from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
+from tillhouse.tables.store import PERIOD
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +83,8 @@ def load_sales(
     is_new = F.col("order_datetime") > F.timestamp_micros(F.lit(mark - lookback // timedelta(microseconds=1)))
     staged = table.stage(base, lines.where(is_new), regroup=False)
     notes = {**(notes or {}), "watermark": mark}
-    if not staged.partitions:
-        return table.extend(base, [], notes={**notes, "selected_rows": 0})
+    if not staged.writes:
+        return table.extend(base, staged, {**notes, "selected_rows": 0})
 
     selected = staged.read()
     count, _ = concurrently(warehouse.spark, [selected.count, partial(_report_repeats, warehouse, selected)])
@@ -92,10 +93,12 @@ def load_sales(
 
 
 def high_water_mark(fact: Release) -> int:
-    """The greatest stored order time in epoch microseconds. Only the newest partition is read."""
-    newest = fact.read(fact.dated_partitions()[-1:])
-    mark = newest.agg(F.unix_micros(F.max("order_datetime"))).first()[0]
-    return int(NO_MARK.timestamp()) * MICROS_PER_SECOND if mark is None else mark
+    """The greatest stored order time in epoch microseconds. Only the newest period that has lines is read."""
+    for period in reversed(fact.periods()):
+        lines = fact.read(F.col(PERIOD) == F.lit(period).cast("date"))
+        if (mark := lines.agg(F.unix_micros(F.max("order_datetime"))).first()[0]) is not None:
+            return mark
+    return int(NO_MARK.timestamp()) * MICROS_PER_SECOND
 
 
 def upsert_sales(warehouse: Warehouse, numbered_lines: DataFrame, batch: str) -> Release:

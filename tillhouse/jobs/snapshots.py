@@ -5,14 +5,17 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.time import as_utc
-from tillhouse.operators.history import VALID_FROM, VALID_TO, advance_versions, first_versions
+from tillhouse.operators.history import VALID_FROM, VALID_TO, advance_versions, changed_keys, first_versions
 from tillhouse.operators.latest import require_unique
+from tillhouse.operators.merge import merge
+from tillhouse.scratch import temporary
 from tillhouse.sources import is_live
 from tillhouse.sources.schemas import CUSTOMERS
 from tillhouse.tables import Field, Partitioning, Release, StoredTable, TableSpec
-from tillhouse.tables.spec import UNDATED
+from tillhouse.tables.store import PERIOD
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +50,7 @@ CUSTOMER_FIELDS = {
     }.items()
 }
 
-# Partitioned by closing time: a run rewrites the open versions and never touches the closed ones.
+# Partitioned by closing time: a run reads the open versions and never the closed ones.
 CUSTOMERS_SNAPSHOT = TableSpec(
     "customers_snapshot",
     "Each version of each customer record, with all values as they were when the version opened.",
@@ -75,7 +78,10 @@ def take_snapshot(
     close_missing: bool = True,
     notes: Mapping | None = None,
 ) -> Release:
-    """Extend the stored history by one run. A run that is not later than the last changes nothing."""
+    """Extend the stored history by one run. A run that is not later than the last changes nothing.
+
+    Only the key and the tracked columns are compared, and only the records that differ are written.
+    """
     run_at = as_utc(run_at)
     base = table.latest()
     partitioning = (base or table).spec.partitioning
@@ -85,9 +91,17 @@ def take_snapshot(
         log.warning("%s already holds the run of %s; nothing to do for %s", table.path, base.notes["run_at"], run_at)
         return base
 
-    require_unique(records, key)
     notes = {**(notes or {}), "run_at": run_at.isoformat()}
     if base is None:
-        return table.replace(first_versions(records, run_at), notes)
-    versions = advance_versions(base.read([UNDATED]), records, key, tracked, run_at, close_missing)
-    return table.extend(base, [table.stage(base, versions)], dropping=[UNDATED], notes=notes)
+        return table.replace(first_versions(records, run_at), notes, audit=lambda rows: require_unique(rows, key))
+
+    is_open = F.col(PERIOD).isNull()
+    open_versions = base.read(is_open)
+    with temporary(changed_keys(open_versions, records, key, tracked, close_missing), "changed-records") as changed:
+        if changed.isEmpty():
+            return table.annotate(base, notes)
+        sides = [rows.join(changed, rows[key].eqNullSafe(changed[key]), "semi") for rows in (open_versions, records)]
+        staged = table.stage(base, advance_versions(*sides, key, tracked, run_at, close_missing))
+    # A key that is null or repeated always counts as changed, so it is enough to check these.
+    require_unique(staged.read(is_open), key)
+    return merge(table, base, staged, key, only_where=is_open, notes=notes)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import instant
+from tillhouse.operators.diff import count_copies
 from tillhouse.operators.ordered import OrderedGroups
 
 VALID_FROM = "snapshot_valid_from"
@@ -18,6 +19,15 @@ def first_versions(records: DataFrame, run_at: datetime) -> DataFrame:
     return records.withColumns({VALID_FROM: instant(run_at), VALID_TO: F.lit(None).cast("timestamp")})
 
 
+def changed_keys(
+    open_versions: DataFrame, records: DataFrame, key: str, tracked: Sequence[str], close_missing: bool = True
+) -> DataFrame:
+    """The keys for which a run that sees `records` would open or close a version. A key may be listed twice."""
+    copies = count_copies(open_versions.select(key, *tracked), records.select(key, *tracked))
+    old, new = F.col("old_copies"), F.col("new_copies")
+    return copies.where(new != old if close_missing else new > old).select(key)
+
+
 def advance_versions(
     open_versions: DataFrame,
     records: DataFrame,

@@ -1,14 +1,14 @@
-"""Merging rows into a stored table by key."""
+"""Merging rows into a stored table by key, at the cost of the change and not of the table."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.time import utc_date
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import temporary
-from tillhouse.sizes import fits_broadcast
 from tillhouse.tables import Release, StoredTable, Written
+from tillhouse.tables.store import PERIOD, WRITE
 
 
 def merge(
@@ -27,24 +27,28 @@ def merge(
     if these are more than the incoming ones; `only_where` protects the stored rows that don't meet
     it. Merging the same rows again changes nothing. The release notes count the `replaced_rows`.
 
-    A scan of the key column finds the stored keys that are replaced, and only their partitions are
-    rewritten. So a row that moves to another partition leaves no copy behind, and a load of new keys
-    rewrites nothing. Replaced keys are usually far fewer than incoming ones; while they fit a
-    broadcast, the rewritten rows are not shuffled at all.
+    One scan of the stored key columns finds the rows that give way, and only their keys are written down.
+    No stored file is rewritten, and a row that moves to another date leaves no copy behind.
     """
-    keys = (incoming.read() if retiring is None else retiring).select(F.col(key).alias("_key"))
-    exposed = base.read() if only_where is None else base.read().where(only_where)
-    located = exposed.select(F.col(key).alias("_key"), base.partition_label().alias("partition"))
-    matches = lookup(located, keys, "_key", "left_semi").groupBy("_key", "partition").count()
-
-    with temporary(matches, "replaced-keys") as replaced:
-        losses = dict(replaced.groupBy("partition").sum("count").collect())
-        notes = {**(notes or {}), "replaced_rows": sum(losses.values())}
-        if not losses:
-            return table.extend(base, [incoming], notes=notes)
-
-        replaced_keys = replaced.select("_key")
-        exposed_key = F.col(key) if only_where is None else F.when(only_where, F.col(key))
-        survivors = lookup(base.read(losses).withColumn("_key", exposed_key), replaced_keys, "_key", "left_anti")
-        kept = table.rewrite(base, survivors.drop("_key"), regroup=not fits_broadcast(replaced_keys))
-    return table.extend(base, [kept, incoming], dropping=losses, notes=notes)
+    if key not in base.spec.merge_keys:
+        raise ValueError(f"{base.spec.name} can only be merged by {' or '.join(base.spec.merge_keys)}.")
+    keys = (incoming.read() if retiring is None else retiring).select(key)
+    exposed = base.located() if only_where is None else base.located().where(only_where)
+    day = utc_date(base.spec.partitioning.column) if base.spec.partitioning else F.col(PERIOD)
+    # Only a key that comes in can match, so hot ones are sought among those and not in the table.
+    matches = lookup(exposed, keys, key, "left_semi", typical_facts=keys)
+    replaced = matches.groupBy(*base.spec.merge_keys, WRITE, PERIOD, day.alias("day")).agg(F.count("*").alias("rows"))
+
+    merged = table.retire(incoming, replaced)
+    losses = merged.retired().agg(F.sum("rows")).first()[0] or 0
+    return table.extend(base, merged if losses else incoming, {**(notes or {}), "replaced_rows": losses})
+
+
+def fold(table: StoredTable) -> Release:
+    """Write a table's rows as one folder again, so that readers have no retired keys to join and few files to list.
+
+    This is the only job that rewrites stored rows. Run it between loads, when the retired keys have
+    outgrown a broadcast or a stream has added many small folders.
+    """
+    base = table.latest_or_empty()
+    return base if base.is_plain else table.publish(base, table.stage(base, base.read()), base.notes)

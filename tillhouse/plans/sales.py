@@ -34,7 +34,8 @@ FCT_SALES = TableSpec(
     ),
     primary_key=(LINE_KEY,),
     public=True,
-    partitioning=Partitioning("order_datetime", scattered=True, grain_if_large="day"),
+    partitioning=Partitioning("order_datetime", scattered=True),
+    also_merged_by=("sales_order_id",),
 )
 
 SALES_CHANNEL = Field("sales_channel", "string", "Where the order was placed; null on lines loaded without it.")

@@ -67,7 +67,7 @@ def keep_customer_history(changes: DataFrame, warehouse: Warehouse, every: str |
 def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Log the new changes, then derive the versions of the changed records from the log again.
 
-    Versions that closed before the batch's first change can't be affected and stay in their files.
+    Versions that closed before the batch's first change can't be affected. Only the others are written.
     """
     first_change = changes.agg(F.min("change_id")).first()[0]
     if first_change is None:
@@ -79,7 +79,7 @@ def apply_customer_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 
     is_affected = F.col("to_change_id").isNull() | (F.col("to_change_id") >= first_change)
     with temporary(changes.select("id").distinct(), "changed-customers") as changed_ids:
-        versions = _versions(lookup(logged.read(), changed_ids, "id", "left_semi"))
+        versions = _versions(lookup(logged.read(), changed_ids, "id", "left_semi", typical_facts=changes))
         base = history.latest_or_empty()
         staged = history.stage(base, versions.where(is_affected))
         merge(history, base, staged, "id", retiring=changed_ids, only_where=is_affected)

@@ -63,7 +63,7 @@ def keep_totals(
             # The batch is already in the table, but Spark saves its state only when it is read.
             touched.write.format("noop").mode("append").save()
             return
-        if stored.notes.get("batch_id", -1) != batch_id - 1 or (batch_id == 0 and stored.partitions):
+        if stored.notes.get("batch_id", -1) != batch_id - 1 or (batch_id == 0 and stored.writes):
             raise RuntimeError(f"{table.path} was not written by this stream's checkpoint; use a new location.")
         updates = touched.withColumns({**gains, "recency": F.when(holds_amounts, 1)})
         totals = (

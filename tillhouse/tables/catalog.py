@@ -1,46 +1,115 @@
-"""Offering stored tables by name in the session's catalog, for SQL users and dashboards.
+"""Offering stored tables and staging models by name in the session's catalog, for SQL users and dashboards.
 
-Each table gets an external table over its data folders and a view that picks those of the current
-release. Replacing a view is one step, so SQL readers never see half a load either. Descriptions and
-declared keys become the view's comments and properties.
+Descriptions and declared keys become comments and properties. Nothing here reads or moves data. A table with
+periods also shows its partition column `period`, on which a filter skips whole folders.
 """
 
 import hashlib
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.tables.spec import TableSpec, sql_text
-from tillhouse.tables.store import Release
+from tillhouse.tables.store import PERIOD, WRITE, Release
 
-FOLDER = "_folder"
+PERIOD_COMMENT = "The first date of the calendar period that the row is stored under."
 
 
 def register(release: Release, schema: str) -> str:
-    """Point the view `<schema>.<table>` at a release and return its name. Reads and moves no data."""
+    """Point the view `<schema>.<table>` at any release and return its name.
+
+    The view picks the release's folders from an external table over all of them. Replacing a view is one
+    step, so SQL readers never see half a load either.
+    """
     spark, spec = release.spark, release.spec
-    view = f"{schema}.{spec.name}"
+    view = _clear_name(spark, schema, spec.name, keeping="VIEW")
     # Each layout of columns has its own external table, so a changed contract needs no migration.
-    files = f"{view}__files_{hashlib.sha256(repr(spec.types).encode()).hexdigest()[:8]}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({spec.ddl}, {FOLDER} string) USING parquet "
-        f"PARTITIONED BY ({FOLDER}) LOCATION {sql_text(release.path + '/data')}"
-    )
+    files = f"{view}__files_{hashlib.sha256(repr((release.path, spec.types)).encode()).hexdigest()[:8]}"
+    _create_external(release, files, f"{release.path}/data", {WRITE: "string"})
 
-    folders = [sql_text(folder) for folder in release.folders()]
-    if folders:
-        partitions = " ".join(f"PARTITION ({FOLDER} = {folder}) LOCATION {folder}" for folder in folders)
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-    is_current = f"{FOLDER} IN ({', '.join(folders)})" if folders else "false"
+    comments = {field.name: field.description for field in spec.fields} | dict.fromkeys(_periods(spec), PERIOD_COMMENT)
+    rows = f"{files} AS stored"
+    if release.retirements:
+        same_row = " AND ".join(f"stored.`{name}` <=> retired.`{name}`" for name in (WRITE, *spec.merge_keys))
+        folders = f"{release.path}/retired/{{{','.join(release.retirements)}}}"
+        rows += f" ANTI JOIN parquet.`{folders}` AS retired ON {same_row}"
+    is_current = f"{WRITE} IN ({', '.join(map(sql_text, release.writes))})" if release.writes else "false"
+    query = f"SELECT * EXCEPT ({WRITE}) FROM {rows} WHERE {is_current}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} ({_commented(comments)}) {_documentation(release)} AS {query}")
+    return view
 
-    described = ", ".join(f"`{field.name}` COMMENT {sql_text(field.description)}" for field in spec.fields)
-    properties = {**_declared_keys(spec), "release": str(release.number)}
-    settings = ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in properties.items())
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} ({described}) COMMENT {sql_text(spec.description)} "
-        f"TBLPROPERTIES ({settings}) AS SELECT * EXCEPT ({FOLDER}) FROM {files} WHERE {is_current}"
+
+def register_table(release: Release, schema: str) -> str:
+    """Make `<schema>.<table>` an external Parquet table of a plain release, which any engine can read."""
+    if not release.is_plain:
+        raise ValueError(f"{release.path} has been merged into; fold it first, or register a view of it.")
+    table = _clear_name(release.spark, schema, release.spec.name)
+    (folder,) = release.folders() or [f"{release.path}/empty"]
+    _create_external(release, table, folder, {}, _documentation(release))
+    return table
+
+
+def register_view(rows: DataFrame, schema: str, name: str, description: str, comments: Mapping[str, str]) -> str:
+    """Keep a DataFrame that filters one catalog table and selects from it as a view that follows that table."""
+    select = rows._jdf.queryExecution().analyzed()
+    if select.nodeName() != "Project" or select.child().nodeName() != "Filter":
+        raise ValueError(f"{name} must be a selection from the filtered rows of one table to become a view.")
+    columns = ", ".join(select.projectList().apply(index).sql() for index in range(len(rows.columns)))
+    source, condition = select.child().child().identifier().toString(), select.child().condition().sql()
+
+    view = _clear_name(rows.sparkSession, schema, name, keeping="VIEW")
+    described = _commented({column: comments.get(column, "") for column in rows.columns})
+    rows.sparkSession.sql(
+        f"CREATE OR REPLACE VIEW {view} ({described}) COMMENT {sql_text(description)} "
+        f"AS SELECT {columns} FROM {source} WHERE {condition}"
     )
     return view
 
 
-def _declared_keys(spec: TableSpec) -> dict[str, str]:
-    references = {f"refers_to.{field.name}": field.refers_to for field in spec.fields if field.refers_to}
-    return {"primary_key": ",".join(spec.primary_key), **references}
+def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """What was declared with a registered table: its keys, whether it is `public`, and where it is stored."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _clear_name(spark: SparkSession, schema: str, table: str, keeping: str | None = None) -> str:
+    """The full name, with any entry of another kind dropped. One that owns its data is never touched."""
+    name = f"{schema}.{table}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else keeping
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another schema.")
+    if kind != keeping:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    return name
+
+
+def _create_external(release: Release, name: str, folder: str, outer: Mapping[str, str], clauses: str = "") -> None:
+    partitions = {**outer, **_periods(release.spec)}
+    columns = ", ".join([release.spec.ddl, *[f"{column} {kind}" for column, kind in partitions.items()]])
+    layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    release.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} {clauses} LOCATION {sql_text(folder)}"
+    )
+    if partitions and release.writes:
+        release.spark.catalog.recoverPartitions(name)
+
+
+def _periods(spec: TableSpec) -> dict[str, str]:
+    return {PERIOD: f"date COMMENT {sql_text(PERIOD_COMMENT)}"} if spec.partitioning else {}
+
+
+def _commented(comments: Mapping[str, str]) -> str:
+    return ", ".join(f"`{column}` COMMENT {sql_text(comment)}" for column, comment in comments.items())
+
+
+def _documentation(release: Release) -> str:
+    spec = release.spec
+    properties = {
+        "primary_key": ",".join(spec.primary_key),
+        **{f"refers_to.{field.name}": field.refers_to for field in spec.fields if field.refers_to},
+        "public": str(spec.public).lower(),
+        "stored_in": release.path,
+        "release": str(release.number),
+    }
+    settings = ", ".join(f"{sql_text(name)} = {sql_text(value)}" for name, value in properties.items())
+    return f"COMMENT {sql_text(spec.description)} TBLPROPERTIES ({settings})"

@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.time import period_start, require_grain, utc_date
-from tillhouse.sizes import input_bytes
-
-UNDATED = "undated"
-
-# From this size on, a few years of rows fill at least one good-sized file a day.
-LARGE_INPUT_BYTES = 100 * 2**30
 
 
 class ContractViolation(ValueError):
@@ -43,14 +37,12 @@ class Partitioning:
     """One folder for each calendar period of a timestamp column, and one for its nulls.
 
     If the rows of one write are `scattered` over many periods, they are shuffled by period first, so
-    that not every task writes a small file to every folder. A table that is loaded in full from very
-    large inputs takes the `grain_if_large`, which leaves a merge less to rewrite.
+    that not every task writes a small file to every folder.
     """
 
     column: str
     grain: str = "month"
     scattered: bool = False
-    grain_if_large: str | None = None
 
     def __post_init__(self):
         require_grain(self.grain)
@@ -59,19 +51,11 @@ class Partitioning:
         """The first date of a row's period; null for an undated row."""
         return period_start(utc_date(self.column), self.grain)
 
-    def label(self) -> Column:
-        """The name of the partition that a row belongs in."""
-        return self.label_of(utc_date(self.column))
-
-    def label_of(self, day: Column) -> Column:
-        """The name of the partition that holds the rows of a date."""
-        return F.coalesce(period_start(day, self.grain).cast("string"), F.lit(UNDATED))
-
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's contract. Keys reject no rows; data tests report on them. Only `public` tables may be
-    read by other domains."""
+    read by other domains. Merges replace rows by a column of the primary key or one of `also_merged_by`."""
 
     name: str
     description: str
@@ -79,6 +63,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     public: bool = False
     partitioning: Partitioning | None = None
+    also_merged_by: tuple[str, ...] = ()
 
     @classmethod
     def fitting(cls, name: str, description: str, rows: DataFrame) -> TableSpec:
@@ -91,6 +76,7 @@ class TableSpec:
         nested = {
             "fields": tuple(Field(**field) for field in stored["fields"]),
             "primary_key": tuple(stored["primary_key"]),
+            "also_merged_by": tuple(stored["also_merged_by"]),
             "partitioning": stored["partitioning"] and Partitioning(**stored["partitioning"]),
         }
         return cls(**(stored | nested))
@@ -103,6 +89,11 @@ class TableSpec:
     def types(self) -> dict[str, str]:
         return {field.name: field.data_type for field in self.fields}
 
+    @property
+    def merge_keys(self) -> tuple[str, ...]:
+        """Rows of one write that are equal in these columns are always replaced together."""
+        return self.primary_key + self.also_merged_by
+
     @property
     def ddl(self) -> str:
         """The schema as text, with each description as the column's comment."""
@@ -116,13 +107,6 @@ class TableSpec:
         """The same contract with more columns at its end."""
         return replace(self, fields=self.fields + fields)
 
-    def sized_for(self, rows: DataFrame) -> TableSpec:
-        """The same contract with the partitions that suit a full load of these rows."""
-        finer = self.partitioning and self.partitioning.grain_if_large
-        if finer and input_bytes(rows) >= LARGE_INPUT_BYTES:
-            return replace(self, partitioning=replace(self.partitioning, grain=finer))
-        return self
-
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rows whose column names or types differ from the declared ones. Reads no data."""
         offered = dict(rows.dtypes)

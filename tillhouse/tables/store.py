@@ -4,10 +4,12 @@ Overwriting Parquet in place loses the table if the job stops, and fails if the
 replaces. So Spark writes each result to a new folder, and a small numbered release file then names
 the folders that make up the table:
 
-    <table>/data/<write>/[part=<period>/]*.parquet
+    <table>/data/write_id=<id>/[period=<date>/]*.parquet
+    <table>/retired/<id>/*.parquet
     <table>/releases/0000000001.json
 
-Until that file appears, readers see the previous release. Nothing is ever overwritten or removed.
+`retired` is a second, small table with the keys that merges have replaced, and readers anti-join it. Until
+the release file appears, they see the previous release. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
@@ -25,20 +27,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
 from tillhouse.frames import no_rows
+from tillhouse.functions.time import period_start
 from tillhouse.scratch import new_folder
 from tillhouse.session import concurrently
-from tillhouse.tables.spec import UNDATED, TableSpec
+from tillhouse.tables.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
-PART = "part"
-NULL_PART = "__HIVE_DEFAULT_PARTITION__"
-WHOLE_TABLE = "all"
-
-# Folders are named after the kind of write. Once a partition has this many appended ones, they are
-# combined, so frequent small loads don't pile up files and no row is combined twice.
-FULL, APPENDED, REWRITTEN = "full", "appended", "rewritten"
-MOST_APPENDED_FOLDERS = 16
+# The partition columns: which write a row came with, and the first date of its calendar period.
+WRITE, PERIOD = "write_id", "period"
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class NotPublished(LookupError):
@@ -47,40 +45,72 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that lie in a table's data folders, published or not."""
+    """Rows in a table's folders, published or not: `writes`, each with its periods, less the `retirements`."""
 
     spark: SparkSession
     path: str
     spec: TableSpec
-    partitions: Mapping[str, list[str]]
+    writes: Mapping[str, list[str]]
+    retirements: list[str]
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The paths of all folders, or of those of some partitions."""
-        wanted = self.partitions if partitions is None else partitions
-        return [f"{self.path}/data/{name}" for label in wanted for name in self.partitions.get(label, ())]
+    @property
+    def version(self) -> dict[str, list[str]]:
+        """A value that changes whenever the files do."""
+        return {"writes": list(self.writes), "retirements": self.retirements}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. Columns added later are null on older rows."""
-        folders = self.folders(partitions)
-        if not folders:
-            return no_rows(self.spark, self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders)
+    @property
+    def is_plain(self) -> bool:
+        """Whether one folder holds all rows and no others."""
+        return len(self.writes) <= 1 and not self.retirements
+
+    def folders(self) -> list[str]:
+        """The path of each write."""
+        return [f"{self.path}/data/{WRITE}={name}" for name in self.writes]
+
+    def periods(self) -> list[str]:
+        """The first dates of the periods that any write reached, oldest first. Years may have five digits."""
+        dated = {period for periods in self.writes.values() for period in periods} - {UNDATED}
+        return sorted(dated, key=lambda period: (len(period), period))
+
+    def read(self, periods: Column | None = None) -> DataFrame:
+        """All rows, or those whose `period` meets a condition. Columns added later are null on older rows."""
+        return self.located(periods).drop(WRITE, PERIOD)
 
     def read_between(self, since: date | None, until: date | None) -> DataFrame:
-        """The partitions that can hold rows from `since` to before `until`. They may hold others too."""
+        """The periods that can hold rows from `since` to before `until`. They may hold others too."""
         if self.spec.partitioning is None or not (since or until):
             return self.read()
-        labels = [label for label in self.dated_partitions() if not until or _by_date(label) < _by_date(str(until))]
-        started = [label for label in labels if since and _by_date(label) <= _by_date(str(since))]
-        return self.read(set(labels) - set(started[:-1]))
-
-    def partition_label(self) -> Column:
-        """The partition that a row of this table lies in."""
-        return self.spec.partitioning.label() if self.spec.partitioning else F.lit(WHOLE_TABLE)
-
-    def dated_partitions(self) -> list[str]:
-        """The partitions that can hold dated rows, oldest first."""
-        return sorted(self.partitions.keys() - {UNDATED}, key=_by_date)
+        has_begun = F.col(PERIOD) >= period_start(F.lit(since), self.spec.partitioning.grain) if since else F.lit(True)
+        return self.read(has_begun & (F.col(PERIOD) < F.lit(until)) if until else has_begun)
+
+    def located(self, periods: Column | None = None) -> DataFrame:
+        """`read`, with the partition columns. `period` is null in a table without periods."""
+        schema = f"{self.spec.ddl}, {WRITE} string, {PERIOD} date"
+        rows = self._scan(self.folders(), schema, basePath=f"{self.path}/data")
+        rows = rows if periods is None else rows.where(periods)
+        if not self.retirements:
+            return rows
+        retired = self.retired() if periods is None else self.retired().where(periods)
+        same_row = [rows[name].eqNullSafe(retired[name]) for name in (WRITE, *self.spec.merge_keys)]
+        return rows.join(retired, same_row, "left_anti")
+
+    def retired(self) -> DataFrame:
+        """The merge keys that gave way in some write, with the `day` and the number of their `rows`."""
+        keys = ", ".join(f"`{name}` {self.spec.types[name]}" for name in self.spec.merge_keys)
+        folders = [f"{self.path}/retired/{name}" for name in self.retirements]
+        return self._scan(folders, f"{keys}, {WRITE} string, {PERIOD} date, day date, rows bigint")
+
+    def since(self, version: Mapping[str, list[str]]) -> Written | None:
+        """The writes and retirements added to an earlier `version`; None if the table was replaced meanwhile."""
+        if not all(set(names) <= set(self.version[kind]) for kind, names in version.items()):
+            return None
+        writes = {name: periods for name, periods in self.writes.items() if name not in version["writes"]}
+        return Written(self.spark, self.path, self.spec, writes, self.retirements[len(version["retirements"]) :])
+
+    def _scan(self, folders: list[str], schema: str, **options: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -106,91 +136,67 @@ class StoredTable:
 
     def latest_or_empty(self) -> Release:
         """The latest release, after publishing an empty one if there is none."""
-        return self.latest() or self.publish(None, self.spec, {}, None)
+        return self.latest() or self.publish(None, Written(self.spark, self.path, self.spec, {}, []), None)
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> Release:
         """Publish `rows` as the whole table, unless `audit` raises on them as they were written."""
-        base, spec = self.latest(), self.spec.sized_for(rows)
-        written = self._write(spec.enforce(rows), spec, FULL)
+        base, written = self.latest(), self._write(rows, self.spec)
         if audit:
             audit(written.read())
-        return self.publish(base, spec, written.partitions, notes)
+        return self.publish(base, written, notes)
 
     def append(self, base: Release, rows: DataFrame, notes: Mapping | None = None) -> Release:
         """Publish `base` with `rows` added."""
-        return self.extend(base, [self.stage(base, rows)], notes=notes)
+        return self.extend(base, self.stage(base, rows), notes)
 
     def stage(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
         """Write new rows for `base` where a job can inspect them but readers don't see them yet.
 
-        Rows that are known to fall into few partitions need no `regroup`.
+        They keep the partitioning of `base`. Rows that are known to fall into few periods need no `regroup`.
         """
-        spec = self._spec_on(base)
-        return self._write(spec.enforce(rows), spec, APPENDED, regroup)
+        self.spec.check_extends(base.spec)
+        return self._write(rows, replace(self.spec, partitioning=base.spec.partitioning), regroup)
 
-    def rewrite(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
-        """Write rows of `base` again. Those that no shuffle has scattered need no `regroup` by partition."""
-        return self._write(rows, base.spec, REWRITTEN, regroup)
+    def retire(self, staged: Written, keys: DataFrame) -> Written:
+        """The staged rows, together with the keys that give way to them, in the columns of `Written.retired`."""
+        name = uuid.uuid4().hex
+        keys.write.parquet(f"{self.path}/retired/{name}")
+        return replace(staged, retirements=[name])
 
-    def extend(
-        self, base: Release, added: Collection[Written], dropping: Collection[str] = (), notes: Mapping | None = None
-    ) -> Release:
-        """Publish `base` without the partitions in `dropping` and with the `added` rows.
-
-        All other files stay as they are, also when the contract has gained a column.
-        """
-        spec = self._spec_on(base)
-        partitions = {label: folders for label, folders in base.partitions.items() if label not in dropping}
-        for written in added:
-            partitions = _joined(partitions, written.partitions)
-        return self.publish(base, spec, self._combine_appends(spec, partitions), notes)
+    def extend(self, base: Release, staged: Written, notes: Mapping | None = None) -> Release:
+        """Publish `base` with what was staged. Its own files stay as they are, even if the contract has grown."""
+        writes, retirements = {**base.writes, **staged.writes}, base.retirements + staged.retirements
+        return self.publish(base, replace(staged, writes=writes, retirements=retirements), notes)
 
     def annotate(self, base: Release, notes: Mapping) -> Release:
         """Publish the rows of `base` again with other notes."""
-        return base if notes == base.notes else self.publish(base, base.spec, base.partitions, notes)
+        return base if notes == base.notes else self.publish(base, base, notes)
 
-    def publish(
-        self, base: Release | None, spec: TableSpec, partitions: Mapping[str, list[str]], notes: Mapping | None
-    ) -> Release:
+    def publish(self, base: Release | None, written: Written, notes: Mapping | None) -> Release:
         """Make written folders the table. Fails if another writer has already built on `base`."""
         number = base.number + 1 if base else 1
-        text = json.dumps({"spec": asdict(spec), "partitions": partitions, "notes": notes or {}}, indent=1)
+        contents = {"writes": written.writes, "retirements": written.retirements}
+        text = json.dumps({"spec": asdict(written.spec), **contents, "notes": notes or {}}, indent=1)
         self._folder.create(f"releases/{number:010d}.json", text)
         log.info("Published release %d of %s", number, self.path)
         return _parse_release(self.spark, self.path, number, text)
 
-    def _spec_on(self, base: Release) -> TableSpec:
-        """The contract for building on `base`, whose partitioning only a full replacement can change."""
-        self.spec.check_extends(base.spec)
-        return replace(self.spec, partitioning=base.spec.partitioning)
-
-    def _write(self, rows: DataFrame, spec: TableSpec, kind: str, regroup: bool = True) -> Written:
-        name = f"{kind}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, spec: TableSpec, regroup: bool = True) -> Written:
+        rows, name = spec.enforce(rows), uuid.uuid4().hex
+        folder = f"data/{WRITE}={name}"
         if spec.partitioning is None:
-            rows.write.parquet(f"{self.path}/data/{name}")
-            return Written(self.spark, self.path, spec, {WHOLE_TABLE: [name]})
+            rows.write.parquet(f"{self.path}/{folder}")
+            return Written(self.spark, self.path, spec, {name: []}, [])
 
-        rows = rows.withColumn(PART, spec.partitioning.period())
+        rows = rows.withColumn(PERIOD, spec.partitioning.period())
         if regroup and spec.partitioning.scattered:
             # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
-            rows = rows.hint("rebalance", PART)
-        rows.write.partitionBy(PART).parquet(f"{self.path}/data/{name}")
-        partitions = {
-            folder.removeprefix(f"{PART}=").replace(NULL_PART, UNDATED): [f"{name}/{folder}"]
-            for folder in self._folder.names(f"data/{name}")
-        }
-        return Written(self.spark, self.path, spec, partitions)
-
-    def _combine_appends(self, spec: TableSpec, partitions: dict[str, list[str]]) -> dict[str, list[str]]:
-        appended = {label: [f for f in folders if f.startswith(APPENDED)] for label, folders in partitions.items()}
-        crowded = {label: folders for label, folders in appended.items() if len(folders) >= MOST_APPENDED_FOLDERS}
-        if not crowded:
-            return partitions
-        combined = self._write(Written(self.spark, self.path, spec, crowded).read(), spec, REWRITTEN)
-        rest = {label: [f for f in folders if f not in crowded.get(label, ())] for label, folders in partitions.items()}
-        return _joined(rest, combined.partitions)
+            rows = rows.hint("rebalance", PERIOD)
+        rows.write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
+        periods = [inner.removeprefix(f"{PERIOD}=") for inner in self._folder.names(folder)]
+        return Written(self.spark, self.path, spec, {name: periods} if periods else {}, [])
 
 
 class Warehouse:
@@ -237,22 +243,15 @@ class Warehouse:
             raise ValueError("The current release must be kept.")
         folder = Folder(self.spark, f"{self.location}/{name}")
         releases = _newest_releases(self.spark, folder, releases_to_keep)
-        used = {part for release in releases for parts in release.partitions.values() for part in parts}
-        expired = []
-        for write in sorted(set(folder.names("data")) - used):
-            parts = {f"{write}/{part}" for part in folder.names(f"data/{write}")}
-            expired += sorted(parts - used) if parts & used else [write]
-        older = [f"{folder.path}/releases/{file}" for file in folder.names("releases")[:-releases_to_keep]]
-        return older + [f"{folder.path}/data/{part}" for part in expired]
-
-
-def _by_date(label: str) -> tuple[int, str]:
-    """Orders ISO dates, also those with a year of five digits."""
-    return len(label), label
-
-
-def _joined(one: Mapping[str, list[str]], other: Mapping[str, list[str]]) -> dict[str, list[str]]:
-    return {label: [*one.get(label, ()), *other.get(label, ())] for label in {**one, **other}}
+        used = {part for release in releases for part in (*release.writes, *release.retirements)}
+        older = [f"releases/{file}" for file in folder.names("releases")[:-releases_to_keep]]
+        unused = [
+            f"{kind}/{part}"
+            for kind in ("data", "retired")
+            for part in folder.names(kind)
+            if part.removeprefix(f"{WRITE}=") not in used
+        ]
+        return [f"{folder.path}/{part}" for part in older + unused]
 
 
 def _newest_releases(spark: SparkSession, folder: Folder, count: int) -> list[Release]:
@@ -264,4 +263,4 @@ def _newest_releases(spark: SparkSession, folder: Folder, count: int) -> list[Re
 
 def _parse_release(spark: SparkSession, path: str, number: int, text: str) -> Release:
     stored = json.loads(text)
-    return Release(spark, path, TableSpec.from_dict(stored["spec"]), stored["partitions"], number, stored["notes"])
+    return Release(spark, path, TableSpec.from_dict(stored.pop("spec")), number=number, **stored)
