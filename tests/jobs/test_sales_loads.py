@@ -129,6 +129,22 @@ def test_an_upsert_keeps_one_line_per_key_whatever_its_date(warehouse, lines):
     assert bag(warehouse.read("surplus_sales_lines"), "unit_price") == Counter([(1.0,), (3.0,), (4.0,)])
 
 
+def test_a_later_batch_of_the_same_name_keeps_its_surplus_and_a_replay_adds_none(warehouse, lines):
+    earlier = [order(1, None, item("mug", None, 2), item("mug", None, 1))]
+    later = [*earlier, order(2, "2025-01-01", item("jug", 7.0, 1), item("jug", 8.0, 1))]
+    for batch in (earlier, later, later):
+        upsert_sales(warehouse, lines(batch, "line_no"), "changes")
+    assert bag(warehouse.read("surplus_sales_lines"), "sales_order_id", "unit_price") == Counter([(1, None), (2, 8.0)])
+
+
+def test_every_load_reports_its_repeated_keys_once(warehouse, lines):
+    load_sales(warehouse, lines([order(9, "2025-01-01", item("jug"), item("jug"), item("jug"))]))
+    with stopped_before_publishing("fct_sales"):
+        load_sales(warehouse, lines(LATER_LOAD))
+    load_sales(warehouse, lines(LATER_LOAD))
+    assert bag(warehouse.read("repeated_line_keys"), "fact_release", "row_count") == Counter([(1, 3), (2, 2)])
+
+
 @pytest.mark.parametrize("stopped_at", ["fct_sales", "sales_load_log"])
 def test_a_stopped_scheduled_run_leaves_no_trace(warehouse, lines, stopped_at):
     july, august = at("2025-07-01"), at("2025-08-01")

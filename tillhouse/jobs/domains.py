@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.build import Domain, Run, Table, View, store_whole
+from tillhouse.jobs.build import Domain, Run, Table, View
 from tillhouse.jobs.refresh import refresh_by_day
-from tillhouse.jobs.sales_loads import load_sales
+from tillhouse.jobs.sales_loads import load_sales, reload_sales
 from tillhouse.jobs.snapshots import CUSTOMERS_SNAPSHOT, live_customers, take_snapshot
 from tillhouse.plans import business, customers, finance, marketing, sales, staging
 from tillhouse.quality import suites
@@ -20,7 +20,7 @@ def _merge_new_lines(
     run: Run, model: Table, lines: DataFrame, notes: Mapping, lookback: timedelta = timedelta(0)
 ) -> Release:
     if run.full_refresh:
-        return store_whole(run, model, lines, notes)
+        return reload_sales(run.warehouse, lines, model.spec, notes)
     return load_sales(run.warehouse, lines, lookback, model.spec, notes)
 
 

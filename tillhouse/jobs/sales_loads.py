@@ -24,9 +24,13 @@ NO_MARK = datetime(1900, 1, 1, tzinfo=UTC)
 
 REPEATED_LINE_KEYS = TableSpec(
     "repeated_line_keys",
-    "Line keys that occurred more than once in the latest load that brought any lines.",
-    (Field(LINE_KEY, "string", "The repeated key."), Field("row_count", "bigint", "How many lines have it.")),
-    primary_key=(LINE_KEY,),
+    "Line keys that occurred more than once within a load of the sales fact.",
+    (
+        Field("fact_release", "int", "The release of the fact that the load made."),
+        Field(LINE_KEY, "string", "The repeated key."),
+        Field("row_count", "bigint", "How many lines of the load have it."),
+    ),
+    primary_key=("fact_release", LINE_KEY),
 )
 
 SURPLUS_LINES = TableSpec(
@@ -35,7 +39,7 @@ SURPLUS_LINES = TableSpec(
     (
         *FCT_SALES.fields,
         Field("line_no", "int", "The line's position in its order, from 1."),
-        Field("batch", "string", "The batch that offered the line."),
+        Field("batch", "string", "The first batch that offered the line."),
     ),
 )
 
@@ -54,11 +58,12 @@ SALES_LOAD_LOG = TableSpec(
 )
 
 
-def reload_sales(warehouse: Warehouse, lines: DataFrame, spec: TableSpec = FCT_SALES) -> Release:
+def reload_sales(
+    warehouse: Warehouse, lines: DataFrame, spec: TableSpec = FCT_SALES, notes: Mapping | None = None
+) -> Release:
     """Replace the fact by all lines, and report the line keys that repeat."""
-    release = warehouse.table(spec).replace(lines)
-    _report_repeats(warehouse, release.read())
-    return release
+    table = warehouse.table(spec)
+    return table.replace(lines, notes, audit=partial(_report_repeats, warehouse, table.latest()))
 
 
 def load_sales(
@@ -77,7 +82,7 @@ def load_sales(
     spec.check_columns(lines)
     base = table.latest()
     if base is None:
-        return table.replace(lines, notes)
+        return reload_sales(warehouse, lines, spec, notes)
 
     mark = high_water_mark(base)
     is_new = F.col("order_datetime") > F.timestamp_micros(F.lit(mark - lookback // timedelta(microseconds=1)))
@@ -87,7 +92,7 @@ def load_sales(
         return table.extend(base, staged, {**notes, "selected_rows": 0})
 
     selected = staged.read()
-    count, _ = concurrently(warehouse.spark, [selected.count, partial(_report_repeats, warehouse, selected)])
+    count, _ = concurrently(warehouse.spark, [selected.count, partial(_report_repeats, warehouse, base, selected)])
     log.info("Merging %d lines into %s", count, table.path)
     return merge(table, base, staged, LINE_KEY, notes={**notes, "selected_rows": count})
 
@@ -109,8 +114,11 @@ def upsert_sales(warehouse: Warehouse, numbered_lines: DataFrame, batch: str) ->
     """
     FCT_SALES.check_columns(numbered_lines.drop("line_no"))
     priority = F.struct("quantity", "sales_order_id", (-F.col("line_no")).alias("negated_line_no"))
-    with temporary(contested_keys(numbered_lines, LINE_KEY, priority), "contested-keys") as contested:
-        winners, surplus = split_surplus(numbered_lines, contested, LINE_KEY, priority)
+    with (
+        temporary(numbered_lines, "offered-lines") as offered,
+        temporary(contested_keys(offered, LINE_KEY, priority), "contested-keys") as contested,
+    ):
+        winners, surplus = split_surplus(offered, contested, LINE_KEY, priority)
         release, _ = concurrently(
             warehouse.spark,
             [partial(_merge_lines, warehouse, winners.drop("line_no")), partial(_set_aside, warehouse, surplus, batch)],
@@ -156,12 +164,21 @@ def _merge_lines(warehouse: Warehouse, lines: DataFrame) -> Release:
 
 
 def _set_aside(warehouse: Warehouse, surplus: DataFrame, batch: str) -> None:
-    """Store a batch's surplus lines, unless an earlier attempt at the batch has done so."""
+    """Store the surplus lines that aren't stored yet, so that a batch offered again adds nothing."""
     table = warehouse.table(SURPLUS_LINES)
     earlier = table.latest_or_empty()
-    if earlier.read().where(F.col("batch") == batch).isEmpty():
-        table.append(earlier, surplus.withColumn("batch", F.lit(batch)))
+    stored = earlier.read()
+    unseen = surplus.join(stored, [surplus[name].eqNullSafe(stored[name]) for name in surplus.columns], "left_anti")
+    table.append(earlier, unseen.withColumn("batch", F.lit(batch)))
 
 
-def _report_repeats(warehouse: Warehouse, lines: DataFrame) -> None:
-    warehouse.table(REPEATED_LINE_KEYS).replace(repeated_keys(lines, LINE_KEY))
+def _report_repeats(warehouse: Warehouse, base: Release | None, lines: DataFrame) -> None:
+    """Add the repeated keys of the load that builds on `base`, in place of any from a stopped attempt at it."""
+    table, notes = warehouse.table(REPEATED_LINE_KEYS), {"fact_release": base.number + 1 if base else 1}
+    earlier = table.latest_or_empty()
+    load = F.lit(notes["fact_release"]).alias("fact_release")
+    staged = table.stage(earlier, repeated_keys(lines, LINE_KEY).select(load, "*"))
+    if earlier.notes.get("fact_release") == notes["fact_release"]:
+        merge(table, earlier, staged, "fact_release", retiring=warehouse.spark.range(1).select(load), notes=notes)
+    else:
+        table.extend(earlier, staged, notes)
