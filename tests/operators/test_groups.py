@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import frame, rows_of
+from tillhouse.files import Folder
 from tillhouse.operators.components import connected_components, links_by_shared_value
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.scratch import shared_folder
 
 
 def groups_of(components):
@@ -54,3 +56,25 @@ def test_a_huge_basket_is_counted_whole(spark):
     small = [(basket, item) for basket in (1, 2) for item in ("item 00000", "item 19999")]
     found = frequent_itemsets(frame(spark, "basket int, item string", huge + small), least_baskets=3)
     assert rows_of(found) == [(["item 00000", "item 19999"], 3)]
+
+
+def test_a_basket_of_several_blocks_meets_every_pair_of_its_frequent_items(spark):
+    huge = [(-1, f"item {n:03d}") for n in range(300)]
+    pairs = [(f"item {n:03d}", f"item {299 - n:03d}") for n in range(150)]
+    small = [(basket, item) for basket, pair in enumerate(pairs) for item in pair]
+    found = frequent_itemsets(frame(spark, "basket int, item string", huge + small), least_baskets=2)
+    assert sorted(rows_of(found)) == [(list(pair), 2) for pair in pairs]
+
+
+def test_many_frequent_items_cost_only_the_pairs_that_meet(spark):
+    contents = spark.range(200_000).selectExpr("id DIV 2 AS basket", "string(id % 40000) AS item")
+    found = frequent_itemsets(contents, least_baskets=5)
+    assert rows_of(found.groupBy(F.size("items"), "basket_count").count()) == [(2, 5, 20_000)]
+
+
+def test_superseded_passes_are_removed(spark):
+    scratch = Folder(spark, f"{shared_folder(spark)}/tillhouse")
+    before = set(scratch.names())
+    connected_components(spark.range(30).selectExpr("id AS a", "id + 1 AS b"))
+    frequent_itemsets(spark.range(12).selectExpr("id % 4 AS basket", "string(id % 3) AS item"), least_baskets=2)
+    assert {name.rpartition("-")[0] for name in set(scratch.names()) - before} == {"components", "frequent-sets"}

@@ -6,12 +6,13 @@ passes, each cheaper than the last. Neighbours are only ever aggregated, never l
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -23,18 +24,23 @@ def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> D
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes."""
-    links = _proper(links)
-    passes = []
-    while not passes or not links.isEmpty():
-        moves = _choose_hosts(links, seed=len(passes))
-        links = _proper(_follow(_follow(links, "a", moves), "b", moves))
-        passes.append(moves)
+    with ExitStack() as drafts:
 
-    # Going back from the last pass joins the moves of each pass once, instead of all nodes every time.
-    final_hosts = passes.pop()
-    for moves in reversed(passes):
-        final_hosts = materialize(_follow(moves, "host", final_hosts), "final-hosts")
-    return final_hosts.withColumnRenamed("host", "component")
+        def written(rows: DataFrame) -> DataFrame:
+            return drafts.enter_context(temporary(rows, "contraction"))
+
+        links, passes = written(_proper(links)), []
+        while not passes or not links.isEmpty():
+            moves = written(_choose_hosts(links, seed=len(passes)))
+            links = written(_proper(_follow(_follow(links, "a", moves), "b", moves)))
+            passes.append(moves)
+
+        # Going back from the last pass joins the moves of each pass once, instead of all nodes every time.
+        final_hosts = passes.pop()
+        while passes:
+            followed = _follow(passes.pop(), "host", final_hosts)
+            final_hosts = written(followed) if passes else followed
+        return materialize(final_hosts.withColumnRenamed("host", "component"), "components")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -46,10 +52,10 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 def _proper(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("host")) for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
-    return materialize(offers.groupBy("node").agg(F.min("draw")["host"].alias("host")), "hosts")
+    return offers.groupBy("node").agg(F.min("draw")["host"].alias("host"))

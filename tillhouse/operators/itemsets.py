@@ -3,20 +3,22 @@
 Rare items are dropped first, which bounds everything that is held in one row: there can't be more
 frequent items than the mean basket size divided by the support. A basket then yields rows only for
 the frequent sets that it holds and for their possible extensions, and counts are combined before
-every shuffle. Unlike a prefix tree, no task's memory grows with the number of baskets, and a basket
-of thousands of items can't overflow a stack.
+every shuffle. So only sets that occur are counted, no task's memory grows with the number of baskets,
+and a basket of thousands of items is shared out among tasks.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import no_rows, union_all
-from tillhouse.functions.arrays import literal_array
+from tillhouse.frames import union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary
+from tillhouse.session import shuffle_tasks
+
+# One task extends a set by at most this many items of one basket.
+BLOCK_ITEMS = 128
 
 
 def frequent_itemsets(contents: DataFrame, least_baskets: int) -> DataFrame:
@@ -25,56 +27,43 @@ def frequent_itemsets(contents: DataFrame, least_baskets: int) -> DataFrame:
     `contents` has one row per `basket` and text `item`, neither null, and is read more than once.
     """
     counted = contents.groupBy("item").count().where(F.col("count") >= least_baskets)
-    frequent_items = materialize(counted.select("item"), "frequent-items")
-    vocabulary = [row.item for row in frequent_items.collect()]
-    found = [no_rows(contents.sparkSession, "items array<string>, basket_count bigint")]
-    if len(vocabulary) < 2:
-        return found[0]
-
-    baskets = lookup(contents, frequent_items, "item", "left_semi").groupBy("basket")
-    baskets = baskets.agg(F.collect_list("item").alias("rest")).where(F.size("rest") > 1).drop("basket")
-    baskets = materialize(baskets, "baskets")
-
-    holders = baskets.select(F.explode("rest").alias("first"), "rest").select(F.array("first").alias("items"), "rest")
-    counts = _count_companions(baskets, vocabulary)
-    while True:
-        frequent = materialize(counts.where(F.col("basket_count") >= least_baskets), "frequent-sets")
-        if frequent.isEmpty():
-            return union_all(found)
-        found.append(frequent.select(F.array_append("items", F.col("item")).alias("items"), "basket_count"))
-        holders = _grow(holders, frequent)
-        candidates = holders.select("items", F.explode("rest").alias("item"))
-        counts = candidates.groupBy("items", "item").agg(F.count("*").alias("basket_count"))
+    found = []
+    with ExitStack() as passes:
+        frequent_items = passes.enter_context(temporary(counted.select("item"), "frequent-items"))
+        baskets = lookup(contents, frequent_items, "item", "left_semi").groupBy("basket")
+        usable = baskets.agg(F.sort_array(F.collect_list("item")).alias("usable"))
+        usable = usable.select(F.array().cast("array<string>").alias("items"), "usable")
+        while not found or not found[-1].isEmpty():
+            holders = _extended(passes.enter_context(temporary(usable.where(F.size("usable") > 1), "baskets")))
+            candidates = holders.select("items", F.explode("rest").alias("item"))
+            counts = candidates.groupBy("items", "item").agg(F.count("*").alias("basket_count"))
+            found.append(materialize(counts.where(F.col("basket_count") >= least_baskets), "frequent-sets"))
+            usable = _narrowed(holders, found[-1])
+    return union_all(found).select(F.array_append("items", F.col("item")).alias("items"), "basket_count")
 
 
-def _count_companions(baskets: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """How often each item meets each later one, from the sum of the vectors of the item's baskets."""
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "rest", "vector").transform(baskets)
-    tallies = (
-        vectors.select(F.explode("rest").alias("first"), "vector")
-        .groupBy("first")
-        .agg(vector_to_array(Summarizer.numNonZeros(F.col("vector"))).alias("tally"))
-        .select("first", F.posexplode("tally").alias("index", "baskets"))
+def _extended(held: DataFrame) -> DataFrame:
+    """The `items` that a basket holds with each of its `usable` ones appended, and the `rest` after that one."""
+    is_long = F.size("usable") > BLOCK_ITEMS
+    starts = F.explode(F.sequence(F.lit(1), F.size("usable"), F.lit(BLOCK_ITEMS)))
+    blocks = (
+        held.where(is_long)
+        .withColumn("start", starts)
+        .select("items", F.slice("usable", F.col("start"), F.size("usable")).alias("usable"))
+        .repartition(shuffle_tasks(held.sparkSession))
     )
-    item = literal_array(vocabulary, "string")[F.col("index")]
-    return tallies.where(item > F.col("first")).select(
-        F.array("first").alias("items"), item.alias("item"), F.col("baskets").cast("bigint").alias("basket_count")
-    )
-
-
-def _grow(holders: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Extend the `items` that a basket holds by each frequent next item among the `rest` of it.
-
-    A set can only grow further by items that also extend its parent, so all others leave the rest.
-    """
-    extensions = frequent.groupBy("items").agg(F.collect_list("item").alias("extensions"))
-    usable = F.sort_array(F.array_intersect("rest", "extensions")).alias("usable")
-    narrowed = lookup(holders, extensions, "items").select("items", usable).where(F.size("usable") > 1)
     return (
-        materialize(narrowed, "basket-remainders")
-        .select("items", "usable", F.posexplode("usable").alias("index", "item"))
+        union_all([held.where(~is_long), blocks])
+        .select("items", "usable", F.posexplode(F.slice("usable", 1, BLOCK_ITEMS)).alias("index", "item"))
         .select(
             F.array_append("items", F.col("item")).alias("items"),
             F.slice("usable", F.col("index") + 2, F.size("usable")).alias("rest"),
         )
     )
+
+
+def _narrowed(holders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A set can only grow further by items that also extend its parent, so only those of the rest stay `usable`."""
+    extensions = frequent.groupBy("items").agg(F.collect_list("item").alias("extensions"))
+    usable = F.sort_array(F.array_intersect("rest", "extensions")).alias("usable")
+    return lookup(holders, extensions, "items").select("items", usable)

@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import safe_divide
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.latest import top_rows
 from tillhouse.plans.customers import with_customer
-from tillhouse.scratch import materialize
+from tillhouse.scratch import temporary
 from tillhouse.tables import Field, TableSpec
 
 DIM_PRODUCTS = TableSpec(
@@ -105,9 +105,10 @@ def frequent_product_sets(
 ) -> DataFrame:
     """All sets of products that enough baskets hold. A basket is the products under one order number."""
     contents = sales.select(F.col("order_number").alias("basket"), F.col("product_id").alias("item"))
-    contents = materialize(contents.dropna().distinct(), "basket-contents")
-    baskets = contents.select("basket").distinct().count()
-    return frequent_itemsets(contents, max(least_baskets, math.ceil(baskets * least_support))).select(
+    with temporary(contents.dropna().distinct(), "basket-contents") as written:
+        baskets = written.select("basket").distinct().count()
+        frequent = frequent_itemsets(written, max(least_baskets, math.ceil(baskets * least_support)))
+    return frequent.select(
         F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         "basket_count",
