@@ -122,6 +122,16 @@ def test_the_forecast_learns_weekdays_and_ignores_outliers_and_the_future(spark)
     assert forecast == pytest.approx({day: usual(day) for day in forecast}, rel=0.03)
 
 
+@pytest.mark.parametrize("weekend", [100.0, 300.0])
+@pytest.mark.parametrize("weeks_without_sales", [2, 3, 9])
+def test_the_forecast_notices_that_sales_have_ended(spark, weeks_without_sales, weekend):
+    days = [FORECAST_START - timedelta(days=7 * weeks_without_sales + n) for n in range(1, 300)]
+    rows = [(day, weekend if day.weekday() > 4 else 100.0) for day in days]
+    result = forecast_revenue(frame(spark, "order_date date, total_revenue double", rows), FORECAST_START)
+    _, actual, baseline, forecast = map(np.array, zip(*rows_of(result)))
+    assert np.abs(forecast - actual).mean() <= 2 * np.abs(baseline - actual).mean()
+
+
 def test_recommendations_are_new_and_at_least_as_good_as_bestsellers(spark, tables):
     data_dir, has_patterns = tables
     purchases = f"""

@@ -1,4 +1,4 @@
-"""Daily revenue as a trend times a weekday factor times the current level."""
+"""Daily revenue as a trend times a weekday factor times the current level, blended with the recent mean."""
 
 from datetime import date
 
@@ -10,6 +10,8 @@ from tillhouse.scratch import materialize, temporary
 
 TREND_HALF_LIFE_DAYS = 365
 LEVEL_HALF_LIFE_DAYS = 56
+BACKTEST_HALF_LIFE_DAYS = 7
+MODEL_SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def forecast_revenue(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -26,27 +28,47 @@ def forecast_revenue(daily: DataFrame, start: date, days: int = 28) -> DataFrame
         F.date_add(F.lit(start), F.col("day")).alias("order_date"),
         or_zero("revenue").alias("actual_revenue"),
         baseline.alias("baseline_revenue"),
-        _fit(past.where(is_finite(F.col("revenue"))), days).alias("forecast_revenue"),
+        _fit(past, days).alias("forecast_revenue"),
     )
 
 
 def _fit(past: DataFrame, horizon_days: int) -> Column:
     """The forecast as an expression on `day`. Medians keep a few huge orders from moving it."""
     day, weekday = F.col("day"), F.pmod("day", F.lit(7))
-    trend = _fit_trend(past.where(F.col("revenue") > 0), horizon_days)
+    sold = past.where(is_finite(F.col("revenue")) & (F.col("revenue") > 0))
+    trend = _fit_trend(sold, horizon_days)
     if trend is None:
         return F.lit(0.0)
 
-    # A day without sales counts as 0 if its week has any. Wholly empty weeks say nothing about weekdays.
-    trading_days = past.select(F.explode(F.sequence(day - weekday, day - weekday + 6)).alias("day")).distinct()
-    ratio = F.try_divide(or_zero("revenue"), trend).alias("ratio")
-    weight = F.floor(1_000_000 * _fading(LEVEL_HALF_LIFE_DAYS))
-
-    with temporary(trading_days.join(past, "day", "left").select("day", ratio), "revenue-ratios") as history:
-        factors = dict(history.groupBy(weekday).agg(or_zero(F.median("ratio"))).collect())
-        factor = F.lit([factors[number] for number in range(7)])[weekday]
+    # Every date from the first sale on counts, as 0 if it has none.
+    first_day = sold.agg(F.min("day")).first()[0]
+    calendar = past.sparkSession.range(first_day, 0).select(F.col("id").cast("int").alias("day"))
+    trading_weeks = sold.select((day - weekday).alias("week"), F.lit(True).alias("is_trading")).distinct()
+    filled = (
+        calendar.join(past, "day", "left")
+        .withColumns({"revenue": or_zero("revenue"), "week": day - weekday})
+        .where(is_finite(F.col("revenue")))
+        .join(trading_weeks, "week", "left")
+    )
+    with temporary(filled.withColumn("ratio", F.try_divide("revenue", trend)), "revenue-ratios") as history:
+        # Wholly empty weeks lower the level, but say nothing about weekdays.
+        factors = dict(history.where("is_trading").groupBy(weekday).agg(or_zero(F.median("ratio"))).collect())
+        factor = F.lit([factors.get(number, 1.0) for number in range(7)])[weekday]
+        weight = F.floor(1_000_000 * _fading(LEVEL_HALF_LIFE_DAYS))
         level = history.agg(F.percentile(F.try_divide("ratio", factor), 0.5, weight)).first()[0]
-    return F.greatest(trend * factor * (level or 0.0), F.lit(0.0))
+        return _blend(F.greatest(trend * factor * (level or 0.0), F.lit(0.0)), history.where(day >= -horizon_days))
+
+
+def _blend(model: Column, recent: DataFrame) -> Column:
+    """The mix of the model and the recent mean that does best when played back over the recent days.
+
+    The last days weigh most, so a break that a median of months hasn't noticed yet hands over to the mean.
+    """
+    mean = max(recent.agg(or_zero(F.avg("revenue"))).first()[0], 0.0)
+    blends = [model * share + mean * (1 - share) for share in MODEL_SHARES]
+    weight = _fading(BACKTEST_HALF_LIFE_DAYS)
+    errors = recent.agg(*[or_zero(F.sum(weight * F.abs(blend - F.col("revenue")))) for blend in blends]).first()
+    return blends[errors.index(min(errors))]
 
 
 def _fit_trend(past: DataFrame, horizon_days: int) -> Column | None:
