@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tests.support.work import scans_during
 from tillhouse.cli import ready_made_queries
 from tillhouse.plans.sales import sales_lines
 from tillhouse.sources import Sources
 
 QUERIES = ready_made_queries()
+AMOUNTS = "price:double,qty:bigint"
 
 
 @pytest.fixture
@@ -20,10 +22,25 @@ def plan_of(large_spark, small_tables, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["customer_revenue", "metrics_by_grain", "metrics_region_month"])
-def test_totals_scan_the_orders_once_and_skip_product_names_and_other_payloads(plan_of, name):
-    (scanned,) = [schema for schema in re.findall("ReadSchema: (.*)", plan_of(name)) if "ordered_products" in schema]
-    assert "ordered_products:array<struct<price:double,qty:bigint>>" in scanned
+@pytest.mark.parametrize(
+    ("name", "fields"),
+    [
+        ("approx_distinct_metrics", AMOUNTS),
+        ("customer_revenue", AMOUNTS),
+        ("loyalty_dashboard", AMOUNTS),
+        ("mart_customer_loyalty", AMOUNTS),
+        ("metrics_by_grain", AMOUNTS),
+        ("metrics_catalog", AMOUNTS),
+        ("metrics_last_month", AMOUNTS),
+        ("metrics_region_month", AMOUNTS),
+        ("metrics_region_segment_week", AMOUNTS),
+        ("top_products_by_region", f"id:string,{AMOUNTS}"),
+    ],
+)
+def test_totals_scan_the_orders_once_in_all_their_jobs_and_skip_other_fields(large_spark, small_tables, name, fields):
+    scans = scans_during(large_spark, lambda: QUERIES[name](large_spark, small_tables).collect())
+    (scanned,) = [scan for scan in scans if "/sales_orders.parquet" in scan]
+    assert f"ordered_products:array<struct<{fields}>>" in scanned
     assert "clicked_items" not in scanned
 
 

@@ -32,7 +32,7 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: date, cou
         .groupBy("customer_id", "product_id")
         .agg(F.count_if(is_past).alias("past_lines"), F.bool_or(~is_past).alias("bought_later"))
     )
-    purchases = with_customer(purchases, customers, typical_sales=sales).withColumnRenamed("customer_id", BUSINESS_KEY)
+    purchases = with_customer(purchases, customers).withColumnRenamed("customer_id", BUSINESS_KEY)
     purchases = materialize(purchases, "purchases")
     profiles, rankings = _learn(purchases.where(F.col("past_lines") > 0).drop("bought_later"))
 

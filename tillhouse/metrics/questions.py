@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import literal_rows, union_all
+from tillhouse.frames import literal_rows
 from tillhouse.functions.time import instant, period_start, require_grain, utc_date
 from tillhouse.metrics.definitions import ORDER_DATE, SALES_METRICS, Dimension, Measure, Metric, MetricSet
 from tillhouse.plans.customers import BUSINESS_KEY, with_customer
@@ -49,15 +49,14 @@ class MetricQuestion:
 
     def answer(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
         """One row per group that has lines. Distinct counts don't add up, so this always reads lines."""
-        lines, groups = self._within_dates(sales), self.groups()
-        rows = self._totalled(lines) if self._customer_attributes() else lines
-        grouped = self._joined_and_filtered(rows, customers, lines).groupBy([v.alias(n) for n, v in groups.items()])
+        groups = self.groups()
+        grouped = self.lines(sales, customers).groupBy([value.alias(name) for name, value in groups.items()])
         return grouped.agg(*[measure.aggregate() for measure in self.measures]).select(*groups, *self.values())
 
     def lines(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-        """The lines that the question is about, with the customer attributes that it needs."""
+        """The lines that the question is about, totalled first if they need attributes of their customers."""
         lines = self._within_dates(sales)
-        return self._joined_and_filtered(lines, customers, lines)
+        return self._joined_and_filtered(self._totalled(lines) if self._customer_attributes() else lines, customers)
 
     def groups(self) -> dict[str, Column]:
         """The result's grouping columns, as expressions on `lines`."""
@@ -85,18 +84,19 @@ class MetricQuestion:
     def _totalled(self, lines: DataFrame) -> DataFrame:
         """Sum up the lines that the question doesn't tell apart, which leaves about one row per order to join."""
         keys = [dimension.column for dimension in self._dimensions() if not dimension.of_customer]
-        keys = list(dict.fromkeys(["customer_id", *keys, *[m.column for m in self.measures if m.distinct]]))
+        counted = [measure.column for measure in self.measures if measure.distinct]
+        keys = list(dict.fromkeys(["customer_id", ORDER_DATE.column, *keys, *counted]))
         sums = [F.sum(measure.column).alias(measure.column) for measure in self.measures if not measure.distinct]
         return lines.groupBy(keys).agg(*sums) if sums else lines.select(keys).distinct()
 
-    def _joined_and_filtered(self, rows: DataFrame, customers: DataFrame | None, lines: DataFrame) -> DataFrame:
+    def _joined_and_filtered(self, rows: DataFrame, customers: DataFrame | None) -> DataFrame:
         """Rows of unknown customers stay, so grouping by a customer attribute never changes a total."""
         attributes = self._customer_attributes()
         if attributes:
             if customers is None:
                 raise ValueError(f"Asking about {', '.join(attributes)} needs the customer dimension.")
             unique_customers = _one_per_key(customers, attributes)
-            rows = with_customer(rows, unique_customers, *attributes, how="left", typical_sales=lines)
+            rows = with_customer(rows, unique_customers, *attributes, how="left")
         for name, wanted in self.where.items():
             value = self._value_of(self.definitions.dimension(name))
             is_wanted = value.isin([option for option in wanted if option is not None])
@@ -127,17 +127,15 @@ def list_metrics(spark: SparkSession, definitions: MetricSet = SALES_METRICS) ->
 
 def catalog(sales: DataFrame, customers: DataFrame, definitions: MetricSet = SALES_METRICS) -> DataFrame:
     """`list_metrics` with the `value_count` that each dimension has on offer among the lines."""
-
-    def value_counts(rows: DataFrame, names: list[str]) -> DataFrame:
-        question = MetricQuestion(by=names, definitions=definitions)
-        counts = [F.count_distinct(value).alias(name) for name, value in zip(names, question.groups().values())]
-        return question.lines(rows, customers).agg(*counts).unpivot([], names, "dimension_name", "value_count")
-
-    # The attributes of customers are looked up once per buyer, not once per line.
-    parts = [
-        (sales, [d.name for d in definitions.dimensions if not d.of_customer]),
-        (sales.select("customer_id").distinct(), [d.name for d in definitions.dimensions if d.of_customer]),
-    ]
-    per_dimension = union_all(value_counts(rows, names) for rows, names in parts if names)
+    names = [dimension.name for dimension in definitions.dimensions]
+    values = dict(zip(names, MetricQuestion(by=names, definitions=definitions).groups().values()))
+    attributes = [dimension.name for dimension in definitions.dimensions if dimension.of_customer]
+    lines = sales.select("customer_id", *[values[name].alias(name) for name in names if name not in attributes])
+    keyed = customers.select(F.col(BUSINESS_KEY).alias("customer_id"), *[values[n].alias(n) for n in attributes])
+
+    # One scan lists the distinct values of each column, so attributes are looked up once per buyer.
+    distinct = lines.groupingSets([[name] for name in lines.columns], *lines.columns).agg(F.count("*"))
+    counts = distinct.join(keyed, "customer_id", "left").agg(*[F.count_distinct(name).alias(name) for name in names])
+    per_dimension = counts.unpivot([], names, "dimension_name", "value_count")
     listing = list_metrics(sales.sparkSession, definitions)
     return listing.join(F.broadcast(per_dimension), "dimension_name").select(*listing.columns, "value_count")

@@ -29,11 +29,12 @@ DAILY_SALES_SKETCHES = TableSpec(
 
 def daily_sketches(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One summary of bounded size per day and region. Lines of unknown customers have a null region."""
+    orders = sales.groupBy("customer_id", "order_number", utc_date("order_datetime").alias("order_date"))
     return (
-        with_customer(sales, customers, "region", how="left")
-        .groupBy(utc_date("order_datetime").alias("order_date"), "region")
+        with_customer(orders.agg(F.sum("line_revenue").alias("revenue")), customers, "region", how="left")
+        .groupBy("order_date", "region")
         .agg(
-            F.sum("line_revenue").alias("total_revenue"),
+            F.sum("revenue").alias("total_revenue"),
             distinct_sketch("order_number").alias("orders"),
             distinct_sketch("customer_id").alias("customers"),
         )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import latest_by
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.staging import stg_customers, stg_loyalty_segments
+from tillhouse.scratch import materialize
+from tillhouse.sizes import fits_broadcast
 from tillhouse.sources import Sources
 from tillhouse.tables import Field, TableSpec
 
@@ -122,7 +124,11 @@ def with_customer(
 ) -> DataFrame:
     """Rows with a `customer_id`, joined to attributes of the customer with that business key.
 
-    A marketplace checkout or the anonymous buyer may hold a large share of all sales.
+    A marketplace checkout or the anonymous buyer may hold a large share of all sales. If the dimension is too
+    large to broadcast, such customers are sought in `typical_sales`, or else in the rows themselves. These
+    are then written down first, so total them beforehand; whatever they derive from is read only once.
     """
     keyed = customers.select(F.col(BUSINESS_KEY).alias("customer_id"), *attributes)
+    if typical_sales is None and not sales.isStreaming and not fits_broadcast(keyed):
+        sales = materialize(sales, "customer-sales")
     return lookup(sales, keyed, "customer_id", how, typical_sales)

@@ -57,7 +57,7 @@ def customer_orders(sales: DataFrame, customers: DataFrame, *attributes: str) ->
     orders = sales.groupBy("customer_id", "order_number").agg(
         F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
     )
-    return with_customer(orders, customers, *attributes, typical_sales=sales)
+    return with_customer(orders, customers, *attributes)
 
 
 def loyalty_totals() -> list[Column]:

@@ -64,7 +64,7 @@ def top_products(sales: DataFrame, customers: DataFrame, count: int = 10) -> Dat
         F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue")
     )
     products = (
-        with_customer(purchases, customers, *group, typical_sales=sales)
+        with_customer(purchases, customers, *group)
         .groupBy(*group, "product_id")
         .agg(
             F.sum("units").alias("total_units"),
