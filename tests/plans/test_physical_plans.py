@@ -71,3 +71,10 @@ def test_row_by_row_models_need_no_shuffle(plan_of, name):
 )
 def test_matching_by_range_pairs_no_rows_and_stays_in_the_jvm(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan_of(name))
+
+
+def test_flattening_copies_no_array_to_each_line(spark, small_tables):
+    plan = sales_lines(Sources(spark, small_tables))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Generate":
+        plan = plan.child()
+    assert "array" not in plan.schema().catalogString()

@@ -13,7 +13,7 @@ from tillhouse.learning.retention import repeat_purchase
 from tillhouse.plans.business import business_orders
 from tillhouse.plans.customers import customer_keys
 from tillhouse.plans.finance import daily_revenue
-from tillhouse.plans.sales import sales_lines
+from tillhouse.plans.sales import sales_amounts
 from tillhouse.reports.customers import rfm_values
 from tillhouse.sources import Sources
 
@@ -21,13 +21,13 @@ from tillhouse.sources import Sources
 def rfm_clusters(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """Five customer groups learned from recency, frequency and monetary value."""
     sources = Sources(spark, data_dir)
-    return clusters.rfm_clusters(rfm_values(sales_lines(sources), customer_keys(sources), today))
+    return clusters.rfm_clusters(rfm_values(sales_amounts(sources), customer_keys(sources), today))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
     """Each customer's chance of buying again within 90 days of the cutoff."""
     sources = Sources(spark, data_dir)
-    return repeat_purchase(sales_lines(sources), customer_keys(sources), cutoff)
+    return repeat_purchase(sales_amounts(sources), customer_keys(sources), cutoff)
 
 
 def b2b_cancel_return_risk(spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
@@ -37,10 +37,10 @@ def b2b_cancel_return_risk(spark: SparkSession, data_dir: str, cutoff: date = de
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, start: date = defaults.FORECAST_START) -> DataFrame:
     """Four weeks of forecast shop revenue beside what happened."""
-    return forecast_revenue(daily_revenue(sales_lines(Sources(spark, data_dir))), start)
+    return forecast_revenue(daily_revenue(sales_amounts(Sources(spark, data_dir))), start)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
     """Five products for each customer that they had not bought by the cutoff."""
     sources = Sources(spark, data_dir)
-    return recommend_products(sales_lines(sources), customer_keys(sources), cutoff)
+    return recommend_products(sales_amounts(sources, "product_id"), customer_keys(sources), cutoff)

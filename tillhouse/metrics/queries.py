@@ -10,24 +10,24 @@ from tillhouse.metrics import periods, sketches
 from tillhouse.metrics.definitions import PRODUCT_METRICS
 from tillhouse.metrics.questions import MetricQuestion, catalog
 from tillhouse.plans.customers import current_customers
-from tillhouse.plans.sales import sales_lines
+from tillhouse.plans.sales import sales_amounts
 from tillhouse.sources import Sources
 from tillhouse.tables import Warehouse
 
 
 def metrics_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics over all lines."""
-    return MetricQuestion().answer(sales_lines(Sources(spark, data_dir)))
+    return MetricQuestion().answer(sales_amounts(Sources(spark, data_dir)))
 
 
 def metrics_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics by day, week, month, quarter and year."""
-    return periods.by_grain(MetricQuestion(), sales_lines(Sources(spark, data_dir)))
+    return periods.by_grain(MetricQuestion(), sales_amounts(Sources(spark, data_dir)))
 
 
 def metrics_trailing_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics over the 28 days that end on each date with sales."""
-    return periods.trailing(MetricQuestion(), sales_lines(Sources(spark, data_dir)), days=28)
+    return periods.trailing(MetricQuestion(), sales_amounts(Sources(spark, data_dir)), days=28)
 
 
 def metrics_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def metrics_last_month(
 def metric_view_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and basket value by product name."""
     question = MetricQuestion(by=["product"], definitions=PRODUCT_METRICS)
-    return question.answer(sales_lines(Sources(spark, data_dir)))
+    return question.answer(sales_amounts(Sources(spark, data_dir), "product_name"))
 
 
 def metrics_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def approx_distinct_metrics(spark: SparkSession, data_dir: str, target: str | No
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of basket value per month."""
-    return sketches.basket_quantiles(sales_lines(Sources(spark, data_dir)))
+    return sketches.basket_quantiles(sales_amounts(Sources(spark, data_dir)))
 
 
 def _sales_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sources = Sources(spark, data_dir)
-    return sales_lines(sources), current_customers(sources)
+    return sales_amounts(sources), current_customers(sources)

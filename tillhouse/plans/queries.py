@@ -89,7 +89,7 @@ def customers_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, units and revenue per customer key, known or not."""
-    return marketing.customer_revenue(sales.sales_lines(Sources(spark, data_dir)))
+    return marketing.customer_revenue(sales.sales_amounts(Sources(spark, data_dir)))
 
 
 def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def mart_customer_loyalty(spark: SparkSession, data_dir: str, target: str | None
     dimension = customers.customer_dimension(sources).select(customers.BUSINESS_KEY, *marketing.LOYALTY_GROUP)
     # Once the dimension is written, Spark knows whether it is small enough to broadcast.
     with temporary(dimension, "customers") as written:
-        mart = marketing.customer_loyalty(sales.sales_lines(sources), written)
+        mart = marketing.customer_loyalty(sales.sales_amounts(sources), written)
         return _stored(marketing.MART_CUSTOMER_LOYALTY, mart, target)
 
 
@@ -136,7 +136,7 @@ def mart_segment_region_rollup(spark: SparkSession, data_dir: str, target: str |
     """Store active customers, segment variety, revenue and threshold attainment by region."""
     sources = Sources(spark, data_dir)
     mart = marketing.segment_region_rollup(
-        marketing.customer_revenue(sales.sales_lines(sources)),
+        marketing.customer_revenue(sales.sales_amounts(sources)),
         customers.current_customers(sources),
         customers.segment_dimension(sources),
     )
@@ -145,7 +145,7 @@ def mart_segment_region_rollup(spark: SparkSession, data_dir: str, target: str |
 
 def fct_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store shop revenue, units and orders per day."""
-    daily = finance.daily_revenue(sales.sales_lines(Sources(spark, data_dir)))
+    daily = finance.daily_revenue(sales.sales_amounts(Sources(spark, data_dir)))
     return _stored(finance.FCT_DAILY_REVENUE, daily, target)
 
 

@@ -15,7 +15,8 @@ from tillhouse.tables import Field, Partitioning, TableSpec
 
 LINE_KEY = "sales_order_line_id"
 ORDER_COLUMNS = ("sales_order_id", "order_number", "customer_id", "order_datetime")
-ITEM_COLUMNS = ("product_id", "product_name", "unit_price", "quantity", "line_revenue")
+PRODUCT_LABELS = ("product_id", "product_name")
+ITEM_COLUMNS = (*PRODUCT_LABELS, "unit_price", "quantity", "line_revenue")
 
 FCT_SALES = TableSpec(
     "fct_sales",
@@ -41,28 +42,26 @@ FCT_SALES = TableSpec(
 SALES_CHANNEL = Field("sales_channel", "string", "Where the order was placed; null on lines loaded without it.")
 
 
-def order_items(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def order_items(orders: DataFrame, carry: Sequence[str] = (), labels: Sequence[str] = PRODUCT_LABELS) -> DataFrame:
     """One row per element of a staged order's products, which may be an array or its JSON text.
 
     Orders without products give no row. `carry` names more columns to keep: any of the order's, or
-    `line_no`, the element's position from 1.
+    `line_no`, the element's position from 1. Of the product's `labels`, only those asked for are read.
     """
     if isinstance(orders.schema["ordered_products"].dataType, T.StringType):
         orders = orders.withColumn("ordered_products", parse_payload(F.col("ordered_products"), PRODUCTS))
 
-    # With one array per field, Spark reads only the fields that a query goes on to use. Exploding
-    # the structs themselves would always read all of them, and the names are most of the bytes.
-    # This relies on whole-stage code generation; without it the arrays are copied for every line.
-    arrays = orders.selectExpr("*", *[f"ordered_products.{f} AS _{f}" for f in ("id", "name", "price", "qty")])
+    # Exploding the structs themselves would read all their fields, and the names are most of the bytes.
+    fields = [*[label.removeprefix("product_") for label in labels], "price", "qty"]
+    zipped = f"arrays_zip({', '.join(f'ordered_products.{field}' for field in fields)})"
     # The outer form keeps Spark from computing the array a second time for an emptiness filter.
-    elements = arrays.selectExpr("*", "posexplode_outer(_qty) AS (_index, _quantity)").where("_index IS NOT NULL")
+    elements = orders.selectExpr("*", f"posexplode_outer({zipped}) AS (_index, _item)").where("_index IS NOT NULL")
     return elements.selectExpr(
         *ORDER_COLUMNS,
-        "string(_id[_index]) AS product_id",
-        "string(_name[_index]) AS product_name",
-        "double(_price[_index]) AS unit_price",
-        "bigint(_quantity) AS quantity",
-        "double(_price[_index]) * bigint(_quantity) AS line_revenue",
+        *[f"string(_item.{field}) AS {label}" for field, label in zip(fields, labels)],
+        "double(_item.price) AS unit_price",
+        "bigint(_item.qty) AS quantity",
+        "double(_item.price) * bigint(_item.qty) AS line_revenue",
         *["_index + 1 AS line_no" if name == "line_no" else f"`{name}`" for name in carry],
     )
 
@@ -87,3 +86,13 @@ def lines_of(raw_orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def sales_lines(sources: Sources) -> DataFrame:
     """The rows of the sales fact, straight from the sources."""
     return lines_of(sources.read("sales_orders"))
+
+
+def amounts_of(raw_orders: DataFrame, *labels: str) -> DataFrame:
+    """The lines of raw orders without their key, and with only the named labels of the product."""
+    return order_items(stg_sales_orders(raw_orders), labels=labels)
+
+
+def sales_amounts(sources: Sources, *labels: str) -> DataFrame:
+    """`amounts_of` all orders of the sources. It reads far less than `sales_lines`."""
+    return amounts_of(sources.read("sales_orders"), *labels)

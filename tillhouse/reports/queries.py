@@ -11,7 +11,7 @@ from tillhouse.operators.latest import require_unique
 from tillhouse.plans import finance, staging
 from tillhouse.plans.business import business_accounts, business_orders, support_tickets
 from tillhouse.plans.customers import current_customers, customer_dimension, customer_keys, segment_dimension
-from tillhouse.plans.sales import sales_lines
+from tillhouse.plans.sales import sales_amounts, sales_lines
 from tillhouse.quality.suites import PLAUSIBLE_DAILY_MARGIN, PLAUSIBLE_MARGIN
 from tillhouse.reports import accounts, customers, products, revenue, segments
 from tillhouse.scratch import materialize
@@ -24,21 +24,21 @@ def mart_customer_rfm(
 ) -> DataFrame:
     """Store every current customer's exact recency, frequency and monetary scores."""
     sources = Sources(spark, data_dir)
-    scores = customers.rfm_scores(customers.rfm_values(sales_lines(sources), customer_keys(sources), today))
+    scores = customers.rfm_scores(customers.rfm_values(sales_amounts(sources), customer_keys(sources), today))
     return _stored_and_tested(customers.MART_CUSTOMER_RFM, scores, target)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """The scores of the customers with a dated order, from estimated quintile boundaries."""
     sources = Sources(spark, data_dir)
-    values = customers.rfm_values(sales_lines(sources), customer_keys(sources), today)
+    values = customers.rfm_values(sales_amounts(sources), customer_keys(sources), today)
     return customers.rfm_scores(values.where(F.col("recency_days").isNotNull()), exact=False)
 
 
 def mart_loyalty_cohorts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each first-purchase cohort's revenue over its first seven months."""
     sources = Sources(spark, data_dir)
-    cohorts = customers.loyalty_cohorts(sales_lines(sources), customer_keys(sources))
+    cohorts = customers.loyalty_cohorts(sales_amounts(sources), customer_keys(sources))
     return _stored_and_tested(customers.MART_LOYALTY_COHORTS, cohorts, target)
 
 
@@ -61,19 +61,19 @@ def segment_migration(spark: SparkSession, data_dir: str, target: str | None = N
 def loyalty_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, basket value and units by segment and region, with true subtotals."""
     sources = Sources(spark, data_dir)
-    return revenue.loyalty_dashboard(sales_lines(sources), current_customers(sources))
+    return revenue.loyalty_dashboard(sales_amounts(sources), current_customers(sources))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why finance's revenue differs from marketing's, month by month."""
     sources = Sources(spark, data_dir)
-    return revenue.revenue_reconciliation(sales_lines(sources), sources.read("customers"))
+    return revenue.revenue_reconciliation(sales_amounts(sources), sources.read("customers"))
 
 
 def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the segment and region that customers had when they ordered."""
     sources = Sources(spark, data_dir)
-    return revenue.revenue_at_order_time(sales_lines(sources), staging.stg_customers(sources.read("customers")))
+    return revenue.revenue_at_order_time(sales_amounts(sources), staging.stg_customers(sources.read("customers")))
 
 
 def b2b_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def dim_products(spark: SparkSession, data_dir: str, target: str | None = None)
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each region and loyalty segment."""
     sources = Sources(spark, data_dir)
-    return products.top_products(sales_lines(sources), current_customers(sources))
+    return products.top_products(sales_amounts(sources, "product_id"), current_customers(sources))
 
 
 def product_clicks_and_promos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def product_clicks_and_promos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought together."""
-    return products.frequent_product_sets(sales_lines(Sources(spark, data_dir)))
+    return products.frequent_product_sets(sales_amounts(Sources(spark, data_dir), "product_id"))
 
 
 def _stored_and_tested(spec: TableSpec, rows: DataFrame, target: str | None) -> DataFrame:

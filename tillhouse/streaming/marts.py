@@ -10,7 +10,7 @@ from tillhouse.functions.time import normalize_timestamp, utc_date
 from tillhouse.plans.customers import with_customer
 from tillhouse.plans.finance import FCT_DAILY_REVENUE, with_order_value
 from tillhouse.plans.marketing import LOYALTY_GROUP, MART_CUSTOMER_LOYALTY, with_basket_value
-from tillhouse.plans.sales import lines_of
+from tillhouse.plans.sales import amounts_of
 from tillhouse.sources import is_live
 from tillhouse.sources.schemas import SYNCED_AT
 from tillhouse.streaming.totals import keep_totals
@@ -39,7 +39,7 @@ def keep_daily_revenue(orders: DataFrame, warehouse: Warehouse, every: str | Non
     """Keep daily revenue current from a stream of raw orders."""
     return keep_totals(
         warehouse.table(FCT_DAILY_REVENUE),
-        lines_of(orders).withColumn("order_date", utc_date("order_datetime")),
+        amounts_of(orders).withColumn("order_date", utc_date("order_datetime")),
         keys=["order_date"],
         amounts=_units_and_revenue(),
         distinct={"order_count": F.col("order_number")},
@@ -61,7 +61,7 @@ def keep_customer_loyalty(
     """
     return keep_totals(
         warehouse.table(MART_CUSTOMER_LOYALTY),
-        with_customer(lines_of(orders), customers, *LOYALTY_GROUP, typical_sales=earlier_orders),
+        with_customer(amounts_of(orders), customers, *LOYALTY_GROUP, typical_sales=earlier_orders),
         keys=LOYALTY_GROUP,
         amounts=_units_and_revenue(),
         distinct={"customer_count": F.col("customer_id"), "order_count": F.col("order_number")},
