@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import safe_divide
+from tillhouse.operators.latest import require_unique
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.customers import REGION, SEGMENT, SEGMENT_DESCRIPTION, with_customer
 from tillhouse.tables import Field, TableSpec
@@ -84,8 +85,10 @@ def with_basket_value(totals: DataFrame) -> DataFrame:
 def segment_region_rollup(revenue: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:
     """Active customers, segment variety, revenue and threshold attainment by region.
 
-    Starts from `customer_revenue`, so the joins see one row per customer and not one per line.
+    Starts from `customer_revenue`, so the joins see one row per customer and not one per line. A repeated
+    segment would count its customers twice, and is refused.
     """
+    require_unique(segments, "loyalty_segment_id")
     thresholds = segments.select(F.col("loyalty_segment_id").alias("loyalty_segment"), "unit_threshold")
     attributes = customers.select(
         F.col("customer_business_key").alias("customer_id"), "region", "loyalty_segment", "units_purchased"
