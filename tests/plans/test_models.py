@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import at, bag, item, land, order, raw, rows_of
 from tillhouse.plans import business, customers, finance, queries, sales, staging
+from tillhouse.reports.queries import b2b_gross_margin
 from tillhouse.sources import Sources
 
 ITEM = ("sales_order_id", "product_id", "unit_price", "quantity", "line_revenue")
@@ -80,19 +81,27 @@ def test_text_orders_are_typed_or_quarantined_with_their_text(spark, tmp_path, w
     assert warehouse.area("strict").names() == []
 
 
-def test_the_margin_takes_off_losses_and_any_costs(spark):
-    orders = [
-        {"id": key, "amount": Decimal(amount), "status": status, "created_at": at("2025-01-01")}
-        for key, (amount, status) in enumerate([(80, "shipped"), (120, "shipped"), (50, "Cancelled"), (0, None)])
-    ]
-    facts = business.fct_orders(staging.stg_ret_orders(raw(spark, "ret_orders", orders)))
+@pytest.mark.parametrize(("cost_rate", "shipped", "daily"), [(None, 25, 5), (0.5, 40, 100 * 65 / 220)])
+def test_margins_come_from_costs_and_warn_in_a_stored_test(spark, tmp_path, warehouse, cost_rate, shipped, daily):
+    booked = [(80, "shipped", 60), (120, "shipped", None), (20, "pending", 35), (50, "Cancelled", 10), (0, None, 0)]
+    for key, (amount, status, cost) in enumerate(booked):
+        land(tmp_path, "ret_orders", [{"id": key, "amount": Decimal(amount), "status": status}])
+        land(tmp_path, "ret_order_costs", [{"order_id": key, "cost_amount": cost and Decimal(cost)}])
+    margins = b2b_gross_margin(spark, str(tmp_path), warehouse.location, cost_rate)
+
+    assert bag(margins, "order_status", "gross_margin_pct", "margin_status") == Counter(
+        [("shipped", shipped, "pass"), ("pending", -75, "warn"), ("Cancelled", 80, "pass"), (None, None, "pass")]
+    )
+    assert rows_of(margins, "daily_margin_pct") == [(pytest.approx(daily),)] * 4
+    assert bag(warehouse.read("data_test_results"), "column_name", "failures", "severity") == Counter(
+        [("gross_margin_pct", 1, "warn"), ("daily_margin_pct", 0, "warn")]
+    )
 
-    def margins(rows):
-        return dict(rows_of(finance.with_gross_margin(finance.b2b_orders(rows)), "order_status", "gross_margin_pct"))
 
-    assert margins(facts) == {"shipped": 100, "Cancelled": 0, None: None}
-    assert margins(facts.withColumn("cost_amount", F.lit(25))) == {"shipped": 75, "Cancelled": -50, None: None}
-    assert bag(finance.with_gross_margin(finance.b2b_orders(facts)), "daily_margin_pct") == Counter({(80,): 3})
+@pytest.mark.parametrize(("cost_rate", "margin"), [(None, None), (0.75, 25)])
+def test_without_a_cost_table_a_margin_needs_a_rate(spark, tmp_path, cost_rate, margin):
+    land(tmp_path, "ret_orders", [{"id": 1, "amount": Decimal(80), "status": "shipped"}])
+    assert rows_of(b2b_gross_margin(spark, str(tmp_path), cost_rate=cost_rate), "gross_margin_pct") == [(margin,)]
 
 
 def test_staging_models_are_offered_as_views(spark, small_tables):

@@ -32,6 +32,7 @@ def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
         "sales_orders": make.shop_orders(),
         "sales_order_changes": make.change_log(make.order_change, ids=300),
         "sales_orders_json": [make.json_order(number) for number in range(80)],
+        "ret_order_costs": [make.order_cost(number) for number in range(10, 160)],
     }
 
 
@@ -159,6 +160,10 @@ class _Maker(random.Random):
             "created_at": self.maybe(self.moment()),
         }
 
+    def order_cost(self, order_id: int) -> dict:
+        cost = self.pick([Decimal(text) for text in ("0", "-1", "7.50", "12.34", "640")])
+        return self.loaded(order_id) | {"order_id": order_id, "cost_amount": cost}
+
     def text_order(self, order_id: int) -> dict:
         return self.business_order(order_id) | {
             "order_user_id": self.pick(["7", " 007\t", "-3", "+4", "", "A7", "1.0", "9" * 20]),

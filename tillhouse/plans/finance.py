@@ -1,11 +1,10 @@
 """Finance's marts. They count every sale, whoever the customer is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY_TOTAL, or_zero, safe_divide
+from tillhouse.functions.numbers import MONEY, MONEY_TOTAL, safe_divide
 from tillhouse.functions.time import utc_date
-from tillhouse.operators.skew import lookup
 from tillhouse.plans.business import ORDER_STATUS, is_lost
 from tillhouse.tables import Field, TableSpec
 
@@ -39,6 +38,20 @@ MART_B2B_ORDERS = TableSpec(
     primary_key=("order_date", "order_status"),
 )
 
+MART_B2B_MARGINS = TableSpec(
+    "mart_b2b_margins",
+    "Business orders by day and status, with what is left of them after the cost of their goods.",
+    (
+        *MART_B2B_ORDERS.fields,
+        Field("costed_amount", MONEY_TOTAL, "What the orders with a known cost are worth."),
+        Field("cost_amount", MONEY_TOTAL, "What their goods cost."),
+        Field("gross_margin_pct", "double", "The percentage of their worth that is left; null if that is null or 0."),
+        Field("daily_margin_pct", "double", "The same over the date's orders that weren't cancelled or returned."),
+        Field("margin_status", "string", "'warn' if either margin is outside 0 to 100, else 'pass'."),
+    ),
+    primary_key=MART_B2B_ORDERS.primary_key,
+)
+
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, units and orders per UTC date. Undated lines form a row of their own."""
@@ -55,34 +68,37 @@ def with_order_value(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_order_value", safe_divide("total_revenue", "order_count"))
 
 
-def b2b_orders(orders: DataFrame) -> DataFrame:
-    """Gross and net booked amounts by UTC date and status. A `cost_amount` on the orders is summed too."""
-    costs = [F.sum("cost_amount").alias("cost_amount")] if "cost_amount" in orders.columns else []
+def b2b_orders(orders: DataFrame, *more_figures: Column) -> DataFrame:
+    """Gross and net booked amounts by UTC date and status."""
     return orders.groupBy(utc_date("created_at").alias("order_date"), "order_status").agg(
         F.count("*").alias("order_count"),
         F.sum("order_amount").alias("gross_amount"),
         F.sum(F.when(is_lost(), 0).otherwise(F.col("order_amount"))).alias("net_booked_amount"),
         F.count_if("is_cancelled").alias("cancelled_orders"),
         F.count_if("is_returned").alias("returned_orders"),
-        *costs,
+        *more_figures,
     )
 
 
-def with_gross_margin(mart: DataFrame) -> DataFrame:
-    """Add the percentage of the gross amount that is left after cancellations, returns and costs.
+def b2b_margins(orders: DataFrame, costs: DataFrame, cost_rate: float | None = None) -> DataFrame:
+    """The business order mart with margins, given at most one `cost_amount` per `order_id`.
 
-    `gross_margin_pct` is that of the row and `daily_margin_pct` that of all statuses of its date. Both are
-    null for a gross amount of null or 0. The sources record no costs: until a caller joins a `cost_amount`
-    to the orders, only cancellations and returns count, so a row's own margin is either 0 or 100.
+    An order without a cost is taken to cost `cost_rate` times its amount. Without a rate it is left out of both
+    sides of a margin, as is an order without an amount, so that gaps in the costs don't flatter it.
     """
-    gross = F.col("gross_amount")
-    left = F.col("net_booked_amount") - (or_zero("cost_amount") if "cost_amount" in mart.columns else 0)
-    # As part of a struct, a null date joins like any other.
-    keyed = mart.withColumn("_day", F.struct("order_date"))
-    days = keyed.groupBy("_day").agg(_percentage(F.sum(left), F.sum(gross)).alias("daily_margin_pct"))
-    return lookup(keyed, days, "_day").select(
-        *mart.columns, _percentage(left, gross).alias("gross_margin_pct"), "daily_margin_pct"
+    amount = F.col("order_amount")
+    estimate = (amount * F.lit(cost_rate).cast("decimal(12,8)")).cast(MONEY)
+    cost = F.when(amount.isNotNull(), F.coalesce("cost_amount", estimate))
+    mart = b2b_orders(
+        orders.join(costs.select("order_id", "cost_amount"), "order_id", "left"),
+        F.sum(F.when(cost.isNotNull(), amount)).alias("costed_amount"),
+        F.sum(cost).alias("cost_amount"),
     )
+    costed, profit = F.col("costed_amount"), F.col("costed_amount") - F.col("cost_amount")
+    is_booked = F.col("cancelled_orders") + F.col("returned_orders") == 0
+    # A date has one row per status.
+    of_day = [F.sum(F.when(is_booked, part)).over(Window.partitionBy("order_date")) for part in (profit, costed)]
+    return mart.withColumns({"gross_margin_pct": _percentage(profit, costed), "daily_margin_pct": _percentage(*of_day)})
 
 
 def _percentage(part: Column, whole: Column) -> Column:

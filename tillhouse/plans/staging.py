@@ -49,6 +49,11 @@ def stg_ret_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def stg_ret_order_costs(raw: DataFrame) -> DataFrame:
+    """What the goods of business orders cost."""
+    return _staged(raw, schemas.RET_ORDER_COSTS)
+
+
 def stg_ret_tickets(raw: DataFrame) -> DataFrame:
     """Support tickets of business accounts."""
     return _staged(raw, schemas.RET_TICKETS, id="ticket_id", ticket_user_id="ret_customer_id", status="ticket_status")

@@ -46,8 +46,8 @@ FACT_RELATIONSHIPS = (
 
 SALES_AMOUNTS = BusinessRule("fct_sales", "*", "amounts_not_negative", "least(unit_price, quantity, line_revenue) < 0")
 
-PLAUSIBLE_MARGIN = AcceptedRange("mart_b2b_orders", "gross_margin_pct", 0, 100, severity="warn")
-PLAUSIBLE_DAILY_MARGIN = AcceptedRange("mart_b2b_orders", "daily_margin_pct", 0, 100, severity="warn")
+PLAUSIBLE_MARGIN = AcceptedRange("mart_b2b_margins", "gross_margin_pct", 0, 100, severity="warn")
+PLAUSIBLE_DAILY_MARGIN = AcceptedRange("mart_b2b_margins", "daily_margin_pct", 0, 100, severity="warn")
 
 
 def staging_tests(

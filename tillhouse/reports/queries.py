@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults
+from tillhouse.jobs.build import TEST_RESULTS
 from tillhouse.jobs.queries import customers_snapshot
 from tillhouse.operators.latest import require_unique
 from tillhouse.plans import finance, staging
 from tillhouse.plans.business import business_accounts, business_orders, support_tickets
 from tillhouse.plans.customers import current_customers, customer_dimension, customer_keys, segment_dimension
 from tillhouse.plans.sales import sales_amounts, sales_lines
+from tillhouse.quality.rules import run_tests
 from tillhouse.quality.suites import PLAUSIBLE_DAILY_MARGIN, PLAUSIBLE_MARGIN
 from tillhouse.reports import accounts, customers, products, revenue, segments
 from tillhouse.scratch import materialize
@@ -76,12 +78,21 @@ def revenue_by_segment_at_order_time(spark: SparkSession, data_dir: str) -> Data
     return revenue.revenue_at_order_time(sales_amounts(sources), staging.stg_customers(sources.read("customers")))
 
 
-def b2b_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business order mart with the gross margin of each row and day, and a warning if one leaves 0 to 100."""
-    mart = materialize(finance.b2b_orders(business_orders(Sources(spark, data_dir))), "b2b-orders")
+def b2b_gross_margin(
+    spark: SparkSession, data_dir: str, target: str | None = None, cost_rate: float | None = None
+) -> DataFrame:
+    """Store the business order mart with margins after costs, and the tests that warn if one leaves 0 to 100.
+
+    Costs come from the table `ret_order_costs` where a loader lands one, and otherwise from `cost_rate`.
+    """
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+    costs = staging.stg_ret_order_costs(sources.read_if_landed("ret_order_costs"))
     is_implausible = PLAUSIBLE_MARGIN.is_broken() | PLAUSIBLE_DAILY_MARGIN.is_broken()
     status = F.when(is_implausible, PLAUSIBLE_MARGIN.severity).otherwise("pass")
-    return finance.with_gross_margin(mart).withColumn("margin_status", status)
+    margins = finance.b2b_margins(business_orders(sources), costs, cost_rate).withColumn("margin_status", status)
+    stored = warehouse.table(finance.MART_B2B_MARGINS).replace(margins)
+    warehouse.table(TEST_RESULTS).replace(run_tests([PLAUSIBLE_MARGIN, PLAUSIBLE_DAILY_MARGIN], warehouse.read))
+    return stored.read()
 
 
 def b2b_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,12 +104,21 @@ REVENUE_BY_SEGMENT_AT_ORDER_TIME = f"""
     GROUP BY ALL"""
 
 B2B_GROSS_MARGIN = f"""
-    SELECT *, net_booked_amount::DOUBLE / nullif(gross_amount, 0)::DOUBLE * 100 AS gross_margin_pct,
-        (sum(net_booked_amount) OVER day)::DOUBLE / nullif(sum(gross_amount) OVER day, 0)::DOUBLE * 100
-            AS daily_margin_pct,
-        if(gross_margin_pct NOT BETWEEN 0 AND 100 OR daily_margin_pct NOT BETWEEN 0 AND 100, 'warn', 'pass')
-            AS margin_status
-    FROM ({models.MART_B2B_ORDERS}) WINDOW day AS (PARTITION BY order_date)"""
+    WITH costed AS (
+        SELECT {models.utc_date("created_at")} AS day, order_status AS status, order_amount, cost_amount AS cost,
+            NOT (is_cancelled OR is_returned) AS is_booked
+        FROM ({models.FCT_ORDERS}) JOIN (FROM ret_order_costs WHERE {models.LIVE}) USING (order_id)
+        WHERE order_amount IS NOT NULL AND cost_amount IS NOT NULL)
+    SELECT *, if(gross_margin_pct NOT BETWEEN 0 AND 100 OR daily_margin_pct NOT BETWEEN 0 AND 100, 'warn', 'pass')
+        AS margin_status
+    FROM ({models.MART_B2B_ORDERS}),
+    LATERAL (
+        SELECT sum(order_amount)::DECIMAL(28, 2) AS costed_amount, sum(cost)::DECIMAL(28, 2) AS cost_amount,
+            (sum(order_amount) - sum(cost))::DOUBLE / nullif(sum(order_amount), 0)::DOUBLE * 100 AS gross_margin_pct
+        FROM costed WHERE day IS NOT DISTINCT FROM order_date AND status IS NOT DISTINCT FROM order_status),
+    LATERAL (
+        SELECT (sum(order_amount) - sum(cost))::DOUBLE / nullif(sum(order_amount), 0)::DOUBLE * 100 AS daily_margin_pct
+        FROM costed WHERE day IS NOT DISTINCT FROM order_date AND is_booked)"""
 
 B2B_ACCOUNT_SUMMARY = f"""
     SELECT account.ret_customer_id, company_name, region, booked.*, filed.*

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import union_all
+from tillhouse.files import hadoop_path
+from tillhouse.frames import no_rows, union_all
 from tillhouse.functions.time import instant
 from tillhouse.operators.latest import apply_changes
 from tillhouse.sources.schemas import CHANGE_LOGS, DELETED, LOOSELY_TYPED, SCHEMAS, SYNCED_AT
@@ -59,6 +60,19 @@ class Sources:
         rows = self._landed(name) if changes is None else apply_changes(self._landed(name), changes)
         return rows.where(_is_loaded_after(self.loaded_after[name])) if name in self.loaded_after else rows
 
+    def read_if_landed(self, name: str) -> DataFrame:
+        """The rows of a table that not every loader lands; none if it is absent."""
+        if self.in_catalog:
+            has_landed = self.spark.catalog.tableExists(f"{self.location}.{name}")
+        else:
+            files, path = hadoop_path(self.spark, self.path(name))
+            has_landed = files.exists(path)
+        return self.read(name) if has_landed else no_rows(self.spark, ", ".join(map(" ".join, SCHEMAS[name].items())))
+
+    def path(self, name: str) -> str:
+        """The file or folder of a raw table that isn't in a catalog."""
+        return f"{self.location}/{name}.parquet"
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that the loader adds to it."""
         reader = self.spark.readStream
@@ -108,18 +122,15 @@ class Sources:
             if self.in_catalog:
                 rows = self.spark.table(f"{self.location}.{name}")
             else:
-                rows = self.spark.read.schema(self._file_schema(name)).parquet(self._path(name))
+                rows = self.spark.read.schema(self._file_schema(name)).parquet(self.path(name))
             self._opened.setdefault(name, self._renamed(rows))
         return self._opened[name]
 
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
-
     def _file_schema(self, name: str) -> str:
         types = dict(SCHEMAS[name])
         loose = [column for column in LOOSELY_TYPED if column in types]
         if loose:
-            landed = dict(self.spark.read.parquet(self._path(name)).dtypes)
+            landed = dict(self.spark.read.parquet(self.path(name)).dtypes)
             types |= {column: landed.get(self._spelling(column), types[column]) for column in loose}
         return ", ".join(f"`{self._spelling(column)}` {data_type}" for column, data_type in types.items())
 

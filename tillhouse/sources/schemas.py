@@ -84,6 +84,8 @@ RET_ORDERS = {
     **LOADER_COLUMNS,
 }
 
+RET_ORDER_COSTS = {"order_id": "bigint", "cost_amount": "decimal(18,2)", **LOADER_COLUMNS}
+
 RET_TICKETS = {
     "id": "bigint",
     "ticket_user_id": "bigint",
@@ -98,6 +100,7 @@ SCHEMAS = {
     "customer_changes": {"change_id": "bigint", **CUSTOMERS, "_removed": "boolean"},
     "loyalty_segments": LOYALTY_SEGMENTS,
     "ret_customers": RET_CUSTOMERS,
+    "ret_order_costs": RET_ORDER_COSTS,
     "ret_orders": RET_ORDERS,
     "ret_orders_text": {**RET_ORDERS, "order_user_id": "string", "amount": "string", "created_at": "string"},
     "ret_tickets": RET_TICKETS,
