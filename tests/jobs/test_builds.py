@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.comparison import assert_matches_sql
 from tests.support.rows import at, bag, item, land, order, rows_of
 from tests.support.stops import stopped_before_publishing
+from tests.support.work import scans_during
 from tillhouse.jobs import sql as jobs_sql
 from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, FINANCE, PLATFORM
 from tillhouse.jobs.production import build_consumer, build_platform, build_trial, run_production
@@ -62,6 +63,11 @@ def test_a_rerun_on_unchanged_sources_writes_and_tests_nothing(production, sourc
     assert files_in(production) == before
 
 
+def test_unchanged_sources_are_told_by_their_files_without_reading_a_row(spark, production, sources):
+    scans = scans_during(spark, lambda: build_platform(sources, production.area("platform"), OCTOBER))
+    assert scans and all("binaryFile" in scan and "content" not in scan for scan in scans)
+
+
 def test_only_what_derives_from_a_new_load_is_built_and_tested(spark, production, odd_tables, tmp_path):
     landing = shutil.copytree(odd_tables, tmp_path / "landing")
     land(landing, "ret_orders", [{"id": 9_000, "status": "unheard of", "_synced_at": at("2020-01-01")}])

@@ -115,6 +115,16 @@ class Domain:
     def models(self) -> dict[str, View | Table]:
         return {model.name: model for model in (*self.views, *self.tables)}
 
+    @property
+    def needed(self) -> set[str]:
+        """What a build stores or tests."""
+        return {table.name for table in self.tables} | {name for test in self.tests for name in test.reads}
+
+    @property
+    def outside_inputs(self) -> list[str]:
+        """The sources, or the tables of another domain, that a build reads."""
+        return sorted(set().union(*map(self.lineage, self.needed)) - self.models.keys())
+
     def lineage(self, name: str) -> set[str]:
         """A model's name with those of all models and outside inputs that it derives from."""
         inputs = self.models[name].inputs if name in self.models else ()
@@ -160,10 +170,8 @@ class Outcome:
 
 def build(domain: Domain, run: Run) -> Outcome:
     """Bring the domain's tables and test results up to date. Failing tests are reported, not raised."""
-    needed = {table.name for table in domain.tables} | {name for test in domain.tests for name in test.reads}
-    outside_inputs = set().union(*map(domain.lineage, needed)) - domain.models.keys()
-    input_states = run.inputs.states(sorted(outside_inputs))
-    origins = {name: _origin(domain, name, input_states) for name in needed}
+    input_states = run.inputs.states(domain.outside_inputs)
+    origins = {name: _origin(domain, name, input_states) for name in domain.needed}
 
     earlier = {table.name: run.warehouse.table(table.spec).latest() for table in domain.tables}
     outdated = [

@@ -24,12 +24,14 @@ def build_platform(
     sources: Sources, target: Warehouse, run_at: datetime, full_refresh: bool = False, domain: Domain = PLATFORM
 ) -> Outcome:
     """From the raw sources to staging views, marts and snapshot, with test and freshness reports."""
-    outcome = build(domain, Run(sources, target, run_at, full_refresh))
+    listings = sources.listings(domain.outside_inputs)
+    unchanged = {} if full_refresh else _unchanged_states(target, listings)
+    outcome = build(domain, Run(sources.knowing(unchanged), target, run_at, full_refresh))
     relation = domain.relations(sources)
     for view in STAGING:
         if set(view.inputs) <= outcome.input_states.keys():
             relation(view.name).createOrReplaceTempView(view.name)
-    _store_freshness(target, list(outcome.input_states.values()), run_at)
+    _store_freshness(target, outcome.input_states, listings, run_at)
     return outcome
 
 
@@ -113,11 +115,18 @@ def totals(release: Release) -> DataFrame:
     )
 
 
-def _store_freshness(target: Warehouse, loads: list, checked_at: datetime) -> None:
+def _unchanged_states(target: Warehouse, listings: Mapping[str, str]) -> dict[str, dict]:
+    """What the last build measured of the sources whose files are still the same."""
+    stored = target.table(SOURCE_FRESHNESS).latest()
+    earlier = stored.notes["listings"] if stored else {}
+    return {name: stored.notes["loads"][name] for name, listing in listings.items() if earlier.get(name) == listing}
+
+
+def _store_freshness(target: Warehouse, loads: Mapping, listings: Mapping[str, str], checked_at: datetime) -> None:
     """Report on the load times that the build has already measured."""
     table = target.table(SOURCE_FRESHNESS)
-    stored, notes = table.latest(), {"checked_at": as_utc(checked_at).isoformat(), "loads": loads}
-    if stored is None or stored.notes != notes:
-        measured = literal_rows(target.spark, loads, "source_table string, max_loaded_at bigint")
+    notes = {"checked_at": as_utc(checked_at).isoformat(), "loads": loads, "listings": listings}
+    if (stored := table.latest()) is None or stored.notes != notes:
+        measured = literal_rows(target.spark, loads.values(), "source_table string, max_loaded_at bigint")
         measured = measured.withColumn("max_loaded_at", F.timestamp_micros("max_loaded_at"))
         table.replace(freshness(measured, checked_at), notes)

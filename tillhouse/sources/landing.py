@@ -38,12 +38,17 @@ class Sources:
     with_changes: bool = False
     as_of: datetime | None = None
     loaded_after: Mapping[str, int] = field(default_factory=dict)
+    known_states: Mapping[str, dict] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def synced(self, as_of: datetime | None = None) -> Sources:
         """The same sources with their change logs applied: all changes, or those loaded before `as_of`."""
         return replace(self, with_changes=True, as_of=as_of)
 
+    def knowing(self, states: Mapping[str, dict]) -> Sources:
+        """The same sources, listed afresh, of which some needn't be read to tell their `states`."""
+        return replace(self, known_states=states, _opened={})
+
     def after(self, earlier: Mapping[str, Mapping]) -> Sources:
         """The same sources without the rows that they had received when their `states` were the `earlier` ones.
 
@@ -93,8 +98,28 @@ class Sources:
 
     def states(self, names: Iterable[str], up_to: Mapping[str, int] | None = None) -> dict[str, dict]:
         """For each source, a small value that changes whenever the source receives a row."""
-        loads = self.loads(names, up_to).withColumn("max_loaded_at", F.unix_micros("max_loaded_at"))
-        return {row.source_table: row.asDict() for row in loads.collect()}
+        states = {name: None if up_to else self.known_states.get(name) for name in names}
+        if unknown := [name for name, state in states.items() if state is None]:
+            loads = self.loads(unknown, up_to).withColumn("max_loaded_at", F.unix_micros("max_loaded_at"))
+            states |= {row.source_table: row.asDict() for row in loads.collect()}
+        return states
+
+    def listings(self, names: Iterable[str]) -> dict[str, str]:
+        """For each source in a folder, a digest of the names, sizes and times of its files. No file is opened.
+
+        While it stays the same, so does the source's state. A catalog's tables need not be files, and have none.
+        """
+        if self.in_catalog:
+            return {}
+        files = union_all(
+            self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True).select(
+                F.lit(name).alias("source_table"), F.xxhash64("path", "length", "modificationTime").alias("file")
+            )
+            for name in names
+            for table in {name, CHANGE_LOGS.get(name, name) if self.with_changes else name}
+        )
+        digests = files.groupBy("source_table").agg(F.bit_xor("file")).collect()
+        return {name: f"{digest} as of {self.as_of}" for name, digest in digests}
 
     def _load_summary(self, name: str, up_to: int | None) -> DataFrame:
         key = next(iter(SCHEMAS[name]))
