@@ -15,8 +15,9 @@ from tillhouse.functions.time import GRAINS
 from tillhouse.jobs.build import TEST_RESULTS, Outcome
 from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, PLATFORM, tuned_platform
 from tillhouse.jobs.production import build_consumer, build_platform, run_production
-from tillhouse.jobs.published import Published, describe_tables
+from tillhouse.jobs.published import describe_tables
 from tillhouse.metrics import SALES_METRICS, MetricQuestion
+from tillhouse.metrics.serving import answer_from_published
 from tillhouse.operators.merge import fold
 from tillhouse.quality.freshness import freshness
 from tillhouse.session import build_session
@@ -96,9 +97,7 @@ def _metrics(options: argparse.Namespace) -> int:
     """Answer a metric question from the published tables."""
     where = {name: [value for other, value in options.where if other == name] for name, _ in options.where}
     question = MetricQuestion(options.metric, options.by, options.grain, options.since, options.until, where)
-    published = Published(_warehouse(options).area(PLATFORM.name))
-    sales = published.release("fct_sales").read_between(question.since, question.until)
-    return _deliver(question.answer(sales, published.read("dim_customers")), options)
+    return _deliver(answer_from_published(_warehouse(options).area(PLATFORM.name), question), options)
 
 
 def _docs(options: argparse.Namespace) -> int:

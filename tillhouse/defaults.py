@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 
 TODAY = date(2025, 7, 1)
+REPORTING_DAY = date(2025, 10, 15)
 FRESHNESS_CHECK = datetime(2025, 7, 1, 6, tzinfo=UTC)
 TRAINING_CUTOFF = date(2025, 4, 1)
 FORECAST_START = date(2025, 6, 3)

@@ -4,16 +4,23 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import defaults
+from tillhouse.frames import union_all
+from tillhouse.jobs.sales_loads import load_sales
 from tillhouse.metrics import periods, sketches
 from tillhouse.metrics.definitions import PRODUCT_METRICS
 from tillhouse.metrics.questions import MetricQuestion, catalog
-from tillhouse.plans.customers import current_customers
-from tillhouse.plans.sales import sales_amounts
+from tillhouse.metrics.serving import answer_from_published
+from tillhouse.plans.customers import DIM_CUSTOMERS, current_customers, customer_dimension
+from tillhouse.plans.sales import sales_amounts, sales_lines
 from tillhouse.sources import Sources
 from tillhouse.tables import Warehouse
 
+REGION_MONTH = MetricQuestion(by=["customer__region", "order_date"], grain="month")
+REGION_SEGMENT_WEEK = MetricQuestion(by=["customer__region", "customer__loyalty_segment", "order_date"], grain="week")
+
 
 def metrics_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics over all lines."""
@@ -32,24 +39,42 @@ def metrics_trailing_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics by customer region and month."""
-    question = MetricQuestion(by=["customer__region", "order_date"], grain="month")
-    return question.answer(*_sales_and_customers(spark, data_dir))
+    return REGION_MONTH.answer(*_sales_and_customers(spark, data_dir))
 
 
 def metrics_region_segment_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six sales metrics by customer region, loyalty segment and week."""
-    question = MetricQuestion(by=["customer__region", "customer__loyalty_segment", "order_date"], grain="week")
-    return question.answer(*_sales_and_customers(spark, data_dir))
+    return REGION_SEGMENT_WEEK.answer(*_sales_and_customers(spark, data_dir))
 
 
 def metrics_last_month(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY, where: Mapping[str, Sequence] | None = None
 ) -> DataFrame:
     """The six sales metrics by customer region for the calendar month before today's."""
-    until = today.replace(day=1)
-    since = (until - timedelta(days=1)).replace(day=1)
-    question = MetricQuestion(by=["customer__region"], since=since, until=until, where=where or {})
-    return question.answer(*_sales_and_customers(spark, data_dir))
+    return _last_month(today, where or {}).answer(*_sales_and_customers(spark, data_dir))
+
+
+def published_metrics(
+    spark: SparkSession, data_dir: str, target: str | None = None, today: date = defaults.REPORTING_DAY
+) -> DataFrame:
+    """Publish the sales fact and the customers after all later loads, and answer three questions from those."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, target)
+    for seen in (sources, sources.synced()):
+        load_sales(warehouse, sales_lines(seen))
+    warehouse.table(DIM_CUSTOMERS).replace(customer_dimension(sources.synced()))
+
+    last_month = _last_month(today, {})
+    asked = {
+        "metrics_region_month": (REGION_MONTH, F.col("order_month")),
+        "metrics_region_segment_week": (REGION_SEGMENT_WEEK, F.col("order_week")),
+        "metrics_last_month": (last_month, F.lit(last_month.since)),
+    }
+    answers = union_all(
+        answer_from_published(warehouse, question).withColumns({"question": F.lit(name), "period_start": start})
+        for name, (question, start) in asked.items()
+    )
+    metrics = [metric.name for metric in last_month.asked]
+    return answers.select("question", "period_start", "region", "loyalty_segment", *metrics)
 
 
 def metric_view_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +100,12 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.basket_quantiles(sales_amounts(Sources(spark, data_dir)))
 
 
+def _last_month(today: date, where: Mapping[str, Sequence]) -> MetricQuestion:
+    until = today.replace(day=1)
+    since = (until - timedelta(days=1)).replace(day=1)
+    return MetricQuestion(by=["customer__region"], since=since, until=until, where=where)
+
+
 def _sales_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sources = Sources(spark, data_dir)
     return sales_amounts(sources), current_customers(sources)

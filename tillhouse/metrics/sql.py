@@ -1,5 +1,6 @@
 """The exact metric answers, stated as plain DuckDB SQL over views of the raw tables."""
 
+from tillhouse.jobs.sql import SYNCED_PLATFORM_TABLES
 from tillhouse.plans.sql import DIM_CUSTOMERS, FCT_SALES, utc_date, utc_period, with_customers
 
 LINES_WITH_ANY_CUSTOMER = with_customers(FCT_SALES, DIM_CUSTOMERS, "LEFT")
@@ -35,6 +36,16 @@ METRICS_REGION_SEGMENT_WEEK = f"""
 METRICS_LAST_MONTH = f"""
     SELECT * EXCLUDE (order_month) FROM ({METRICS_REGION_MONTH}) WHERE order_month = DATE '2025-06-01'"""
 
+PUBLISHED_METRICS = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT *, {utc_period("month", "order_datetime")} AS month, {utc_period("week", "order_datetime")} AS week
+        FROM {with_customers(SYNCED_PLATFORM_TABLES["fct_sales"], SYNCED_PLATFORM_TABLES["dim_customers"], "LEFT")})
+    SELECT 'metrics_region_month' AS question, month AS period_start, region, NULL::VARCHAR AS loyalty_segment,
+        {SIX_METRICS} FROM lines GROUP BY month, region
+    UNION ALL SELECT 'metrics_region_segment_week', week, region, loyalty_segment, {SIX_METRICS} FROM lines GROUP BY ALL
+    UNION ALL SELECT 'metrics_last_month', month, region, NULL, {SIX_METRICS}
+    FROM lines WHERE month = DATE '2025-09-01' GROUP BY month, region"""
+
 METRIC_VIEW_PRODUCTS = f"""
     SELECT product_name, sum(line_revenue) AS total_revenue, sum(quantity)::BIGINT AS total_units,
         total_revenue / count(DISTINCT sales_order_id) AS avg_basket_value
