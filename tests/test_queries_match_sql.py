@@ -28,6 +28,7 @@ WITHOUT_SQL = {
     "approx_distinct_metrics",
     "approx_rfm_scores",
     "b2b_cancel_return_risk",
+    "catalog_build",
     "daily_revenue_forecast",
     "product_recommendations",
     "published_table_docs",

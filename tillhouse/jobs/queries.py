@@ -3,6 +3,7 @@
 Each writes under `target`, or in a new shared folder, and returns what it finds stored afterwards.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -13,7 +14,8 @@ from tillhouse import defaults
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import or_zero
 from tillhouse.jobs.build import TEST_RESULTS, Domain, Run, build
-from tillhouse.jobs.domains import FINANCE, MARKETING, PLATFORM
+from tillhouse.jobs.domains import DOMAINS, FINANCE, MARKETING, PLATFORM, STAGING
+from tillhouse.jobs.in_catalog import build_in_catalog, describe_schema, register_sources
 from tillhouse.jobs.production import build_consumer, build_platform, totals
 from tillhouse.jobs.published import describe_tables
 from tillhouse.jobs.refresh import refresh_by_day
@@ -95,6 +97,23 @@ def state_aware_build(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def catalog_build(spark: SparkSession, data_dir: str, target: str | None = None, prefix: str = "") -> DataFrame:
+    """Name the sources in the catalog, build all domains into it, and list the views and tables that it then holds.
+
+    The schemas are called `<prefix>_raw`, `<prefix>_platform` and so on; without a prefix, a new one is made up.
+    """
+    prefix = prefix or f"tillhouse_{uuid.uuid4().hex[:12]}"
+    schemas = {name: f"{prefix}_{name}" for name in DOMAINS}
+    register_sources(Sources(spark, data_dir), f"{prefix}_raw")
+    build_in_catalog(Warehouse(spark, target), f"{prefix}_raw", schemas, defaults.FIRST_RUN)
+
+    marts = [table.name for table in MARKETING.tables + FINANCE.tables]
+    return union_all(
+        describe_schema(spark, schema).select(F.lit("producer" if name == PLATFORM.name else name).alias("domain"), "*")
+        for name, schema in schemas.items()
+    ).where(F.col("relation_name").isin(*[view.name for view in STAGING], *CONTROL_COLUMNS, *marts))
+
+
 def published_table_docs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the public tables and list their columns, keys and descriptions as they are stored."""
     warehouse = Warehouse(spark, target)
