@@ -10,10 +10,11 @@ from tests.support.stops import stopped_before_publishing
 from tests.support.work import scans_during
 from tillhouse.jobs import sql as jobs_sql
 from tillhouse.jobs.domains import ALL_MODELS, DOMAINS, FINANCE, PLATFORM
-from tillhouse.jobs.production import build_consumer, build_platform, build_trial, run_production
+from tillhouse.jobs.production import build_consumer, build_platform, run_production
 from tillhouse.jobs.published import InternalTable, Published, describe_tables
 from tillhouse.jobs.queries import published_table_docs
-from tillhouse.plans import business, sales
+from tillhouse.jobs.trials import build_trial
+from tillhouse.plans import business, finance, marketing, sales
 from tillhouse.plans import sql as plans_sql
 from tillhouse.quality import sql as quality_sql
 from tillhouse.sources import Sources
@@ -152,7 +153,7 @@ def test_a_trial_builds_only_the_dependants_and_leaves_production_alone(spark, p
         return sales.order_items(orders).withColumn("line_revenue", F.col("line_revenue") * 2)
 
     before, trial = files_in(production), Warehouse(spark, tmp_path / "trial")
-    compared = build_trial({"order_items": doubled_items}, sources, production, trial, OCTOBER)
+    compared = build_trial({"order_items": doubled_items}, sources, production, trial, OCTOBER).totals()
     ratios = dict(rows_of(compared, "table_name", F.col("candidate_revenue") / F.col("production_revenue")))
     assert ratios == pytest.approx(dict.fromkeys(ALL_MODELS.dependants({"order_items"}), 2))
     assert len(ratios) == 4
@@ -161,6 +162,19 @@ def test_a_trial_builds_only_the_dependants_and_leaves_production_alone(spark, p
         build_trial({"order_items": doubled_items}, sources, production, production, OCTOBER)
 
 
+def test_a_trial_lists_the_keys_that_differ_although_the_totals_agree(spark, production, sources, tmp_path):
+    def swapped_regions(revenue, customers, segments):
+        swapped = customers.replace({"North": "Süd", "Süd": "North"}, subset="region")
+        return marketing.segment_region_rollup(revenue, swapped, segments)
+
+    changes = {"mart_segment_region_rollup": swapped_regions, "mart_b2b_orders": finance.b2b_orders}
+    trial = build_trial(changes, sources, production, Warehouse(spark, tmp_path / "trial"), OCTOBER)
+    assert trial.totals().where("production_revenue <> candidate_revenue").isEmpty()
+    assert sorted(rows_of(trial.differences(), "table_name", "key_1", "key_2", "change_type")) == [
+        ("mart_segment_region_rollup", region, None, "changed") for region in ("North", "Süd")
+    ]
+
+
 def test_documentation_comes_from_what_is_stored_and_survives_a_rebuild(spark, production, sources):
     docs = published_table_docs(spark, sources.location)
     assert docs.count() == docs.where("description <> ''").count() == 32

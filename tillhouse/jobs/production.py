@@ -1,16 +1,16 @@
-"""The entry points of the builds: one domain, all three in order, or a trial of a changed model."""
+"""The entry points of the builds: one domain, or all three in order."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import literal_rows, union_all
+from tillhouse.frames import literal_rows
 from tillhouse.functions.time import as_utc
 from tillhouse.jobs.build import Domain, Outcome, Run, build
-from tillhouse.jobs.domains import ALL_MODELS, CONSUMERS, PLATFORM, STAGING
+from tillhouse.jobs.domains import CONSUMERS, PLATFORM, STAGING
 from tillhouse.jobs.published import Published
 from tillhouse.quality.freshness import SOURCE_FRESHNESS, freshness
 from tillhouse.session import concurrently
@@ -56,65 +56,20 @@ def run_production(
     return {platform.name: produced, **dict(consumed)}
 
 
-def build_trial(
-    changes: Mapping[str, Callable[..., DataFrame]],
-    sources: Sources,
-    production: Warehouse,
-    trial: Warehouse,
-    run_at: datetime,
-    tested: bool = True,
-) -> DataFrame:
-    """Build the tables that depend on changed models beside production, and compare the two.
-
-    `changes` maps model names to their new logic. Unaffected inputs are read from production, which
-    is never written. Returns each built table's row count and its revenue on both sides.
-    """
-    unknown = changes.keys() - ALL_MODELS.models.keys()
-    if unknown or not changes:
-        raise ValueError(f"A trial needs changes to known models, not to {sorted(unknown)}.")
-    if trial.location == production.location:
-        raise ValueError("A trial must not be built in production's location.")
-
-    def try_out(domain: Domain, inputs: Sources | Published, affected: set[str]) -> Mapping[str, Release]:
-        for name, derive in changes.items():
-            domain = domain.changing(name, derive=derive)
-        selected = domain.dependants(affected)
-        run = Run(inputs, trial.area(domain.name), run_at, full_refresh=True)
-        return build(domain.only(*selected, tested=tested), run).releases if selected else {}
-
-    produced = try_out(PLATFORM, sources, set(changes))
-    published = Published(production.area(PLATFORM.name), stand_ins=produced)
-    consumed = concurrently(
-        sources.spark, [partial(try_out, domain, published, {*changes, *produced}) for domain in CONSUMERS]
-    )
-
-    sides = [
-        totals(release).select("*", F.lit(release is candidate).alias("is_candidate"))
-        for domain, candidates in zip((PLATFORM, *CONSUMERS), (produced, *consumed))
-        for name, candidate in candidates.items()
-        for release in (production.area(domain.name).release(name), candidate)
-    ]
-    return (
-        union_all(sides)
-        .groupBy("table_name")
-        .agg(
-            F.max_by("row_count", "is_candidate").alias("row_count"),
-            F.min_by("revenue", "is_candidate").alias("production_revenue"),
-            F.max_by("revenue", "is_candidate").alias("candidate_revenue"),
-        )
-    )
-
-
 def totals(release: Release) -> DataFrame:
     """One row with a stored table's name, its `row_count`, and its `revenue` if it has any."""
-    revenue = next((F.col(name) for name in REVENUE_COLUMNS if name in release.spec.columns), F.lit(None))
     return release.read().agg(
         F.lit(release.spec.name).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.sum(revenue.cast("double")).alias("revenue"),
+        F.sum(revenue_of(release)).alias("revenue"),
     )
 
 
+def revenue_of(release: Release) -> Column:
+    """The column that holds a table's revenue, or null if it has none."""
+    return next((F.col(name) for name in REVENUE_COLUMNS if name in release.spec.columns), F.lit(None)).cast("double")
+
+
 def _unchanged_states(target: Warehouse, listings: Mapping[str, str]) -> dict[str, dict]:
     """What the last build measured of the sources whose files are still the same."""
     stored = target.table(SOURCE_FRESHNESS).latest()

@@ -1,10 +1,18 @@
 """Differences between two versions of a table. Null equals only null."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.numbers import is_finite
 from tillhouse.functions.text import names_where
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.skew import lookup
+from tillhouse.scratch import materialize, temporary
+
+SIDES = ("old", "new")
 
 
 def diff_rows(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
@@ -33,3 +41,76 @@ def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     return marked.groupBy(*old.columns).agg(
         F.count_if(~F.col("_is_new")).alias("old_copies"), F.count_if("_is_new").alias("new_copies")
     )
+
+
+def diff_keys(
+    old: DataFrame, new: DataFrame, key: Sequence[str], amount: Column, tolerance: float = 1e-9
+) -> DataFrame:
+    """For tables with any number of rows per key: the keys that were 'added', 'removed' or 'changed'.
+
+    A key has changed in the columns whose sorted values differ, repeats included; `changed_columns` names them
+    alphabetically. Finite doubles are equal within an absolute or relative `tolerance`. Each key comes with
+    its `old_rows` and `new_rows`, and with the sums of `amount` as `old_amount` and `new_amount`.
+
+    The values of a key are never gathered. A sum of their hashes stands for them, which every task can add to.
+    """
+    columns, doubles = sorted(old.columns), [name for name, kind in old.dtypes if kind == "double"]
+    parts = [F.struct(*key).alias("key"), F.struct(*columns).alias("row"), amount.alias("amount")]
+    rows = union_all(side.select(*parts, F.lit(name).alias("side")) for name, side in zip(SIDES, (old, new)))
+    summaries = rows.groupBy("key").agg(*[_summary(side, columns, doubles).alias(side) for side in SIDES])
+
+    before, after = F.col("old"), F.col("new")
+    is_resized = before["rows"] != after["rows"]
+    unequal = materialize(summaries.where(is_resized | (before["hashes"] != after["hashes"])), "unequal-keys")
+    differs = {name: is_resized | (before["hashes"][name] != after["hashes"][name]) for name in columns}
+    if doubles:
+        repeating = lookup(rows, unequal.where(~is_resized & (after["rows"] > 1)).select("key"), "key")
+        unequal = unequal.join(_drifted_doubles(repeating, doubles, tolerance), "key", "left")
+    for name in doubles:
+        one, other = before["greatest"][name], after["greatest"][name]
+        is_apart = (_lowered(one, tolerance) > other) | (_lowered(other, tolerance) > one)
+        differs[name] = is_resized | (one.isNull() != other.isNull()) | is_apart | F.array_contains("drifted", name)
+
+    change_type = F.when(before["rows"] == 0, "added").when(after["rows"] == 0, "removed").otherwise("changed")
+    return unequal.where(names_where(differs).isNotNull()).select(
+        "key.*",
+        change_type.alias("change_type"),
+        F.when(change_type == "changed", names_where(differs)).alias("changed_columns"),
+        *[F.col(side)[figure].alias(f"{side}_{figure}") for figure in ("rows", "amount") for side in SIDES],
+    )
+
+
+def _summary(side: str, columns: Sequence[str], doubles: Sequence[str]) -> Column:
+    is_side, row = F.col("side") == side, F.col("row")
+    hashes = [F.sum(F.when(is_side, F.xxhash64(row[name]).cast("decimal(28,0)"))).alias(name) for name in columns]
+    greatest = [F.max(F.when(is_side, row[name])).alias(name) for name in doubles]
+    return F.struct(
+        F.count_if(is_side).alias("rows"),
+        F.sum(F.when(is_side, F.col("amount"))).alias("amount"),
+        F.struct(*hashes).alias("hashes"),
+        *([F.struct(*greatest).alias("greatest")] if doubles else []),
+    )
+
+
+def _drifted_doubles(rows: DataFrame, doubles: Sequence[str], tolerance: float) -> DataFrame:
+    """Per `key`, the columns in which the sorted values of the two sides can't be paired off within the tolerance.
+
+    Going upwards, each value claims a partner, and each value of the other side offers itself from a tolerance
+    below. The values pair off exactly if the claims never outrun the offers, whichever side makes them.
+    """
+    values = rows.select("key", "side", "row.*").unpivot(["key", "side"], doubles, "column", "value")
+    claims = F.col("side") == F.col("claimant")
+    place = F.when(claims, F.col("value")).otherwise(_lowered(F.col("value"), tolerance)).alias("place")
+    steps = (
+        values.withColumn("claimant", F.explode(F.lit(list(SIDES))))
+        .groupBy("key", "column", "claimant", place)
+        .agg(F.sum(F.when(claims, -1).otherwise(1)).alias("step"))
+    )
+    with temporary(steps, "value-steps") as written:
+        walk = OrderedGroups.of(written, ["key", "column", "claimant"], ["place"])
+        unpaired = walk.with_sum_before("spare", F.col("step")).rows.where(F.col("spare") + F.col("step") < 0)
+        return materialize(unpaired.groupBy("key").agg(F.collect_set("column").alias("drifted")), "drifted-keys")
+
+
+def _lowered(value: Column, tolerance: float) -> Column:
+    return F.when(is_finite(value), value - tolerance * F.greatest(F.abs(value), F.lit(1.0))).otherwise(value)
