@@ -2,6 +2,7 @@
 
 import io
 import re
+import uuid
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -19,7 +20,7 @@ def plan_of(rows: DataFrame) -> str:
 def scans_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
     """The description of every file scan in every job that `work` runs, not only in the last one."""
     executions = spark._jsparkSession.sharedState().statusStore()
-    label = f"measured-{executions.executionsCount()}-{id(work)}"
+    label = uuid.uuid4().hex
     spark.sparkContext.setJobDescription(label)
     try:
         work()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.rows import at, bag, frame
 from tests.support.stops import stopped_before_publishing
 from tests.support.work import plan_of, rows_in_files
+from tillhouse.jobs.published import offer_candidates
 from tillhouse.operators.latest import BrokenKey, require_unique
 from tillhouse.operators.merge import fold, merge
 from tillhouse.tables import ContractViolation, Field, NotPublished, Partitioning, TableSpec, Warehouse
@@ -68,6 +69,17 @@ def test_a_refusal_names_the_column_and_writes_nothing(spark, table, spoil, viol
     assert set(Path(table.path).rglob("*")) == files
 
 
+def test_one_refused_candidate_does_not_stop_the_others(spark, warehouse):
+    sound = visits(spark, (1, None), (2, "2025-01-01"))
+    candidates = {"sound": sound, "narrow": sound.drop("seen_at"), "unkeyed": visits(spark, (None, None))}
+    verdicts = offer_candidates(warehouse, {name: (VISITS, rows) for name, rows in candidates.items()})
+    assert sorted(bag(verdicts)) == [
+        ("narrow", False, "missing_column", "seen_at", 0),
+        ("sound", True, None, None, 2),
+        ("unkeyed", False, "null_value", "id", 0),
+    ]
+
+
 def test_a_stopped_write_or_failed_audit_leaves_the_previous_release(spark, table):
     before = table.latest()
     with stopped_before_publishing("visits"):
