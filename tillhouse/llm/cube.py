@@ -1,8 +1,8 @@
-"""Balanced sampling by the cube method (Deville and Tillé 2004; the fast flight of Chauvet and Tillé 2006).
+"""Balanced sampling by the cube method (Deville and Tillé 2004).
 
-Each unit has a chance of inclusion and adds to two totals, its words and its rows. The flight moves three
-chances at a time along the null space of those two constraints until one of them is 0 or 1, choosing the
-direction so that every expected chance stays what it was. The landing rounds the few that remain.
+Each unit has a chance of inclusion and adds to two totals, its words and its rows. The flight moves the chances
+through the null space of those two constraints until one more is 0 or 1, going forwards or backwards so that
+every expected chance stays what it was. The landing rounds the few that remain.
 """
 
 import random
@@ -17,21 +17,20 @@ ROW_COST = 0.05
 
 
 def fly(chances: Sequence[float], words: Sequence[int], rows: Sequence[int], draws: random.Random) -> np.ndarray:
-    """Decide all but `LANDING_UNITS` chances without changing the expected words or rows."""
-    chances = list(chances)
-    waiting = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
-    while len(waiting) > LANDING_UNITS:
-        moving = waiting[-3:]
-        direction = _null_vector([words[unit] for unit in moving], [rows[unit] for unit in moving])
-        speeds = [(chances[unit], speed) for unit, speed in zip(moving, direction) if speed]
-        ahead = min((1 - chance if speed > 0 else chance) / abs(speed) for chance, speed in speeds)
-        back = min((chance if speed > 0 else 1 - chance) / abs(speed) for chance, speed in speeds)
-        step = ahead if draws.random() * (ahead + back) < back else -back
-        for unit, speed in zip(moving, direction):
-            moved = chances[unit] + step * speed
-            chances[unit] = moved if TOLERANCE < moved < 1 - TOLERANCE else float(round(moved))
-        waiting[-3:] = [unit for unit in moving if 0 < chances[unit] < 1]
-    return np.array(chances)
+    """Decide all but `LANDING_UNITS` chances without changing the expected words or rows.
+
+    Each step aims at the largest undecided unit, so those left to the landing are small and round finely.
+    """
+    chances, words, rows = (np.array(values, float) for values in (chances, words, rows))
+    waiting = np.argsort(-words, kind="stable")
+    while len(waiting := waiting[np.abs(chances[waiting] - 0.5) < 0.5 - TOLERANCE]) > LANDING_UNITS:
+        moving, direction = chances[waiting], _null_vector(words[waiting], rows[waiting])
+        to_one, to_zero = direction / (1 - moving), -direction / moving
+        ahead, back = 1 / max(to_one.max(), to_zero.max()), -1 / min(to_one.min(), to_zero.min())
+        chances[waiting] = moving + direction * (ahead if draws.random() * (ahead + back) < back else -back)
+    decided = np.abs(chances.round())
+    decided[waiting] = chances[waiting]
+    return decided
 
 
 def land(chances: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -46,8 +45,13 @@ def land(chances: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray
     return landed
 
 
-def _null_vector(words: list[int], rows: list[int]) -> tuple[int, int, int]:
-    """A direction for three chances that changes neither total: the cross product, unless that vanishes."""
-    (a, b, c), (x, y, z) = words, rows
-    crossed = (b * z - c * y, c * x - a * z, a * y - b * x)
-    return crossed if any(crossed) else (y, -x, 0)
+def _null_vector(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The direction that changes neither total and moves the first unit that can move at all the most."""
+    rows = rows / np.sqrt((rows * rows).sum())
+    spread = words - rows * (words * rows).sum()
+    length = np.sqrt((spread * spread).sum())
+    spread = spread / length if length > TOLERANCE * words[0] else np.zeros_like(spread)
+    unit = np.argmax(rows * rows + spread * spread < 1 - 1e-6)
+    direction = -rows[unit] * rows - spread[unit] * spread
+    direction[unit] += 1
+    return direction

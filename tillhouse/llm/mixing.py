@@ -29,7 +29,7 @@ def plan_mix(
     total: float = 1.5,
     max_copies: int = 2,
     seed: int = 0,
-    block_size: int = 2048,
+    block_size: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
@@ -40,7 +40,7 @@ def plan_mix(
     its source's words, and what that cuts off goes to the other sources. The plan has a row per document:
     its key `doc` (with the field `id`), `source`, `size` in words, `rows`, `source_size`, `target` and `copies`.
     It depends on the rows and the seed, not on how they are partitioned. Chances are kept exactly but for the
-    last ten documents of a source, which are chosen to come nearest to the target.
+    last ten documents of a source, short ones that are chosen to come nearest to the target.
 
     A null text has size 0, and null is a source like any other. A source without words or without a positive
     weight gives nothing. Rows equal in id, text and source are one document of that many `rows`, taken together.
@@ -144,7 +144,7 @@ def _balance_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("ticket")
     rows = block["rows"].to_numpy()
     words = block["size"].to_numpy() * rows
-    chances = fly(block["chance"].to_pylist(), words.tolist(), rows.tolist(), random.Random(block["ticket"][0].as_py()))
+    chances = fly(block["chance"].to_numpy(), words, rows, random.Random(block["ticket"][0].as_py()))
     if block["blocks"][0].as_py() == 1:
         chances = land(chances, words, rows)
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
