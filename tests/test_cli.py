@@ -29,7 +29,9 @@ def test_build_ask_and_build_again(run, spark, small_tables, tmp_path):
     later = "--run-at 2025-10-01 --with-changes --lookback-hours 168 --domain platform --strict --register-as shop"
     status, printed = run(f"build --sources {small_tables} {place} {later}")
     assert status == CHECK_FAILED and "platform.fct_orders: reused" in printed
-    assert_matches_sql(spark.table("shop_platform.fct_sales"), FCT_SALES_LOOKBACK, small_tables)
+    assert_matches_sql(spark.table("shop_platform.fct_sales").drop("period"), FCT_SALES_LOOKBACK, small_tables)
+    assert "/platform/fct_sales: folded" in run(f"fold {place}")[1]
+    assert run(f"fold {place}") == (0, "")
     assert "finance.mart_b2b_orders: reused" in run(f"build {place} --domain finance")[1]
     assert "/platform/dim_customers/data/" in run(f"expired {place} --keep 1")[1]
 
