@@ -99,5 +99,6 @@ def _with_slots(dealt: DataFrame, order: Column, shards: int) -> DataFrame:
     # A few rows per shard and shuffle task, whatever the size of the data.
     starts = ranged.groupBy("shard", part).count().select("shard", part, rows_before.alias(first_slot))
     numbered = ranged.withColumn("slot", F.row_number().over(Window.partitionBy("shard", part).orderBy(order)) - 1)
-    placed = numbered.join(F.broadcast(starts), ["shard", part]).withColumn("slot", F.col(first_slot) + F.col("slot"))
-    return placed.select(*[f"`{name.replace('`', '``')}`" for name in dealt.columns], "slot")
+    placed = numbered.join(F.broadcast(starts), ["shard", part], "left")
+    slot = (F.col(first_slot) + F.col("slot")).alias("slot")
+    return placed.select(*[f"`{name.replace('`', '``')}`" for name in dealt.columns], slot)
