@@ -23,12 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Folder
+from tillhouse.frames import union_all
 from tillhouse.llm import ngrams
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.ngrams import Question, distinct, part_of, sums_by_key, windows
 from tillhouse.llm.packed import PackedTable, Records, combine, scatter, shuffles_released, to_rows
 from tillhouse.scratch import WIDE_ROWS, materialize
 
+# The blocks meet their replies in so many turns, since a shuffle of all at once would be the peak of disk use.
+WAVES = 2
+
 SCORES = pa.schema(
     {
         "id": pa.int64(),
@@ -54,14 +58,18 @@ class Estimates:
     freed: float
     discounts: Sequence[Sequence[float]]
 
+    @property
+    def word_total(self) -> int:
+        """The tokens, and a spare count if single words free none."""
+        return self.tokens + (not self.freed)
+
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """c* for counts of n-grams."""
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """P(w) for words with these counts; the count 0 is the unknown word."""
-        spare = not self.freed
-        return np.where(counts > 0, self.discounted(1, counts), self.freed + spare) / (self.tokens + spare)
+        return np.where(counts > 0, self.discounted(1, counts), self.freed or 1) / self.word_total
 
 
 @dataclass(frozen=True)
@@ -163,8 +171,9 @@ def score_documents(
             drafts.enter_context(question.ask(corpus, table, lanes).stored_for_now("replies"))
             for question, table in zip(reversed(questions), reversed(model.tables))
         ]
-        scores = materialize(to_rows([corpus, *reversed(replies)], score_block, SCORES), "scores")
-    return scores.withColumnRenamed("id", id_column)
+        waves = [[table.every(WAVES, wave) for table in (corpus, *reversed(replies))] for wave in range(WAVES)]
+        scores = [materialize(to_rows(tables, score_block, SCORES), "scores") for tables in waves]
+    return union_all(scores).withColumnRenamed("id", id_column)
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
@@ -202,34 +211,33 @@ def _log_probabilities(
 def _with_backoff_weights(tables: Sequence[PackedTable], length: int, estimates: Estimates) -> PackedTable:
     """The table of the contexts of a `length` with their weights. Shorter contexts have theirs already."""
     contexts, longer, parts = tables[length - 1], tables[length], tables[0].parts
-    questions = [Question(lambda seen: seen["key"][1:], ("count",), parts)]
-    if length > 1:
-        questions.append(Question(lambda seen: seen["key"][1:-1], ("count", "spare"), parts))
-
-    def sum_by_context(seen: Records, *replies: Records) -> Mapping[str, np.ndarray]:
-        shorter, *its_context = [question.answers(seen, received) for question, received in zip(questions, replies)]
-        if its_context:
-            lower = estimates.discounted(length, shorter["count"]) / (its_context[0]["count"] + its_context[0]["spare"])
-        else:
-            lower = estimates.word_probability(shorter["count"])
+    shorter_ngrams = Question(_without_oldest_word, ("count",), parts)
+    shorter_contexts = Question(_without_oldest_word, ("count", "spare"), parts)
+
+    def sum_by_context(seen: Records, replies: Records) -> Mapping[str, np.ndarray]:
         freed = seen["count"] - estimates.discounted(length + 1, seen["count"])
-        keys, which = distinct(seen["key"][:-1])
-        masses = np.array([np.bincount(which, freed), np.bincount(which, lower)])
+        covered = estimates.discounted(length, shorter_ngrams.answers(seen, replies)["count"])
+        # The n-grams of a part are in order, so those of one context stand together.
+        keys = seen["key"][:-1]
+        starts = np.flatnonzero(np.diff(keys, prepend=np.int32(-1)).any(axis=0))
+        keys, masses = keys.take(starts, axis=1), np.add.reduceat([freed, covered], starts, axis=1)
         return {"key": keys, "masses": masses, "to": part_of(keys, parts)}
 
-    def weigh(part: int, known: Records, sums: Records) -> Mapping[str, np.ndarray]:
-        freed, lower = sums_by_key(sums, "masses", known["key"]) if sums else np.zeros((2, len(known["count"])))
-        is_context = lower > 0
-        spare = (is_context & (freed == 0)).astype(np.int64)
-        alpha = np.where(is_context, (freed + spare) / (known["count"] + spare) / (1 - lower), 1.0)
+    def weigh(part: int, known: Records, sums: Records, *replies: Records) -> Mapping[str, np.ndarray]:
+        freed, covered = sums_by_key(sums, "masses", known["key"]) if sums else np.zeros((2, len(known["count"])))
+        shorter_total = sum(shorter_contexts.answers(known, *replies).values()) if replies else estimates.word_total
+        is_context = covered > 0
+        spare = (is_context & (freed == 0)).astype(np.int32)
+        alpha = np.where(is_context, (freed + spare) / (known["count"] + spare) / (1 - covered / shorter_total), 1.0)
         return {**known, "spare": spare, "backoff": np.log10(alpha).astype(np.float32)}
 
-    with ExitStack() as drafts:
-        replies = [
-            drafts.enter_context(question.ask(longer, table).stored_for_now("replies"))
-            for question, table in zip(questions, reversed(tables[:length]))
-        ]
-        return combine([contexts, scatter([longer, *replies], sum_by_context, parts)], weigh).stored("contexts")
+    with shorter_ngrams.ask(longer, contexts).stored_for_now("replies") as counts:
+        totals = [shorter_contexts.ask(contexts, tables[length - 2])] if length > 1 else []
+        return combine([contexts, scatter([longer, counts], sum_by_context, parts), *totals], weigh).stored("contexts")
+
+
+def _without_oldest_word(table_part: Records) -> np.ndarray:
+    return table_part["key"][1:]
 
 
 def _word_counts(part: int, vocabulary: Records) -> Mapping[str, np.ndarray]:

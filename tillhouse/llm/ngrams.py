@@ -26,7 +26,7 @@ BLOCK_BYTES = 9 << 20
 # The id of every word that the vocabulary lacks.
 UNKNOWN = 0
 # An odd multiplier that spreads the ids of an n-gram over all bits.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
+MIXER = 0x2545F4914F6CDD1D
 
 BLOCK = pa.schema({"sequence": pa.int64(), "tokens": pa.int64(), "arrays": PARCEL.field("arrays").type})
 
@@ -71,7 +71,7 @@ def count_ngrams(corpus: PackedTable, order: int, parts: int) -> PackedTable:
     def occurrences(block: Records) -> tuple[np.ndarray, np.ndarray]:
         starts = offsets_of(block["lengths"])
         place_in_text = np.arange(starts[-1]) - np.repeat(starts[:-1], block["lengths"])
-        keys, which = distinct(windows(block, order)[:, 1:][:, place_in_text >= order - 2])
+        keys, which = distinct(windows(block, order)[:, 1:].compress(place_in_text >= order - 2, axis=1))
         return keys, np.bincount(which)
 
     return combine([_send_counts(corpus, occurrences, parts)], _total)
@@ -128,23 +128,23 @@ class Question:
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part of a table in which each key lies."""
-    mixed = keys[0].astype(np.uint64)
+    mixed = keys[0].astype(np.int64)
     for ids in keys[1:]:
-        mixed = (mixed * MIXER + ids.astype(np.uint64)) * MIXER
-        mixed ^= mixed >> np.uint64(32)
-    return (mixed % np.uint64(parts)).astype(np.int32)
+        mixed *= MIXER
+        mixed += ids
+        mixed *= MIXER
+        mixed >>= 24
+    return (mixed - mixed // parts * parts).astype(np.int32)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and which of them each key is."""
-    found, which = np.unique(_ordinals(keys), return_inverse=True)
-    examples = np.empty(len(found), np.int64)
-    examples[which] = np.arange(len(which))
+    examples, which = _ranks(keys)
     return np.stack([ids[examples] for ids in keys]), which
 
 
 def sums_by_key(received: Records, name: str, keys: np.ndarray) -> np.ndarray:
-    """For each of some distinct, ordered keys, the sums of the rows of an array over the records received for it."""
+    """For each of some distinct keys, the sums of the rows of an array over the records received for it."""
     places = _find(received["key"], keys)
     return np.array([np.bincount(places, row, keys.shape[1]) for row in received[name]])
 
@@ -182,24 +182,54 @@ def _total(part: int, received: Records) -> Mapping[str, np.ndarray]:
     return {"key": keys, "count": np.bincount(which, received["count"]).astype(np.int64)}
 
 
-def _ordinals(keys: np.ndarray) -> np.ndarray:
-    """One integer per key that sorts and compares as the key does."""
-    ordinals = keys[0]
-    for ids in keys[1:]:
-        span = int(ids.max(initial=0)) + 1
-        if (int(ordinals.max(initial=0)) + 1) * span >= 2**63:
-            ordinals = np.unique(ordinals, return_inverse=True)[1]
-        ordinals = ordinals * span + ids
-    return ordinals
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key in order, and the rank of each key among those.
+
+    This is a radix sort with very large digits. A digit shares an integer with its place, because sorting plain
+    integers is several times faster than sorting places by them.
+    """
+    count = keys.shape[1]
+    place_bits, order = count.bit_length(), np.arange(count)
+    places, digits = order, _digits(keys, 63 - place_bits)
+    for digit in digits:
+        tagged = (digit if order is places else digit[order]) << place_bits
+        tagged |= places
+        tagged.sort()
+        moved = tagged & ((1 << place_bits) - 1)
+        order = moved if order is places else order[moved]
+
+    is_new = places == 0
+    for ordered in (tagged >> place_bits, *[digit[order] for digit in digits[:-1]]):
+        is_new[1:] |= ordered[1:] != ordered[:-1]
+    ranks = np.empty(count, np.int32)
+    ranks[order] = is_new.astype(np.int32).cumsum(dtype=np.int32) - 1
+    return order[np.flatnonzero(is_new)], ranks
+
+
+def _digits(keys: np.ndarray, width: int) -> list[np.ndarray]:
+    """The used bits of each key's ids, written one after the other and cut into digits, the lowest first."""
+    digits, filled = [np.zeros(keys.shape[1], np.int64)], 0
+    for ids in keys[::-1]:
+        bits = (int(np.bitwise_or.reduce(ids)) % 2**64).bit_length()
+        ids = ids.astype(np.int64)
+        while bits > (room := width - filled):
+            digits[-1] |= (ids & ((1 << room) - 1)) << filled
+            digits.append(np.zeros_like(ids))
+            ids, bits, filled = (ids.view(np.uint64) >> room).view(np.int64), bits - room, 0
+        ids <<= filled
+        digits[-1] |= ids
+        filled += bits
+    return digits
 
 
 def _find(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each key stands among some distinct, ordered ones, or -1."""
+    """Where each key stands among some distinct ones, or -1."""
     if not wanted.size or not known.size:
         return np.full(wanted.shape[-1], -1)
-    known, wanted = np.split(_ordinals(np.hstack([known, wanted])), [known.shape[1]])
-    places = np.searchsorted(known, wanted)
-    return np.where(known.take(places, mode="clip") == wanted, places, -1)
+    examples, ranks = _ranks(np.hstack([known, wanted]))
+    places = np.full(len(examples), -1, np.int32)
+    places[ranks[: known.shape[1]]] = np.arange(known.shape[1])
+    return places[ranks[known.shape[1] :]]
 
 
 def _or_zero(known: Records, name: str, places: np.ndarray) -> np.ndarray:

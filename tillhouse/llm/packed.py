@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,10 @@ class PackedTable:
         with temporary(self.parcels, label, WIDE_ROWS) as parcels:
             yield replace(self, parcels=parcels)
 
+    def every(self, step: int, first: int) -> PackedTable:
+        """Only every so many-th part."""
+        return replace(self, parcels=self.parcels.where(F.col("part") % step == first))
+
     def repeated(self, times: int) -> PackedTable:
         """All parts, and then all of them again, so many times."""
         copy = F.explode(F.sequence(F.col("part"), F.lit(self.parts * times - 1), F.lit(self.parts)))
@@ -124,21 +128,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def pack(records: Mapping[str, np.ndarray]) -> list[dict]:
-    """Compress the first bytes of all numbers together, then the second ones, and so on; all-zero ones are null."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = []
-    for name, values in records.items():
-        planes = []
-        for row in np.atleast_2d(values):
-            in_bytes = np.ascontiguousarray(row).view(np.uint8)
-            used = np.bitwise_or.reduce(in_bytes.view(f"u{values.itemsize}")).tobytes()
-            planes += [compress(in_bytes[at :: len(used)].tobytes()) if used[at] else None for at in range(len(used))]
-        packed.append({"name": name, "type": values.dtype.str, "shape": values.shape, "planes": planes})
-    return packed
+    """Some records as one parcel."""
+    return [_cut_and_compress(name, values, [0, values.shape[-1]])[0] for name, values in records.items()]
 
 
 def unpack(parcels: Iterable[pa.ListScalar]) -> Records:
-    """The records of some parcels, one after the other."""
+    """The records of some parcels, one after the other, in the widest type that any of them needs."""
     decompress = zstandard.ZstdDecompressor().decompress
     pieces = {}
     for parcel in parcels:
@@ -148,15 +143,15 @@ def unpack(parcels: Iterable[pa.ListScalar]) -> Records:
     records = Records()
     for name, arrays in pieces.items():
         bounds = np.cumsum([0, *[array["shape"][-1] for array in arrays]]).tolist()
-        # Zeros are the same bytes in every type, so only the other arrays need to agree on one.
-        typical = max(arrays, key=lambda array: any(array["planes"]))
-        values = records[name] = np.zeros((*typical["shape"][:-1], bounds[-1]), typical["type"])
-        in_bytes, width = np.atleast_2d(values).view(np.uint8), values.itemsize
+        # Zeros fit every type, so they have no say in it.
+        types = {array["type"] for array in arrays if any(array["planes"])} or {arrays[0]["type"]}
+        values = records[name] = np.zeros((*arrays[0]["shape"][:-1], bounds[-1]), np.result_type(*types))
+        planes = _byte_planes(values)
         for array, (start, end) in zip(arrays, pairwise(bounds)):
             for number, plane in enumerate(array["planes"]):
                 if plane:
-                    row, at = divmod(number, width)
-                    in_bytes[row, start * width + at : end * width : width] = np.frombuffer(decompress(plane), np.uint8)
+                    row, byte = divmod(number, len(array["planes"]) // len(planes))
+                    planes[row, byte, start:end] = np.frombuffer(decompress(plane), np.uint8)
     return records
 
 
@@ -169,17 +164,38 @@ def _parcels(records: Mapping[str, np.ndarray], origin: int, span: int) -> pa.Ta
     """One parcel for each run of `span` parts that gets any record."""
     targets = records["to"] // span
     order = stable_order(targets)
-    starts = np.flatnonzero(np.diff(targets[order], prepend=-1)).tolist()
-    carried = {name: values for name, values in records.items() if name != "to" or span > 1}
-    parcels = [
+    targets = targets[order]
+    starts = np.flatnonzero(np.diff(targets, prepend=-1)).tolist()
+    arrays = [
+        _cut_and_compress(name, values.take(order, axis=-1), [*starts, len(order)])
+        for name, values in records.items()
+        if name != "to" or span > 1
+    ]
+    return pa.table([targets[starts], [origin] * len(starts), list(zip(*arrays))], schema=PARCEL)
+
+
+def _cut_and_compress(name: str, values: np.ndarray, bounds: Sequence[int]) -> list[dict]:
+    """Compress the first bytes of a cut's numbers together, then the second ones, and so on. Unused ones are null."""
+    if values.dtype == np.int64 and 0 <= np.bitwise_or.reduce(values, axis=None) < 2**31:
+        values = values.astype(np.int32)
+    values = np.ascontiguousarray(values)
+    used = np.bitwise_or.reduce(np.atleast_2d(values).view(f"u{values.itemsize}"), axis=1).view(np.uint8)
+    planes = [plane.copy() if is_used else None for plane, is_used in zip(chain(*_byte_planes(values)), used)]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [
         {
-            "part": targets.item(order[start]),
-            "origin": origin,
-            "arrays": pack({name: values.take(order[start:end], axis=-1) for name, values in carried.items()}),
+            "name": name,
+            "type": values.dtype.str,
+            "shape": (*values.shape[:-1], end - start),
+            "planes": [None if plane is None else compress(plane[start:end]) for plane in planes],
         }
-        for start, end in pairwise([*starts, len(order)])
+        for start, end in pairwise(bounds)
     ]
-    return pa.Table.from_pylist(parcels, PARCEL)
+
+
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    """A view of an array's memory by row, byte of the number, and record."""
+    return np.atleast_2d(values)[..., None].view(np.uint8).transpose(0, 2, 1)
 
 
 def _relay(parcels: DataFrame, radix: int, span: int) -> DataFrame:
