@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
-The distinct words of a batch are concatenated and indexed by a suffix array. A binary search per piece finds
-all its occurrences, which are the edges of a lattice. These are sorted by position and relaxed: by score for a
-unigram model, and by whether a piece may follow the one before for a byte-pair model. Either way the ids are
-those of the SentencePiece library, which is used only to read the model and apply its normalisation table.
+Texts fall into words between any two characters that no piece holds side by side. The distinct words of a batch
+are concatenated and indexed by a suffix array. A binary search per piece finds all its occurrences, which are the
+edges of a lattice. These are sorted by position and relaxed: by score for a unigram model, and by whether a piece
+may follow the one before for a byte-pair model. Either way the ids are those of the SentencePiece library, which
+is used only to read the model and apply its normalisation table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tillhouse.llm.batches import offsets_of, sliced_udf
+from tillhouse.llm.batches import offsets_of, sliced_udf, slices
 from tillhouse.llm.columns import with_fields
 from tillhouse.llm.lattice import Lattice
 from tillhouse.llm.merges import PairTest
@@ -31,6 +32,9 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10
 # Symbols of the indexed text. The characters of the vocabulary follow them.
 SEPARATOR, UNKNOWN = 1, 2
+PAIR_SLOTS = 1 << 20
+# How much UTF-32 one suffix array covers, which bounds the lattice however long a text is.
+INDEXED_BYTES = 2 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
@@ -80,7 +84,6 @@ class PieceModel:
 
         self._normalizer = SentencePieceProcessor(model_proto=serialized)
         self._adds_space = spec.normalizer_spec.add_dummy_prefix
-        self._within_words = not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in ids)
         self._unknown, self._separator = self._normalizer.unk_id(), len(spec.pieces)
         self._byte_ids = np.array([n for n, piece in enumerate(spec.pieces) if piece.type == kinds.BYTE], np.int32)
         self._surfaces = pa.array([_surface(piece, trainer.unk_surface) for piece in spec.pieces])
@@ -91,14 +94,7 @@ class PieceModel:
         self._pair_test = PairTest(ids, self._scores, len(self._scores)) if trainer.model_type == trainer.BPE else None
         if self._pair_test:
             ids = {piece: number for piece, number in ids.items() if number not in self._pair_test.unreachable}
-
-        symbols = {character: symbol for symbol, character in enumerate(alphabet, UNKNOWN + 1)}
-        self._symbols = np.full(ord(alphabet[-1]) + 2, UNKNOWN, np.int32)
-        self._symbols[list(map(ord, symbols))] = list(symbols.values())
-        self._patterns = Patterns([[SEPARATOR], [UNKNOWN], *[[symbols[char] for char in piece] for piece in ids]])
-        self._pattern_ids = np.array([self._separator, self._unknown, *ids.values()], np.int32)
-        self._lengths = np.zeros(len(self._scores), np.int32)
-        self._lengths[self._pattern_ids] = self._patterns.lengths
+        self._prepare_search(ids, alphabet)
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -110,16 +106,15 @@ class PieceModel:
         normalized = [self._normalizer.normalize(text or "") for text in texts]
         points = np.frombuffer("".join(normalized).encode("utf-32-le"), np.int32)
         text_starts = offsets_of([len(text) for text in normalized])
-        opens_word = np.zeros(len(points) + 1, bool)
-        if self._within_words:
-            is_mark = points == ord(SPACE_MARK)
-            opens_word[1:-1] = is_mark[1:] & ~is_mark[:-1]
+        opens_word = np.ones(len(points) + 1, bool)
+        opens_word[1:-1] = ~self._joinable[_pair_slots(self._symbols.take(points, mode="clip"))]
         opens_word[text_starts] = True
         word_starts = np.flatnonzero(opens_word)
 
         buffers = [None, pa.py_buffer(word_starts * points.itemsize), pa.py_buffer(points)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers).dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
+        encoded = [self._encode_words(some) for some in slices(words.dictionary, INDEXED_BYTES)]
+        per_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
         offsets = per_word.offsets.take(np.searchsorted(word_starts, text_starts))
         is_null = pa.array([text is None for text in texts], pa.bool_())
         return pa.ListArray.from_arrays(offsets, per_word.values, mask=is_null)
@@ -139,13 +134,26 @@ class PieceModel:
             for (start, end), skipped, is_valid in zip(pairwise(starts.tolist()), added, encoded.is_valid().to_pylist())
         ]
 
+    def _prepare_search(self, ids: dict[str, int], alphabet: list[str]) -> None:
+        symbols = {character: symbol for symbol, character in enumerate(alphabet, UNKNOWN + 1)}
+        self._symbols = np.full(ord(alphabet[-1]) + 2, UNKNOWN, np.int32)
+        self._symbols[list(map(ord, symbols))] = list(symbols.values())
+        spellings = [[symbols[character] for character in piece] for piece in ids]
+        self._patterns = Patterns([[SEPARATOR], [UNKNOWN], *spellings])
+        self._pattern_ids = np.array([self._separator, self._unknown, *ids.values()], np.int32)
+        self._lengths = np.zeros(len(self._scores), np.int32)
+        self._lengths[self._pattern_ids] = self._patterns.lengths
+
+        # Without byte pieces, a run of unknown characters is one piece too.
+        runs = spellings if len(self._byte_ids) else [*spellings, [UNKNOWN, UNKNOWN]]
+        self._joinable = np.zeros(PAIR_SLOTS, bool)
+        self._joinable[_pair_slots(np.array([symbol for run in runs for symbol in (*run, SEPARATOR)], np.int32))] = True
+
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each of some words in UTF-32."""
-        if not len(words):
-            return pa.array([], pa.list_(pa.int32()))
         _, offsets, data = words.buffers()
-        word_ends = np.frombuffer(offsets, np.int64, len(words) + 1)[1:] // 4
-        points = np.frombuffer(data, np.int32, word_ends[-1])
+        bounds = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset) // 4
+        points, word_ends = np.frombuffer(data, np.int32, bounds[-1])[bounds[0] :], bounds[1:] - bounds[0]
         symbols = self._symbols.take(points, mode="clip")
         text = np.insert(symbols, word_ends, SEPARATOR)
 
@@ -173,6 +181,11 @@ class PieceModel:
         return spelled
 
 
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each two adjacent symbols. A collision only leaves a word longer than it need be."""
+    return (symbols[:-1] * 7_919 + symbols[1:]) & (PAIR_SLOTS - 1)
+
+
 def _surface(piece: sentencepiece_model_pb2.ModelProto.SentencePiece, unknown: str) -> bytes:
     if piece.type == piece.BYTE:
         return bytes([int(piece.piece.strip("<>"), 16)])
