@@ -53,3 +53,8 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All of `range(start, start + length)`, one after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The order that sorts natural numbers and keeps equal ones as they are. Small ones sort in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")

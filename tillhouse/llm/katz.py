@@ -13,25 +13,31 @@ Every n-gram is kept. The tables are partitioned, and neither they nor the vocab
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
 from tillhouse.frames import union_all
 from tillhouse.llm import ngrams
 from tillhouse.llm.batches import offsets_of
-from tillhouse.llm.ngrams import Question, distinct, part_of, sums_by_key, windows
-from tillhouse.llm.packed import PackedTable, Records, combine, scatter, shuffles_released, to_rows
-from tillhouse.scratch import WIDE_ROWS, materialize
+from tillhouse.llm.ngram_keys import part_of
+from tillhouse.llm.ngrams import Question, sums_by_key, windows
+from tillhouse.llm.packed import STORAGE, PackedTable, Records, combine, scatter, shuffles_released, to_rows
+from tillhouse.scratch import materialize
 
 # The blocks meet their replies in so many turns, since a shuffle of all at once would be the peak of disk use.
 WAVES = 2
+# Discounts are whole numbers of such steps, so that sums of discounted counts are exact in any order.
+STEPS = 1 << 16
+CONTEXT_VALUES = ("count", "spare", "backoff")
 
 SCORES = pa.schema(
     {
@@ -42,7 +48,20 @@ SCORES = pa.schema(
         "score": pa.float64(),
     }
 )
-SPECTRUM = pa.schema({"count": pa.int64(), "ngrams": pa.int64()})
+SPECTRUM = pa.schema({"count": pa.int64(), "ngrams": pa.int64(), "occurrences": pa.int64()})
+
+
+@dataclass(frozen=True)
+class Training:
+    """The longest n-grams, the largest count that is discounted, and the tokens whose n-grams share a part."""
+
+    order: int = 3
+    max_discounted: int = 5
+    part_tokens: int = 1_000_000
+
+    def __post_init__(self):
+        if self.order < 1:
+            raise ValueError("The order of a model is at least 1.")
 
 
 @dataclass(frozen=True)
@@ -87,7 +106,7 @@ class KatzModel:
     def save(self, path: str) -> None:
         """Write the model to a new folder. Its summary comes last, so only a whole model can be loaded."""
         for name, table in zip(_table_names(len(self.tables)), [self.vocabulary, *self.tables]):
-            table.parcels.write.options(**WIDE_ROWS).parquet(f"{path}/{name}")
+            table.parcels.write.options(**STORAGE).parquet(f"{path}/{name}")
         summary = {"parts": self.vocabulary.parts, "part_tokens": self.part_tokens, **asdict(self.estimates)}
         Folder(self.vocabulary.parcels.sparkSession, path).create("model.json", json.dumps(summary))
 
@@ -102,37 +121,15 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame,
-    *,
-    order: int = 3,
-    max_discounted: int = 5,
-    part_tokens: int = 1_000_000,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, training: Training = Training(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> KatzModel:
-    """Count all n-grams of `docs` up to an `order`, discounting the counts up to `max_discounted`.
+    """Count all n-grams of `docs`.
 
     Tokens are the words, with A-Z in lower case, and one end per text. A null text is empty and gives just
     the end. A repeated row counts each time. Without any row, all probability goes to the unknown word.
     """
-    if order < 1:
-        raise ValueError("The order of a model is at least 1.")
-    with shuffles_released(docs.sparkSession), ExitStack() as drafts:
-        with ExitStack() as encoded:
-            with ngrams.word_blocks(docs, id_column, text_column) as (blocks, tokens):
-                parts = max(1, -(-tokens // part_tokens))
-                vocabulary = ngrams.count_words(blocks, parts).stored("vocabulary")
-                corpus = encoded.enter_context(ngrams.encode(blocks, vocabulary).stored_for_now("corpus"))
-            *lower, top = [
-                combine([vocabulary], _word_counts),
-                *[ngrams.count_ngrams(corpus, length, parts) for length in range(2, order + 1)],
-            ]
-            tables = [*[drafts.enter_context(table.stored_for_now("counts")) for table in lower], top.stored("ngrams")]
-
-        estimates = _estimate([_spectrum(table, max_discounted + 2) for table in tables], tokens)
-        for length in range(1, order):
-            tables[length - 1] = _with_backoff_weights(tables, length, estimates)
-    return KatzModel(vocabulary, tables, estimates, part_tokens)
+    with _trained(docs, F.lit(True), training, id_column, text_column) as (model, _):
+        return model
 
 
 def score_documents(
@@ -144,10 +141,69 @@ def score_documents(
     Both are always finite. A null text is scored as an empty one, rows with a null or repeated id are scored
     like any other, and other columns are ignored.
     """
+    with shuffles_released(docs.sparkSession), ExitStack() as drafts:
+        with ngrams.word_blocks(docs, id_column, text_column, F.lit(False)) as (blocks, tokens):
+            # A corpus much larger than the model's asks several copies of each part, so that none gets too much.
+            lanes = 1 + tokens // (2 * model.vocabulary.parts * model.part_tokens)
+            corpus = drafts.enter_context(ngrams.encode(blocks, model.vocabulary, lanes).stored_for_now("corpus"))
+        return _score(corpus, model, lanes).withColumnRenamed("id", id_column)
+
+
+def train_and_score(
+    docs: DataFrame,
+    learns_from: Column,
+    training: Training = Training(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[KatzModel, DataFrame]:
+    """`train_katz` on the rows that meet a condition and `score_documents` on all, reading the texts only once."""
+    with _trained(docs, learns_from, training, id_column, text_column) as (model, corpus):
+        return model, _score(corpus, model).withColumnRenamed("id", id_column)
+
+
+def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
+    """Katz's discounts from `spectrum[c]`, the number of n-grams seen c times, for c up to one above the last cut.
+
+    A count for which the formula gives no share between 0 and 1, as on very little text, isn't discounted.
+    """
+    reliable = len(spectrum) - 1
+    discounts = [1.0] * len(spectrum)
+    if spectrum[1] > reliable * spectrum[reliable]:
+        common = reliable * spectrum[reliable] / spectrum[1]
+        for count in range(1, reliable):
+            if spectrum[count]:
+                share = ((count + 1) * spectrum[count + 1] / (count * spectrum[count]) - common) / (1 - common)
+                discounts[count] = math.ceil(share * STEPS) / STEPS if 0 < share < 1 else 1.0
+    return discounts
+
+
+@contextmanager
+def _trained(
+    docs: DataFrame, learns_from: Column, training: Training, id_column: str, text_column: str
+) -> Iterator[tuple[KatzModel, PackedTable]]:
+    """The model, and for the length of a block all documents in the ids of its vocabulary."""
+    with shuffles_released(docs.sparkSession), ExitStack() as encoded:
+        with ngrams.word_blocks(docs, id_column, text_column, learns_from) as (blocks, tokens):
+            parts = max(1, -(-tokens // training.part_tokens))
+            vocabulary = ngrams.count_words(blocks, parts).stored("vocabulary")
+            corpus = encoded.enter_context(ngrams.encode(blocks, vocabulary).stored_for_now("corpus"))
+
+        longer = [ngrams.count_ngrams(corpus, length, parts) for length in range(2, training.order + 1)]
+        *lower, top = [combine([vocabulary], _word_counts), *longer]
+        with ExitStack() as drafts:
+            tables = [*[drafts.enter_context(table.stored_for_now("counts")) for table in lower], top.stored("ngrams")]
+            estimates = _estimate(tables, training.max_discounted)
+            for length in range(1, training.order):
+                tables[length - 1] = _with_backoff_weights(tables, length, estimates)
+        yield KatzModel(vocabulary, tables, estimates, training.part_tokens), corpus
+
+
+def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1) -> DataFrame:
     estimates, order = model.estimates, len(model.tables)
     questions = [
-        Question(partial(windows, order=n), ("count", "spare", "backoff")[: 3 if n < order else 1], table.parts)
-        for n, table in enumerate(model.tables, 1)
+        Question(partial(windows, order=length), CONTEXT_VALUES if length < order else ("count",), table.parts)
+        for length, table in enumerate(model.tables, 1)
     ]
 
     def score_block(part: int, block: Records, *replies: Records) -> pa.Table:
@@ -155,41 +211,20 @@ def score_documents(
         counts, starts = found[0]["count"][1:], offsets_of(block["lengths"])[:-1]
         per_token = [
             (counts > 0).astype(np.int64),
-            np.log10((counts + 1) / (estimates.tokens + estimates.words + 1)),
+            np.log10((counts + 1.0) / (estimates.tokens + estimates.words + 1)),
             _log_probabilities(np.arange(1, len(block["stream"])), found, estimates),
         ]
         sums = [np.add.reduceat(values, starts) for values in per_token]
         return pa.table([pa.array(block["ids"], mask=~block["has_id"]), block["lengths"], *sums], schema=SCORES)
 
-    with shuffles_released(docs.sparkSession), ExitStack() as drafts:
-        with ngrams.word_blocks(docs, id_column, text_column) as (blocks, tokens):
-            # A corpus much larger than the model's asks several copies of each part, so that none gets too much.
-            lanes = 1 + tokens // (2 * model.vocabulary.parts * model.part_tokens)
-            corpus = drafts.enter_context(ngrams.encode(blocks, model.vocabulary, lanes).stored_for_now("corpus"))
+    with ExitStack() as drafts:
         # The longest n-grams make the largest shuffle, so they go first, while no replies take up room.
         replies = [
             drafts.enter_context(question.ask(corpus, table, lanes).stored_for_now("replies"))
             for question, table in zip(reversed(questions), reversed(model.tables))
         ]
         waves = [[table.every(WAVES, wave) for table in (corpus, *reversed(replies))] for wave in range(WAVES)]
-        scores = [materialize(to_rows(tables, score_block, SCORES), "scores") for tables in waves]
-    return union_all(scores).withColumnRenamed("id", id_column)
-
-
-def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
-    """Katz's discounts from `spectrum[c]`, the number of n-grams seen c times, for c up to one above the last cut.
-
-    A count for which the formula gives no share between 0 and 1, as on very little text, isn't discounted.
-    """
-    reliable = len(spectrum) - 1
-    discounts = [1.0] * len(spectrum)
-    if spectrum[1] > reliable * spectrum[reliable]:
-        common = reliable * spectrum[reliable] / spectrum[1]
-        for count in range(1, reliable):
-            if spectrum[count]:
-                share = ((count + 1) * spectrum[count + 1] / (count * spectrum[count]) - common) / (1 - common)
-                discounts[count] = share if 0 < share < 1 else 1.0
-    return discounts
+        return union_all([materialize(to_rows(tables, score_block, SCORES), "scores") for tables in waves])
 
 
 def _log_probabilities(
@@ -217,14 +252,16 @@ def _with_backoff_weights(tables: Sequence[PackedTable], length: int, estimates:
     def sum_by_context(seen: Records, replies: Records) -> Mapping[str, np.ndarray]:
         freed = seen["count"] - estimates.discounted(length + 1, seen["count"])
         covered = estimates.discounted(length, shorter_ngrams.answers(seen, replies)["count"])
-        # The n-grams of a part are in order, so those of one context stand together.
+        # Within a part, the n-grams of one context stand together.
         keys = seen["key"][:-1]
         starts = np.flatnonzero(np.diff(keys, prepend=np.int32(-1)).any(axis=0))
-        keys, masses = keys.take(starts, axis=1), np.add.reduceat([freed, covered], starts, axis=1)
+        running = [offsets_of((mass * STEPS).astype(np.int64)) for mass in (freed, covered)]
+        keys, masses = keys.take(starts, axis=1), np.diff([sums[np.append(starts, -1)] for sums in running])
         return {"key": keys, "masses": masses, "to": part_of(keys, parts)}
 
     def weigh(part: int, known: Records, sums: Records, *replies: Records) -> Mapping[str, np.ndarray]:
-        freed, covered = sums_by_key(sums, "masses", known["key"]) if sums else np.zeros((2, len(known["count"])))
+        masses = sums_by_key(sums, "masses", known["key"]) if sums else np.zeros((2, len(known["count"])))
+        freed, covered = masses / STEPS
         shorter_total = sum(shorter_contexts.answers(known, *replies).values()) if replies else estimates.word_total
         is_context = covered > 0
         spare = (is_context & (freed == 0)).astype(np.int32)
@@ -245,21 +282,24 @@ def _word_counts(part: int, vocabulary: Records) -> Mapping[str, np.ndarray]:
     return {"key": vocabulary["id"][by_id][None], "count": vocabulary["count"][by_id]}
 
 
-def _spectrum(table: PackedTable, top: int) -> list[int]:
-    """How many n-grams have each count below `top`, and last how many have more."""
+def _estimate(tables: Sequence[PackedTable], max_discounted: int) -> Estimates:
+    spectra, totals = zip(*[_spectrum(table, max_discounted + 2) for table in tables])
+    discounts = [good_turing_discounts(spectrum[:-1]) for spectrum in spectra]
+    freed = sum(count * spectra[0][count] * (1 - share) for count, share in enumerate(discounts[0]))
+    return Estimates(totals[0], sum(spectra[0]), freed, discounts)
 
-    def tally(part: int, known: Records) -> pa.Table:
-        tallies = np.bincount(known["count"].clip(max=top))
-        return pa.table([np.arange(len(tallies)), tallies], schema=SPECTRUM)
 
-    totals = dict(to_rows([table], tally, SPECTRUM).groupBy("count").sum("ngrams").collect())
-    return [totals.get(count, 0) for count in range(top + 1)]
+def _spectrum(table: PackedTable, top: int) -> tuple[list[int], int]:
+    """How many n-grams have each count below `top`, and last how many have more; and the sum of all counts."""
 
+    def tally(part: int, known: Records) -> pa.Table:
+        classes = known["count"].clip(max=top)
+        sums = [np.bincount(classes), np.bincount(classes, known["count"])]
+        return pa.table([np.arange(len(sums[0])), *sums], schema=SPECTRUM)
 
-def _estimate(spectra: Sequence[list[int]], tokens: int) -> Estimates:
-    discounts = [good_turing_discounts(spectrum[:-1]) for spectrum in spectra]
-    freed = sum(count * spectra[0][count] * (1 - share) for count, share in enumerate(discounts[0]))
-    return Estimates(tokens, sum(spectra[0]), freed, discounts)
+    tallies = to_rows([table.only("count")], tally, SPECTRUM).groupBy("count").sum("ngrams", "occurrences").collect()
+    spectrum = {count: ngrams_with_it for count, ngrams_with_it, _ in tallies}
+    return [spectrum.get(count, 0) for count in range(top + 1)], sum(occurrences for *_, occurrences in tallies)
 
 
 def _table_names(order: int) -> list[str]:

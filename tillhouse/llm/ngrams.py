@@ -1,8 +1,7 @@
 """Counting n-grams into partitioned tables, and looking them up there.
 
-A corpus is cut into blocks of whole documents. A table's `key` has a row of word ids per position, and a record
-lies in the part that its whole key hashes to. A block sends each distinct key once, to count it or to ask for
-it, so the most frequent n-gram loads its part with no more than one record per block.
+A corpus is cut into blocks of whole documents, and a table into parts by its `key`. A block sends each distinct
+key once, to count it or to ask for it, so the most frequent n-gram loads its part with one record per block.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,34 +12,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.batches import offsets_of, slices, split_words
+from tillhouse.llm.batches import concatenated_ranges, offsets_of, slices, split_words, stable_order
 from tillhouse.llm.columns import text_of
-from tillhouse.llm.packed import PARCEL, PackedTable, Records, combine, pack, scatter, stable_order
-from tillhouse.scratch import WIDE_ROWS, temporary
+from tillhouse.llm.ngram_keys import distinct, find, part_of
+from tillhouse.llm.packed import PARCEL, STORAGE, PackedTable, Records, combine, pack, scatter
+from tillhouse.scratch import temporary
 
 BLOCK_BYTES = 9 << 20
 # The id of every word that the vocabulary lacks.
 UNKNOWN = 0
-# An odd multiplier that spreads the ids of an n-gram over all bits.
-MIXER = 0x2545F4914F6CDD1D
 
 BLOCK = pa.schema({"sequence": pa.int64(), "tokens": pa.int64(), "arrays": PARCEL.field("arrays").type})
 
 
 @contextmanager
-def word_blocks(docs: DataFrame, id_column: str, text_column: str) -> Iterator[tuple[PackedTable, int]]:
+def word_blocks(
+    docs: DataFrame, id_column: str, text_column: str, is_counted: Column
+) -> Iterator[tuple[PackedTable, int]]:
     """The documents in blocks, and the number of their tokens: lower-cased words, and an end for each text.
 
     A block has the 64-bit hashes of its distinct `words`, and a `stream` of indices into them. The stream
-    opens with an end, which stands for the start of the first text. Per document it has `lengths` and `ids`.
+    opens with an end, which stands for the start of the first text. The other arrays run over its documents.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
+    counted = F.coalesce(is_counted, F.lit(False)).alias("counted")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"), counted)
     cut = texts.mapInArrow(_cut_into_blocks, from_arrow_schema(BLOCK)).withColumn("task", F.spark_partition_id())
-    with temporary(cut, "word-blocks", WIDE_ROWS) as blocks:
+    with temporary(cut, "word-blocks", STORAGE) as blocks:
         totals = blocks.agg(F.max("task") + 1, F.max("sequence") + 1, F.sum("tokens")).first()
         tasks, most_of_a_task, tokens = totals if totals[0] else (1, 1, 0)
         number = F.col("sequence") * tasks + F.col("task")
@@ -55,7 +56,8 @@ def count_words(blocks: PackedTable, parts: int) -> PackedTable:
     """
 
     def occurrences(block: Records) -> tuple[np.ndarray, np.ndarray]:
-        return block["words"], np.bincount(block["stream"][1:])
+        counts = np.bincount(block["stream"][1:][np.repeat(block["counted"], block["lengths"])])
+        return block["words"].compress(counts > 0, axis=1), counts[counts > 0]
 
     def number_words(part: int, received: Records) -> Mapping[str, np.ndarray]:
         counted = _total(part, received)
@@ -69,9 +71,10 @@ def count_ngrams(corpus: PackedTable, order: int, parts: int) -> PackedTable:
     """The `count` of each n-gram of an encoded corpus. It may begin with the start of its text, but not before."""
 
     def occurrences(block: Records) -> tuple[np.ndarray, np.ndarray]:
-        starts = offsets_of(block["lengths"])
-        place_in_text = np.arange(starts[-1]) - np.repeat(starts[:-1], block["lengths"])
-        keys, which = distinct(windows(block, order)[:, 1:].compress(place_in_text >= order - 2, axis=1))
+        lengths = block["lengths"]
+        is_counted = np.repeat(block["counted"], lengths)
+        is_counted[concatenated_ranges(offsets_of(lengths)[:-1], lengths.clip(max=order - 2))] = False
+        keys, which = distinct(np.stack([ids[1:][is_counted] for ids in windows(block, order)]))
         return keys, np.bincount(which)
 
     return combine([_send_counts(corpus, occurrences, parts)], _total)
@@ -83,7 +86,7 @@ def encode(blocks: PackedTable, vocabulary: PackedTable, lanes: int = 1) -> Pack
 
     def translate(part: int, block: Records, replies: Records) -> Mapping[str, np.ndarray]:
         stream = question.answers(block, replies)["id"][block["stream"]]
-        return {"stream": stream, **{name: block[name] for name in ("lengths", "ids", "has_id")}}
+        return {"stream": stream, **{name: block[name] for name in ("lengths", "ids", "has_id", "counted")}}
 
     return combine([blocks, question.ask(blocks, vocabulary, lanes)], translate)
 
@@ -111,7 +114,7 @@ class Question:
             return {"key": keys, "to": part_of(keys, self.parts) + lane * self.parts}
 
         def reply(requests: Records, known: Records) -> Mapping[str, np.ndarray]:
-            places = _find(requests["key"], known["key"])
+            places = find(requests["key"], known["key"])
             return {"to": requests["sender"], **{name: _or_zero(known, name, places) for name in self.values}}
 
         requests = scatter([askers], request, self.parts * lanes)
@@ -120,32 +123,15 @@ class Question:
     def answers(self, asker: Records, replies: Records) -> Mapping[str, np.ndarray]:
         """The values for each of an asker's keys, 0 where the table has none. Replies needn't repeat the keys."""
         keys, which = distinct(self.keys(asker))
-        place_of_reply = np.empty(keys.shape[1], np.int32)
+        place_of_reply = np.empty(keys.shape[1], np.int64)
         place_of_reply[stable_order(part_of(keys, self.parts))] = stable_order(replies["sender"])
-        places = place_of_reply[which]
+        places = place_of_reply.take(which)
         return {name: replies[name][places] for name in self.values}
 
 
-def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """The part of a table in which each key lies."""
-    mixed = keys[0].astype(np.int64)
-    for ids in keys[1:]:
-        mixed *= MIXER
-        mixed += ids
-        mixed *= MIXER
-        mixed >>= 24
-    return (mixed - mixed // parts * parts).astype(np.int32)
-
-
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and which of them each key is."""
-    examples, which = _ranks(keys)
-    return np.stack([ids[examples] for ids in keys]), which
-
-
 def sums_by_key(received: Records, name: str, keys: np.ndarray) -> np.ndarray:
     """For each of some distinct keys, the sums of the rows of an array over the records received for it."""
-    places = _find(received["key"], keys)
+    places = find(received["key"], keys)
     return np.array([np.bincount(places, row, keys.shape[1]) for row in received[name]])
 
 
@@ -162,6 +148,7 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             "lengths": np.bincount(owners, minlength=len(docs)) + 1,
             "ids": docs["id"].fill_null(0).to_numpy(),
             "has_id": docs["id"].is_valid().to_numpy(zero_copy_only=False),
+            "counted": docs["counted"].to_numpy(zero_copy_only=False),
         }
         row = {"sequence": sequence, "tokens": len(stream) - 1, "arrays": pack(block)}
         yield pa.RecordBatch.from_pylist([row], BLOCK)
@@ -182,55 +169,5 @@ def _total(part: int, received: Records) -> Mapping[str, np.ndarray]:
     return {"key": keys, "count": np.bincount(which, received["count"]).astype(np.int64)}
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key in order, and the rank of each key among those.
-
-    This is a radix sort with very large digits. A digit shares an integer with its place, because sorting plain
-    integers is several times faster than sorting places by them.
-    """
-    count = keys.shape[1]
-    place_bits, order = count.bit_length(), np.arange(count)
-    places, digits = order, _digits(keys, 63 - place_bits)
-    for digit in digits:
-        tagged = (digit if order is places else digit[order]) << place_bits
-        tagged |= places
-        tagged.sort()
-        moved = tagged & ((1 << place_bits) - 1)
-        order = moved if order is places else order[moved]
-
-    is_new = places == 0
-    for ordered in (tagged >> place_bits, *[digit[order] for digit in digits[:-1]]):
-        is_new[1:] |= ordered[1:] != ordered[:-1]
-    ranks = np.empty(count, np.int32)
-    ranks[order] = is_new.astype(np.int32).cumsum(dtype=np.int32) - 1
-    return order[np.flatnonzero(is_new)], ranks
-
-
-def _digits(keys: np.ndarray, width: int) -> list[np.ndarray]:
-    """The used bits of each key's ids, written one after the other and cut into digits, the lowest first."""
-    digits, filled = [np.zeros(keys.shape[1], np.int64)], 0
-    for ids in keys[::-1]:
-        bits = (int(np.bitwise_or.reduce(ids)) % 2**64).bit_length()
-        ids = ids.astype(np.int64)
-        while bits > (room := width - filled):
-            digits[-1] |= (ids & ((1 << room) - 1)) << filled
-            digits.append(np.zeros_like(ids))
-            ids, bits, filled = (ids.view(np.uint64) >> room).view(np.int64), bits - room, 0
-        ids <<= filled
-        digits[-1] |= ids
-        filled += bits
-    return digits
-
-
-def _find(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each key stands among some distinct ones, or -1."""
-    if not wanted.size or not known.size:
-        return np.full(wanted.shape[-1], -1)
-    examples, ranks = _ranks(np.hstack([known, wanted]))
-    places = np.full(len(examples), -1, np.int32)
-    places[ranks[: known.shape[1]]] = np.arange(known.shape[1])
-    return places[ranks[known.shape[1] :]]
-
-
 def _or_zero(known: Records, name: str, places: np.ndarray) -> np.ndarray:
     return np.pad(known[name], (0, 1))[places]

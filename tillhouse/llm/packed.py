@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.frames import union_all
+from tillhouse.llm.batches import stable_order
 from tillhouse.scratch import WIDE_ROWS, materialize, temporary
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A part sends to at most this many others at once. Further parts are reached in hops, so parcels stay large.
 FAN_OUT = 1024
+STORAGE = {**WIDE_ROWS, "compression": "none"}
 
 ARRAY = pa.struct(
     {"name": pa.string(), "type": pa.string(), "shape": pa.list_(pa.int64()), "planes": pa.list_(pa.binary())}
@@ -50,14 +52,19 @@ class PackedTable:
 
     def stored(self, label: str) -> PackedTable:
         """The table written to the shared folder."""
-        return replace(self, parcels=materialize(self.parcels, label, WIDE_ROWS))
+        return replace(self, parcels=materialize(self.parcels, label, STORAGE))
 
     @contextmanager
     def stored_for_now(self, label: str) -> Iterator[PackedTable]:
         """The table written to the shared folder for the length of a block."""
-        with temporary(self.parcels, label, WIDE_ROWS) as parcels:
+        with temporary(self.parcels, label, STORAGE) as parcels:
             yield replace(self, parcels=parcels)
 
+    def only(self, name: str) -> PackedTable:
+        """Only one of the arrays."""
+        named = F.filter("arrays", lambda array: array["name"] == name)
+        return replace(self, parcels=self.parcels.withColumn("arrays", named))
+
     def every(self, step: int, first: int) -> PackedTable:
         """Only every so many-th part."""
         return replace(self, parcels=self.parcels.where(F.col("part") % step == first))
@@ -155,11 +162,6 @@ def unpack(parcels: Iterable[pa.ListScalar]) -> Records:
     return records
 
 
-def stable_order(parts: np.ndarray) -> np.ndarray:
-    """The order that sorts part numbers and keeps equal ones as they are. Narrow numbers sort in linear time."""
-    return np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-
-
 def _parcels(records: Mapping[str, np.ndarray], origin: int, span: int) -> pa.Table:
     """One parcel for each run of `span` parts that gets any record."""
     targets = records["to"] // span
@@ -181,7 +183,9 @@ def _cut_and_compress(name: str, values: np.ndarray, bounds: Sequence[int]) -> l
     values = np.ascontiguousarray(values)
     used = np.bitwise_or.reduce(np.atleast_2d(values).view(f"u{values.itemsize}"), axis=1).view(np.uint8)
     planes = [plane.copy() if is_used else None for plane, is_used in zip(chain(*_byte_planes(values)), used)]
-    compress = zstandard.ZstdCompressor(level=1).compress
+    # The gain is in coding frequent bytes briefly, so little time is spent on looking for repeats.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
     return [
         {
             "name": name,

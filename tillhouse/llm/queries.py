@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_of
 from tillhouse.llm.extraction import extract_main_text, train_extractor
-from tillhouse.llm.katz import score_documents, train_katz
+from tillhouse.llm.katz import train_and_score
 from tillhouse.llm.lines import dedup_lines
 from tillhouse.llm.mixing import cycling_weights, plan_mix
 from tillhouse.llm.neighbours import build_index, nearest_neighbours
@@ -79,9 +79,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of the corpus, of which one fold in seven is held out."""
-    docs = _documents(spark, data_dir)
-    model = train_katz(docs.where(~_is_held_out()))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(_documents(spark, data_dir), learns_from=~_is_held_out())
+    return scores.select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "n_tokens",
