@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.rows import at, bag, item, land, order, raw, rows_of
-from tillhouse.plans import business, customers, finance, queries, sales, staging
+from tillhouse.plans import customers, finance, queries, sales, staging
 from tillhouse.reports.queries import b2b_gross_margin
 from tillhouse.sources import Sources
 

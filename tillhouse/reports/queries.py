@@ -16,7 +16,6 @@ from tillhouse.plans.sales import sales_amounts, sales_lines
 from tillhouse.quality.rules import run_tests
 from tillhouse.quality.suites import PLAUSIBLE_DAILY_MARGIN, PLAUSIBLE_MARGIN
 from tillhouse.reports import accounts, customers, products, revenue, segments
-from tillhouse.scratch import materialize
 from tillhouse.sources import Sources
 from tillhouse.tables import TableSpec, Warehouse
 

@@ -52,7 +52,7 @@ def keep_customer_loyalty(
     orders: DataFrame,
     customers: DataFrame,
     warehouse: Warehouse,
-    earlier_orders: DataFrame | None = None,
+    earlier_orders: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the loyalty mart current from a stream of raw orders and a fixed customer dimension.
