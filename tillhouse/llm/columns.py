@@ -59,8 +59,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def with_results(
     docs: DataFrame, key: Column, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """`docs` with columns derived from the row of `results` whose `doc` is their key, or from null without one."""
+    """`docs` with columns derived from the row of `results` whose `doc` is their key, or from null without one.
+
+    Results grow with the corpus, so they are never broadcast. They are hashed, which spares sorting the texts.
+    """
     key_name, found = unused_name(docs, "doc"), unused_name(docs, "found")
     keyed = results.select(F.col("doc").alias(key_name), F.struct(*results.drop("doc").columns).alias(found))
-    joined = docs.withColumn(key_name, key).join(keyed, key_name, "left")
+    joined = docs.withColumn(key_name, key).join(keyed.hint("shuffle_hash"), key_name, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)

@@ -70,8 +70,9 @@ def drop_near_duplicates(
     key = unused_name(docs, "doc")
     grouped = _with_keepers(docs, shingle_words, max_distance, id_column, text_column)
     surplus = grouped.where(F.col("doc") != F.col("keeper")).select(F.col("doc").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_of(text_column)))
-    return keyed.dropDuplicates([key]).join(surplus, key, "left_anti").drop(key)
+    # With the very same type of key on both sides, one shuffle of the texts serves both steps.
+    keyed = docs.withColumn(key, document_key(id_column, text_of(text_column)).cast(surplus.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(surplus.hint("shuffle_hash"), key, "left_anti").drop(key)
 
 
 def fingerprint_groups(
