@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with gradient-boosted trees over their DOM nodes.
 
-The trees judge for each node whether it holds any main text. Taken alone, those judgements could keep a
+The trees estimate for each node whether it holds any main text. Taken alone, those estimates could keep a
 paragraph within a dropped comment section. Decoding picks the likeliest choice in which every kept node has a
 kept parent. Training uses a bounded sample; extraction runs on every page, without a shuffle.
 """
@@ -8,7 +8,6 @@ kept parent. Training uses a bounded sample; extraction runs on every page, with
 from collections.abc import Sequence
 from itertools import compress, pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
