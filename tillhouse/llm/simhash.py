@@ -1,12 +1,11 @@
-"""Near-duplicate groups by SimHash (Charikar 2002) and multi-index hashing (Norouzi, Punjani and Fleet 2012).
+"""Groups of near-duplicate documents by SimHash (Charikar 2002).
 
-Two fingerprints within d bits of each other are within d // m bits in one of their m segments. So each
-fingerprint is filed under its segments, looks up the small Hamming ball around each of them, and checks the
-whole distance to what it finds. Copies share a fingerprint and are searched for once.
+Copies share a fingerprint and are searched for once. Distinct fingerprints are matched by multi-index hashing,
+each task reduces its matches to a spanning forest, and connected components make the groups.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +13,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arrays import literal_array
 from tillhouse.llm.batches import sliced_udf
 from tillhouse.llm.columns import document_key, text_of, unused_name
+from tillhouse.llm.multi_index import BITS, near_fingerprints
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize, temporary
 
-BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_535
 LINKS_IN_MEMORY = 500_000
@@ -78,37 +76,10 @@ def drop_near_duplicates(
 def fingerprint_groups(
     fingerprints: DataFrame, max_distance: int = 3, segments: int = 2, chunk_size: int = 256
 ) -> DataFrame:
-    """The `component` of each of some distinct values of `fingerprint` that is linked to another.
-
-    More `segments` make smaller balls but fuller buckets. A bucket beyond `chunk_size` is cut into chunks that
-    different tasks search, so no match is lost and no task holds a crowded bucket.
-    """
-    balls = literal_array(_balls(segments, max_distance // segments), "struct<segment int, mask bigint, flips bigint>")
-    own = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    around = fingerprints.select("fingerprint", F.inline(balls)).withColumn("value", own.bitwiseXOR(F.col("flips")))
-    bucket = ["segment", "value"]
-    entries = around.where(F.col("flips") == 0).select(*bucket, "fingerprint")
-    # Each of two near fingerprints lies in the other's ball, so looking downwards is enough.
-    probes = around.where(F.col("value") <= own).select(*bucket, "fingerprint")
-
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
-    with temporary(sizes.where(F.col("chunks") > 1), "crowded-buckets") as crowded:
-        chunks = F.coalesce("chunks", F.lit(1))
-        table = (
-            lookup(entries, crowded, bucket, "left")
-            .groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), chunks).alias("chunk"))
-            .agg(F.collect_list("fingerprint").alias("members"))
-        )
-        visits = lookup(probes, crowded, bucket, "left").select(
-            *probes.columns, F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")
-        )
-
-        def is_near(other: Column) -> Column:
-            return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
-
-        matches = lookup(visits, table, [*bucket, "chunk"]).where(F.exists("members", is_near))
-        verified = matches.select("fingerprint", F.filter("members", is_near).alias("near"))
-        links = verified.mapInArrow(_spanning_links, "a long, b long")
+    """The `component` of each of some distinct values of `fingerprint` that is linked to another."""
+    matches = near_fingerprints(fingerprints, max_distance, segments, chunk_size)
+    # Which links a task keeps can depend on the order of its rows, so they are written down before any shuffle.
+    with temporary(matches.mapInArrow(_spanning_links, "a long, b long"), "links") as links:
         return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
@@ -145,15 +116,6 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > voters).view(np.int64)[0])
 
 
-def _balls(segments: int, radius: int) -> Iterator[dict[str, int]]:
-    """For each segment, every way to flip at most `radius` of its bits."""
-    for segment, (low, high) in enumerate(pairwise(BITS * cut // segments for cut in range(segments + 1))):
-        bits = [-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in range(low, high)]
-        for flipped in range(radius + 1):
-            for flips in combinations(bits, flipped):
-                yield {"segment": segment, "mask": sum(bits), "flips": sum(flips)}
-
-
 def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's matches to about one link per fingerprint, with the same connectivity."""
     links = np.empty((2, 0), np.int64)
