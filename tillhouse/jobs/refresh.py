@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ def refresh_by_day(
 
 def _changed_days(news: Written, day: Column) -> dict[int | None, int | None]:
     """The dates that gained or lost rows, each with its period; in days since 1970. The calendar bounds them."""
-    gained = replace(news, retirements=[]).located().select(day.alias("day"), PERIOD)
+    gained = news.located().select(day.alias("day"), PERIOD)
     days = gained.union(news.retired().select("day", PERIOD))
     return dict(days.select(F.unix_date("day"), F.unix_date(PERIOD)).distinct().collect())
 

@@ -36,7 +36,7 @@ def merge(
     exposed = base.located() if only_where is None else base.located().where(only_where)
     day = utc_date(base.spec.partitioning.column) if base.spec.partitioning else F.col(PERIOD)
     # Only a key that comes in can match, so hot ones are sought among those and not in the table.
-    matches = lookup(exposed, keys, key, "left_semi", typical_facts=keys)
+    matches = base.current(lookup(exposed, keys, key, "left_semi", typical_facts=keys))
     replaced = matches.groupBy(*base.spec.merge_keys, WRITE, PERIOD, day.alias("day")).agg(F.count("*").alias("rows"))
 
     merged = table.retire(incoming, replaced)

@@ -74,7 +74,7 @@ class Written:
 
     def read(self, periods: Column | None = None) -> DataFrame:
         """All rows, or those whose `period` meets a condition. Columns added later are null on older rows."""
-        return self.located(periods).drop(WRITE, PERIOD)
+        return self.current(self.located(), periods).drop(WRITE, PERIOD)
 
     def read_between(self, since: date | None, until: date | None) -> DataFrame:
         """The periods that can hold rows from `since` to before `until`. They may hold others too."""
@@ -83,10 +83,13 @@ class Written:
         has_begun = F.col(PERIOD) >= period_start(F.lit(since), self.spec.partitioning.grain) if since else F.lit(True)
         return self.read(has_begun & (F.col(PERIOD) < F.lit(until)) if until else has_begun)
 
-    def located(self, periods: Column | None = None) -> DataFrame:
-        """`read`, with the partition columns. `period` is null in a table without periods."""
+    def located(self) -> DataFrame:
+        """Every row in the files, retired or not, with the partition columns. Without periods, `period` is null."""
         schema = f"{self.spec.ddl}, {WRITE} string, {PERIOD} date"
-        rows = self._scan(self.folders(), schema, basePath=f"{self.path}/data")
+        return self._scan(self.folders(), schema, basePath=f"{self.path}/data")
+
+    def current(self, rows: DataFrame, periods: Column | None = None) -> DataFrame:
+        """Those of some `located` rows that haven't been retired, and whose `period` meets a condition."""
         rows = rows if periods is None else rows.where(periods)
         if not self.retirements:
             return rows
