@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, *, html_column: str
 
     Character references are decoded, and white space or a line break within a block becomes one space. Pages of
     any length or depth are read whole, as are broken and cut-off ones. A null or empty page, or one without an
-    article, gives an empty text. Each row is read by itself, so repeated rows are answered alike.
+    article, gives an empty text. Each row is read by itself, so repeated rows are answered alike and an empty
+    table gives no row. A column called `text` is replaced, and all others pass through.
     """
 
     def main_text(html: pa.Array) -> pa.Array:

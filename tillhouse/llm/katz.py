@@ -139,7 +139,7 @@ def score_documents(
 
     `score` is the model's, and `base_score` that of single words with one added to each count, as a yardstick.
     Both are always finite. A null text is scored as an empty one, rows with a null or repeated id are scored
-    like any other, and other columns are ignored.
+    like any other, an empty table gives no row, and other columns are ignored whatever their names.
     """
     with shuffles_released(docs.sparkSession), ExitStack() as drafts:
         with ngrams.word_blocks(docs, id_column, text_column, F.lit(False)) as (blocks, tokens):

@@ -26,7 +26,8 @@ def dedup_lines(
 
     Every row comes back, also if no line is left. A null text counts as one empty line and stays null.
     Rows that share an id count as one document. A row without an id loses shared lines, but neither
-    counts towards them nor keeps them.
+    counts towards them nor keeps them. Texts of any length are read whole, and an empty table gives no row.
+    Other columns pass through, unless they have the name of a result.
     """
     text = text_of(text_column)
     key = document_key(id_column, text)

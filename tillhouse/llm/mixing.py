@@ -42,8 +42,10 @@ def plan_mix(
     It depends on the rows and the seed, not on how they are partitioned. Chances are kept exactly but for the
     last ten documents of a source, short ones that are chosen to come nearest to the target.
 
-    A null text has size 0, and null is a source like any other. A source without words or without a positive
+    A null or empty text has size 0, and null is a source too. A source without words or without a positive
     weight gives nothing. Rows equal in id, text and source are one document of that many `rows`, taken together.
+    A null id is an id like any other. A document is never cut, so one that dwarfs its source may make that miss its
+    target. An empty table gives an empty plan, and other columns are ignored whatever their names.
     """
     if block_size < 2 * LANDING_UNITS:
         raise ValueError(f"A block must hold at least {2 * LANDING_UNITS} documents.")

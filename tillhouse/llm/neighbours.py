@@ -51,7 +51,7 @@ def build_index(
     """Index every usable vector. The result has a row per shard and can be saved like any table.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold null or
-    non-finite numbers. A repeated row is indexed once. Other columns are ignored.
+    non-finite numbers. A repeated row is indexed once. Other columns are ignored whatever their names.
     """
     if trees < 1 or leaf_size < 2:
         raise ValueError("A forest needs a tree, and leaves of at least two vectors.")
@@ -87,7 +87,7 @@ def nearest_neighbours(
 
     Ties go to the smaller id. A query meets only vectors of its own length, and gets all of those if there
     are too few. Rows that `build_index` would leave out ask nothing. Rows that share an id are one query, or
-    one neighbour, with the best score of any of them.
+    one neighbour, with the best score of any of them. An empty index or no queries give no row.
     """
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -5,7 +5,7 @@ layouts with telling class names or with none, misleading wrappers, and furnitur
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from tillhouse.llm.dom import CUE_WORDS, furniture_cues, parse
 
@@ -39,6 +39,8 @@ def composed_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 
 
 class _Composer:
+    """Makes up one page in one style of markup, and notes the blocks of its article as it goes."""
+
     def __init__(self, draws: random.Random, words: list[str]):
         self._draws, self._words = draws, words
         self._markup = draws.choice(["landmarks", "landmarks", "names", "names", "anonymous"])
@@ -173,10 +175,10 @@ class _Composer:
         self.main_blocks.append(text)
         return text
 
-    def _several(self, make, most: int) -> str:
+    def _several(self, make: Callable[[], str], most: int) -> str:
         return "".join(make() for _ in range(self._draws.randint(1, most)))
 
-    def _some_of(self, *makers, chance: float = 0.55) -> str:
+    def _some_of(self, *makers: Callable[[], str], chance: float = 0.55) -> str:
         return "".join(make() for make in makers if self._chance(chance))
 
     def _chance(self, chance: float) -> bool:

@@ -42,6 +42,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "tex
 
     Texts of any length are encoded whole, without a shuffle. An empty text has no pieces. A null text has
     null for its ids and 0 pieces, and is lossless. Strings that look like control pieces are ordinary text.
+    Repeated rows are encoded alike, and an empty table gives no row. Other columns, null or not, pass through
+    unless they have the name of a result.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -49,8 +49,10 @@ def apply_quality_rules(
     words. `n_boilerplate_lines` were removed, `depleted` says that too little is left, and `kept` that neither
     rule objects. The smallest id of a host keeps a frequent line, so a much-copied article survives once.
 
-    Every row comes back. A null text has no words, fails and stays null. Null is a host of its own. Rows that
-    share an id count as one document; those without an id don't count, but do lose boilerplate.
+    Every row comes back. A null or empty text has no words, fails and stays as it is. Null is a host of its
+    own. Rows that share an id count as one document; those without an id don't count, but do lose boilerplate.
+    Texts of any length are read whole, and an empty table gives no row. Other columns pass through, unless they
+    have the name of a result.
     """
 
     def text_statistics(texts: pa.Array) -> pa.Array:

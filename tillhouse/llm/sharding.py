@@ -30,7 +30,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
 
     Shards differ by at most one row, and the first ones are the larger. No value is looked at, so nulls, long
     texts and repeated rows are dealt like any other, and no key can be hot. With fewer rows than shards, the
-    last shards stay empty. The same seed on the same partitions gives the same result.
+    last shards stay empty, and an empty table gives no row. Columns called `shard` or `slot` are replaced, and
+    all others pass through. The same seed on the same partitions gives the same result.
     """
     if not 1 <= shards <= MOST_CELLS:
         raise ValueError(f"The number of shards must be from 1 to {MOST_CELLS}.")

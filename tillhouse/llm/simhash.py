@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits. Null and empty texts have the
     fingerprint zero and are linked like any other. Repeated rows are answered alike. A row without an id
-    joins its group, and `component_id` is null only if no member has one. Other columns are ignored.
+    joins its group, and `component_id` is null only if no member has one. Texts of any length are read whole,
+    an empty table gives no row, and other columns are ignored whatever their names.
     """
     grouped = _with_keepers(docs, shingle_words, max_distance, id_column, text_column)
     return grouped.select(F.col("doc.id").alias(id_column), "fingerprint", F.col("keeper.id").alias("component_id"))
@@ -64,7 +65,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row, the one with the smallest id, of each of the `near_duplicate_groups`; with all columns."""
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
+
+    It is the one with the smallest id, null last. The hash of the text breaks a tie, and of repeated rows one stays.
+    """
     key = unused_name(docs, "doc")
     grouped = _with_keepers(docs, shingle_words, max_distance, id_column, text_column)
     surplus = grouped.where(F.col("doc") != F.col("keeper")).select(F.col("doc").alias(key))

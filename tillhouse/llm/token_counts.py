@@ -41,6 +41,8 @@ def count_tokens(
 
     A leaf is a run of whole pre-tokens of at least `leaf_chars` characters: longer ones make trees smaller and
     edits dearer. Null and empty texts have 0 tokens, and the strings of special tokens are ordinary text.
+    Repeated rows are counted alike, and an empty table gives no row. Other columns, null or not, pass through
+    unless they have the name of a result.
     """
     counter = LeafCounter(encoding.encode_ordinary, leaf_chars)
 
