@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a filtered, deduplicated and weighted training mix.
 
-Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but the last
-return the columns that they were given. The operators' docstrings say what becomes of odd rows.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last
+return the columns that they were given, whatever their names. Every stage reads whole texts, takes a null text
+as an empty one, and makes an empty table of an empty table. Rows with a null id or source go through like any
+other, and of repeated rows the near-dedup keeps one. The operators' docstrings have the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +18,27 @@ from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.scratch import materialize
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate, and the documents that are too short, repetitive or depleted by that."""
     return _rewritten(apply_quality_rules(_with_originals(docs)).where("kept"))
 
 
-def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line to the first document that holds it. Every document stays, if only as an empty text."""
     return _rewritten(dedup_lines(_with_originals(docs)))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies. Those without a word are one such group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document never, once or twice, so that the sources give the words that their weights ask for."""
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS), total=1.5, max_copies=2))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say whether decoding them gives it back."""
     return encode_pieces(docs, PieceModel.load()).drop("text")
 
@@ -50,11 +52,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, writing each one's result to the shared folder."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
