@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tillhouse.scratch import materialize, shared_folder, temporary
+from tillhouse.scratch import materialize, shared_folder, short_lived, temporary
 from tillhouse.session import concurrently
 
 
@@ -37,6 +37,15 @@ def test_a_block_removes_its_own_rows_and_no_others(spark):
     assert all(path.is_relative_to(urlparse(shared_folder(spark)).path) for path in files_of(lasting))
 
 
+def test_a_job_can_have_all_that_it_materializes_removed_in_whichever_thread(spark):
+    earlier = materialize(spark.range(1), "rows")
+    with short_lived():
+        made = [materialize(spark.range(2), "rows"), *concurrently(spark, [lambda: materialize(earlier, "rows")])]
+        files = [path for rows in made for path in files_of(rows)]
+    assert files and not any(path.exists() for path in files)
+    assert earlier.count() == materialize(earlier, "rows").count() == 1
+
+
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.quality.rules import DataTest, Relations, run_tests
+from tillhouse.scratch import short_lived
 from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
 
@@ -168,6 +169,7 @@ class Outcome:
     input_states: Mapping[str, object]
 
 
+@short_lived()
 def build(domain: Domain, run: Run) -> Outcome:
     """Bring the domain's tables and test results up to date. Failing tests are reported, not raised."""
     input_states = run.inputs.states(domain.outside_inputs)

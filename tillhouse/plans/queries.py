@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import union_all
 from tillhouse.jobs.sales_loads import reload_sales
 from tillhouse.plans import business, customers, finance, marketing, sales, staging
-from tillhouse.scratch import temporary
+from tillhouse.scratch import materialize, short_lived
 from tillhouse.sources import Sources
 from tillhouse.tables import TableSpec, Warehouse
 
@@ -127,8 +127,8 @@ def mart_customer_loyalty(spark: SparkSession, data_dir: str, target: str | None
     sources = Sources(spark, data_dir)
     dimension = customers.customer_dimension(sources).select(customers.BUSINESS_KEY, *marketing.LOYALTY_GROUP)
     # Once the dimension is written, Spark knows whether it is small enough to broadcast.
-    with temporary(dimension, "customers") as written:
-        mart = marketing.customer_loyalty(sales.sales_amounts(sources), written)
+    with short_lived():
+        mart = marketing.customer_loyalty(sales.sales_amounts(sources), materialize(dimension, "customers"))
         return _stored(marketing.MART_CUSTOMER_LOYALTY, mart, target)
 
 

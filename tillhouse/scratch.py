@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ WIDE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -38,7 +41,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once and read them back: the lineage is cut and Spark knows their true size."""
-    return _round_trip(rows, new_folder(rows.sparkSession, label), options)
+    folder = new_folder(rows.sparkSession, label)
+    written = _round_trip(rows, folder, options)
+    if cleanup := _cleanup.get():
+        cleanup.callback(_remove, rows.sparkSession, folder)
+    return written
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove all that is materialized within a block when it ends. For jobs that store their results elsewhere."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager
@@ -52,10 +67,14 @@ def temporary(rows: DataFrame, label: str, options: Mapping[str, str] | None = N
     try:
         yield written
     finally:
-        files, path = hadoop_path(rows.sparkSession, folder)
-        files.delete(path, True)
+        _remove(rows.sparkSession, folder)
 
 
 def _round_trip(rows: DataFrame, folder: str, options: Mapping[str, str] | None) -> DataFrame:
     rows.write.mode("errorifexists").options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    files, path = hadoop_path(spark, folder)
+    files.delete(path, True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,5 +45,5 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     Every job runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [call.result() for call in calls]
