@@ -6,6 +6,8 @@ as an empty one, and makes an empty table of an empty table. Rows with a null id
 other, and of repeated rows the near-dedup keeps one. The operators' docstrings have the details.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillhouse.llm.pieces import PieceModel, encode_pieces
 from tillhouse.llm.quality import apply_quality_rules
 from tillhouse.llm.queries import SOURCE_WEIGHTS
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, short_lived, temporary
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +55,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, writing each one's result to the shared folder."""
+    """Apply all stages to the table `documents`.
+
+    Each result is written to the shared folder, and removed again as soon as the next one is there.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *leading, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in leading:
+            with short_lived(), ExitStack() as current:
+                docs = current.enter_context(temporary(stage(spark, docs, sf_dir), name))
+                previous.close()
+                previous.enter_context(current.pop_all())
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _with_originals(docs: DataFrame) -> DataFrame:
