@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, prose, save_documents, with_clashing_columns
 from tests.support.rows import bag, rows_of
+from tillhouse.files import Folder
 from tillhouse.llm.pieces import PieceModel, decode_pieces
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, shared_folder
 
 FOOTER = "All rights reserved by a made-up publisher."
 
 
-def test_each_stage_s_decisions_reach_the_next(large_spark, tmp_path):
+def test_the_decisions_of_each_stage_reach_the_next(large_spark, tmp_path):
     draws = random.Random(5)
     own = {n: prose(draws, 60) for n in range(30)} | {30: prose(draws, 100_000), None: prose(draws, 60)}
     rows = [(n, f"{text}\n{FOOTER}", [None, "a", "b"][(n or 0) % 3]) for n, text in own.items()]
@@ -36,8 +37,11 @@ def test_each_stage_s_decisions_reach_the_next(large_spark, tmp_path):
     assert bag(decode_pieces(encoded, PieceModel.load()), "doc_id", "text") == bag(mixed, "doc_id", "text")
 
 
-def test_the_sample_comes_out_as_token_ids(spark, small_tables):
+def test_the_sample_comes_out_as_token_ids_and_nothing_else_is_left(spark, small_tables):
+    scratch = Folder(spark, f"{shared_folder(spark)}/tillhouse")
+    before = len(scratch.names())
     result = corpus_pipeline.run(spark, small_tables)
+    assert len(scratch.names()) == before + 1
     assert result.count() > 200 and result.where("NOT lossless OR n_pieces <> size(piece_ids)").isEmpty()
 
 
