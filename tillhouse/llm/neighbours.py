@@ -153,16 +153,18 @@ def _best_matches(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
         stored("members").reshape(trees, -1),
     )
     norms, leaves = _norms(points), math.ceil(search.effort * forest.cuts.shape[1] ** (2 / 3))
+    # The best rows may include the query's own and several of one id.
+    enough = search.neighbours + 1 + np.count_nonzero(np.diff(ids) == 0)
 
     matches = []
     for query_id, query, norm in zip(block["id"].to_pylist(), queries, _norms(queries)):
         found = forest.candidates(query / norm, leaves)
-        if len(found) <= search.neighbours:
+        if len(found) < enough:
             found = np.arange(len(ids))
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", points[found], query) / (norms[found] * norm)
         best = {}
-        for place in np.argsort(-scores, kind="stable"):
+        for place in _best_first(scores, enough):
             if (vec_id := ids.item(found[place])) != query_id or not search.skip_own_id:
                 best.setdefault(vec_id, scores.item(place))
             if len(best) == search.neighbours:
@@ -170,3 +172,9 @@ def _best_matches(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
         matches += [{"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best.items()]
     merged = pa.Table.from_pylist(matches, MATCHES).group_by(["query_id", "vec_id"], use_threads=False)
     return merged.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+
+
+def _best_first(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest scores and of any that tie with them. Equal ones keep their order."""
+    places = np.flatnonzero(scores >= np.sort(scores)[-count:][0])
+    return places[np.argsort(-scores[places], kind="stable")]
