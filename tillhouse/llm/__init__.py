@@ -1,8 +1,8 @@
 """Preparing text corpora for training language models: extraction, filters, deduplication, mixing and tokens."""
 
-from pyspark import cloudpickle
+import sys
 
-import tillhouse
+from pyspark import cloudpickle
 
-# Tasks carry the library code that they run, so executors need only its third-party dependencies.
-cloudpickle.register_pickle_by_value(tillhouse)
+# Tasks carry the code of this package with them, so executors need only its third-party dependencies.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

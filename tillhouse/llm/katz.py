@@ -29,7 +29,7 @@ from tillhouse.frames import union_all
 from tillhouse.llm import ngrams
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.ngram_keys import part_of
-from tillhouse.llm.ngrams import Question, sums_by_key, windows
+from tillhouse.llm.ngrams import Question, ask, sums_by_key, windows
 from tillhouse.llm.packed import STORAGE, PackedTable, Records, combine, scatter, shuffles_released, to_rows
 from tillhouse.scratch import materialize
 
@@ -220,7 +220,7 @@ def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1) -> DataFrame:
     with ExitStack() as drafts:
         # The longest n-grams make the largest shuffle, so they go first, while no replies take up room.
         replies = [
-            drafts.enter_context(question.ask(corpus, table, lanes).stored_for_now("replies"))
+            drafts.enter_context(ask(question, corpus, table, lanes).stored_for_now("replies"))
             for question, table in zip(reversed(questions), reversed(model.tables))
         ]
         waves = [[table.every(WAVES, wave) for table in (corpus, *reversed(replies))] for wave in range(WAVES)]
@@ -268,8 +268,8 @@ def _with_backoff_weights(tables: Sequence[PackedTable], length: int, estimates:
         alpha = np.where(is_context, (freed + spare) / (known["count"] + spare) / (1 - covered / shorter_total), 1.0)
         return {**known, "spare": spare, "backoff": np.log10(alpha).astype(np.float32)}
 
-    with shorter_ngrams.ask(longer, contexts).stored_for_now("replies") as counts:
-        totals = [shorter_contexts.ask(contexts, tables[length - 2])] if length > 1 else []
+    with ask(shorter_ngrams, longer, contexts).stored_for_now("replies") as counts:
+        totals = [ask(shorter_contexts, contexts, tables[length - 2])] if length > 1 else []
         return combine([contexts, scatter([longer, counts], sum_by_context, parts), *totals], weigh).stored("contexts")
 
 

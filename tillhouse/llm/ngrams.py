@@ -88,7 +88,7 @@ def encode(blocks: PackedTable, vocabulary: PackedTable, lanes: int = 1) -> Pack
         stream = question.answers(block, replies)["id"][block["stream"]]
         return {"stream": stream, **{name: block[name] for name in ("lengths", "ids", "has_id", "counted")}}
 
-    return combine([blocks, question.ask(blocks, vocabulary, lanes)], translate)
+    return combine([blocks, ask(question, blocks, vocabulary, lanes)], translate)
 
 
 def windows(block: Records, order: int) -> np.ndarray:
@@ -105,21 +105,6 @@ class Question:
     values: Sequence[str]
     parts: int
 
-    def ask(self, askers: PackedTable, table: PackedTable, lanes: int = 1) -> PackedTable:
-        """The replies, in the parts of the askers. These share `lanes` copies of the table between them."""
-
-        def request(asker: Records) -> Mapping[str, np.ndarray]:
-            keys, _ = distinct(self.keys(asker))
-            lane = xxhash.xxh3_64_intdigest(keys[0].tobytes()) % lanes
-            return {"key": keys, "to": part_of(keys, self.parts) + lane * self.parts}
-
-        def reply(requests: Records, known: Records) -> Mapping[str, np.ndarray]:
-            places = find(requests["key"], known["key"])
-            return {"to": requests["sender"], **{name: _or_zero(known, name, places) for name in self.values}}
-
-        requests = scatter([askers], request, self.parts * lanes)
-        return scatter([requests, table.repeated(lanes)], reply, askers.parts)
-
     def answers(self, asker: Records, replies: Records) -> Mapping[str, np.ndarray]:
         """The values for each of an asker's keys, 0 where the table has none. Replies needn't repeat the keys."""
         keys, which = distinct(self.keys(asker))
@@ -129,6 +114,22 @@ class Question:
         return {name: replies[name][places] for name in self.values}
 
 
+def ask(question: Question, askers: PackedTable, table: PackedTable, lanes: int = 1) -> PackedTable:
+    """The replies, in the parts of the askers. These share `lanes` copies of the table between them."""
+
+    def request(asker: Records) -> Mapping[str, np.ndarray]:
+        keys, _ = distinct(question.keys(asker))
+        lane = xxhash.xxh3_64_intdigest(keys[0].tobytes()) % lanes
+        return {"key": keys, "to": part_of(keys, question.parts) + lane * question.parts}
+
+    def reply(requests: Records, known: Records) -> Mapping[str, np.ndarray]:
+        places = find(requests["key"], known["key"])
+        return {"to": requests["sender"], **{name: _or_zero(known, name, places) for name in question.values}}
+
+    requests = scatter([askers], request, question.parts * lanes)
+    return scatter([requests, table.repeated(lanes)], reply, askers.parts)
+
+
 def sums_by_key(received: Records, name: str, keys: np.ndarray) -> np.ndarray:
     """For each of some distinct keys, the sums of the rows of an array over the records received for it."""
     places = find(received["key"], keys)
