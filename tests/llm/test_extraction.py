@@ -37,6 +37,7 @@ LAYOUTS = {
     "a form around all": f"<form id=page><nav>{MENU}</nav><article>{STORY}</article><footer>Imprint</footer></form>",
     "furniture inside": f"""<article>{STORY.replace("<h2>", f"<div class=ad-slot>{REMARK}</div><h2>")}
         <div class=share>{MENU}</div><div class=comments><p>{REMARK}</p><p>{REMARK}</p></div></article>""",
+    "misleading names": f"<div class=sidebar-left><article class='post has-comments tag-ads'>{STORY}</article></div>",
     "nothing else": STORY,
 }
 

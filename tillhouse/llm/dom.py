@@ -33,20 +33,22 @@ IMPLIED_ENDS = {
 CUE_WORDS = {
     "article": "article articlebody main",
     "content": "body content entry post prose story text",
-    "header": "banner brand header logo masthead topbar",
+    "header": "brand header logo masthead topbar",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip toolbar",
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
-    "comment": "comment comments discussion replies reply respond responses",
+    "comment": "comment comments discussion disqus feedback replies reply respond responses",
     "social": "follow share sharing social tags",
 }
 CUES = {name: 1 << bit for bit, name in enumerate(CUE_WORDS)}
 CONTENT_CUES = CUES["article"] | CUES["content"]
 CUE_OF_WORD = {word: CUES[name] for name, words in CUE_WORDS.items() for word in words.split()}
 NAMING_ATTRIBUTES = frozenset({"class", "id", "itemprop", "role"})
+# Names such as `has-sidebar` or `tag-cookies` tell something about an element, but not what it is.
+QUALIFYING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -169,7 +171,7 @@ def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int
     words, is_unseen = tag.split("-"), tag in UNSEEN_TAGS
     for name, value in attrs:
         if name in NAMING_ATTRIBUTES:
-            words += map(str.lower, NAME_WORD.findall(value or ""))
+            words += map(str.lower, NAME_WORD.findall(QUALIFYING_NAME.sub("", value or "")))
         elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
             is_unseen = True
     return sum({CUE_OF_WORD.get(word, 0) for word in words}), is_unseen

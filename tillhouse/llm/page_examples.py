@@ -12,7 +12,7 @@ from tillhouse.llm.dom import CUE_WORDS, furniture_cues, parse
 BLOCK_BREAK = "\n\n"
 LANDMARK_TAGS = {"article": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
 # Names that real sites give to elements around the whole page.
-WRAPPER_NAMES = ("page", "container", "row", "site-content", "has-sidebar", "layout with-ads", "nav-closed")
+WRAPPER_NAMES = ("page", "container", "row", "site-content", "sidebar-left", "layout ads-enabled", "nav-closed")
 
 
 def landmark_text(html: str) -> str | None:
@@ -44,11 +44,15 @@ class _Composer:
     def __init__(self, draws: random.Random, words: list[str]):
         self._draws, self._words = draws, words
         self._markup = draws.choice(["landmarks", "landmarks", "names", "names", "anonymous"])
+        # Within the article, furniture always has a name. Nothing else could tell it from the text.
+        self._is_in_article = False
         self.main_blocks = []
 
     def page(self) -> str:
         above = self._some_of(self._notice, self._header, self._menu, self._advert)
+        self._is_in_article = True
         article = self._article() if self._chance(0.95) else ""
+        self._is_in_article = False
         column = article + self._some_of(self._social, self._advert, self._comments, chance=0.3)
         if self._chance(0.5):
             column = f"<main>{column}</main>" if self._markup == "landmarks" else self._box("content", column)
@@ -141,7 +145,8 @@ class _Composer:
         """An element that shows its purpose as far as this page's markup does."""
         if self._markup == "landmarks" and purpose in LANDMARK_TAGS and self._chance(0.9):
             return f"<{LANDMARK_TAGS[purpose]}>{inner}</{LANDMARK_TAGS[purpose]}>"
-        if self._markup == "anonymous" or purpose in ("article", "content") and self._chance(0.25):
+        unnamed_share = 0.25 if purpose in ("article", "content") else 0 if self._is_in_article else 0.15
+        if self._markup == "anonymous" or self._chance(unnamed_share):
             return f"<div>{inner}</div>"
         names = CUE_WORDS["content" if purpose == "article" and self._chance(0.6) else purpose].split()
         return f'<div class="{self._draws.choice(names)}">{inner}</div>'
