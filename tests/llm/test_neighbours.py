@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import sample_table, with_clashing_columns
 from tests.support.rows import frame, rows_of
 from tillhouse.llm.forest import Forest
-from tillhouse.llm.neighbours import Search, build_index, nearest_neighbours
+from tillhouse.llm.neighbours import Index, Search, build_index, nearest_neighbours
 from tillhouse.llm.queries import embedding_neighbours
 
 
@@ -44,24 +44,30 @@ def test_recall_on_the_samples(request, spark, tables):
     assert recall(neighbours, points) >= 0.9
 
 
-def test_recall_over_many_shards_and_blocks(large_spark):
+def test_a_small_sample_indexes_every_row_and_blocks_change_nothing(large_spark, tmp_path):
     points = np.random.default_rng(3).standard_normal((12_000, 24))
     vectors = vectors_of(large_spark, enumerate(points.tolist()))
-    index = build_index(vectors, shard_size=4_000)
-    neighbours = ranked(nearest_neighbours(index, vectors.where("vec_id < 200"), Search(effort=2, block_size=64)))
-    assert (index.count(), len(neighbours)) == (3, 200)
+    build_index(vectors, sample_size=1_000).save(str(tmp_path / "index"))
+    index, queries = Index.load(large_spark, str(tmp_path / "index")), vectors.where("vec_id < 200")
+    neighbours = ranked(nearest_neighbours(index, queries, Search(effort=2)))
+    assert (index.size, len(neighbours)) == (12_000, 200)
     assert recall(neighbours, points) >= 0.9
 
+    coarse = build_index(vectors.where("vec_id < 900"), trees=2, sample_size=40)
+    in_blocks = nearest_neighbours(coarse, queries, Search(block_size=64))
+    assert ranked(in_blocks) == ranked(nearest_neighbours(coarse, queries))
+
 
 def test_the_queue_finds_a_cluster_in_a_few_leaves():
     draws = np.random.default_rng(4)
     points = np.repeat(draws.standard_normal((1_000, 32)), 8, axis=0) + 0.2 * draws.standard_normal((8_000, 32))
     points /= np.linalg.norm(points, axis=1)[:, None]
-    forest = Forest.grow(points, 8, 16, draws)
-    found = [forest.candidates(points[8 * cluster], leaves=16) for cluster in range(100)]
+    forest = Forest.fit(points, 8, 9, draws)
+    leaves = forest.leaves_of(points)
+    found = [np.flatnonzero(np.isin(leaves, forest.nearest_leaves(query, 16)).any(axis=1)) for query in points[:800:8]]
     assert max(map(len, found)) <= 256
     assert np.mean([(members // 8 == cluster).sum() for cluster, members in enumerate(found)]) > 7.5
-    assert (np.sort(forest.members, axis=1) == np.arange(8_000)).all()
+    assert set(np.bincount(leaves.ravel())) == {15, 16}
 
 
 def test_ties_among_very_many_copies_go_to_the_smallest_ids(spark):
@@ -78,10 +84,11 @@ def test_ties_among_very_many_copies_go_to_the_smallest_ids(spark):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(1, [1e300, 0.0]), (2, [3e-300, 4e-300]), (2, [3e-300, 4e-300]), (3, [-1.0, 0.0]), (3, [0.0, 2.0])]
-    rows = [*usable, (4, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    rows = [*usable, (4, [0.0, 0.0, 5.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     vectors = with_clashing_columns(vectors_of(spark, rows))
     assert ranked(nearest_neighbours(build_index(vectors), vectors)) == {
-        1: [(2, pytest.approx(0.6)), (3, 0.0)],
-        2: [(3, pytest.approx(0.8)), (1, pytest.approx(0.6))],
-        3: [(2, pytest.approx(0.8)), (1, 0.0)],
+        1: [(2, pytest.approx(0.6)), (3, 0.0), (4, 0.0)],
+        2: [(3, pytest.approx(0.8)), (1, pytest.approx(0.6)), (4, 0.0)],
+        3: [(2, pytest.approx(0.8)), (1, 0.0), (4, 0.0)],
+        4: [(1, 0.0), (2, 0.0), (3, 0.0)],
     }

@@ -1,7 +1,7 @@
-"""A forest of random-projection trees over the vectors of one shard.
+"""A forest of random-projection trees (Dasgupta and Freund 2008).
 
-Each level of a tree has one random direction, and each node halves its vectors at their median projection.
-Trees are therefore balanced even among equal vectors, and node n has the children 2n and 2n + 1.
+Each level of a tree has one random direction, and each node cuts at the median projection of a sample, so
+leaves are about equally full. Node n has the children 2n and 2n + 1. Leaves are numbered through all trees.
 """
 
 from __future__ import annotations
@@ -14,48 +14,60 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Forest:
-    """`directions[tree, level]`, the `cuts[tree, node]` along them, and each tree's `members` in leaf order."""
+    """`directions[tree, level]` and the `cuts[tree, node]` along them. All vectors given to it have length 1."""
 
     directions: np.ndarray
     cuts: np.ndarray
-    members: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int, leaf_size: int, draws: np.random.Generator) -> Forest:
-        """Index unit vectors so that no leaf holds more than `leaf_size`, which is at least 2."""
-        count, dimensions = points.shape
-        depth = ((count - 1) // leaf_size).bit_length()
+    def fit(cls, sample: np.ndarray, trees: int, depth: int, draws: np.random.Generator) -> Forest:
+        """Grow trees of 2^`depth` leaves on at least as many vectors."""
+        count, dimensions = sample.shape
         directions = _spread_directions(trees * depth, dimensions, draws).reshape(trees, depth, dimensions)
         cuts = np.zeros((trees, 1 << depth))
-        members = np.tile(np.arange(count, dtype=np.int32), (trees, 1))
-        for level in range(depth):
-            bounds = np.arange((2 << level) + 1) * count >> (level + 1)
-            nodes, middles = np.repeat(np.arange(1 << level), np.diff(bounds[::2])), bounds[1::2]
-            for tree, projections in enumerate(directions[:, level] @ points.T):
-                members[tree] = members[tree][np.lexsort((projections[members[tree]], nodes))]
-                ordered = projections[members[tree]]
+        for tree in range(trees):
+            members = np.arange(count)
+            for level, projections in enumerate(directions[tree] @ sample.T):
+                bounds = np.arange((2 << level) + 1) * count >> (level + 1)
+                nodes, middles = np.repeat(np.arange(1 << level), np.diff(bounds[::2])), bounds[1::2]
+                members = members[np.lexsort((projections[members], nodes))]
+                ordered = projections[members]
                 cuts[tree, 1 << level : 2 << level] = (ordered[middles - 1] + ordered[middles]) / 2
-        return cls(directions, cuts, members)
+        return cls(directions, cuts)
 
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The members of the most promising `leaves` of all trees, for a unit vector.
+    @property
+    def dimensions(self) -> int:
+        return self.directions.shape[2]
+
+    @property
+    def leaves_per_tree(self) -> int:
+        return self.cuts.shape[1]
+
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """For each vector, its leaf in each tree."""
+        trees = np.arange(len(self.cuts))
+        nodes = np.ones((len(points), len(trees)), np.int64)
+        for level in self.directions.transpose(1, 2, 0):
+            nodes = 2 * nodes + (points @ level > self.cuts[trees, nodes])
+        return nodes + (trees - 1) * self.leaves_per_tree
+
+    def nearest_leaves(self, query: np.ndarray, count: int) -> list[int]:
+        """The most promising leaves of all trees.
 
         One queue holds the branches not taken in any tree, by the squared distances to the cuts that
         separate them from the query. So the search spends its leaves where the query was closest to a cut.
         """
-        (trees, first_leaf), count = self.cuts.shape, self.members.shape[1]
         projections, cut_at = (self.directions @ query).tolist(), self.cuts.item
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        found = []
-        while queue and len(found) < leaves:
+        queue = [(0.0, tree, 1) for tree in range(len(self.cuts))]
+        leaves = []
+        while queue and len(leaves) < count:
             cost, tree, node = heapq.heappop(queue)
             for projection in projections[tree][node.bit_length() - 1 :]:
                 margin = projection - cut_at(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - first_leaf
-            found.append(self.members[tree, leaf * count // first_leaf : (leaf + 1) * count // first_leaf])
-        return np.flatnonzero(np.bincount(np.concatenate(found)))
+            leaves.append(node + (tree - 1) * self.leaves_per_tree)
+        return leaves
 
 
 def _spread_directions(count: int, dimensions: int, draws: np.random.Generator) -> np.ndarray:

@@ -1,26 +1,32 @@
-"""Approximate nearest neighbours by cosine, in forests of random-projection trees.
+"""Approximate nearest neighbours by cosine, in a forest of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, each with a forest of its own, so a crowd of equal
-vectors overloads no task. Blocks of queries search every shard, rerank the members of the leaves they
-reach exactly, and send on only their best few.
+The forest is fitted on a bounded sample, and every vector is filed under its leaf in each tree. A query picks
+its leaves from the forest alone and is sent only to the cells that hold them, a cell being a run of neighbouring
+leaves. There their members are reranked exactly, and only the best few go on. A cell with too many members or
+queries is shared out among tasks in blocks of both.
 """
 
+from __future__ import annotations
+
+import json
 import math
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Folder
+from tillhouse.llm.batches import concatenated_ranges, sliced_udf
 from tillhouse.llm.forest import Forest
-from tillhouse.operators.skew import lookup
-from tillhouse.scratch import WIDE_ROWS, materialize
+from tillhouse.operators.latest import top_rows
+from tillhouse.scratch import materialize
 
-INDEX_COLUMNS = (
-    "dimensions int, shard long, ids array<long>, vectors array<double>, "
-    "trees int, directions array<double>, cuts array<double>, members array<int>"
-)
+# The fewest sampled vectors that a leaf is fitted on.
+LEAF_SAMPLE = 8
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -29,54 +35,73 @@ class Search:
     """What a search returns and how hard it looks.
 
     Where a tree has L leaves, a query visits `effort` * L^(2/3) leaves of the forest. The default finds over
-    nine in ten neighbours even among vectors without any structure; clustered ones need much less.
+    nine in ten neighbours even among vectors without any structure; clustered ones need much less. A task holds
+    about `block_size` vectors and as many queries at a time.
     """
 
     neighbours: int = 5
-    effort: float = 4.5
+    effort: float = 5.5
     skip_own_id: bool = True
-    block_size: int = 4096
+    block_size: int = 32_768
+
+
+@dataclass(frozen=True)
+class Index:
+    """A forest, and `size` rows with an `id`, a `vector` and its `leaves`."""
+
+    forest: Forest
+    rows: DataFrame
+    size: int
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The forest comes last, so only a whole index can be loaded."""
+        self.rows.write.parquet(f"{path}/rows")
+        arrays = {name: (values.tolist(), values.shape) for name, values in vars(self.forest).items()}
+        Folder(self.rows.sparkSession, path).create("forest.json", json.dumps(arrays))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Index:
+        """Read what `save` wrote."""
+        arrays, rows = json.loads(Folder(spark, path).read("forest.json")), spark.read.parquet(f"{path}/rows")
+        return cls(Forest(**{name: np.reshape(*stored) for name, stored in arrays.items()}), rows, rows.count())
 
 
 def build_index(
     vectors: DataFrame,
     *,
-    trees: int = 32,
+    trees: int = 8,
     leaf_size: int = 32,
-    shard_size: int = 16_384,
+    sample_size: int = 32_768,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-) -> DataFrame:
-    """Index every usable vector. The result has a row per shard and can be saved like any table.
+) -> Index:
+    """Fit a forest on at most `sample_size` vectors, drawn by hash, and index every usable vector in it.
+
+    Leaves hold about `leaf_size` vectors, or more where the sample is too small to cut them that finely.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold null or
-    non-finite numbers. A repeated row is indexed once. Other columns are ignored whatever their names.
+    non-finite numbers. Where lengths differ, the missing numbers count as 0. A repeated row is indexed once.
+    Other columns are ignored whatever their names.
     """
-    if trees < 1 or leaf_size < 2:
-        raise ValueError("A forest needs a tree, and leaves of at least two vectors.")
-
-    def grow(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        points, number = _matrix(shard), shard["part"][0].as_py()
-        forest = Forest.grow(_unit(points), trees, leaf_size, np.random.default_rng([seed, number]))
-        arrays = {"ids": shard["id"].to_numpy(), "vectors": points, **vars(forest)}
-        return pa.table(
-            {
-                "dimensions": shard["dimensions"][:1],
-                "shard": [number],
-                "trees": pa.array([trees], pa.int32()),
-                **{name: pa.ListArray.from_arrays([0, values.size], values.ravel()) for name, values in arrays.items()},
-            }
-        )
-
     usable = _usable(vectors, id_column, vector_column)
-    dealt = _deal(usable.distinct(), _part_counts(usable, shard_size))
-    return materialize(dealt.groupBy("dimensions", "part").applyInArrow(grow, INDEX_COLUMNS), "forests", WIDE_ROWS)
+    count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    ticket = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    drawn = usable.where(ticket * count <= sample_size).orderBy(ticket).limit(sample_size).toArrow()
+    sample = np.unique(_unit(drawn["vector"], dimensions), axis=0)
+    depth = min(max(count - 1, 0) // leaf_size, len(sample) // (2 * LEAF_SAMPLE)).bit_length()
+    forest = Forest.fit(sample, trees, depth, np.random.default_rng(seed))
+
+    def leaves_of(batch: pa.Array) -> pa.Array:
+        leaves = forest.leaves_of(_unit(batch, dimensions)).astype(np.int32).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * trees, leaves)
+
+    rows = materialize(usable.distinct().withColumn("leaves", sliced_udf(leaves_of, "array<int>")("vector")), "index")
+    return Index(forest, rows, rows.count())
 
 
 def nearest_neighbours(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     search: Search = Search(),
     *,
@@ -85,96 +110,112 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's nearest indexed vectors: `query_id`, `rank` from 1, `vec_id` and their exact cosine `score`.
 
-    Ties go to the smaller id. A query meets only vectors of its own length, and gets all of those if there
-    are too few. Rows that `build_index` would leave out ask nothing. Rows that share an id are one query, or
-    one neighbour, with the best score of any of them. An empty index or no queries give no row.
+    Ties go to the smaller id, and an index with too few vectors gives all of them. Rows that `build_index` would
+    leave out ask nothing. Rows that share an id are one query, or one neighbour, with the best score of any of
+    them. An empty index or no queries give no row.
     """
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_matches(shard, block, search) if len(shard) and len(block) else MATCHES.empty_table()
+    def rerank(members: pa.Table, asking: pa.Table) -> pa.Table:
+        return _rerank(members, asking, search) if len(members) and len(asking) else MATCHES.empty_table()
 
-    usable = _usable(queries, id_column, vector_column)
-    blocks = _part_counts(usable, search.block_size)
-    shards = materialize(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("shards")), "shard-counts")
-    asking = lookup(_deal(usable, blocks), shards, "dimensions").withColumn("shard", _each_of("shards"))
-    searched = lookup(index, blocks, "dimensions").withColumn("part", _each_of("parts"))
+    leaves_per_cell = max(1, index.forest.leaves_per_tree * search.block_size // max(2 * index.size, search.block_size))
+    # Of equal vectors only the smallest ids can ever be returned, so a crowd of copies costs no more than a few.
+    eligible = materialize(top_rows(index.rows, ["vector"], [F.col("id")], search.neighbours + 1), "eligible-vectors")
+    members = eligible.select("id", "vector", F.explode("leaves").alias("leaf"))
+    members = members.withColumn("cell", F.expr(f"int(leaf DIV {leaves_per_cell})"))
+    asking = _routed(_usable(queries, id_column, vector_column), index.forest, search.effort, leaves_per_cell)
 
-    cell = ["dimensions", "shard", "part"]
-    cells = searched.drop("parts").groupBy(cell).cogroup(asking.drop("parts", "shards").groupBy(cell))
-    matches = cells.applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.neighbours)
+    def block_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / search.block_size).alias(name))
+
+    cells = block_counts(members, "member_blocks").join(block_counts(asking, "query_blocks"), "cell")
+    # There are no more cells than leaves, whose number the sample bounds.
+    grid = F.broadcast(materialize(cells, "cells"))
+    held = _in_blocks(members, grid, F.pmod(F.xxhash64("id"), "member_blocks"), _each_of("query_blocks"))
+    asked = _in_blocks(asking, grid, _each_of("member_blocks"), F.pmod(F.xxhash64("id"), "query_blocks"))
+    matches = held.cogroup(asked).applyInArrow(rerank, "query_id long, vec_id long, score double")
+    distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = top_rows(distinct, ["query_id"], [F.desc("score"), F.col("vec_id")], search.neighbours)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    typed = vectors.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
-    )
+    named = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     has_direction = F.exists("vector", lambda number: number != 0)
-    return typed.where(F.col("id").isNotNull() & is_finite & has_direction).withColumn("dimensions", F.size("vector"))
+    return named.where(F.col("id").isNotNull() & is_finite & has_direction)
+
+
+def _routed(queries: DataFrame, forest: Forest, effort: float, leaves_per_cell: int) -> DataFrame:
+    """A row for each query and `cell` that it visits, with its `leaves` there."""
+    wanted = math.ceil(effort * forest.leaves_per_tree ** (2 / 3))
+
+    def visits(query: np.ndarray) -> list[dict]:
+        cells = groupby(sorted(forest.nearest_leaves(query, wanted)), lambda leaf: leaf // leaves_per_cell)
+        return [{"cell": cell, "leaves": list(leaves)} for cell, leaves in cells]
 
+    def route(batch: pa.Array) -> pa.Array:
+        visit = pa.struct({"cell": pa.int32(), "leaves": pa.list_(pa.int32())})
+        return pa.concat_arrays([pa.array([visits(one)], pa.list_(visit)) for one in _unit(batch, forest.dimensions)])
 
-def _part_counts(usable: DataFrame, part_size: int) -> DataFrame:
-    return materialize(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / part_size).alias("parts")), "part-counts")
+    routes = sliced_udf(route, "array<struct<cell int, leaves array<int>>>")("vector")
+    return materialize(queries.withColumn("visits", routes), "routes").select("id", "vector", F.inline("visits"))
 
 
-def _deal(usable: DataFrame, part_counts: DataFrame) -> DataFrame:
-    return lookup(usable, part_counts, "dimensions").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+def _in_blocks(rows: DataFrame, grid: DataFrame, member_block: Column, query_block: Column) -> GroupedData:
+    placed = rows.join(grid, "cell")
+    blocks = placed.select(*rows.columns, member_block.alias("member_block"), query_block.alias("query_block"))
+    return blocks.groupBy("cell", "member_block", "query_block")
 
 
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two: that changes no cosine and keeps squares from overflowing."""
-    points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1))[1][:, None])
-
+def _rerank(members: pa.Table, asking: pa.Table, search: Search) -> pa.Table:
+    members = members.sort_by("leaf")
+    ids, leaves, points = members["id"].to_numpy(), members["leaf"].to_numpy(), _matrix(members["vector"])
+    queries, norms = _matrix(asking["vector"], points.shape[1]), _norms(points)
+    # Several of the best rows may have one id.
+    enough = search.neighbours + len(ids) - len(np.unique(ids))
 
-def _norms(points: np.ndarray) -> np.ndarray:
-    return np.sqrt((points * points).sum(axis=1))
+    query_ids, vec_ids, cosines = [], [], []
+    for query_id, wanted, query, norm in zip(asking["id"].to_pylist(), asking["leaves"], queries, _norms(queries)):
+        starts, ends = (np.searchsorted(leaves, wanted.values.to_numpy(), side) for side in ("left", "right"))
+        found = concatenated_ranges(starts, ends - starts)
+        if search.skip_own_id:
+            found = found[ids[found] != query_id]
+        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", points[found], query[: points.shape[1]]) / (norms[found] * norm)
+        best = {}
+        for place in _best_first(scores, ids[found], enough):
+            best.setdefault(ids.item(found[place]), scores.item(place))
+            if len(best) == search.neighbours:
+                break
+        query_ids += [query_id] * len(best)
+        vec_ids += best.keys()
+        cosines += best.values()
+    return pa.table([query_ids, vec_ids, cosines], schema=MATCHES)
 
 
-def _unit(points: np.ndarray) -> np.ndarray:
-    return points / _norms(points)[:, None]
+def _best_first(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest scores and of any that tie with them, smaller ids first."""
+    places = np.flatnonzero(scores >= np.sort(scores)[-count:][:1])
+    return places[np.lexsort((ids[places], -scores[places]))]
 
 
-def _best_matches(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
-    def stored(name: str) -> np.ndarray:
-        return shard[name][0].values.to_numpy()
+def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
+    """Vectors as rows of doubles, each scaled by a power of two: that changes no cosine and avoids overflows."""
+    lengths = np.asarray(pc.list_value_length(vectors))
+    points = np.zeros((len(vectors), lengths.max(initial=least_width)))
+    points[np.arange(points.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(vectors))
+    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1))[1][:, None])
 
-    ids, trees, dimensions = stored("ids"), shard["trees"][0].as_py(), shard["dimensions"][0].as_py()
-    points, queries = stored("vectors").reshape(-1, dimensions), _matrix(block)
-    forest = Forest(
-        stored("directions").reshape(trees, -1, dimensions),
-        stored("cuts").reshape(trees, -1),
-        stored("members").reshape(trees, -1),
-    )
-    norms, leaves = _norms(points), math.ceil(search.effort * forest.cuts.shape[1] ** (2 / 3))
-    # The best rows may include the query's own and several of one id.
-    enough = search.neighbours + 1 + np.count_nonzero(np.diff(ids) == 0)
 
-    matches = []
-    for query_id, query, norm in zip(block["id"].to_pylist(), queries, _norms(queries)):
-        found = forest.candidates(query / norm, leaves)
-        if len(found) < enough:
-            found = np.arange(len(ids))
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", points[found], query) / (norms[found] * norm)
-        best = {}
-        for place in _best_first(scores, enough):
-            if (vec_id := ids.item(found[place])) != query_id or not search.skip_own_id:
-                best.setdefault(vec_id, scores.item(place))
-            if len(best) == search.neighbours:
-                break
-        matches += [{"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best.items()]
-    merged = pa.Table.from_pylist(matches, MATCHES).group_by(["query_id", "vec_id"], use_threads=False)
-    return merged.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+def _norms(points: np.ndarray) -> np.ndarray:
+    return np.sqrt((points * points).sum(axis=1))
 
 
-def _best_first(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the `count` highest scores and of any that tie with them. Equal ones keep their order."""
-    places = np.flatnonzero(scores >= np.sort(scores)[-count:][0])
-    return places[np.argsort(-scores[places], kind="stable")]
+def _unit(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    points = _matrix(vectors, dimensions)
+    return points[:, :dimensions] / _norms(points)[:, None]
