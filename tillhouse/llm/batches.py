@@ -57,4 +57,4 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def stable_order(numbers: np.ndarray) -> np.ndarray:
     """The order that sorts natural numbers and keeps equal ones as they are. Small ones sort in linear time."""
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False), kind="stable")

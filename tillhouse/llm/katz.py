@@ -18,6 +18,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -201,20 +202,22 @@ def _trained(
 
 def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1) -> DataFrame:
     estimates, order = model.estimates, len(model.tables)
+    keys = [itemgetter("words"), *[partial(windows, order=length) for length in range(2, order + 1)]]
     questions = [
-        Question(partial(windows, order=length), CONTEXT_VALUES if length < order else ("count",), table.parts)
+        Question(keys[length - 1], CONTEXT_VALUES if length < order else ("count",), table.parts)
         for length, table in enumerate(model.tables, 1)
     ]
 
     def score_block(part: int, block: Records, *replies: Records) -> pa.Table:
         found = [question.answers(block, received) for question, received in zip(questions, replies)]
-        counts, starts = found[0]["count"][1:], offsets_of(block["lengths"])[:-1]
+        counts, stream = found[0]["count"], block["stream"].astype(np.intp)
+        found[0] = {name: of_words.take(stream) for name, of_words in found[0].items()}
         per_token = [
-            (counts > 0).astype(np.int64),
-            np.log10((counts + 1.0) / (estimates.tokens + estimates.words + 1)),
-            _log_probabilities(np.arange(1, len(block["stream"])), found, estimates),
+            (counts > 0).take(stream[1:]),
+            np.log10((counts + 1.0) / (estimates.tokens + estimates.words + 1)).take(stream[1:]),
+            _log_probabilities(np.arange(1, len(stream)), found, estimates),
         ]
-        sums = [np.add.reduceat(values, starts) for values in per_token]
+        sums = [np.add.reduceat(values, offsets_of(block["lengths"])[:-1]) for values in per_token]
         return pa.table([pa.array(block["ids"], mask=~block["has_id"]), block["lengths"], *sums], schema=SCORES)
 
     with ExitStack() as drafts:

@@ -1,13 +1,14 @@
 """Placing and matching n-grams in memory. Keys have a row of word ids per position and a column per n-gram."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from tillhouse.llm.batches import offsets_of, stable_order
+from tillhouse.llm.batches import stable_order
 
 # An odd multiplier that spreads the ids of an n-gram over all bits.
-MIXER = 0x2545F4914F6CDD1D
+MIXER = 0x9E3779B1
 # A word counts as frequent if it is among this many most frequent ones of its part.
 FREQUENT_RANKS = 4
 # Keys are sorted in this many groups, each of which fits the processor's cache.
@@ -19,42 +20,48 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
     Only a context of frequent words can be hot, and the n-grams that continue one are spread over all parts.
     """
-    mixed, may_be_hot = keys[0].astype(np.int64), True
+    mixed, may_be_hot = _remainders(keys[0], parts).astype(np.uint32), True
     for earlier, ids in pairwise(keys):
         may_be_hot &= earlier < (FREQUENT_RANKS + 1) * parts
-        spread = (mixed << 24) + ids
-        spread *= MIXER
-        spread >>= 32
-        spread *= may_be_hot
-        mixed += spread
-    mixed -= mixed // parts * parts
-    return mixed.astype(np.int32)
+        mixed += ((mixed * MIXER + ids.astype(np.uint32)) * MIXER >> 4) * may_be_hot
+    return _remainders(mixed, parts).astype(np.int32)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, with those that begin alike standing together, and which of them each key is."""
-    groups = keys[0] & (GROUPS - 1)
-    order = stable_order(groups)
-    grouped = np.stack([ids.take(order) for ids in keys])
-    found, ranks, count = [], [], 0
-    for start, end in pairwise(offsets_of(np.bincount(groups, minlength=1)).tolist()):
-        examples, within = _ranks(grouped[:, start:end])
-        found.append(grouped.take(examples + start, axis=1))
-        ranks.append(within + count)
+    found, which, count = [], np.empty(keys.shape[1], np.int32), 0
+    for places, group in _groups(keys):
+        examples, ranks = _ranks(group)
+        found.append(group.take(examples, axis=1))
+        which[places] = ranks + count
         count += len(examples)
-    which = np.empty(len(order), np.int32)
-    which[order] = np.concatenate(ranks)
     return np.hstack(found), which
 
 
 def find(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each key stands among some distinct ones, or -1."""
-    if not wanted.size or not known.size:
-        return np.full(wanted.shape[-1], -1)
-    found, which = distinct(np.hstack([known, wanted]))
-    places = np.full(found.shape[1], -1)
-    places[which[: known.shape[1]]] = np.arange(known.shape[1])
-    return places.take(which[known.shape[1] :])
+    matches = np.full(wanted.shape[-1], -1, np.int32)
+    if wanted.size and known.size:
+        for (asking, asked), (holding, held) in zip(_groups(wanted), _groups(known)):
+            examples, ranks = _ranks(np.hstack([held, asked]))
+            holders = np.full(len(examples), -1, np.int32)
+            holders[ranks[: len(holding)]] = holding
+            matches[asking] = holders.take(ranks[len(holding) :])
+    return matches
+
+
+def _remainders(numbers: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant several times faster than it takes remainders."""
+    return numbers - numbers // divisor * divisor
+
+
+def _groups(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and the keys of each group. Keys that begin alike are in the same one."""
+    groups = (keys[0] & (GROUPS - 1)).astype(np.uint8)
+    order = stable_order(groups)
+    grouped = [ids.take(order) for ids in keys]
+    for start, end in pairwise(np.searchsorted(groups, np.arange(GROUPS + 1, dtype=np.uint8), sorter=order).tolist()):
+        yield order[start:end], np.array([ids[start:end] for ids in grouped])
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ key once, to count it or to ask for it, so the most frequent n-gram loads its pa
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -81,19 +82,18 @@ def count_ngrams(corpus: PackedTable, order: int, parts: int) -> PackedTable:
 
 
 def encode(blocks: PackedTable, vocabulary: PackedTable, lanes: int = 1) -> PackedTable:
-    """The blocks with the vocabulary's ids in their `stream`."""
-    question = Question(lambda block: block["words"], ("id",), vocabulary.parts)
+    """The blocks with the vocabulary's ids for their `words`."""
+    question = Question(itemgetter("words"), ("id",), vocabulary.parts)
 
     def translate(part: int, block: Records, replies: Records) -> Mapping[str, np.ndarray]:
-        stream = question.answers(block, replies)["id"][block["stream"]]
-        return {"stream": stream, **{name: block[name] for name in ("lengths", "ids", "has_id", "counted")}}
+        return {**block, "words": question.answers(block, replies)["id"][None]}
 
     return combine([blocks, ask(question, blocks, vocabulary, lanes)], translate)
 
 
 def windows(block: Records, order: int) -> np.ndarray:
     """For each place in a block's stream, the n-gram that ends there."""
-    padded = np.pad(block["stream"], (order - 1, 0), constant_values=UNKNOWN)
+    padded = np.pad(block["words"].take(block["stream"]), (order - 1, 0), constant_values=UNKNOWN)
     return np.lib.stride_tricks.sliding_window_view(padded, order).T
 
 
@@ -111,7 +111,7 @@ class Question:
         place_of_reply = np.empty(keys.shape[1], np.int64)
         place_of_reply[stable_order(part_of(keys, self.parts))] = stable_order(replies["sender"])
         places = place_of_reply.take(which)
-        return {name: replies[name][places] for name in self.values}
+        return {name: replies[name].take(places) for name in self.values}
 
 
 def ask(question: Question, askers: PackedTable, table: PackedTable, lanes: int = 1) -> PackedTable:
@@ -171,4 +171,4 @@ def _total(part: int, received: Records) -> Mapping[str, np.ndarray]:
 
 
 def _or_zero(known: Records, name: str, places: np.ndarray) -> np.ndarray:
-    return np.pad(known[name], (0, 1))[places]
+    return np.pad(known[name], (0, 1)).take(places)

@@ -8,20 +8,21 @@ works on one part, of bounded size, at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.frames import union_all
-from tillhouse.llm.batches import stable_order
+from tillhouse.llm.batches import offsets_of, stable_order
 from tillhouse.scratch import WIDE_ROWS, materialize, temporary
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -81,14 +82,14 @@ def to_rows(tables: Sequence[PackedTable], step: Callable[..., pa.Table], schema
 
     def on_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, arrays in zip(batch["part"], batch["arrays"]):
-                yield from step(part.as_py(), unpack([arrays])).to_batches()
+            for row, part in enumerate(batch["part"].to_pylist()):
+                yield from step(part, unpack(batch["arrays"].slice(row, 1))).to_batches()
 
     def on_group(group: pa.Table) -> pa.Table:
-        received = [[] for _ in range(count)]
-        for number, arrays in zip(group["table"].to_pylist(), group["arrays"]):
-            received[number].append(arrays)
-        return step(group["part"][0].as_py(), *map(unpack, received))
+        # In the order of their senders, records need next to no sorting to be answered.
+        group = group.sort_by([("table", "ascending"), ("origin", "ascending")])
+        bounds = pairwise(np.searchsorted(group["table"], range(count + 1)))
+        return step(group["part"][0].as_py(), *[unpack(group["arrays"][start:end]) for start, end in bounds])
 
     if count == 1 and tables[0].gathered:
         return tables[0].parcels.mapInArrow(on_rows, from_arrow_schema(schema))
@@ -139,26 +140,25 @@ def pack(records: Mapping[str, np.ndarray]) -> list[dict]:
     return [_cut_and_compress(name, values, [0, values.shape[-1]])[0] for name, values in records.items()]
 
 
-def unpack(parcels: Iterable[pa.ListScalar]) -> Records:
+def unpack(parcels: pa.Array | pa.ChunkedArray) -> Records:
     """The records of some parcels, one after the other, in the widest type that any of them needs."""
     decompress = zstandard.ZstdDecompressor().decompress
-    pieces = {}
-    for parcel in parcels:
-        for array in parcel.as_py():
-            pieces.setdefault(array["name"], []).append(array)
+    arrays = pa.chunked_array(pc.list_flatten(parcels)).combine_chunks()
+    names, types, shapes, planes = (field.to_numpy(zero_copy_only=False) for field in arrays.flatten())
 
     records = Records()
-    for name, arrays in pieces.items():
-        bounds = np.cumsum([0, *[array["shape"][-1] for array in arrays]]).tolist()
+    for name in dict.fromkeys(names):
+        pieces = np.flatnonzero(names == name)
+        bounds = offsets_of([shape[-1] for shape in shapes[pieces]]).tolist()
         # Zeros fit every type, so they have no say in it.
-        types = {array["type"] for array in arrays if any(array["planes"])} or {arrays[0]["type"]}
-        values = records[name] = np.zeros((*arrays[0]["shape"][:-1], bounds[-1]), np.result_type(*types))
-        planes = _byte_planes(values)
-        for array, (start, end) in zip(arrays, pairwise(bounds)):
-            for number, plane in enumerate(array["planes"]):
+        needed = {types[piece] for piece in pieces if any(planes[piece])} or {types[pieces[0]]}
+        values = records[name] = np.zeros((*shapes[pieces[0]][:-1], bounds[-1]), np.result_type(*needed))
+        memory = _byte_planes(values)
+        for compressed, (start, end) in zip(planes[pieces], pairwise(bounds)):
+            for number, plane in enumerate(compressed):
                 if plane:
-                    row, byte = divmod(number, len(array["planes"]) // len(planes))
-                    planes[row, byte, start:end] = np.frombuffer(decompress(plane), np.uint8)
+                    row, byte = divmod(number, len(compressed) // len(memory))
+                    memory[row, byte, start:end] = np.frombuffer(decompress(plane), np.uint8)
     return records
 
 
