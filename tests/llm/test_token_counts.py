@@ -1,8 +1,11 @@
+import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, sample_table, with_clashing_columns
 from tests.support.rows import bag, frame, rows_of
@@ -40,6 +43,15 @@ def test_counts_equal_those_of_whole_texts(spark, medium_tables, encoding):
     assert keeps_clashing_columns(counted.toArrow())
 
 
+def test_unbroken_runs_of_any_length_are_counted_as_by_another_library(encoding):
+    other = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    lengths = [*range(1_022, 1_029), *range(2_047, 2_052)]
+    texts = [f"a{space * length}{end}" for space in (" ", "\n", "\xa0") for length in lengths for end in ("", "b")]
+    texts += ["\n" * 1_100_000 + "b", "7" * 1_100_000]
+    counter = LeafCounter(encoding.encode_ordinary, 64)
+    assert [TokenTree.of(text, counter).total for text in texts] == list(map(len, other.encode_batch(texts)))
+
+
 def test_a_stored_tree_spares_encoding_a_long_text_again(spark, tmp_path, encoding):
     text = prose(random.Random(2), 500_000)
     count_tokens(documents(spark, [(1, text)]), encoding).write.parquet(str(tmp_path / "counted"))

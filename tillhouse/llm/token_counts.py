@@ -18,8 +18,9 @@ from tillhouse.llm.columns import text_of, with_fields
 from tillhouse.llm.token_tree import LeafCounter, TokenTree
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# How the byte-level vocabularies split a text into pre-tokens.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabularies split a text into pre-tokens. Long white space is crossed in strides, which matches
+# the same: the engine remembers every step in order to backtrack, and gives up after a million.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"""
 LEAF_CHARS = 64
 
 COUNT_COLUMNS = "n_tokens long, token_tree struct<chars array<int>, tokens array<int>>"
