@@ -63,6 +63,11 @@ def test_markup_is_read_as_a_browser_shows_it(page, blocks):
     assert [node.text for node in parse(page) if node.text] == blocks
 
 
+def test_character_references_of_any_length_are_decoded():
+    padded, huge = f"&#{'0' * 5_000}65;", f"&#{'1' * 5_000};"
+    assert parse(f"<p title='{huge}'>{padded}{huge}&#000000000;&#1114109;")[-1].text == "A��\U0010fffd"
+
+
 def test_any_tag_soup_can_be_read(model):
     draws = random.Random(1)
     tags = "p div a li td tr h1 b button svg script span table article body br".split()

@@ -51,6 +51,8 @@ NAMING_ATTRIBUTES = frozenset({"class", "id", "itemprop", "role"})
 QUALIFYING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight significant digits are already beyond Unicode, and Python refuses to read a number of thousands.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -70,7 +72,7 @@ def parse(html: str) -> list[Node]:
     """The nodes of a page in document order. The first is the root and its own parent."""
     reader = _TreeReader()
     # Browsers read a marked section as a comment; the standard parser raises on those it doesn't know.
-    reader.feed(html.replace("<![", "<!_["))
+    reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_["))
     reader.close()
     return reader.nodes
 
