@@ -63,6 +63,25 @@ def test_any_scores_ties_and_pieces_across_words_give_the_ids_of_the_library(mod
     assert PieceModel(serialized).encode(texts).to_pylist() == expected
 
 
+def test_very_long_words_give_the_ids_of_the_library(model, library):
+    draws = random.Random(10)
+    joined = [piece for piece in map(library.id_to_piece, range(259, 4_000)) if piece.isalpha()]
+    runs = [unit * length for unit in ("a", " ", "ab", "=-") for length in (1_023, 1_024, 1_025, 70_001)]
+    runs += ["".join(draws.choices(alphabet, k=70_000)) for alphabet in ("acgt", "aeilnorst", joined)]
+    texts = [*runs, f"short {runs[3]} words {runs[-2]} between 😀", None]
+    assert model.encode(texts).to_pylist() == [*library.encode(texts[:-1]), None]
+
+
+@pytest.mark.parametrize("model_type", ["BPE", "UNIGRAM"])
+def test_ties_within_very_long_words_are_broken_as_in_the_library(model_type):
+    draws = random.Random(11)
+    pieces = [*"ab▁", *["".join(draws.choices("ab", k=draws.randint(2, 5))) for _ in range(40)]]
+    serialized = made_up_model(model_type, {piece: -draws.randint(1, 4) for piece in pieces})
+    texts = ["".join(draws.choices("aab", k=length)) for length in (9, 2_000, 40_000, 3)] + ["?" * 5_000]
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert PieceModel(serialized).encode(texts).to_pylist() == expected
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel(made_up_model("BPE", {"a": 0}, kind="USER_DEFINED"))

@@ -1,9 +1,11 @@
 """Choosing one path through all the pieces that occur in a text.
 
 The text falls apart wherever no piece spans a position. Edges are sorted by how far into such a stretch
-they end, and all edges of one depth are relaxed in one array operation.
+they end, and all edges of one depth are relaxed in one array operation. A very long stretch has only a few
+edges at each depth, so there they are found window by window and relaxed one at a time.
 """
 
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -11,13 +13,19 @@ import numpy as np
 
 from tillhouse.llm.batches import offsets_of
 
+# Gives the piece and the start of each occurrence in a text. Together they cover all of it.
+Finder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+WINDOW_SYMBOLS = 1 << 15
+
 
 class Lattice:
-    """Occurrences of `pieces` at `starts`, where `lengths` has each piece's length. They cover all of the text."""
+    """The occurrences of pieces in a text of short stretches, where `lengths` has each piece's length."""
 
-    def __init__(self, text_length: int, pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        ends, positions = starts + lengths[pieces], np.arange(text_length + 1, dtype=np.int32)
-        reach = np.zeros(text_length + 1, np.int32)
+    def __init__(self, text: np.ndarray, find: Finder, lengths: np.ndarray):
+        pieces, starts = find(text)
+        ends, positions = starts + lengths[pieces], np.arange(len(text) + 1, dtype=np.int32)
+        reach = np.zeros(len(text) + 1, np.int32)
         np.maximum.at(reach[1:], starts, ends)
         self._is_cut = np.maximum.accumulate(reach) <= positions
         depths = ends - np.maximum.accumulate(positions * self._is_cut)[starts]
@@ -57,3 +65,45 @@ class Lattice:
             ends = ends - self._lengths[last[ends]]
             ends = ends[~self._is_cut[ends]]
         return last[on_path]
+
+
+class WindowedLattice:
+    """The same paths through a text of long stretches. Only the edges that end in one window exist at a time."""
+
+    def __init__(self, text: np.ndarray, find: Finder, lengths: np.ndarray):
+        self._text, self._find, self._lengths = text, find, lengths
+
+    def best_path(self, scores: np.ndarray) -> np.ndarray:
+        """The pieces with the highest total score. Of equally good last pieces, the longest wins."""
+        best, last, scores = self._per_position("d", -np.inf), self._per_position("i", 0), scores.tolist()
+        best[0] = 0.0
+        for piece, start, end in self._by_end():
+            if (total := best[start] + scores[piece]) > best[end]:
+                best[end], last[end] = total, piece
+        return self._trace_back(last)
+
+    def allowed_path(self, allows: Callable[[int, int], bool], nothing: int) -> np.ndarray:
+        """The one path on which `allows` holds for all neighbours. It must allow any piece after `nothing`."""
+        last, settled = self._per_position("i", nothing), 0
+        for piece, start, end in self._by_end():
+            if end > settled and allows(last[start], piece):
+                last[end], settled = piece, end
+        return self._trace_back(last)
+
+    def _per_position(self, type_code: str, value: float) -> array:
+        return array(type_code, [value]) * (len(self._text) + 1)
+
+    def _by_end(self) -> Iterator[tuple[int, int, int]]:
+        for first in range(0, len(self._text), WINDOW_SYMBOLS):
+            origin = max(first - self._lengths.max(), 0)
+            pieces, starts = self._find(self._text[origin : first + WINDOW_SYMBOLS])
+            edges = np.stack([pieces, origin + starts, origin + starts + self._lengths[pieces]])
+            edges = edges.compress(edges[2] > first, axis=1)
+            yield from zip(*edges.take(np.lexsort(edges[1:]), axis=1).tolist())
+
+    def _trace_back(self, last: array) -> np.ndarray:
+        path, end, lengths = array("i"), len(self._text), self._lengths.tolist()
+        while end:
+            path.append(last[end])
+            end -= lengths[last[end]]
+        return np.array(path[::-1], np.int32)

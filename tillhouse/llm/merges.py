@@ -7,13 +7,15 @@ To test a pair, both pieces are rebuilt from their characters in the order of me
 if the symbols that face each other would at some moment be merged first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 
 NEVER = np.iinfo(np.int32).max
 CACHE_BITS = 21
+CACHED_SINGLE_PAIRS = 1 << 17
 # 2^64 divided by the golden ratio, as a signed number: a multiplier that spreads keys over a hash table.
 SPREAD = -0x61C8864680B583EB
 
@@ -53,6 +55,25 @@ class PairTest:
             self._cache[slots[missed]] = answers[missed]
         return answers & 1 == 1
 
+    def one_by_one(self) -> Callable[[int, int], bool]:
+        """`allows` for single pairs, without the cost of arrays."""
+        rank_of = dict(zip(self._pairs.tolist(), self._pair_ranks.tolist()))
+        symbol_at, wait_at = self._symbols.item, self._waits.item
+
+        @lru_cache(CACHED_SINGLE_PAIRS)
+        def allows(left_piece: int, right_piece: int) -> bool:
+            left, right = self._right_ends.item(left_piece), self._left_ends.item(right_piece)
+            while True:
+                rank = rank_of.get(symbol_at(left) * self._size + symbol_at(right), NEVER)
+                left_wait, right_wait = wait_at(left), wait_at(right)
+                if rank < left_wait and rank <= right_wait:
+                    return False
+                if left_wait == right_wait == NEVER:
+                    return True
+                left, right = left + (left_wait <= right_wait), right + (left_wait > right_wait)
+
+        return allows
+
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         survives, pending = np.ones(len(left), bool), np.arange(len(left))
         left, right = self._right_ends[left], self._left_ends[right]

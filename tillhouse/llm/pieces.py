@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from tillhouse.llm.batches import offsets_of, sliced_udf, slices
 from tillhouse.llm.columns import with_fields
-from tillhouse.llm.lattice import Lattice
+from tillhouse.llm.lattice import Lattice, WindowedLattice
 from tillhouse.llm.merges import PairTest
 from tillhouse.llm.suffix_array import Patterns
 
@@ -35,6 +37,8 @@ SEPARATOR, UNKNOWN = 1, 2
 PAIR_SLOTS = 1 << 20
 # How much UTF-32 one suffix array covers, which bounds the lattice however long a text is.
 INDEXED_BYTES = 2 << 20
+# Longer words, such as a run of one character, get the same ids from a lattice that is built in windows.
+LONG_WORD_BYTES = 4 << 10
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
@@ -115,8 +119,7 @@ class PieceModel:
 
         buffers = [None, pa.py_buffer(word_starts * points.itemsize), pa.py_buffer(points)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers).dictionary_encode()
-        encoded = [self._encode_words(some) for some in slices(words.dictionary, INDEXED_BYTES)]
-        per_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        per_word = self._encode_words(words.dictionary).take(words.indices)
         offsets = per_word.offsets.take(np.searchsorted(word_starts, text_starts))
         is_null = pa.array([text is None for text in texts], pa.bool_())
         return pa.ListArray.from_arrays(offsets, per_word.values, mask=is_null)
@@ -153,23 +156,36 @@ class PieceModel:
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each of some words in UTF-32."""
+        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+        encoded = [
+            self._encode_together(some, path_through)
+            for chosen, path_through in ((~is_long, self._path_through_short), (is_long, self._path_through_long))
+            for some in slices(words.filter(chosen), INDEXED_BYTES)
+        ]
+        places = np.where(is_long, (~is_long).sum() + is_long.cumsum(), (~is_long).cumsum()) - 1
+        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(places)
+
+    def _encode_together(self, words: pa.Array, path_through: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
         _, offsets, data = words.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset) // 4
         points, word_ends = np.frombuffer(data, np.int32, bounds[-1])[bounds[0] :], bounds[1:] - bounds[0]
         symbols = self._symbols.take(points, mode="clip")
-        text = np.insert(symbols, word_ends, SEPARATOR)
-
-        patterns, starts = self._patterns.occurrences(text)
-        lattice = Lattice(len(text), self._pattern_ids[patterns], starts, self._lengths)
-        if self._pair_test:
-            path = lattice.allowed_path(self._pair_test.allows, self._separator)
-        else:
-            path = lattice.best_path(self._scores)
-        path = self._spell_unknown(path, points[symbols == UNKNOWN])
-
+        path = self._spell_unknown(path_through(np.insert(symbols, word_ends, SEPARATOR)), points[symbols == UNKNOWN])
         ends = np.flatnonzero(path == self._separator) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), path[path != self._separator])
 
+    def _path_through_short(self, text: np.ndarray) -> np.ndarray:
+        lattice, test = Lattice(text, self._occurrences, self._lengths), self._pair_test
+        return lattice.allowed_path(test.allows, self._separator) if test else lattice.best_path(self._scores)
+
+    def _path_through_long(self, text: np.ndarray) -> np.ndarray:
+        lattice, test = WindowedLattice(text, self._occurrences, self._lengths), self._pair_test
+        return lattice.allowed_path(test.one_by_one(), self._separator) if test else lattice.best_path(self._scores)
+
+    def _occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        patterns, starts = self._patterns.occurrences(text)
+        return self._pattern_ids[patterns], starts
+
     def _spell_unknown(self, path: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Write unknown characters as bytes, or without byte pieces each run of them as one unknown piece."""
         is_unknown = path == self._unknown
