@@ -7,6 +7,8 @@ leaves are about equally full. Node n has the children 2n and 2n + 1. Leaves are
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,18 +56,26 @@ class Forest:
     def nearest_leaves(self, query: np.ndarray, count: int) -> list[int]:
         """The most promising leaves of all trees.
 
-        One queue holds the branches not taken in any tree, by the squared distances to the cuts that
-        separate them from the query. So the search spends its leaves where the query was closest to a cut.
+        One queue holds the branches not taken in any tree, by how unlikely a neighbour is to lie in their best
+        leaf. The log-odds against its crossing a cut are about the query's distance from that cut, in standard
+        deviations of a projection. So the search prefers near cuts, and trees that place the query surely.
         """
-        projections, cut_at = (self.directions @ query).tolist(), self.cuts.item
-        queue = [(0.0, tree, 1) for tree in range(len(self.cuts))]
-        leaves = []
-        while queue and len(leaves) < count:
-            cost, tree, node = heapq.heappop(queue)
+        projections, cut_at, scale = (self.directions @ query).tolist(), self.cuts.item, math.sqrt(self.dimensions)
+
+        def descent(tree: int, node: int) -> Iterator[tuple[int, float]]:
             for projection in projections[tree][node.bit_length() - 1 :]:
                 margin = projection - cut_at(tree, node)
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+                yield node, scale * abs(margin)
+
+        def cost_of_own_leaf(tree: int) -> float:
+            return sum(math.log1p(math.exp(-log_odds)) for _, log_odds in descent(tree, 1))
+
+        queue, leaves = sorted((cost_of_own_leaf(tree), tree, 1) for tree in range(len(self.cuts))), []
+        while queue and len(leaves) < count:
+            cost, tree, node = heapq.heappop(queue)
+            for node, log_odds in descent(tree, node):
+                heapq.heappush(queue, (cost + log_odds, tree, node ^ 1))
             leaves.append(node + (tree - 1) * self.leaves_per_tree)
         return leaves
 
