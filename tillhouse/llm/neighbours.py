@@ -15,19 +15,18 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
-from tillhouse.llm.batches import concatenated_ranges, sliced_udf
+from tillhouse.llm.batches import sliced_udf
 from tillhouse.llm.forest import Forest
+from tillhouse.llm.reranking import rerank, unit_vectors
 from tillhouse.operators.latest import top_rows
 from tillhouse.scratch import materialize
 
 # The fewest sampled vectors that a leaf is fitted on.
 LEAF_SAMPLE = 8
-MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -88,12 +87,12 @@ def build_index(
     count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     ticket = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
     drawn = usable.where(ticket * count <= sample_size).orderBy(ticket).limit(sample_size).toArrow()
-    sample = np.unique(_unit(drawn["vector"], dimensions), axis=0)
+    sample = np.unique(unit_vectors(drawn["vector"], dimensions), axis=0)
     depth = min(max(count - 1, 0) // leaf_size, len(sample) // (2 * LEAF_SAMPLE)).bit_length()
     forest = Forest.fit(sample, trees, depth, np.random.default_rng(seed))
 
     def leaves_of(batch: pa.Array) -> pa.Array:
-        leaves = forest.leaves_of(_unit(batch, dimensions)).astype(np.int32).ravel()
+        leaves = forest.leaves_of(unit_vectors(batch, dimensions)).astype(np.int32).ravel()
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * trees, leaves)
 
     rows = materialize(usable.distinct().withColumn("leaves", sliced_udf(leaves_of, "array<int>")("vector")), "index")
@@ -115,8 +114,8 @@ def nearest_neighbours(
     them. An empty index or no queries give no row.
     """
 
-    def rerank(members: pa.Table, asking: pa.Table) -> pa.Table:
-        return _rerank(members, asking, search) if len(members) and len(asking) else MATCHES.empty_table()
+    def best_of_block(members: pa.Table, asking: pa.Table) -> pa.Table:
+        return rerank(members, asking, search.neighbours, search.skip_own_id)
 
     leaves_per_cell = max(1, index.forest.leaves_per_tree * search.block_size // max(2 * index.size, search.block_size))
     # Of equal vectors only the smallest ids can ever be returned, so a crowd of copies costs no more than a few.
@@ -133,7 +132,7 @@ def nearest_neighbours(
     grid = F.broadcast(materialize(cells, "cells"))
     held = _in_blocks(members, grid, F.pmod(F.xxhash64("id"), "member_blocks"), _each_of("query_blocks"))
     asked = _in_blocks(asking, grid, _each_of("member_blocks"), F.pmod(F.xxhash64("id"), "query_blocks"))
-    matches = held.cogroup(asked).applyInArrow(rerank, "query_id long, vec_id long, score double")
+    matches = held.cogroup(asked).applyInArrow(best_of_block, "query_id long, vec_id long, score double")
     distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_rows(distinct, ["query_id"], [F.desc("score"), F.col("vec_id")], search.neighbours)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -155,8 +154,8 @@ def _routed(queries: DataFrame, forest: Forest, effort: float, leaves_per_cell:
         return [{"cell": cell, "leaves": list(leaves)} for cell, leaves in cells]
 
     def route(batch: pa.Array) -> pa.Array:
-        visit = pa.struct({"cell": pa.int32(), "leaves": pa.list_(pa.int32())})
-        return pa.concat_arrays([pa.array([visits(one)], pa.list_(visit)) for one in _unit(batch, forest.dimensions)])
+        kind = pa.list_(pa.struct({"cell": pa.int32(), "leaves": pa.list_(pa.int32())}))
+        return pa.concat_arrays([pa.array([visits(one)], kind) for one in unit_vectors(batch, forest.dimensions)])
 
     routes = sliced_udf(route, "array<struct<cell int, leaves array<int>>>")("vector")
     return materialize(queries.withColumn("visits", routes), "routes").select("id", "vector", F.inline("visits"))
@@ -170,52 +169,3 @@ def _in_blocks(rows: DataFrame, grid: DataFrame, member_block: Column, query_blo
 
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
-def _rerank(members: pa.Table, asking: pa.Table, search: Search) -> pa.Table:
-    members = members.sort_by("leaf")
-    ids, leaves, points = members["id"].to_numpy(), members["leaf"].to_numpy(), _matrix(members["vector"])
-    queries, norms = _matrix(asking["vector"], points.shape[1]), _norms(points)
-    # Several of the best rows may have one id.
-    enough = search.neighbours + len(ids) - len(np.unique(ids))
-
-    query_ids, vec_ids, cosines = [], [], []
-    for query_id, wanted, query, norm in zip(asking["id"].to_pylist(), asking["leaves"], queries, _norms(queries)):
-        starts, ends = (np.searchsorted(leaves, wanted.values.to_numpy(), side) for side in ("left", "right"))
-        found = concatenated_ranges(starts, ends - starts)
-        if search.skip_own_id:
-            found = found[ids[found] != query_id]
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", points[found], query[: points.shape[1]]) / (norms[found] * norm)
-        best = {}
-        for place in _best_first(scores, ids[found], enough):
-            best.setdefault(ids.item(found[place]), scores.item(place))
-            if len(best) == search.neighbours:
-                break
-        query_ids += [query_id] * len(best)
-        vec_ids += best.keys()
-        cosines += best.values()
-    return pa.table([query_ids, vec_ids, cosines], schema=MATCHES)
-
-
-def _best_first(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
-    """The places of the `count` highest scores and of any that tie with them, smaller ids first."""
-    places = np.flatnonzero(scores >= np.sort(scores)[-count:][:1])
-    return places[np.lexsort((ids[places], -scores[places]))]
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
-    """Vectors as rows of doubles, each scaled by a power of two: that changes no cosine and avoids overflows."""
-    lengths = np.asarray(pc.list_value_length(vectors))
-    points = np.zeros((len(vectors), lengths.max(initial=least_width)))
-    points[np.arange(points.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(vectors))
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1))[1][:, None])
-
-
-def _norms(points: np.ndarray) -> np.ndarray:
-    return np.sqrt((points * points).sum(axis=1))
-
-
-def _unit(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    points = _matrix(vectors, dimensions)
-    return points[:, :dimensions] / _norms(points)[:, None]
