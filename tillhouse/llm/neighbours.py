@@ -19,14 +19,19 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
+from tillhouse.frames import union_all
 from tillhouse.llm.batches import sliced_udf
 from tillhouse.llm.forest import Forest
+from tillhouse.llm.packed import shuffles_released
 from tillhouse.llm.reranking import rerank, unit_vectors
-from tillhouse.operators.latest import top_rows
-from tillhouse.scratch import materialize
+from tillhouse.operators.latest import repeated_keys, top_rows
+from tillhouse.operators.skew import lookup
+from tillhouse.scratch import materialize, temporary
 
 # The fewest sampled vectors that a leaf is fitted on.
 LEAF_SAMPLE = 8
+# Every tree shuffles a copy of the vectors. The cells are searched in so many turns, each of which frees its share.
+WAVES = 3
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ def build_index(
     Leaves hold about `leaf_size` vectors, or more where the sample is too small to cut them that finely.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold null or
-    non-finite numbers. Where lengths differ, the missing numbers count as 0. A repeated row is indexed once.
+    non-finite numbers. Where lengths differ, the missing numbers count as 0. Repeated rows are all indexed.
     Other columns are ignored whatever their names.
     """
     usable = _usable(vectors, id_column, vector_column)
@@ -95,8 +100,8 @@ def build_index(
         leaves = forest.leaves_of(unit_vectors(batch, dimensions)).astype(np.int32).ravel()
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * trees, leaves)
 
-    rows = materialize(usable.distinct().withColumn("leaves", sliced_udf(leaves_of, "array<int>")("vector")), "index")
-    return Index(forest, rows, rows.count())
+    rows = usable.withColumn("leaves", sliced_udf(leaves_of, "array<int>")("vector"))
+    return Index(forest, materialize(rows, "index"), count)
 
 
 def nearest_neighbours(
@@ -118,21 +123,25 @@ def nearest_neighbours(
         return rerank(members, asking, search.neighbours, search.skip_own_id)
 
     leaves_per_cell = max(1, index.forest.leaves_per_tree * search.block_size // max(2 * index.size, search.block_size))
-    # Of equal vectors only the smallest ids can ever be returned, so a crowd of copies costs no more than a few.
-    eligible = materialize(top_rows(index.rows, ["vector"], [F.col("id")], search.neighbours + 1), "eligible-vectors")
-    members = eligible.select("id", "vector", F.explode("leaves").alias("leaf"))
+    members = _eligible(index.rows, search.neighbours).select("id", "vector", F.explode("leaves").alias("leaf"))
     members = members.withColumn("cell", F.expr(f"int(leaf DIV {leaves_per_cell})"))
     asking = _routed(_usable(queries, id_column, vector_column), index.forest, search.effort, leaves_per_cell)
 
     def block_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / search.block_size).alias(name))
 
-    cells = block_counts(members, "member_blocks").join(block_counts(asking, "query_blocks"), "cell")
-    # There are no more cells than leaves, whose number the sample bounds.
-    grid = F.broadcast(materialize(cells, "cells"))
-    held = _in_blocks(members, grid, F.pmod(F.xxhash64("id"), "member_blocks"), _each_of("query_blocks"))
-    asked = _in_blocks(asking, grid, _each_of("member_blocks"), F.pmod(F.xxhash64("id"), "query_blocks"))
-    matches = held.cogroup(asked).applyInArrow(best_of_block, "query_id long, vec_id long, score double")
+    def matches_in(some_cells: DataFrame) -> DataFrame:
+        # There are no more cells than leaves, whose number the sample bounds.
+        grid, ticket = F.broadcast(some_cells), F.xxhash64("id", "vector")
+        held = _in_blocks(members, grid, F.pmod(ticket, "member_blocks"), _each_of("query_blocks"))
+        asked = _in_blocks(asking, grid, _each_of("member_blocks"), F.pmod(ticket, "query_blocks"))
+        found = held.cogroup(asked).applyInArrow(best_of_block, "query_id long, vec_id long, score double")
+        return materialize(found, "matches")
+
+    sizes = block_counts(members, "member_blocks").join(block_counts(asking, "query_blocks"), "cell")
+    cells = materialize(sizes, "cells")
+    with shuffles_released(queries.sparkSession):
+        matches = union_all([matches_in(cells.where(F.col("cell") % WAVES == wave)) for wave in range(WAVES)])
     distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_rows(distinct, ["query_id"], [F.desc("score"), F.col("vec_id")], search.neighbours)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -145,6 +154,18 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return named.where(F.col("id").isNotNull() & is_finite & has_direction)
 
 
+def _eligible(rows: DataFrame, neighbours: int) -> DataFrame:
+    """Of equal vectors only the smallest ids can ever be returned, so a crowd of copies costs no more than a few.
+
+    Hashes tell which vectors may have a copy, and only those are shuffled to be compared.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64("vector"))
+    with temporary(repeated_keys(hashed, "digest"), "repeated-vectors") as repeated:
+        single, copied = (lookup(hashed, repeated, "digest", how).drop("digest") for how in ("left_anti", "left_semi"))
+        first_copies = top_rows(copied.distinct(), ["vector"], [F.col("id")], neighbours + 1).drop("rank")
+        return materialize(union_all([single, first_copies]), "eligible-vectors")
+
+
 def _routed(queries: DataFrame, forest: Forest, effort: float, leaves_per_cell: int) -> DataFrame:
     """A row for each query and `cell` that it visits, with its `leaves` there."""
     wanted = math.ceil(effort * forest.leaves_per_tree ** (2 / 3))
