@@ -47,6 +47,12 @@ def test_only_tracked_changes_and_deletions_end_a_version(snapshot):
     assert versions(snapshot(SECOND, AUGUST)) == AFTER_BOTH
 
 
+def test_a_value_that_moves_to_another_column_is_a_change(snapshot):
+    release = snapshot([*FIRST[:3], {"id": 4, "district": "D"}], AUGUST)
+    history = bag(release.read().where("id = 4"), "city", "district", "snapshot_valid_to")
+    assert history == Counter([("D", None, AUGUST), (None, "D", None)])
+
+
 def test_a_returning_record_opens_a_version_and_closed_ones_are_not_rewritten(snapshot):
     second = snapshot(SECOND, AUGUST)
     third = snapshot([*SECOND, FIRST[3]], SEPTEMBER)
@@ -76,3 +82,4 @@ def test_a_repeated_or_null_id_is_refused(snapshot, warehouse, surplus):
     with pytest.raises(BrokenKey):
         snapshot([*SECOND, surplus], AUGUST)
     assert warehouse.release("customers_snapshot") == before
+    assert rows_in_files(before.path) == len(FIRST)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.time import as_utc
 from tillhouse.operators.history import VALID_FROM, VALID_TO, advance_versions, changed_keys, first_versions
-from tillhouse.operators.latest import require_unique
+from tillhouse.operators.latest import BrokenKey, require_unique
 from tillhouse.operators.merge import merge
 from tillhouse.scratch import temporary
 from tillhouse.sources import is_live
@@ -98,10 +98,11 @@ def take_snapshot(
     is_open = F.col(PERIOD).isNull()
     open_versions = base.read(is_open)
     with temporary(changed_keys(open_versions, records, key, tracked, close_missing), "changed-records") as changed:
-        if changed.isEmpty():
+        worst = changed.orderBy(F.desc("is_broken")).first()
+        if worst is None:
             return table.annotate(base, notes)
+        if worst.is_broken:
+            raise BrokenKey(f"{key} must identify each row, but {worst[key]!r} doesn't.")
         sides = [rows.join(changed, rows[key].eqNullSafe(changed[key]), "semi") for rows in (open_versions, records)]
         staged = table.stage(base, advance_versions(*sides, key, tracked, run_at, close_missing))
-    # A key that is null or repeated always counts as changed, so it is enough to check these.
-    require_unique(staged.read(is_open), key)
     return merge(table, base, staged, key, only_where=is_open, notes=notes)

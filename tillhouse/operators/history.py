@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import union_all
 from tillhouse.functions.time import instant
-from tillhouse.operators.diff import count_copies
 from tillhouse.operators.ordered import OrderedGroups
 
 VALID_FROM = "snapshot_valid_from"
@@ -22,10 +22,22 @@ def first_versions(records: DataFrame, run_at: datetime) -> DataFrame:
 def changed_keys(
     open_versions: DataFrame, records: DataFrame, key: str, tracked: Sequence[str], close_missing: bool = True
 ) -> DataFrame:
-    """The keys for which a run that sees `records` would open or close a version. A key may be listed twice."""
-    copies = count_copies(open_versions.select(key, *tracked), records.select(key, *tracked))
-    old, new = F.col("old_copies"), F.col("new_copies")
-    return copies.where(new != old if close_missing else new > old).select(key)
+    """The keys for which a run that sees `records` would open or close a version, and those that it must refuse.
+
+    A key `is_broken` if it is null or has several records. Only keys and 64-bit digests of the tracked columns
+    are shuffled.
+    """
+    sides = [rows.select(key, *tracked) for rows in (open_versions, records)]
+    both = union_all([rows.withColumn("_is_record", F.lit(bool(side))) for side, rows in enumerate(sides)])
+    # The hash skips nulls, so without the flags a value that moves to the next column would go unnoticed.
+    digest, is_record = F.xxhash64(*tracked, *map(F.isnull, tracked)), F.col("_is_record")
+    compared = both.groupBy(key).agg(
+        F.max(F.when(~is_record, digest)).alias("_before"),
+        F.max(F.when(is_record, digest)).alias("_after"),
+        ((F.count_if(is_record) > 1) | F.isnull(key)).alias("is_broken"),
+    )
+    differs = ~F.col("_before").eqNullSafe(F.col("_after")) & (F.isnotnull("_after") | close_missing)
+    return compared.where(differs | F.col("is_broken")).select(key, "is_broken")
 
 
 def advance_versions(
