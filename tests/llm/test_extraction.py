@@ -38,6 +38,13 @@ LAYOUTS = {
     "furniture inside": f"""<article>{STORY.replace("<h2>", f"<div class=ad-slot>{REMARK}</div><h2>")}
         <div class=share>{MENU}</div><div class=comments><p>{REMARK}</p><p>{REMARK}</p></div></article>""",
     "misleading names": f"<div class=sidebar-left><article class='post has-comments tag-ads'>{STORY}</article></div>",
+    "names run together": f"""<div id=topnav>{MENU}</div><div id=maincontent>{STORY}<div class=adbox>{REMARK}</div>
+        </div><div id=rightsidebar>{REMARK}</div><ol class=commentlist>{f"<li>Ann<p>{REMARK} {REMARK}" * 12}</ol>""",
+    "other attributes": f"""<main>{STORY}<div data-ad-slot=12><p>{REMARK}</div><div data-testid=signup><p>{REMARK}</div>
+        <section aria-label="Reader comments"><p>{REMARK}<p>{REMARK}</section></main>""",
+    "captions": f"""<main>{STORY}<div><span>Advertisement</span><p>{REMARK}</div>
+        <section><h2>2 comments</h2><p>{REMARK}<p>{REMARK}</section></main>""",
+    "a long thread": f"<nav>{MENU}</nav><article>{STORY}</article><div class=comments>{f'<p>{REMARK}' * 60}</div>",
     "nothing else": STORY,
 }
 
@@ -81,6 +88,25 @@ def test_the_article_is_found_in_layouts_written_by_hand(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [STORY_TEXT]
 
 
+def test_furniture_goes_however_much_longer_than_the_article_it_is(model):
+    boxes = ["aside", "footer", "form", "div class=ad", "div class=cookie", "div class=sidebar", "div id=comments"]
+    stories = {STORY: STORY_TEXT, f"<p>{FIRST}</p>": FIRST, "<h1>Late</h1><p>No news.</p>": "Late\n\nNo news."}
+    expected = {}
+    for box, paragraphs, story in product(boxes, (1, 4, 30), stories):
+        furniture = f"<{box}>{f'<p>{REMARK}</p>' * paragraphs}</{box.split()[0]}>"
+        for layout in ("<article>{0}{1}</article>", "<main>{0}</main>{1}", "{1}<div class=content>{0}</div>"):
+            expected[f"<nav>{MENU}</nav>" + layout.format(story, furniture)] = stories[story]
+    assert main_texts(list(expected), model) == list(expected.values())
+
+
+def test_an_article_may_speak_of_what_furniture_is_called(model):
+    page = f"""<nav>{MENU}</nav><article><h1>Comments</h1><p>{FIRST}<section id=side-effects><h2>Side effects</h2>
+        <p>{SECOND}</section><h2 id=Related_work>2. Related work</h2><table><tr><th>Comments<td>{REMARK}</table>
+        <div id=newsletter><h3>Newsletter</h3><p>{FIRST}</div></article>"""
+    blocks = ["Comments", FIRST, "Side effects", SECOND, "2. Related work", "Comments", REMARK]
+    assert main_texts([page], model) == ["\n\n".join(blocks)]
+
+
 def test_accuracy_on_held_out_layouts(model):
     pages, texts = zip(*composed_pages(300, seed=99))
     found, wanted = (

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tillhouse.llm.cues import CONTENT_CUES, Attributes, caption_cue, element_cues, is_anchor_of
+
 # Groups of HTML elements.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
@@ -18,6 +20,7 @@ BLOCK_TAGS = PROSE_TAGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup legend li main menu nav ol search section summary table tbody td tfoot th thead tr ul".split()
 )
+NO_CAPTIONS = frozenset("dd dt h1 li pre td th".split())
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -29,27 +32,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Words in tag names and attributes that hint at what an element is for.
-CUE_WORDS = {
-    "article": "article articlebody main",
-    "content": "body content entry post prose story text",
-    "header": "brand header logo masthead topbar",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip toolbar",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner promo sponsor sponsored",
-    "form": "form login newsletter search signup subscribe",
-    "comment": "comment comments discussion disqus feedback replies reply respond responses",
-    "social": "follow share sharing social tags",
-}
-CUES = {name: 1 << bit for bit, name in enumerate(CUE_WORDS)}
-CONTENT_CUES = CUES["article"] | CUES["content"]
-CUE_OF_WORD = {word: CUES[name] for name, words in CUE_WORDS.items() for word in words.split()}
-NAMING_ATTRIBUTES = frozenset({"class", "id", "itemprop", "role"})
-# Names such as `has-sidebar` or `tag-cookies` tell something about an element, but not what it is.
-QUALIFYING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight significant digits are already beyond Unicode, and Python refuses to read a number of thousands.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -74,12 +56,17 @@ def parse(html: str) -> list[Node]:
     # Browsers read a marked section as a comment; the standard parser raises on those it doesn't know.
     reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_["))
     reader.close()
-    return reader.nodes
 
-
-def furniture_cues(cues: int, inherited: int) -> int:
-    """The cues that speak against content. A header within the content is the article's own."""
-    return cues & ~(CONTENT_CUES | (CUES["header"] if (cues | inherited) & CONTENT_CUES else 0))
+    nodes = reader.nodes
+    for number, element_id, other_cues in reader.named_by_id:
+        if is_anchor_of(element_id, _heading_of(nodes, number)):
+            nodes[number].cues = other_cues
+    for number, node in enumerate(nodes):
+        opens_element = node.text and 0 < node.parent == number - 1
+        if opens_element and not node.link_chars and node.tag not in NO_CAPTIONS and (cue := caption_cue(node.text)):
+            captioned = _captioned_by(nodes, number)
+            captioned.cues = captioned.cues or cue
+    return nodes
 
 
 class _OpenElement(NamedTuple):
@@ -93,14 +80,16 @@ class _TreeReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node(0, "body")]
+        # The number, the id and the cues without it, of each node that has both cues and an id.
+        self.named_by_id = []
         self._open = [_OpenElement("", 0, False, False)]
         self._open_tags = Counter()
         self._run, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if tag in ("html", "head", "body"):
             return
-        cues, is_unseen = _read_attributes(tag, attrs)
+        cues, is_unseen = element_cues(tag, attrs), tag in UNSEEN_TAGS or _is_hidden(attrs)
         if tag in BLOCK_TAGS:
             self._end_implied(tag)
         elif tag == "a" and self._open[-1].tag == "a":
@@ -112,6 +101,9 @@ class _TreeReader(HTMLParser):
 
         if (tag in BLOCK_TAGS or stands_apart) and not is_unseen:
             self._end_run()
+            if cues and (element_id := dict(attrs).get("id")):
+                other_cues = element_cues(tag, [(name, value) for name, value in attrs if name != "id"])
+                self.named_by_id.append((len(self.nodes), element_id, other_cues))
             self.nodes.append(Node(outer.node, tag, cues))
             self._push(_OpenElement(tag, len(self.nodes) - 1, outer.in_link or tag == "a", False))
             return
@@ -168,12 +160,23 @@ class _TreeReader(HTMLParser):
         self._run, self._link_chars = [], 0
 
 
-def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """An element's cues, and whether a reader never sees its text."""
-    words, is_unseen = tag.split("-"), tag in UNSEEN_TAGS
-    for name, value in attrs:
-        if name in NAMING_ATTRIBUTES:
-            words += map(str.lower, NAME_WORD.findall(QUALIFYING_NAME.sub("", value or "")))
-        elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
-            is_unseen = True
-    return sum({CUE_OF_WORD.get(word, 0) for word in words}), is_unseen
+def _is_hidden(attributes: Attributes) -> bool:
+    return any(name == "hidden" or name == "style" and HIDING_STYLE.search(value or "") for name, value in attributes)
+
+
+def _heading_of(nodes: list[Node], element: int) -> str:
+    """The text of the heading that an element is or opens with; empty if there is none."""
+    for parent, node in enumerate(nodes[element + 1 : element + 3], element):
+        if node.parent != parent:
+            break
+        if node.text and node.tag in HEADINGS:
+            return node.text
+    return ""
+
+
+def _captioned_by(nodes: list[Node], run: int) -> Node:
+    """The element that opens with a run of text. If the run is all of it, the unnamed element that this opens."""
+    label = nodes[run].parent
+    is_alone = run + 1 == len(nodes) or nodes[run + 1].parent < label
+    around = nodes[label].parent
+    return nodes[around if is_alone and 0 < around == label - 1 and not nodes[around].cues else label]

@@ -1,11 +1,12 @@
-"""Describing each node of a batch of pages by numbers that don't depend on the language of its text."""
+"""Describing each node of a batch of pages by numbers. Only the cues depend on a language."""
 
 from collections.abc import Sequence
 
 import numpy as np
 
 from tillhouse.llm.batches import offsets_of
-from tillhouse.llm.dom import CONTENT_CUES, CUES, Node, furniture_cues
+from tillhouse.llm.cues import CONTENT_CUES, CUES, furniture_cues
+from tillhouse.llm.dom import Node
 
 # Tags that are alike. All others are plain containers.
 TAG_KINDS = ("p", "h1", "h2 h3 h4 h5 h6", "dl ol ul", "dd dt li", "table tbody thead tr", "td th", "blockquote pre")
@@ -51,7 +52,7 @@ class NodeTable:
             link_density[self.parent[around]],
             *[statistic[element] for statistic in self._sibling_statistics(chars, link_density, kinds)],
             *self._places(chars, kinds, around),
-            *self._cues(prose_share),
+            *self._cues(prose_share, kinds),
         ]
         return np.array(columns, np.float32)
 
@@ -105,8 +106,8 @@ class NodeTable:
             has_heading[self.root],
         ]
 
-    def _cues(self, prose_share: np.ndarray) -> list[np.ndarray]:
-        """Depth and attribute tokens. A cue on an element that holds most of the page tells little, so sizes follow."""
+    def _cues(self, prose_share: np.ndarray, kinds: np.ndarray) -> list[np.ndarray]:
+        """Depth and attribute tokens. A cue on a wrapper of the whole page tells little, so what it holds follows."""
         inherited = []
         for number, (node, parent) in enumerate(zip(self.nodes, self.parent.tolist())):
             depth, cues, content, furniture = inherited[parent] if parent < number else (0, 0, -1, -1)
@@ -117,8 +118,17 @@ class NodeTable:
         depth, cues, content, furniture = np.array(inherited).T
         own, shares = self._each("cues"), np.append(prose_share, 2.0)
         holds_article = self.subtree_sums(own & CUES["article"]) > 0
+        signs = self.subtree_sums((own & CONTENT_CUES > 0) | (kinds == KIND_OF_TAG["h1"]))
+        in_mere_furniture = (furniture >= 0) & (signs[furniture] == 0)
+        # Without the furniture, a short article is still most of its page.
+        other_prose = self.subtree_sums((self.own_chars - self._each("link_chars")) * ~in_mere_furniture)
+        share_of_rest = _ratio(other_prose, other_prose[self.root])
         return [
             depth,
+            share_of_rest,
+            np.append(share_of_rest, -1.0)[content] * ~in_mere_furniture,
+            in_mere_furniture,
+            in_mere_furniture & (signs[self.root] > 0),
             *[cues & cue > 0 for cue in CUES.values()],
             np.sign(content - furniture),
             shares[content],

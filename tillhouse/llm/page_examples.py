@@ -7,7 +7,8 @@ layouts with telling class names or with none, misleading wrappers, and furnitur
 import random
 from collections.abc import Callable, Iterator
 
-from tillhouse.llm.dom import CUE_WORDS, furniture_cues, parse
+from tillhouse.llm.cues import CUE_WORDS, furniture_cues
+from tillhouse.llm.dom import parse
 
 BLOCK_BREAK = "\n\n"
 LANDMARK_TAGS = {"article": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
@@ -60,6 +61,7 @@ class _Composer:
         if self._chance(0.1):
             columns = ["<table><tr>", *[f"<td>{cell}" for cell in columns], "</table>"]
         below = self._some_of(self._form, self._notice, chance=0.2) + self._some_of(self._footer, chance=0.8)
+        above, below = (part + self._some_of(self._wordy_furniture, chance=0.12) for part in (above, below))
         if self._chance(0.08):
             above, columns, below = "", [article], ""
         return self._wrapped(above + self._wrapped("".join(columns)) + below)
@@ -75,7 +77,8 @@ class _Composer:
         body = self._box("content", "".join(parts)) if self._chance(0.3) else "".join(parts)
         if self._markup == "anonymous":
             return self._box("article", title + body) if self._chance(0.8) else title + body
-        trailing = self._some_of(self._social, self._footer, self._sidebar, self._comments, chance=0.08)
+        furniture = (self._social, self._footer, self._sidebar, self._comments, self._wordy_furniture)
+        trailing = self._some_of(*furniture, chance=0.08)
         return self._box("article", title + body + trailing) if self._chance(0.93) else title + body + trailing
 
     def _insert(self) -> str:
@@ -131,16 +134,32 @@ class _Composer:
         return self._box("sidebar", self._several(widget, 2))
 
     def _comments(self) -> str:
+        """A thread, which may be far longer than the article. Where it is bare paragraphs, only its name tells."""
+
+        def author() -> str:
+            return f"<div>{self._link(2)} {self._phrase(1, 3)}</div>" if self._chance(0.6) else f"{self._phrase(1, 2)} "
+
         def comment() -> str:
             text = self._box("content", self._remark(80)) if self._chance(0.3) else self._remark(80)
-            whole = self._some_of(lambda: f"<div>{self._link(2)} {self._phrase(1, 3)}</div>", chance=0.8) + text
-            return self._box(self._draws.choice(["comment", "comment", "article"]), whole)
+            whole = self._some_of(author, chance=0.8) + text
+            return f"<li>{whole}</li>" if style == "list" else self._box(style, whole)
 
-        return self._box("comment", self._some_of(lambda: f"<h3>{self._phrase(1, 2)}</h3>") + self._several(comment, 5))
+        style, most = self._draws.choice(["comment", "article", "list", "bare"]), self._draws.choice([5, 5, 20])
+        heading = self._some_of(lambda: f"<h3>{self._phrase(1, 2)}</h3>")
+        if style == "bare":
+            return self._named("comment", heading + self._several(lambda: f"<p>{self._sentences(2, 80)}</p>", most))
+        return self._box("comment", heading + self._several(comment, most))
 
     def _footer(self) -> str:
         return self._box("footer", self._some_of(lambda: self._links(2)) + self._remark(30))
 
+    def _wordy_furniture(self) -> str:
+        """Paragraphs, such as terms of use, that read like an article and may outweigh it. Only their name tells."""
+        purpose = self._draws.choice(["advert", "footer", "form", "notice", "sidebar"])
+        longest, most = self._draws.choice([25, 80]), self._draws.choice([4, 20])
+        prose = self._several(lambda: f"<p>{self._sentences(2, longest)}</p>", most)
+        return f"<form>{prose}<input></form>" if purpose == "form" else self._named(purpose, prose)
+
     def _box(self, purpose: str, inner: str) -> str:
         """An element that shows its purpose as far as this page's markup does."""
         if self._markup == "landmarks" and purpose in LANDMARK_TAGS and self._chance(0.9):
@@ -148,8 +167,10 @@ class _Composer:
         unnamed_share = 0.25 if purpose in ("article", "content") else 0 if self._is_in_article else 0.15
         if self._markup == "anonymous" or self._chance(unnamed_share):
             return f"<div>{inner}</div>"
-        names = CUE_WORDS["content" if purpose == "article" and self._chance(0.6) else purpose].split()
-        return f'<div class="{self._draws.choice(names)}">{inner}</div>'
+        return self._named("content" if purpose == "article" and self._chance(0.6) else purpose, inner)
+
+    def _named(self, purpose: str, inner: str) -> str:
+        return f'<div class="{self._draws.choice(CUE_WORDS[purpose].split())}">{inner}</div>'
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.3):
