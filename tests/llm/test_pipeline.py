@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, prose, save_documents, with_clashing_columns
 from tests.support.rows import bag, rows_of
+from tests.support.work import joins_during
 from tillhouse.files import Folder
 from tillhouse.llm.pieces import PieceModel, decode_pieces
 from tillhouse.scratch import materialize, shared_folder
@@ -47,3 +48,12 @@ def test_the_sample_comes_out_as_token_ids_and_nothing_else_is_left(spark, small
 
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, save_documents(tmp_path, [])).collect() == []
+
+
+def test_removing_near_duplicates_keeps_the_index_and_its_probes_off_the_driver(spark, tmp_path):
+    draws = random.Random(6)
+    data_dir = save_documents(tmp_path, [(n, prose(draws, 30), "a") for n in range(20)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    joins = joins_during(spark, lambda: corpus_pipeline.remove_near_duplicates(spark, docs, data_dir))
+    probing = [join for join in joins if "chunk#" in join]
+    assert probing and not any("Broadcast" in join for join in probing)

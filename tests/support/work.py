@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,37 @@ def plan_of(rows: DataFrame) -> str:
 
 def scans_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
     """The description of every file scan in every job that `work` runs, not only in the last one."""
+    return [node.desc() for node in _nodes_during(spark, work) if re.match(r"Scan (parquet|binaryFile)", node.name())]
+
+
+def joins_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The description of every join in every job that `work` runs."""
+    return [node.desc() for node in _nodes_during(spark, work) if "Join" in node.name()]
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    size: int
+
+
+def shuffled_during(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    """The rows and bytes that all jobs of `work` write to shuffles."""
+    context, label = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    assert stages
+    return Shuffled(sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
+
+
+def _nodes_during(spark: SparkSession, work: Callable[[], object]) -> list:
     executions = spark._jsparkSession.sharedState().statusStore()
     label = uuid.uuid4().hex
     spark.sparkContext.setJobDescription(label)
@@ -28,12 +60,11 @@ def scans_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
         spark.sparkContext.setJobDescription(None)
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
 
-    scans = []
+    nodes = []
     for execution in _items(executions.executionsList().takeRight(100)):
         if execution.description() == label:
-            nodes = _items(executions.planGraph(execution.executionId()).allNodes())
-            scans += [node.desc() for node in nodes if re.match(r"Scan (parquet|binaryFile)", node.name())]
-    return scans
+            nodes += _items(executions.planGraph(execution.executionId()).allNodes())
+    return nodes
 
 
 def rows_in_files(folder: str) -> int:

@@ -58,7 +58,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int, segments: int,
     def is_near(other: Column) -> Column:
         return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
-    matches = lookup(visits, table, [*BUCKET, "chunk"]).where(F.exists("members", is_near))
+    # Both sides are many times the size that Spark estimates, and grow with the corpus.
+    matches = lookup(visits, table, [*BUCKET, "chunk"], broadcast=False).where(F.exists("members", is_near))
     return matches.select("fingerprint", F.filter("members", is_near).alias("near"))
 
 

@@ -48,6 +48,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     typical_facts: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join many rows per key to few rows per key: 'inner', 'left', 'left_semi' or 'left_anti'.
 
@@ -55,11 +56,14 @@ def lookup(
     facts. Beyond it, each hot key, null included, is salted in proportion to its share, and only
     those keys' dimension rows are repeated. Hot keys are searched for in `typical_facts` if these are
     given, for facts that are a stream or costly to compute twice.
+
+    Spark's size estimates don't count the rows that an explode adds. For such sides, `broadcast=False`
+    keeps both of them away from the driver.
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"A lookup can't be a {how!r} join; choose from {', '.join(LOOKUP_KINDS)}.")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    if broadcast and fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
 
     if how in ("left_semi", "left_anti"):
@@ -67,14 +71,16 @@ def lookup(
     searched = facts if typical_facts is None else typical_facts
     hashes_agree = facts.select(keys).dtypes == dimension.select(keys).dtypes
     hot = hot_keys(searched, keys) if hashes_agree and not searched.isStreaming else {}
-    if not hot:
-        return facts.join(dimension, keys, how)
-    return _salted_join(facts, dimension, keys, how, {key_hash: len(found) for key_hash, found in hot.items()})
+    if hot:
+        facts, dimension = _salted(facts, dimension, keys, {key_hash: len(found) for key_hash, found in hot.items()})
+    if not broadcast:
+        dimension = dimension.hint("merge")
+    return facts.join(dimension, [*keys, "_salt"], how).drop("_salt") if hot else facts.join(dimension, keys, how)
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, salts_of: Mapping[int, int]
-) -> DataFrame:
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], salts_of: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
     # There can't be more hot keys than the limit on draws allows.
     counts = [{"_hash": key_hash, "_salts": salts} for key_hash, salts in salts_of.items()]
     salt_counts = F.broadcast(literal_rows(facts.sparkSession, counts, "_hash bigint, _salts int"))
@@ -87,4 +93,4 @@ def _salted_join(
     # The task's number parts even identical rows, and is the same when a lost task runs again.
     spread = salted(facts, F.spark_partition_id() % salts)
     repeated = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread, repeated
