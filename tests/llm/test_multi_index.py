@@ -1,10 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import frame, rows_of
+from tests.support.work import plan_of
 from tillhouse.llm.multi_index import near_fingerprints
 
 
@@ -20,3 +22,9 @@ def test_exactly_the_near_pairs_of_a_dense_cluster_are_found(spark, max_distance
     matches = near_fingerprints(frame(spark, "fingerprint long", zip(signed)), max_distance, segments, chunk_size=2)
     found = rows_of(matches, "fingerprint", F.explode("near"))
     assert set(map(frozenset, found)) == {frozenset(pair) for pair in signed[pairs].tolist() if pair[0] != pair[1]}
+
+
+def test_the_probes_meet_the_index_in_a_shuffle_however_small_they_seem(spark):
+    fingerprints = spark.range(1_000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = plan_of(near_fingerprints(fingerprints, max_distance=3, segments=2, chunk_size=256))
+    assert re.findall(r"(\w+Join)\s+Left keys.*chunk#", plan) == ["SortMergeJoin"]
