@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_tables as odd
-from tests.support.session import LIKE_A_LARGE_CLUSTER, local_session, session_with
+from tests.support.session import LIKE_A_LARGE_CLUSTER, LIKE_HUGE_TABLES, local_session, session_with
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.tables import Warehouse
 
@@ -25,6 +25,11 @@ def large_spark(spark):
     return session_with(spark, LIKE_A_LARGE_CLUSTER)
 
 
+@pytest.fixture(scope="session")
+def huge_spark(spark):
+    return session_with(spark, LIKE_HUGE_TABLES)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return sample_folder("sf0.001")

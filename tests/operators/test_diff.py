@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import frame, rows_of
+from tests.support.work import shuffled_during
 from tillhouse.operators.diff import diff_keys
 
 # For each key: its (label, price) rows before and after, and the columns that have changed.
@@ -20,7 +21,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("session", ["spark", "large_spark"])
+@pytest.mark.parametrize("session", ["spark", "large_spark", "huge_spark"])
 def test_keys_differ_by_the_sorted_values_of_each_column(request, session):
     old, new = (
         frame(
@@ -42,3 +43,18 @@ def test_a_key_with_most_of_the_rows_is_compared_within_the_tolerance(large_spar
     nudged = F.col("price") * (1 + 1e-12) + (F.col("price") == 4_001).cast("double")
     found = diff_keys(old, old.withColumn("price", nudged), ["parity"], F.col("price"))
     assert rows_of(found, "parity", "changed_columns") == [(1, "price")]
+
+
+def test_columns_that_agree_everywhere_are_not_shuffled(huge_spark):
+    old = huge_spark.range(10_000).selectExpr("id", "1D AS price", *[f"xxhash64(id, {n}) AS c{n}" for n in range(10)])
+    new, found = old.withColumn("price", F.lit(2.0)), []
+    shuffled = shuffled_during(huge_spark, lambda: found.extend(rows_of(diff_keys(old, new, ["id"], F.col("price")))))
+    assert sorted(found) == [(n, "changed", "price", 1, 1, 1.0, 2.0) for n in range(10_000)]
+    assert shuffled.size < 50 * 20_000
+
+
+def test_equal_tables_give_no_row_but_values_swapped_between_keys_do(spark):
+    old = frame(spark, "a int, b int, price double", [(None, 1, 1.0), (1, None, 2.0)])
+    assert diff_keys(old, old, ["a", "b"], F.col("price")).isEmpty()
+    swapped = diff_keys(old, old.withColumn("price", 3 - F.col("price")), ["a", "b"], F.col("price"))
+    assert rows_of(swapped, "changed_columns") == [("price",)] * 2

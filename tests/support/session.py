@@ -9,6 +9,8 @@ from tillhouse.session import build_session
 
 # No table counts as small, so joins take the path of large tables, and the clock is far from UTC.
 LIKE_A_LARGE_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"}
+# Beyond that, a kilobyte is more than one task should get.
+LIKE_HUGE_TABLES = {**LIKE_A_LARGE_CLUSTER, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
 
 
 def local_session(folder: Path) -> SparkSession:

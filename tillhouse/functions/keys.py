@@ -12,3 +12,8 @@ def surrogate_key(*columns: str) -> Column:
     """A stable, never null key: the hex MD5 of the columns' text, in which a null keeps its place."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+
+
+def row_digest(*columns: str) -> Column:
+    """A 64-bit hash of the columns in which, unlike in a plain `xxhash64`, a null keeps its place."""
+    return F.xxhash64(*[part for name in columns for part in (F.isnull(name), F.col(name))])

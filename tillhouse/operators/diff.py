@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.keys import row_digest
 from tillhouse.functions.numbers import is_finite
 from tillhouse.functions.text import names_where
+from tillhouse.operators.grouping import aggregate_rare_keys
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.operators.skew import lookup
-from tillhouse.scratch import materialize, temporary
+from tillhouse.scratch import COMPACT, materialize, temporary
 
 SIDES = ("old", "new")
+HASH_SUM = "decimal(28,0)"
 
 
 def diff_rows(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
@@ -53,36 +57,54 @@ def diff_keys(
     its `old_rows` and `new_rows`, and with the sums of `amount` as `old_amount` and `new_amount`.
 
     The values of a key are never gathered. A sum of their hashes stands for them, which every task can add to.
+    Such sums over the whole tables first tell which columns differ under any key, and only those are shuffled.
     """
-    columns, doubles = sorted(old.columns), [name for name, kind in old.dtypes if kind == "double"]
-    parts = [F.struct(*key).alias("key"), F.struct(*columns).alias("row"), amount.alias("amount")]
+    compared = _unequal_columns(old, new, key)
+    doubles = [name for name, kind in old.dtypes if kind == "double" and name in compared]
+    parts = [F.struct(*key).alias("key"), F.struct(*compared).alias("row"), amount.alias("amount")]
     rows = union_all(side.select(*parts, F.lit(name).alias("side")) for name, side in zip(SIDES, (old, new)))
-    summaries = rows.groupBy("key").agg(*[_summary(side, columns, doubles).alias(side) for side in SIDES])
+    summaries = aggregate_rare_keys(rows, ["key"], *[_summary(side, compared, doubles).alias(side) for side in SIDES])
 
     before, after = F.col("old"), F.col("new")
     is_resized = before["rows"] != after["rows"]
-    unequal = materialize(summaries.where(is_resized | (before["hashes"] != after["hashes"])), "unequal-keys")
-    differs = {name: is_resized | (before["hashes"][name] != after["hashes"][name]) for name in columns}
-    if doubles:
-        repeating = lookup(rows, unequal.where(~is_resized & (after["rows"] > 1)).select("key"), "key")
-        unequal = unequal.join(_drifted_doubles(repeating, doubles, tolerance), "key", "left")
+    differs = dict.fromkeys(sorted(old.columns), is_resized)
+    differs |= {name: is_resized | (before["hashes"][name] != after["hashes"][name]) for name in compared}
     for name in doubles:
         one, other = before["greatest"][name], after["greatest"][name]
         is_apart = (_lowered(one, tolerance) > other) | (_lowered(other, tolerance) > one)
-        differs[name] = is_resized | (one.isNull() != other.isNull()) | is_apart | F.array_contains("drifted", name)
+        differs[name] = is_resized | (one.isNull() != other.isNull()) | is_apart
 
-    change_type = F.when(before["rows"] == 0, "added").when(after["rows"] == 0, "removed").otherwise("changed")
-    return unequal.where(names_where(differs).isNotNull()).select(
+    figures = {f"{side}_{figure}": F.col(side)[figure] for figure in ("rows", "amount") for side in SIDES}
+    verdicts = summaries.where(is_resized | (before["hashes"] != after["hashes"])).select(
+        "key",
+        F.struct(*[verdict.alias(name) for name, verdict in differs.items()]).alias("differs"),
+        *[figure.alias(name) for name, figure in figures.items()],
+    )
+    unequal = materialize(verdicts, "unequal-keys", COMPACT)
+    if doubles:
+        unequal = _with_drifted_doubles(unequal, rows, doubles, tolerance)
+
+    changed = names_where({name: F.col("differs")[name] for name in differs})
+    change_type = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return unequal.where(changed.isNotNull()).select(
         "key.*",
         change_type.alias("change_type"),
-        F.when(change_type == "changed", names_where(differs)).alias("changed_columns"),
-        *[F.col(side)[figure].alias(f"{side}_{figure}") for figure in ("rows", "amount") for side in SIDES],
+        F.when(change_type == "changed", changed).alias("changed_columns"),
+        *figures,
     )
 
 
+def _unequal_columns(old: DataFrame, new: DataFrame, key: Sequence[str]) -> list[str]:
+    """The columns besides the key in which some key has other values on one side than on the other."""
+    columns = sorted(name for name in old.columns if name not in key)
+    marked = union_all(side.withColumn("_sign", F.lit(sign)) for side, sign in ((old, -1), (new, 1)))
+    balances = [F.sum((F.shiftright(row_digest(*key, name), 1) * F.col("_sign")).cast(HASH_SUM)) for name in columns]
+    return [name for name, balance in zip(columns, marked.agg(*balances).first()) if balance] if columns else []
+
+
 def _summary(side: str, columns: Sequence[str], doubles: Sequence[str]) -> Column:
     is_side, row = F.col("side") == side, F.col("row")
-    hashes = [F.sum(F.when(is_side, F.xxhash64(row[name]).cast("decimal(28,0)"))).alias(name) for name in columns]
+    hashes = [F.sum(F.when(is_side, F.xxhash64(row[name]).cast(HASH_SUM))).alias(name) for name in columns]
     greatest = [F.max(F.when(is_side, row[name])).alias(name) for name in doubles]
     return F.struct(
         F.count_if(is_side).alias("rows"),
@@ -92,6 +114,23 @@ def _summary(side: str, columns: Sequence[str], doubles: Sequence[str]) -> Colum
     )
 
 
+def _with_drifted_doubles(unequal: DataFrame, rows: DataFrame, doubles: Sequence[str], tolerance: float) -> DataFrame:
+    """Complete `differs` for the keys with several `rows`, of whose doubles only the greatest were compared."""
+    differs = F.col("differs")
+    is_settled = F.forall(F.array(*[differs[name] for name in doubles]), lambda verdict: verdict.eqNullSafe(True))
+    is_open = (F.col("old_rows") == F.col("new_rows")) & (F.col("new_rows") > 1) & ~is_settled
+    open_keys = unequal.where(is_open).select("key")
+    if pays_to_sift(rows, open_keys, ["key"]):
+        rows, _ = sift(rows, open_keys, ["key"])
+    drifted = _drifted_doubles(lookup(rows, open_keys, "key"), doubles, tolerance)
+
+    completed = differs
+    for name in doubles:
+        completed = completed.withField(f"`{name}`", differs[name] | F.array_contains("drifted", name))
+    closed = unequal.where(is_open).join(drifted, "key", "left").withColumn("differs", completed).drop("drifted")
+    return unequal.where(~is_open).unionByName(closed)
+
+
 def _drifted_doubles(rows: DataFrame, doubles: Sequence[str], tolerance: float) -> DataFrame:
     """Per `key`, the columns in which the sorted values of the two sides can't be paired off within the tolerance.
 

@@ -19,6 +19,9 @@ WIDE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Parquet options for many rows with hashed keys, whose hex digits the default codec can't compress.
+COMPACT = {"compression": "zstd"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 

@@ -2,8 +2,32 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import shuffle_tasks
+
+# Compressed files hold many times their size in rows, and a task's share of those must fit its memory.
+SOURCE_BYTES_PER_TASK = 8 << 20
+MOST_TASKS_PER_PARTITION = 64
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether the tables behind `rows` exceed the size that the session advises for one shuffle partition."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _source_bytes(rows) > spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """A number of tasks that grows with the tables behind `rows`, from the session's shuffle partitions upwards."""
+    least = shuffle_tasks(rows.sparkSession)
+    return max(least, min(_source_bytes(rows) // SOURCE_BYTES_PER_TASK, least * MOST_TASKS_PER_PARTITION))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
