@@ -12,7 +12,7 @@ from tillhouse.functions.time import MICROS_PER_SECOND, as_utc, instant
 from tillhouse.operators.latest import contested_keys, repeated_keys, split_surplus
 from tillhouse.operators.merge import merge
 from tillhouse.plans.sales import FCT_SALES, LINE_KEY
-from tillhouse.scratch import temporary
+from tillhouse.scratch import COMPACT, temporary
 from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
 from tillhouse.tables.store import PERIOD
@@ -115,7 +115,7 @@ def upsert_sales(warehouse: Warehouse, numbered_lines: DataFrame, batch: str) ->
     FCT_SALES.check_columns(numbered_lines.drop("line_no"))
     priority = F.struct("quantity", "sales_order_id", (-F.col("line_no")).alias("negated_line_no"))
     with (
-        temporary(numbered_lines, "offered-lines") as offered,
+        temporary(numbered_lines, "offered-lines", COMPACT) as offered,
         temporary(contested_keys(offered, LINE_KEY, priority), "contested-keys") as contested,
     ):
         winners, surplus = split_surplus(offered, contested, LINE_KEY, priority)

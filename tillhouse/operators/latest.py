@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.operators.grouping import possibly_repeated
+from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.operators.skew import lookup
 
 
@@ -59,7 +61,8 @@ def require_unique(rows: DataFrame, *key: str) -> None:
 
 def contested_keys(rows: DataFrame, key: str, priority: Column) -> DataFrame:
     """The keys that have several rows, each with the greatest `priority` among them as `best`."""
-    counted = rows.groupBy(key).agg(F.max(priority).alias("best"), F.count("*").alias("row_count"))
+    suspects = possibly_repeated(rows, key)
+    counted = suspects.groupBy(key).agg(F.max(priority).alias("best"), F.count("*").alias("row_count"))
     return counted.where(F.col("row_count") > 1).drop("row_count")
 
 
@@ -67,8 +70,12 @@ def split_surplus(rows: DataFrame, contested: DataFrame, key: str, priority: Col
     """The row with the greatest `priority` of each key, and all other rows, given their `contested_keys`.
 
     `priority` must differ between the rows of a key. While the contested keys fit a broadcast, the
-    rows themselves are never shuffled.
+    rows themselves are never shuffled; beyond that, only those whose key may be contested.
     """
+    unrivalled = []
+    if pays_to_sift(rows, contested, [key]):
+        rows, *unrivalled = sift(rows, contested, [key])
     compared = lookup(rows, contested.withColumnRenamed("best", "_best"), key, "left")
     wins = F.col("_best").isNull() | (priority == F.col("_best"))
-    return compared.where(wins).select(rows.columns), compared.where(~wins).select(rows.columns)
+    winners, surplus = compared.where(wins).select(rows.columns), compared.where(~wins).select(rows.columns)
+    return union_all([winners, *unrivalled]), surplus
