@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.keys import row_digest
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.diff import count_copies
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.sieve import sift_by_hash
 from tillhouse.plans.customers import BUSINESS_KEY
 from tillhouse.plans.sales import LINE_KEY
+from tillhouse.scratch import COMPACT, materialize
+from tillhouse.sizes import is_large, tasks_for
 from tillhouse.sources import is_live
 
 
@@ -79,6 +83,8 @@ def shape_counts(raw: DataFrame, source_table: str, shapes: Mapping[str, Column]
 
 def sales_drift(kept: DataFrame, reloaded: DataFrame) -> DataFrame:
     """The line keys that an incrementally kept fact has 'missing', 'stale' or 'changed' against a reload."""
+    if is_large(kept) or is_large(reloaded):
+        kept, reloaded = _without_equal_keys(kept, materialize(reloaded, "reloaded-lines", COMPACT))
     old, new = F.col("old_copies"), F.col("new_copies")
     per_key = (
         count_copies(kept, reloaded)
@@ -97,3 +103,15 @@ def sales_drift(kept: DataFrame, reloaded: DataFrame) -> DataFrame:
     return per_key.where("differs").select(
         LINE_KEY, difference.alias("difference"), "kept_lines", "reloaded_lines", "kept_revenue", "reloaded_revenue"
     )
+
+
+def _without_equal_keys(kept: DataFrame, reloaded: DataFrame) -> list[DataFrame]:
+    """Both facts without most of the line keys on which they agree. Two hashes stand for a line in the shuffle."""
+    key_hash = F.xxhash64(LINE_KEY)
+    lines = union_all([kept.withColumn("_sign", F.lit(-1)), reloaded.withColumn("_sign", F.lit(1))])
+    digests = lines.select(key_hash.alias("key_hash"), row_digest(*kept.columns).alias("digest"), "_sign")
+    # Equal lines belong to one order, so no digest is hot and combining them before the shuffle saves nothing.
+    copies = digests.repartition(tasks_for(digests), "key_hash", "digest").groupBy("key_hash", "digest")
+    unmatched = copies.agg(F.sum("_sign").alias("balance")).where(F.col("balance") != 0)
+    unequal = materialize(unmatched.select("key_hash"), "unequal-lines")
+    return [sift_by_hash(side, key_hash, unequal)[0] for side in (kept, reloaded)]
