@@ -58,3 +58,9 @@ def test_an_upsert_shuffles_whole_lines_only_where_keys_are_contested(store, edi
     assert shuffled_during(store.spark, lambda: upsert_sales(store, offered, "first")).size < 30 * LINES
     assert bag(store.read("fct_sales"), "quantity") == Counter({(1,): LINES - 30, (2,): 30})
     assert bag(store.read("surplus_sales_lines"), "quantity") == Counter({(1,): 30})
+
+
+def test_a_scheduled_run_does_not_shuffle_the_stored_keys(store, fact):
+    new = lines(store.spark, LINES + 30, year=2025).where(F.col("sales_order_id") >= LINES)
+    assert shuffled_during(store.spark, lambda: run_scheduled_load(store, new, at("2025-07-01"))).rows < LINES / 4
+    assert rows_of(store.read("sales_load_log"), "selected_lines", "stored_lines") == [(30, LINES + 30)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.time import utc_date
+from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.operators.skew import lookup
 from tillhouse.tables import Release, StoredTable, Written
 from tillhouse.tables.store import PERIOD, WRITE
@@ -34,6 +35,8 @@ def merge(
         raise ValueError(f"{base.spec.name} can only be merged by {' or '.join(base.spec.merge_keys)}.")
     keys = (incoming.read() if retiring is None else retiring).select(key)
     exposed = base.located() if only_where is None else base.located().where(only_where)
+    if pays_to_sift(exposed, keys, [key]):
+        exposed, _ = sift(exposed, keys, [key])
     day = utc_date(base.spec.partitioning.column) if base.spec.partitioning else F.col(PERIOD)
     # Only a key that comes in can match, so hot ones are sought among those and not in the table.
     matches = base.current(lookup(exposed, keys, key, "left_semi", typical_facts=keys))
