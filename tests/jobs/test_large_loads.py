@@ -64,3 +64,10 @@ def test_a_scheduled_run_does_not_shuffle_the_stored_keys(store, fact):
     new = lines(store.spark, LINES + 30, year=2025).where(F.col("sales_order_id") >= LINES)
     assert shuffled_during(store.spark, lambda: run_scheduled_load(store, new, at("2025-07-01"))).rows < LINES / 4
     assert rows_of(store.read("sales_load_log"), "selected_lines", "stored_lines") == [(30, LINES + 30)]
+
+
+def test_reading_after_a_lookback_shuffles_only_the_lines_that_gave_way(store, fact):
+    late, found = lines(store.spark, 30, quantity=2), Counter()
+    merged = load_sales(store, late, timedelta(days=7))
+    assert shuffled_during(store.spark, lambda: found.update(bag(merged.read(), "quantity"))).rows < LINES / 4
+    assert found == Counter({(1,): LINES - 10, (2,): 10})

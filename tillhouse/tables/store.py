@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillhouse.files import Folder
 from tillhouse.frames import no_rows
 from tillhouse.functions.time import period_start
+from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.scratch import new_folder
 from tillhouse.session import concurrently
 from tillhouse.tables.spec import TableSpec
@@ -74,7 +75,13 @@ class Written:
 
     def read(self, periods: Column | None = None) -> DataFrame:
         """All rows, or those whose `period` meets a condition. Columns added later are null on older rows."""
-        return self.current(self.located(), periods).drop(WRITE, PERIOD)
+        rows, keys = self.located(), (WRITE, *self.spec.merge_keys)
+        if not (self.retirements and pays_to_sift(rows, self.retired(), keys)):
+            return self.current(rows, periods).drop(WRITE, PERIOD)
+        # Scanning the files twice spares shuffling and sorting every row for the few that gave way.
+        is_asked = F.lit(True) if periods is None else periods
+        doubtful, untouched = sift(rows.where(is_asked), self.retired().where(is_asked), keys)
+        return untouched.union(self.current(doubtful, periods)).drop(WRITE, PERIOD)
 
     def read_between(self, since: date | None, until: date | None) -> DataFrame:
         """The periods that can hold rows from `since` to before `until`. They may hold others too."""
