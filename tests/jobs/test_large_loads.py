@@ -71,3 +71,10 @@ def test_reading_after_a_lookback_shuffles_only_the_lines_that_gave_way(store, f
     merged = load_sales(store, late, timedelta(days=7))
     assert shuffled_during(store.spark, lambda: found.update(bag(merged.read(), "quantity"))).rows < LINES / 4
     assert found == Counter({(1,): LINES - 10, (2,): 10})
+
+
+def test_a_batch_of_order_changes_does_not_shuffle_the_fact(store, fact):
+    changes = [order(1, None, item("mug", qty=2), change_id=1), order(2, None, change_id=2, _deleted=True)]
+    batch = raw(store.spark, "sales_order_changes", changes)
+    assert shuffled_during(store.spark, lambda: apply_order_changes(store, batch)).rows < LINES / 4
+    assert bag(fact.latest().read(), "quantity") == Counter({(1,): LINES - 2, (2,): 1})
