@@ -27,3 +27,10 @@ def test_drift_shuffles_whole_lines_only_where_they_differ(huge_spark):
     one_sided = [("missing", 0, 1, None, 1.0), ("stale", 1, 0, 1.0, None)]
     assert found == Counter([*one_sided, ("changed", 1, 1, 1.0, 1.0), ("changed", 1, 2, 1.0, 2.0)])
     assert shuffled.size < 40 * 2 * ROWS
+
+
+def test_a_suite_shuffles_only_the_unique_keys_that_may_repeat(huge_spark):
+    rows, tests, found = long_keys(huge_spark), [Unique("lines", LINE_KEY)], Counter()
+    shuffled = shuffled_during(huge_spark, lambda: found.update(bag(run_tests(tests, lambda _: rows), "failures")))
+    assert found == Counter([(3,)])
+    assert shuffled.size < 30 * ROWS

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows, union_all
+from tillhouse.operators.grouping import possibly_repeated
 from tillhouse.operators.latest import repeated_keys
+from tillhouse.sizes import is_large
 
 Relations = Callable[[str], DataFrame]
 
@@ -143,7 +145,8 @@ def run_tests(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
     """One row per test with its number of `failures`, passing tests included.
 
     However many tests there are, each model is scanned once and all share one large shuffle, before
-    which equal keys are combined. So a hot key costs nothing.
+    which equal keys are combined. So a hot key costs nothing. Only the unique keys of a large model are read
+    apart, so that just those which may repeat enter that shuffle.
     """
     tests_uniqueness = F.col("test_no").isin([n for n, test in enumerate(tests) if isinstance(test, Unique)])
     failures = F.when(tests_uniqueness, F.when(F.col("rows") > 1, 1)).when(~F.col("has_parent"), F.col("rows"))
@@ -171,18 +174,24 @@ def run_tests(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
 
 def _findings(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
     """What each row means to each test: its key for a test of keys, an empty key for a rule that it breaks."""
-    by_model = defaultdict(list)
+    by_model, narrowed = defaultdict(list), []
     for test_no, test in enumerate(tests):
         if isinstance(test, RowTest):
             by_model[test.model].append(_finding(test_no, test.is_broken(), F.lit("")))
         elif isinstance(test, Unique):
-            by_model[test.model].append(_key_finding(test_no, test.column, *test.together_with))
+            rows, key = relation(test.model), (test.column, *test.together_with)
+            if is_large(rows):
+                texts = rows.select([F.col(name).cast("string") for name in key])
+                narrowed.append((possibly_repeated(texts, *key), [_key_finding(test_no, *key)]))
+            else:
+                by_model[test.model].append(_key_finding(test_no, *key))
         elif isinstance(test, Relationship):
             by_model[test.model].append(_key_finding(test_no, test.column))
             by_model[test.parent].append(_key_finding(test_no, test.parent_column, is_parent=True))
         else:
             raise TypeError(f"Can't run a test of the kind {type(test).__name__}.")
-    stacked = union_all(relation(model).select(F.inline(F.array(*found))) for model, found in by_model.items())
+    whole = [(relation(model), found) for model, found in by_model.items()]
+    stacked = union_all(rows.select(F.inline(F.array(*found))) for rows, found in whole + narrowed)
     return stacked.where(F.col("test_no").isNotNull())
 
 
