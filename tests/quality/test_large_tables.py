@@ -34,3 +34,11 @@ def test_a_suite_shuffles_only_the_unique_keys_that_may_repeat(huge_spark):
     shuffled = shuffled_during(huge_spark, lambda: found.update(bag(run_tests(tests, lambda _: rows), "failures")))
     assert found == Counter([(3,)])
     assert shuffled.size < 30 * ROWS
+
+
+def test_repeated_keys_are_sought_by_hash_in_tasks_that_follow_the_size(huge_spark):
+    rows, test, found = long_keys(huge_spark), Unique("lines", LINE_KEY, ("line_revenue",)), Counter()
+    shuffled = shuffled_during(huge_spark, lambda: found.update(bag(test.offenders(lambda _: rows))))
+    assert found == bag(rows.where("id < 3"), LINE_KEY, "line_revenue", F.lit(2))
+    assert shuffled.size < 30 * ROWS
+    assert [tasks_for(huge_spark.range(size)) for size in (10, 1 << 25, 1 << 27)] == [8, 32, 128]

@@ -47,7 +47,8 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The keys that occur more than once, with their `row_count`. Keys with a null part are ignored."""
-    counted = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key)).groupBy(*key)
+    keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key)).select(*key)
+    counted = possibly_repeated(keyed, *key).groupBy(*key)
     return counted.agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
