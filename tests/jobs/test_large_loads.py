@@ -78,3 +78,21 @@ def test_a_batch_of_order_changes_does_not_shuffle_the_fact(store, fact):
     batch = raw(store.spark, "sales_order_changes", changes)
     assert shuffled_during(store.spark, lambda: apply_order_changes(store, batch)).rows < LINES / 4
     assert bag(fact.latest().read(), "quantity") == Counter({(1,): LINES - 2, (2,): 1})
+
+
+def test_a_full_load_reaches_its_months_without_a_shuffle(store):
+    table = store.table(FCT_SALES)
+    assert shuffled_during(store.spark, lambda: table.replace(lines(store.spark))).rows == 0
+    assert table.latest().periods() == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    assert bag(table.latest().read()) == bag(lines(store.spark))
+    stored = store.spark.read.parquet(*table.latest().folders()).schema[LINE_KEY]
+    assert stored.metadata["comment"] == FCT_SALES.field(LINE_KEY).description
+
+
+def test_the_settings_of_a_write_add_to_those_of_its_session_and_reach_no_other_job(huge_spark):
+    (name,) = OPEN_FILES
+    with with_settings(huge_spark.range(2), OPEN_FILES) as rows:
+        assert rows_of(rows) == [(0,), (1,)]
+        assert rows.sparkSession.conf.getAll == huge_spark.conf.getAll | OPEN_FILES
+        assert huge_spark.conf.get(name, None) is None
+    assert huge_spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").isEmpty()

@@ -18,6 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
@@ -30,7 +31,8 @@ from tillhouse.frames import no_rows
 from tillhouse.functions.time import period_start
 from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.scratch import new_folder
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, with_settings
+from tillhouse.sizes import is_large
 from tillhouse.tables.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,13 @@ log = logging.getLogger(__name__)
 WRITE, PERIOD = "write_id", "period"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# Grains with so few periods that each task of a large load can write its own file to every one.
+COARSE_GRAINS = ("month", "quarter", "year")
+# Tasks keep a file open per period instead of sorting and spilling their rows. Beyond this many, Spark sorts the rest.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Each open file holds a row group and its dictionaries in memory.
+SMALL_BUFFERS = {"parquet.block.size": str(8 << 20), "parquet.dictionary.page.size": str(256 << 10)}
+
 
 class NotPublished(LookupError):
     """A table was asked for before anything had published it."""
@@ -151,8 +160,12 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> Release:
-        """Publish `rows` as the whole table, unless `audit` raises on them as they were written."""
-        base, written = self.latest(), self._write(rows, self.spec)
+        """Publish `rows` as the whole table, unless `audit` raises on them as they were written.
+
+        A large load into coarse periods fills its files without being shuffled by period.
+        """
+        is_coarse = self.spec.partitioning and self.spec.partitioning.grain in COARSE_GRAINS
+        base, written = self.latest(), self._write(rows, self.spec, regroup=not (is_coarse and is_large(rows)))
         if audit:
             audit(written.read())
         return self.publish(base, written, notes)
@@ -204,7 +217,10 @@ class StoredTable:
         if regroup and spec.partitioning.scattered:
             # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
             rows = rows.hint("rebalance", PERIOD)
-        rows.write.partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
+        is_unsorted = spec.partitioning.scattered and not regroup and is_large(rows)
+        options = SMALL_BUFFERS if is_unsorted else {}
+        with with_settings(rows, OPEN_FILES) if is_unsorted else nullcontext(rows) as outgoing:
+            outgoing.write.options(**options).partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
         periods = [inner.removeprefix(f"{PERIOD}=") for inner in self._folder.names(folder)]
         return Written(self.spark, self.path, spec, {name: periods} if periods else {}, [])
 
