@@ -96,3 +96,11 @@ def test_the_settings_of_a_write_add_to_those_of_its_session_and_reach_no_other_
         assert rows.sparkSession.conf.getAll == huge_spark.conf.getAll | OPEN_FILES
         assert huge_spark.conf.get(name, None) is None
     assert huge_spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").isEmpty()
+
+
+def test_building_and_testing_a_fact_shuffles_only_hashes_of_its_keys(store, fact):
+    copy = Table(FCT_SALES, lambda: fact.latest().read(), ())
+    domain, area = Domain("copies", (), (copy,), (Unique("fct_sales", LINE_KEY),)), store.area("copies")
+    run = Run(Published(store), area, at("2025-07-01"))
+    assert shuffled_during(store.spark, lambda: build(domain, run)).size < 30 * LINES
+    assert rows_of(area.read(TEST_RESULTS.name), "failures") == [(0,)]
