@@ -104,3 +104,11 @@ def test_building_and_testing_a_fact_shuffles_only_hashes_of_its_keys(store, fac
     run = Run(Published(store), area, at("2025-07-01"))
     assert shuffled_during(store.spark, lambda: build(domain, run)).size < 30 * LINES
     assert rows_of(area.read(TEST_RESULTS.name), "failures") == [(0,)]
+
+
+def test_some_months_of_a_merged_fact_are_served_without_shuffling_them(store, fact, edits):
+    base, found = fact.latest(), Counter()
+    merged = merge(fact, base, fact.stage(base, edits), LINE_KEY)
+    months = merged.read_between(at("2024-03-01").date(), at("2025-02-01").date())
+    assert shuffled_during(store.spark, lambda: found.update(bag(months, "quantity"))).rows < LINES / 12
+    assert found == Counter({(1,): LINES // 3 - 10, (2,): 10})
