@@ -112,3 +112,9 @@ def test_some_months_of_a_merged_fact_are_served_without_shuffling_them(store, f
     months = merged.read_between(at("2024-03-01").date(), at("2025-02-01").date())
     assert shuffled_during(store.spark, lambda: found.update(bag(months, "quantity"))).rows < LINES / 12
     assert found == Counter({(1,): LINES // 3 - 10, (2,): 10})
+
+
+def test_hashed_keys_are_stored_in_fewer_bytes_than_their_digits(store):
+    with_channel = lines(store.spark).withColumns({"sales_channel": F.lit("web"), "order_number": F.lit("N")})
+    release = store.table(FCT_SALES.adding(SALES_CHANNEL)).replace(with_channel)
+    assert sum(file.stat().st_size for file in Path(release.path).rglob("*.parquet")) < 28 * LINES

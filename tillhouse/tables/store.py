@@ -30,7 +30,7 @@ from tillhouse.files import Folder
 from tillhouse.frames import no_rows
 from tillhouse.functions.time import period_start
 from tillhouse.operators.sieve import pays_to_sift, sift
-from tillhouse.scratch import new_folder
+from tillhouse.scratch import COMPACT, new_folder
 from tillhouse.session import concurrently, with_settings
 from tillhouse.sizes import is_large
 from tillhouse.tables.spec import TableSpec
@@ -210,7 +210,7 @@ class StoredTable:
         rows, name = spec.enforce(rows), uuid.uuid4().hex
         folder = f"data/{WRITE}={name}"
         if spec.partitioning is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.options(**COMPACT).parquet(f"{self.path}/{folder}")
             return Written(self.spark, self.path, spec, {name: []}, [])
 
         rows = rows.withColumn(PERIOD, spec.partitioning.period())
@@ -218,7 +218,7 @@ class StoredTable:
             # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
             rows = rows.hint("rebalance", PERIOD)
         is_unsorted = spec.partitioning.scattered and not regroup and is_large(rows)
-        options = SMALL_BUFFERS if is_unsorted else {}
+        options = COMPACT | SMALL_BUFFERS if is_unsorted else COMPACT
         with with_settings(rows, OPEN_FILES) if is_unsorted else nullcontext(rows) as outgoing:
             outgoing.write.options(**options).partitionBy(PERIOD).parquet(f"{self.path}/{folder}")
         periods = [inner.removeprefix(f"{PERIOD}=") for inner in self._folder.names(folder)]
