@@ -118,3 +118,9 @@ def test_hashed_keys_are_stored_in_fewer_bytes_than_their_digits(store):
     with_channel = lines(store.spark).withColumns({"sales_channel": F.lit("web"), "order_number": F.lit("N")})
     release = store.table(FCT_SALES.adding(SALES_CHANNEL)).replace(with_channel)
     assert sum(file.stat().st_size for file in Path(release.path).rglob("*.parquet")) < 28 * LINES
+
+
+def test_an_incremental_load_shuffles_in_proportion_to_its_new_lines(store, fact, edits):
+    assert shuffled_during(store.spark, lambda: load_sales(store, edits.union(edits))).rows < LINES / 4
+    assert bag(fact.latest().read(), "quantity") == Counter({(1,): LINES - 30, (2,): 60})
+    assert bag(store.read("repeated_line_keys"), "row_count") == Counter({(2,): 30})

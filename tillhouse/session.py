@@ -50,7 +50,8 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[Data
         session.conf.set(name, value)
     rows.createGlobalTempView(view)
     try:
-        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        moved = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        yield moved.select([moved[f"`{f.name}`"].alias(f.name, metadata=f.metadata) for f in rows.schema])
     finally:
         spark.catalog.dropGlobalTempView(view)
 
