@@ -16,6 +16,8 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support.rows import bag, frame, rows_of
+from tests.support.session import session_with
+from tests.support.work import joins_during
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicate_groups
 
 
@@ -84,3 +86,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert kept.columns == docs.columns and keeps_clashing_columns(kept.toArrow())
     assert text_shuffles(kept.select("*")) == 1
     assert bag(near_duplicate_groups(docs), "component_id") == Counter({(3,): 1_999, (None,): 2, (1,): 2, (2,): 1})
+
+
+def test_groups_that_fit_a_broadcast_only_as_files_stay_off_the_driver(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"})
+    draws, found = random.Random(6), []
+    texts = [f"{text} {ending}" for text in [prose(draws, 400) for _ in range(10)] for ending in "aabc"]
+    docs = documents(session, enumerate(texts))
+    joins = joins_during(session, lambda: found.extend(rows_of(near_duplicate_groups(docs))))
+
+    # Only crowded buckets and the hashes of hot keys are few by nature.
+    growing = [join for join in joins if "mask#" not in join and "_hash#" not in join]
+    assert growing and not any("Broadcast" in join for join in growing)
+    prints = [simhash_of(text) for text in texts]
+    assert sorted(found) == list(zip(range(len(texts)), prints, least_reachable(prints)))

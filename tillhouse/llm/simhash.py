@@ -19,6 +19,7 @@ from tillhouse.llm.multi_index import BITS, near_fingerprints
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize, temporary
+from tillhouse.sizes import fits_driver
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_535
@@ -99,13 +100,16 @@ def _with_keepers(
     copies = prints.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("rows"))
     with temporary(copies, "distinct-fingerprints") as distinct:
         components = fingerprint_groups(distinct.select("fingerprint"), max_distance)
-        with temporary(distinct.join(components, "fingerprint"), "linked-fingerprints") as linked:
+        members = lookup(distinct, components, "fingerprint", broadcast=fits_driver(components))
+        with temporary(members, "linked-fingerprints") as linked:
             least = linked.groupBy("component").agg(F.min("first").alias("first"))
-            of_linked = lookup(linked.drop("first"), least, "component").select("fingerprint", "first")
+            with_least = lookup(linked.drop("first"), least, "component", broadcast=fits_driver(least))
+            of_linked = with_least.select("fingerprint", "first")
             of_copies = distinct.where(F.col("rows") > 1).select("fingerprint", "first")
             offers = of_linked.union(of_copies).groupBy("fingerprint").agg(F.min("first").alias("keeper"))
             keepers = materialize(offers, "keepers")
-    return lookup(prints, keepers, "fingerprint", "left").withColumn("keeper", F.coalesce("keeper", "doc"))
+    grouped = lookup(prints, keepers, "fingerprint", "left", broadcast=fits_driver(keepers))
+    return grouped.withColumn("keeper", F.coalesce("keeper", "doc"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import materialize, temporary
+from tillhouse.sizes import fits_driver
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -32,21 +33,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, passes = written(_proper(links)), []
         while not passes or not links.isEmpty():
             moves = written(_choose_hosts(links, seed=len(passes)))
-            links = written(_proper(_follow(_follow(links, "a", moves), "b", moves)))
+            links = written(_proper(_follow(links, ["a", "b"], moves)))
             passes.append(moves)
 
         # Going back from the last pass joins the moves of each pass once, instead of all nodes every time.
         final_hosts = passes.pop()
         while passes:
-            followed = _follow(passes.pop(), "host", final_hosts)
+            followed = _follow(passes.pop(), ["host"], final_hosts)
             final_hosts = written(followed) if passes else followed
         return materialize(final_hosts.withColumnRenamed("host", "component"), "components")
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their hosts. Nodes of finished components stay."""
-    moved = lookup(rows, moves.toDF(column, "_host"), column, "left")
-    return moved.withColumn(column, F.coalesce("_host", column)).select(rows.columns)
+def _follow(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their hosts. Nodes of finished components stay."""
+    moved, is_small = rows, fits_driver(moves)
+    for column in columns:
+        moved = lookup(moved, moves.toDF(column, "_host"), column, "left", typical_facts=rows, broadcast=is_small)
+        moved = moved.withColumn(column, F.coalesce("_host", column)).select(rows.columns)
+    return moved
 
 
 def _proper(links: DataFrame) -> DataFrame:

@@ -7,12 +7,19 @@ from tillhouse.session import shuffle_tasks
 # Compressed files hold many times their size in rows, and a task's share of those must fit its memory.
 SOURCE_BYTES_PER_TASK = 8 << 20
 MOST_TASKS_PER_PARTITION = 64
+# A broadcast's hash table is about five times its files, and the driver holds the rows and a serialized copy too.
+GROWTH_ON_THE_DRIVER = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether `growth` times Spark's size estimate of `rows` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return growth * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def fits_driver(rows: DataFrame) -> bool:
+    """Whether the memory that broadcasting `rows` takes is within the threshold too. For jobs with many such joins."""
+    return fits_broadcast(rows, GROWTH_ON_THE_DRIVER)
 
 
 def is_large(rows: DataFrame) -> bool:
