@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import at, bag, item, order, raw, rows_of
+from tests.support.rows import at, bag, item, land, order, raw, rows_of
 from tests.support.work import shuffled_during
 from tillhouse.jobs.build import TEST_RESULTS, Domain, Run, Table, build
 from tillhouse.jobs.published import Published
@@ -16,6 +16,7 @@ from tillhouse.operators.merge import merge
 from tillhouse.plans.sales import FCT_SALES, LINE_KEY, SALES_CHANNEL, fct_sales
 from tillhouse.quality.rules import Unique
 from tillhouse.session import with_settings
+from tillhouse.sources import Sources
 from tillhouse.streaming.sales import apply_order_changes
 from tillhouse.tables import Warehouse
 from tillhouse.tables.store import OPEN_FILES
@@ -124,3 +125,19 @@ def test_an_incremental_load_shuffles_in_proportion_to_its_new_lines(store, fact
     assert shuffled_during(store.spark, lambda: load_sales(store, edits.union(edits))).rows < LINES / 4
     assert bag(fact.latest().read(), "quantity") == Counter({(1,): LINES - 30, (2,): 60})
     assert bag(store.read("repeated_line_keys"), "row_count") == Counter({(2,): 30})
+
+
+def test_a_large_batch_of_order_changes_shuffles_neither_whole_orders_nor_their_lines(store, tmp_path):
+    def change(order_id, change_id, quantity):
+        items = [item(f"{order_id}-{n}", qty=quantity) for n in range(40)]
+        return order(order_id, f"2024-0{order_id % 3 + 1}-15", *items, change_id=change_id)
+
+    edits = [change(0, 900, 2), change(0, 900, 2), change(1, 1, 9)]
+    land(tmp_path / "landing", "sales_order_changes", [change(n, 10 + n, 1) for n in range(LINES // 40)] + edits)
+    batch = Sources(store.spark, str(tmp_path / "landing")).read("sales_order_changes")
+    assert shuffled_during(store.spark, lambda: apply_order_changes(store, batch)).size < 3 * LINES
+    assert bag(store.read("fct_sales"), "quantity") == Counter({(1,): LINES - 40, (2,): 40})
+
+    late_repeated_and_new = [change(0, 899, 9), change(1, 11, 9), change(2, 901, 3)]
+    apply_order_changes(store, raw(store.spark, "sales_order_changes", late_repeated_and_new))
+    assert bag(store.read("fct_sales"), "quantity") == Counter({(1,): LINES - 80, (2,): 40, (3,): 40})

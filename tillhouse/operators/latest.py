@@ -9,6 +9,7 @@ from tillhouse.frames import union_all
 from tillhouse.operators.grouping import possibly_repeated
 from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.operators.skew import lookup
+from tillhouse.sizes import is_large
 
 
 class BrokenKey(ValueError):
@@ -32,6 +33,17 @@ def latest_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return top_rows(rows, [key], [F.desc_nulls_last(name) for name in order], 1, "_rank").drop("_rank")
 
 
+def split_unrivalled(rows: DataFrame, key: str, *rivals: DataFrame) -> tuple[DataFrame, ...]:
+    """The rows whose key may occur again, in them or in the `rivals`, and then the others, which need no shuffle.
+
+    Only keys are shuffled to tell them apart. A small table comes back whole, as the only part.
+    """
+    keys = union_all(side.select(key) for side in (rows, *rivals))
+    if not is_large(rows) or keys.dtypes != rows.select(key).dtypes:
+        return (rows,)
+    return sift(rows, keys.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1), [key])
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A table after its change log: per `id`, the highest `change_id` replaces or adds the row.
 

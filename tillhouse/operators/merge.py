@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.time import utc_date
 from tillhouse.operators.sieve import pays_to_sift, sift
 from tillhouse.operators.skew import lookup
+from tillhouse.sizes import GROWTH_ON_THE_DRIVER
 from tillhouse.tables import Release, StoredTable, Written
 from tillhouse.tables.store import PERIOD, WRITE
 
@@ -35,11 +36,11 @@ def merge(
         raise ValueError(f"{base.spec.name} can only be merged by {' or '.join(base.spec.merge_keys)}.")
     keys = (incoming.read() if retiring is None else retiring).select(key)
     exposed = base.located() if only_where is None else base.located().where(only_where)
-    if pays_to_sift(exposed, keys, [key]):
+    if is_sifted := pays_to_sift(exposed, keys, [key], GROWTH_ON_THE_DRIVER):
         exposed, _ = sift(exposed, keys, [key])
     day = utc_date(base.spec.partitioning.column) if base.spec.partitioning else F.col(PERIOD)
     # Only a key that comes in can match, so hot ones are sought among those and not in the table.
-    matches = base.current(lookup(exposed, keys, key, "left_semi", typical_facts=keys))
+    matches = base.current(lookup(exposed, keys, key, "left_semi", typical_facts=keys, broadcast=not is_sifted))
     replaced = matches.groupBy(*base.spec.merge_keys, WRITE, PERIOD, day.alias("day")).agg(F.count("*").alias("rows"))
 
     merged = table.retire(incoming, replaced)
@@ -54,4 +55,4 @@ def fold(table: StoredTable) -> Release:
     outgrown a broadcast or a stream has added many small folders.
     """
     base = table.latest_or_empty()
-    return base if base.is_plain else table.publish(base, table.stage(base, base.read()), base.notes)
+    return base if base.is_plain else table.publish(base, table.stage(base, base.read(), regroup=True), base.notes)

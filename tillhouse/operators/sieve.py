@@ -17,9 +17,13 @@ WORD_NUMBER_BITS = 20
 BITS_PER_KEY = 3
 
 
-def pays_to_sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether joining the two would shuffle many `rows`, and their keys have the same types and so hash alike."""
-    return rows.select(*keys).dtypes == wanted.select(*keys).dtypes and not fits_broadcast(wanted) and is_large(rows)
+def pays_to_sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], growth: int = 1) -> bool:
+    """Whether joining the two would shuffle many `rows`, and their keys have the same types and so hash alike.
+
+    `wanted` counts as small enough to broadcast if `growth` times its size is.
+    """
+    hash_alike = rows.select(*keys).dtypes == wanted.select(*keys).dtypes
+    return hash_alike and not fits_broadcast(wanted, growth) and is_large(rows)
 
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

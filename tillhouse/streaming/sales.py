@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.latest import latest_by
+from tillhouse.frames import union_all
+from tillhouse.operators.latest import latest_by, split_unrivalled
 from tillhouse.operators.merge import merge
 from tillhouse.plans.sales import FCT_SALES, ITEM_COLUMNS, ORDER_COLUMNS, lines_of
-from tillhouse.scratch import temporary
+from tillhouse.scratch import COMPACT, temporary
 from tillhouse.sources.schemas import SYNCED_AT
 from tillhouse.streaming.sink import keep_current, unseen_changes
 from tillhouse.tables import Field, Partitioning, TableSpec, Warehouse
@@ -71,9 +72,10 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         .agg(F.max("change_id").alias("_applied"))
     )
     is_news = F.col("_applied").isNull() | (F.col("_applied") < F.col("change_id"))
-    newest = latest_by(changes, "id", "change_id").join(rivals, "id", "left").where(is_news)
+    contested, *unrivalled = split_unrivalled(changes.drop("clicked_items", "promo_info"), "id", rivals)
+    newest = latest_by(contested, "id", "change_id").join(rivals, "id", "left").where(is_news).drop("_applied")
 
-    with temporary(newest.drop("_applied", "clicked_items", "promo_info"), "order-changes") as winners:
+    with temporary(union_all([newest, *unrivalled]), "order-changes", COMPACT) as winners:
         base = fact.latest_or_empty()
         changed_orders = winners.select(F.col("id").alias("sales_order_id"))
         merge(fact, base, fact.stage(base, lines_of(winners)), "sales_order_id", retiring=changed_orders)

@@ -164,8 +164,7 @@ class StoredTable:
 
         A large load into coarse periods fills its files without being shuffled by period.
         """
-        is_coarse = self.spec.partitioning and self.spec.partitioning.grain in COARSE_GRAINS
-        base, written = self.latest(), self._write(rows, self.spec, regroup=not (is_coarse and is_large(rows)))
+        base, written = self.latest(), self._write(rows, self.spec)
         if audit:
             audit(written.read())
         return self.publish(base, written, notes)
@@ -174,10 +173,11 @@ class StoredTable:
         """Publish `base` with `rows` added."""
         return self.extend(base, self.stage(base, rows), notes)
 
-    def stage(self, base: Release, rows: DataFrame, regroup: bool = True) -> Written:
+    def stage(self, base: Release, rows: DataFrame, regroup: bool | None = None) -> Written:
         """Write new rows for `base` where a job can inspect them but readers don't see them yet.
 
         They keep the partitioning of `base`. Rows that are known to fall into few periods need no `regroup`.
+        If that is left open, their size decides as it does in `replace`.
         """
         self.spec.check_extends(base.spec)
         return self._write(rows, replace(self.spec, partitioning=base.spec.partitioning), regroup)
@@ -206,7 +206,7 @@ class StoredTable:
         log.info("Published release %d of %s", number, self.path)
         return _parse_release(self.spark, self.path, number, text)
 
-    def _write(self, rows: DataFrame, spec: TableSpec, regroup: bool = True) -> Written:
+    def _write(self, rows: DataFrame, spec: TableSpec, regroup: bool | None = None) -> Written:
         rows, name = spec.enforce(rows), uuid.uuid4().hex
         folder = f"data/{WRITE}={name}"
         if spec.partitioning is None:
@@ -214,6 +214,8 @@ class StoredTable:
             return Written(self.spark, self.path, spec, {name: []}, [])
 
         rows = rows.withColumn(PERIOD, spec.partitioning.period())
+        if regroup is None and spec.partitioning.scattered:
+            regroup = not (spec.partitioning.grain in COARSE_GRAINS and is_large(rows))
         if regroup and spec.partitioning.scattered:
             # Rebalancing gives quiet periods one file each and splits busy ones over many tasks.
             rows = rows.hint("rebalance", PERIOD)
