@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag, frame
+from tests.support.work import shuffled_during
 from tillhouse.operators.diff import count_copies, diff_rows
 from tillhouse.operators.history import versions_from_log
 from tillhouse.operators.latest import BrokenKey, apply_changes, latest_by, repeated_keys, require_unique
@@ -22,6 +23,20 @@ def test_the_highest_change_replaces_adds_or_removes(spark):
     assert bag(synced) == Counter([(1, "kept"), (2, "new"), (4, "back"), (5, "added")])
 
 
+def test_a_large_log_shuffles_only_the_rows_and_changes_that_compete(huge_spark):
+    def versions(first, last, change_id):
+        value = f"sha2(concat(id, '-{change_id}'), 512) AS value"
+        return huge_spark.range(first, last, numPartitions=2).selectExpr("id", value, f"{change_id} AS change_id")
+
+    rows, found = versions(0, 10_000, 0).drop("change_id"), Counter()
+    added, stale, edited = versions(10_000, 20_000, 1), versions(0, 20, 2), versions(0, 10, 3)
+    log = added.union(stale).union(edited).union(edited).union(versions(10, 30, 4))
+    changes = log.withColumn("_removed", F.when(F.col("change_id") == 4, True))
+    shuffled = shuffled_during(huge_spark, lambda: found.update(bag(apply_changes(rows, changes))))
+    assert found == bag(rows.where("id >= 30")) + bag(added.union(edited), "id", "value")
+    assert shuffled.size < 30 * 20_000
+
+
 def test_repeated_keys_of_several_columns_ignore_nulls(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2), (1, None), (1, None)])
     assert bag(repeated_keys(rows, "a", "b")) == Counter([(1, 1, 2)])

@@ -48,13 +48,18 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A table after its change log: per `id`, the highest `change_id` replaces or adds the row.
 
     A change whose `_removed` is true drops the row. Columns that only the log has are null on
-    unchanged rows.
+    unchanged rows. Of a large table only the rows that may have changed are shuffled, and of a large
+    log only the changes whose id may have another.
     """
-    latest = latest_by(changes, "id", "change_id")
+    contested, *unrivalled = split_unrivalled(changes, "id")
+    latest = union_all([latest_by(contested, "id", "change_id"), *unrivalled])
     if "_removed" in latest.columns:
         latest = latest.where(~F.col("_removed").eqNullSafe(True))
-    unchanged = rows.join(changes.select("id").distinct(), "id", "left_anti")
-    return union_all([unchanged, latest.drop("change_id", "_removed")])
+    changed, untouched = changes.select("id"), []
+    if pays_to_sift(rows, changed, ["id"]):
+        rows, *untouched = sift(rows, changed, ["id"])
+    unchanged = rows.join(changed.distinct(), "id", "left_anti")
+    return union_all([unchanged, *untouched, latest.drop("change_id", "_removed")])
 
 
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
