@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support.rows import bag, frame, item, order, raw, rows_of
+from tests.support.work import exchanges_during, rows_in_files
+from tillhouse import scratch, sizes
 from tillhouse.functions.time import GRAINS
 from tillhouse.metrics import MetricQuestion, periods
 from tillhouse.plans.sales import lines_of
@@ -89,3 +91,28 @@ def test_a_trailing_period_counts_each_value_once_until_it_drops_out(sales):
         (date(2025, 1, 28), 80.0, 1, 2),
         (date(2025, 1, 29), 52.0, 1, 2),
     ]
+
+
+def test_a_large_fact_is_counted_in_tasks_that_follow_its_size_and_only_the_answer_is_written(
+    huge_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sizes, "SOURCE_BYTES_PER_TASK", 1_000)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    lines = huge_spark.range(3_000, numPartitions=2).selectExpr(
+        "string(id DIV 2) AS order_number",
+        "if(id < 1500, 'A', string(id % 5)) AS customer_id",
+        "timestamp_seconds(id - 1000) AS order_datetime",
+        "2L AS quantity",
+    )
+    known = frame(huge_spark, "customer_business_key string, region string", [("A", "North")])
+    question = MetricQuestion(["total_units", "total_orders", "total_customers"], by=["customer__region", "order_date"])
+    answers = []
+    exchanges = exchanges_during(huge_spark, lambda: answers.append(bag(question.answer(lines, known))))
+
+    eve, day = date(1969, 12, 31), date(1970, 1, 1)
+    expected = [("North", eve, 2_000, 500, 1), ("North", day, 1_000, 250, 1), (None, day, 3_000, 750, 5)]
+    assert answers == [Counter(expected)]
+    of_orders = [exchange for exchange in exchanges if "order_number" in exchange]
+    assert of_orders and all(", 24)" in exchange for exchange in of_orders)
+    assert rows_in_files(str(tmp_path)) == len(expected)
+    assert huge_spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -28,6 +28,11 @@ def joins_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
     return [node.desc() for node in _nodes_during(spark, work) if "Join" in node.name()]
 
 
+def exchanges_during(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The description of every shuffle in every job that `work` runs."""
+    return [node.desc() for node in _nodes_during(spark, work) if node.name() == "Exchange"]
+
+
 class Shuffled(NamedTuple):
     rows: int
     size: int

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
-from tillhouse.functions.time import instant, period_start, require_grain, utc_date
+from tillhouse.functions.time import SECONDS_PER_DAY, instant, period_start, require_grain, utc_date
 from tillhouse.metrics.definitions import ORDER_DATE, SALES_METRICS, Dimension, Measure, Metric, MetricSet
 from tillhouse.plans.customers import BUSINESS_KEY, with_customer
+from tillhouse.scratch import materialize
+from tillhouse.sizes import is_large, small_tasks
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,26 @@ class MetricQuestion:
         return list(dict.fromkeys(measure for metric in self.asked for measure in metric.measures))
 
     def answer(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-        """One row per group that has lines. Distinct counts don't add up, so this always reads lines."""
-        groups = self.groups()
-        grouped = self.lines(sales, customers).groupBy([value.alias(name) for name, value in groups.items()])
-        return grouped.agg(*[measure.aggregate() for measure in self.measures]).select(*groups, *self.values())
+        """One row per group that has lines. Distinct counts don't add up, so this always reads lines.
+
+        A task holds every distinct value that it counts. So a large fact is answered at once, in as many
+        tasks as its size asks for, and the answer is read back from the shared folder.
+        """
+        groups, lines, is_large_fact = self.groups(), self.lines(sales, customers), _is_large_batch(sales)
+        if is_large_fact and self._customer_attributes():
+            # Totalling has scattered the orders. Back in order, their values compress far better in the next shuffle.
+            counted = [measure.column for measure in self.measures if measure.distinct]
+            lines = lines.sortWithinPartitions(*groups.values(), *counted) if counted else lines
+        grouped = lines.groupBy([value.alias(name) for name, value in groups.items()])
+        answer = grouped.agg(*[measure.aggregate() for measure in self.measures]).select(*groups, *self.values())
+        return materialize(answer, "metrics", settings=small_tasks(sales)) if is_large_fact else answer
 
     def lines(self, sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
         """The lines that the question is about, totalled first if they need attributes of their customers."""
         lines = self._within_dates(sales)
-        return self._joined_and_filtered(self._totalled(lines) if self._customer_attributes() else lines, customers)
+        rows = self._totalled(lines) if self._customer_attributes() else lines
+        # Scanning a large fact again for its hot customers spares writing down a row for every order.
+        return self._joined_and_filtered(rows, customers, lines if _is_large_batch(sales) else None)
 
     def groups(self) -> dict[str, Column]:
         """The result's grouping columns, as expressions on `lines`."""
@@ -87,16 +100,20 @@ class MetricQuestion:
         counted = [measure.column for measure in self.measures if measure.distinct]
         keys = list(dict.fromkeys(["customer_id", ORDER_DATE.column, *keys, *counted]))
         sums = [F.sum(measure.column).alias(measure.column) for measure in self.measures if not measure.distinct]
-        return lines.groupBy(keys).agg(*sums) if sums else lines.select(keys).distinct()
+        midnight = F.timestamp_seconds(F.unix_date(utc_date(ORDER_DATE.column)).cast("bigint") * SECONDS_PER_DAY)
+        daily = lines.withColumn(ORDER_DATE.column, midnight)
+        return daily.groupBy(keys).agg(*sums) if sums else daily.select(keys).distinct()
 
-    def _joined_and_filtered(self, rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    def _joined_and_filtered(
+        self, rows: DataFrame, customers: DataFrame | None, typical_sales: DataFrame | None
+    ) -> DataFrame:
         """Rows of unknown customers stay, so grouping by a customer attribute never changes a total."""
         attributes = self._customer_attributes()
         if attributes:
             if customers is None:
                 raise ValueError(f"Asking about {', '.join(attributes)} needs the customer dimension.")
             unique_customers = _one_per_key(customers, attributes)
-            rows = with_customer(rows, unique_customers, *attributes, how="left")
+            rows = with_customer(rows, unique_customers, *attributes, how="left", typical_sales=typical_sales)
         for name, wanted in self.where.items():
             value = self._value_of(self.definitions.dimension(name))
             is_wanted = value.isin([option for option in wanted if option is not None])
@@ -107,6 +124,10 @@ class MetricQuestion:
         return period_start(utc_date(dimension.column), self.grain) if dimension.is_time else F.col(dimension.column)
 
 
+def _is_large_batch(sales: DataFrame) -> bool:
+    return not sales.isStreaming and is_large(sales)
+
+
 def _one_per_key(customers: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The dimension, failing the job if a key repeats, since that would count its lines twice."""
     keyed = customers.where(F.col(BUSINESS_KEY).isNotNull()).groupBy(BUSINESS_KEY)

@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import hadoop_path
+from tillhouse.session import with_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,10 +43,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Compute `rows` once and read them back: the lineage is cut and Spark knows their true size."""
+def materialize(
+    rows: DataFrame, label: str, options: Mapping[str, str] | None = None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute `rows` once and read them back: the lineage is cut and Spark knows their true size.
+
+    `settings` hold for that computation alone.
+    """
     folder = new_folder(rows.sparkSession, label)
-    written = _round_trip(rows, folder, options)
+    written = _round_trip(rows, folder, options, settings)
     if cleanup := _cleanup.get():
         cleanup.callback(_remove, rows.sparkSession, folder)
     return written
@@ -73,8 +79,11 @@ def temporary(rows: DataFrame, label: str, options: Mapping[str, str] | None = N
         _remove(rows.sparkSession, folder)
 
 
-def _round_trip(rows: DataFrame, folder: str, options: Mapping[str, str] | None) -> DataFrame:
-    rows.write.mode("errorifexists").options(**options or {}).parquet(folder)
+def _round_trip(
+    rows: DataFrame, folder: str, options: Mapping[str, str] | None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    with with_settings(rows, settings) if settings else nullcontext(rows) as outgoing:
+        outgoing.write.mode("errorifexists").options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,9 +1,11 @@
 """What Spark knows about the size of a DataFrame before running it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import shuffle_tasks
 
+ADVISED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # Compressed files hold many times their size in rows, and a task's share of those must fit its memory.
 SOURCE_BYTES_PER_TASK = 8 << 20
 MOST_TASKS_PER_PARTITION = 64
@@ -24,9 +26,7 @@ def fits_driver(rows: DataFrame) -> bool:
 
 def is_large(rows: DataFrame) -> bool:
     """Whether the tables behind `rows` exceed the size that the session advises for one shuffle partition."""
-    spark = rows.sparkSession
-    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _source_bytes(rows) > spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return _source_bytes(rows) > _advised_bytes(rows.sparkSession)
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -35,6 +35,16 @@ def tasks_for(rows: DataFrame) -> int:
     return max(least, min(_source_bytes(rows) // SOURCE_BYTES_PER_TASK, least * MOST_TASKS_PER_PARTITION))
 
 
+def small_tasks(rows: DataFrame) -> dict[str, str]:
+    """Settings under which shuffles get more tasks, and not larger ones, as the tables behind `rows` grow."""
+    advised = min(_advised_bytes(rows.sparkSession), SOURCE_BYTES_PER_TASK)
+    return {"spark.sql.shuffle.partitions": str(tasks_for(rows)), ADVISED_SIZE_SETTING: str(advised)}
+
+
+def _advised_bytes(spark: SparkSession) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(ADVISED_SIZE_SETTING))
+
+
 def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
