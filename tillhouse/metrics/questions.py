@@ -100,9 +100,11 @@ class MetricQuestion:
         counted = [measure.column for measure in self.measures if measure.distinct]
         keys = list(dict.fromkeys(["customer_id", ORDER_DATE.column, *keys, *counted]))
         sums = [F.sum(measure.column).alias(measure.column) for measure in self.measures if not measure.distinct]
-        midnight = F.timestamp_seconds(F.unix_date(utc_date(ORDER_DATE.column)).cast("bigint") * SECONDS_PER_DAY)
-        daily = lines.withColumn(ORDER_DATE.column, midnight)
-        return daily.groupBy(keys).agg(*sums) if sums else daily.select(keys).distinct()
+        if _is_large_batch(lines):
+            # No grain is finer than a day, and the time of day doesn't compress in a shuffle.
+            midnight = F.timestamp_seconds(F.unix_date(utc_date(ORDER_DATE.column)).cast("bigint") * SECONDS_PER_DAY)
+            lines = lines.withColumn(ORDER_DATE.column, midnight)
+        return lines.groupBy(keys).agg(*sums) if sums else lines.select(keys).distinct()
 
     def _joined_and_filtered(
         self, rows: DataFrame, customers: DataFrame | None, typical_sales: DataFrame | None
