@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, sample_table, with_clashing_columns, words_of
 from tests.support.rows import rows_of
+from tests.support.work import shuffled_during
 from tillhouse.llm import ngram_keys, packed
 from tillhouse.llm.katz import KatzModel, Training, good_turing_discounts, score_documents, train_and_score, train_katz
 from tillhouse.llm.queries import language_model_scores
@@ -112,6 +113,34 @@ def test_relays_and_copies_of_parts_change_no_score(spark, monkeypatch, order):
     assert scores_of(spark, SCORED, small) == pytest.approx(list(map(plain.score, SCORED)), rel=1e-6)
 
 
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 1024), (2, 4), (3, 4), (4, 1024)])
+def test_learned_and_held_out_texts_are_scored_in_one_go_like_by_a_plain_model(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(packed, "FAN_OUT", fan_out)
+    learned = [*TRAINING[:40], *ODD_TEXTS, *TRAINING[-8:]]
+    texts, training = [*learned, *SCORED], Training(order, part_tokens=300)
+    docs = documents(spark, enumerate(texts)).repartitionByRange(5, "doc_id")
+    model, scores = train_and_score(docs, F.col("doc_id") < len(learned), training)
+
+    plain = PlainKatz(learned, order)
+    assert dict(rows_of(scores, "doc_id", "score")) == pytest.approx(dict(enumerate(map(plain.score, texts))), rel=1e-6)
+    for length, table in enumerate(model.tables):
+        counts = [n for history, seen in plain.followers.items() if len(history) == length for n in seen.values()]
+        assert sorted(packed.unpack(table.parcels.toArrow()["arrays"])["count"]) == sorted(counts)
+
+
+def test_scoring_while_training_does_not_shuffle_the_longest_ngrams_again(spark):
+    draws = random.Random(5)
+    docs = documents(spark, [(number, prose(draws, 1_000, vocabulary=100)) for number in range(200)]).coalesce(1)
+    models = []
+    training = shuffled_during(spark, lambda: models.append(train_katz(docs)))
+    scoring = shuffled_during(spark, lambda: score_documents(docs, models[0]))
+    together = shuffled_during(spark, lambda: train_and_score(docs, F.lit(True)))
+    arrays = models[0].tables[-1].parcels.first()["arrays"]
+    trigrams = sum(len(plane) for array in arrays for plane in array["planes"] if plane)
+    # Scoring by itself shuffles the trigrams twice: as the questions, and as the table that answers them.
+    assert together.size < training.size + scoring.size - 2 * trigrams
+
+
 def test_null_ids_repeated_rows_and_a_very_long_text_are_scored(spark, model):
     long = prose(random.Random(4), 200_000, vocabulary=12)
     docs = with_clashing_columns(documents(spark, [(None, "w1"), (-7, None), (-7, None), (2**40, long)]))
@@ -135,6 +164,14 @@ def test_keys_of_any_width_are_told_apart(largest):
     assert found.shape == np.unique(keys, axis=1).shape and np.array_equal(found[:, which], keys)
 
 
+@pytest.mark.parametrize("bits", [24, 25, 26, 27])
+def test_keys_that_just_fill_an_integer_with_their_place_are_told_apart(bits):
+    draws = np.random.default_rng(7)
+    keys = np.stack([draws.choice([0, 1, 2 ** (width - 1), 2**width - 1], 5_000) for width in (bits, 25)])
+    found, which = ngram_keys.distinct(keys)
+    assert found.shape == (2, 16) and np.array_equal(found[:, which], keys)
+
+
 def test_the_continuations_of_a_hot_context_are_spread_over_all_parts():
     parts, followers = 50, np.arange(100_000)
     for context in ([parts], [parts, parts + 1], [0, 0]):

@@ -17,8 +17,6 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from tillhouse.frames import union_all
 from tillhouse.llm import ngrams
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.ngram_keys import part_of
-from tillhouse.llm.ngrams import Question, ask, sums_by_key, windows
+from tillhouse.llm.ngrams import Question, ask, ngrams_of, suffixes, sums_by_key
 from tillhouse.llm.packed import STORAGE, PackedTable, Records, combine, scatter, shuffles_released, to_rows
 from tillhouse.scratch import materialize
 
@@ -129,7 +127,7 @@ def train_katz(
     Tokens are the words, with A-Z in lower case, and one end per text. A null text is empty and gives just
     the end. A repeated row counts each time. Without any row, all probability goes to the unknown word.
     """
-    with _trained(docs, F.lit(True), training, id_column, text_column) as (model, _):
+    with _trained(docs, F.lit(True), training, id_column, text_column) as (model, *_):
         return model
 
 
@@ -159,8 +157,8 @@ def train_and_score(
     text_column: str = "text",
 ) -> tuple[KatzModel, DataFrame]:
     """`train_katz` on the rows that meet a condition and `score_documents` on all, reading the texts only once."""
-    with _trained(docs, learns_from, training, id_column, text_column) as (model, corpus):
-        return model, _score(corpus, model).withColumnRenamed("id", id_column)
+    with _trained(docs, learns_from, training, id_column, text_column, replying=True) as (model, corpus, replies):
+        return model, _score(corpus, model, top_replies=replies).withColumnRenamed("id", id_column)
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
@@ -181,35 +179,47 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
 
 @contextmanager
 def _trained(
-    docs: DataFrame, learns_from: Column, training: Training, id_column: str, text_column: str
-) -> Iterator[tuple[KatzModel, PackedTable]]:
-    """The model, and for the length of a block all documents in the ids of its vocabulary."""
+    docs: DataFrame, learns_from: Column, training: Training, id_column: str, text_column: str, replying: bool = False
+) -> Iterator[tuple[KatzModel, PackedTable, PackedTable | None]]:
+    """The model, and for the length of a block all documents in the ids of its vocabulary.
+
+    If `replying`, and unless they are single words, the counts of the documents' longest n-grams come third.
+    """
     with shuffles_released(docs.sparkSession), ExitStack() as encoded:
         with ngrams.word_blocks(docs, id_column, text_column, learns_from) as (blocks, tokens):
             parts = max(1, -(-tokens // training.part_tokens))
             vocabulary = ngrams.count_words(blocks, parts).stored("vocabulary")
             corpus = encoded.enter_context(ngrams.encode(blocks, vocabulary).stored_for_now("corpus"))
 
-        longer = [ngrams.count_ngrams(corpus, length, parts) for length in range(2, training.order + 1)]
-        *lower, top = [combine([vocabulary], _word_counts), *longer]
+        if training.order == 1:
+            top, replies = combine([vocabulary], _word_counts).stored("ngrams"), None
+        elif replying:
+            with ngrams.count_and_reply(corpus, training.order, parts) as (counted, told):
+                top, replies = counted.stored("ngrams"), encoded.enter_context(told.stored_for_now("replies"))
+        else:
+            top, replies = ngrams.count_ngrams(corpus, training.order, parts).stored("ngrams"), None
+
         with ExitStack() as drafts:
-            tables = [*[drafts.enter_context(table.stored_for_now("counts")) for table in lower], top.stored("ngrams")]
+            tables, suffix_counts = [top], {}
+            for length in reversed(range(1, training.order)):
+                shorter, suffix_counts[length] = drafts.enter_context(ngrams.count_shorter(tables[0], corpus, length))
+                tables.insert(0, shorter)
             estimates = _estimate(tables, training.max_discounted)
             for length in range(1, training.order):
-                tables[length - 1] = _with_backoff_weights(tables, length, estimates)
-        yield KatzModel(vocabulary, tables, estimates, training.part_tokens), corpus
+                tables[length - 1] = _with_backoff_weights(tables, length, suffix_counts[length], estimates)
+        yield KatzModel(vocabulary, tables, estimates, training.part_tokens), corpus, replies
 
 
-def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1) -> DataFrame:
+def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1, top_replies: PackedTable | None = None) -> DataFrame:
     estimates, order = model.estimates, len(model.tables)
-    keys = [itemgetter("words"), *[partial(windows, order=length) for length in range(2, order + 1)]]
     questions = [
-        Question(keys[length - 1], CONTEXT_VALUES if length < order else ("count",), table.parts)
+        _about_ngrams(length, CONTEXT_VALUES if length < order else ("count",), table.parts)
         for length, table in enumerate(model.tables, 1)
     ]
 
     def score_block(part: int, block: Records, *replies: Records) -> pa.Table:
-        found = [question.answers(block, received) for question, received in zip(questions, replies)]
+        (words, _), *longer = ngrams_of(block, order)
+        found = list(map(Question.answers_for, questions, [(words, np.arange(words.size)), *longer], replies))
         counts, stream = found[0]["count"], block["stream"].astype(np.intp)
         found[0] = {name: of_words.take(stream) for name, of_words in found[0].items()}
         per_token = [
@@ -222,14 +232,18 @@ def _score(corpus: PackedTable, model: KatzModel, lanes: int = 1) -> DataFrame:
 
     with ExitStack() as drafts:
         # The longest n-grams make the largest shuffle, so they go first, while no replies take up room.
-        replies = [
-            drafts.enter_context(ask(question, corpus, table, lanes).stored_for_now("replies"))
-            for question, table in zip(reversed(questions), reversed(model.tables))
-        ]
+        replies = [top_replies] if top_replies else []
+        for level in reversed(range(order - len(replies))):
+            told = ask(questions[level], corpus, model.tables[level], lanes)
+            replies.append(drafts.enter_context(told.stored_for_now("replies")))
         waves = [[table.every(WAVES, wave) for table in (corpus, *reversed(replies))] for wave in range(WAVES)]
         return union_all([materialize(to_rows(tables, score_block, SCORES), "scores") for tables in waves])
 
 
+def _about_ngrams(length: int, values: Sequence[str], parts: int) -> Question:
+    return Question(lambda block: ngrams_of(block, length)[-1], values, parts)
+
+
 def _log_probabilities(
     places: np.ndarray, found: Sequence[Mapping[str, np.ndarray]], estimates: Estimates
 ) -> np.ndarray:
@@ -246,11 +260,16 @@ def _log_probabilities(
     return logs
 
 
-def _with_backoff_weights(tables: Sequence[PackedTable], length: int, estimates: Estimates) -> PackedTable:
-    """The table of the contexts of a `length` with their weights. Shorter contexts have theirs already."""
+def _with_backoff_weights(
+    tables: Sequence[PackedTable], length: int, suffix_counts: PackedTable, estimates: Estimates
+) -> PackedTable:
+    """The table of the contexts of a `length` with their weights. Shorter contexts have theirs already.
+
+    `suffix_counts` are that table's replies to the next longer n-grams.
+    """
     contexts, longer, parts = tables[length - 1], tables[length], tables[0].parts
-    shorter_ngrams = Question(_without_oldest_word, ("count",), parts)
-    shorter_contexts = Question(_without_oldest_word, ("count", "spare"), parts)
+    shorter_ngrams = Question(suffixes, ("count",), parts)
+    shorter_contexts = Question(suffixes, ("count", "spare"), parts)
 
     def sum_by_context(seen: Records, replies: Records) -> Mapping[str, np.ndarray]:
         freed = seen["count"] - estimates.discounted(length + 1, seen["count"])
@@ -271,13 +290,9 @@ def _with_backoff_weights(tables: Sequence[PackedTable], length: int, estimates:
         alpha = np.where(is_context, (freed + spare) / (known["count"] + spare) / (1 - covered / shorter_total), 1.0)
         return {**known, "spare": spare, "backoff": np.log10(alpha).astype(np.float32)}
 
-    with ask(shorter_ngrams, longer, contexts).stored_for_now("replies") as counts:
-        totals = [ask(shorter_contexts, contexts, tables[length - 2])] if length > 1 else []
-        return combine([contexts, scatter([longer, counts], sum_by_context, parts), *totals], weigh).stored("contexts")
-
-
-def _without_oldest_word(table_part: Records) -> np.ndarray:
-    return table_part["key"][1:]
+    sums = scatter([longer, suffix_counts], sum_by_context, parts)
+    totals = [ask(shorter_contexts, contexts, tables[length - 2])] if length > 1 else []
+    return combine([contexts, sums, *totals], weigh).stored("contexts")
 
 
 def _word_counts(part: int, vocabulary: Records) -> Mapping[str, np.ndarray]:

@@ -1,6 +1,6 @@
 """Placing and matching n-grams in memory. Keys have a row of word ids per position and a column per n-gram."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,9 @@ FREQUENT_RANKS = 4
 # Keys are sorted in this many groups, each of which fits the processor's cache.
 GROUPS = 64
 
+# Some distinct keys, and for each of the keys that they were taken from, which of them it is.
+Distinct = tuple[np.ndarray, np.ndarray]
+
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part of a table in which each key lies: that of its context, where it sums and compresses best.
@@ -27,8 +30,11 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return _remainders(mixed, parts).astype(np.int32)
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct(keys: np.ndarray) -> Distinct:
     """The distinct keys, with those that begin alike standing together, and which of them each key is."""
+    widths = [_width(ids) for ids in keys]
+    if keys.size and sum(widths) + keys.shape[1].bit_length() <= 63:
+        return _distinct_narrow(keys, widths)
     found, which, count = [], np.empty(keys.shape[1], np.int32), 0
     for places, group in _groups(keys):
         examples, ranks = _ranks(group)
@@ -55,6 +61,35 @@ def _remainders(numbers: np.ndarray, divisor: int) -> np.ndarray:
     return numbers - numbers // divisor * divisor
 
 
+def _width(ids: np.ndarray) -> int:
+    """The bits that the largest id takes. A negative one takes all."""
+    return (int(np.bitwise_or.reduce(ids)) % 2**64).bit_length()
+
+
+def _distinct_narrow(keys: np.ndarray, widths: Sequence[int]) -> Distinct:
+    """Keys that fit one integer with their place are sorted once, and read back from the sorted integers."""
+    count = keys.shape[1]
+    place_bits, tagged = count.bit_length(), keys[0].astype(np.int64)
+    for ids, width in zip([*keys[1:], np.arange(count, dtype=np.int32)], [*widths[1:], place_bits]):
+        tagged <<= width
+        tagged |= ids
+    tagged.sort()
+    order = tagged & ((1 << place_bits) - 1)
+    tagged >>= place_bits
+
+    is_new = np.concatenate([[True], tagged[1:] != tagged[:-1]])
+    ranks, which = is_new.astype(np.int32), np.empty(count, np.int32)
+    ranks[0] = 0
+    which[order] = ranks.cumsum(out=ranks)
+
+    codes = tagged.compress(is_new)
+    found = np.empty((len(keys), len(codes)), keys.dtype)
+    for ids, width in zip(found[::-1], widths[::-1]):
+        np.bitwise_and(codes, (1 << width) - 1, out=ids, casting="unsafe")
+        codes >>= width
+    return found, which
+
+
 def _groups(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places and the keys of each group. Keys that begin alike are in the same one."""
     groups = (keys[0] & (GROUPS - 1)).astype(np.uint8)
@@ -92,7 +127,7 @@ def _digits(keys: np.ndarray, width: int) -> list[np.ndarray]:
     """The used bits of each key's ids, written one after the other and cut into digits, the lowest first."""
     digits, filled = [np.zeros(keys.shape[1], np.int64)], 0
     for ids in keys[::-1]:
-        bits = (int(np.bitwise_or.reduce(ids)) % 2**64).bit_length()
+        bits = _width(ids)
         ids = ids.astype(np.int64)
         while bits > (room := width - filled):
             digits[-1] |= (ids & ((1 << room) - 1)) << filled

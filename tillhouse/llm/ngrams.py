@@ -5,9 +5,9 @@ key once, to count it or to ask for it, so the most frequent n-gram loads its pa
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import concatenated_ranges, offsets_of, slices, split_words, stable_order
 from tillhouse.llm.columns import text_of
-from tillhouse.llm.ngram_keys import distinct, find, part_of
-from tillhouse.llm.packed import PARCEL, STORAGE, PackedTable, Records, combine, pack, scatter
+from tillhouse.llm.ngram_keys import Distinct, distinct, find, part_of
+from tillhouse.llm.packed import PARCEL, STORAGE, PackedTable, Records, combine, keep_and_scatter, pack, scatter
 from tillhouse.scratch import temporary
 
 BLOCK_BYTES = 9 << 20
@@ -29,6 +29,9 @@ UNKNOWN = 0
 
 BLOCK = pa.schema({"sequence": pa.int64(), "tokens": pa.int64(), "arrays": PARCEL.field("arrays").type})
 
+# A table of counts and what it replies to those who sent them. Both can be read until the context is left.
+TableAndReplies = AbstractContextManager[tuple[PackedTable, PackedTable]]
+
 
 @contextmanager
 def word_blocks(
@@ -72,42 +75,90 @@ def count_ngrams(corpus: PackedTable, order: int, parts: int) -> PackedTable:
     """The `count` of each n-gram of an encoded corpus. It may begin with the start of its text, but not before."""
 
     def occurrences(block: Records) -> tuple[np.ndarray, np.ndarray]:
-        lengths = block["lengths"]
-        is_counted = np.repeat(block["counted"], lengths)
-        is_counted[concatenated_ranges(offsets_of(lengths)[:-1], lengths.clip(max=order - 2))] = False
-        keys, which = distinct(np.stack([ids[1:][is_counted] for ids in windows(block, order)]))
-        return keys, np.bincount(which)
+        keys, counts = _counts_in_block(block, order)
+        return keys.compress(counts > 0, axis=1), counts.compress(counts > 0)
 
     return combine([_send_counts(corpus, occurrences, parts)], _total)
 
 
+def count_and_reply(corpus: PackedTable, order: int, parts: int) -> TableAndReplies:
+    """The table of `count_ngrams`, and the replies that it would give if asked for the corpus' own n-grams.
+
+    A block also sends the n-grams that it doesn't count, and is told each `count` as soon as it is summed.
+    So no n-gram is sent or matched a second time, and the table needn't be shuffled to meet the questions.
+    """
+    sent = _send_counts(corpus, partial(_counts_in_block, order=order), parts)
+    return keep_and_scatter([sent], _total_and_reply, corpus.parts)
+
+
+def count_shorter(longer: PackedTable, corpus: PackedTable, order: int) -> TableAndReplies:
+    """The table of `count_ngrams`, summed from that of the next order, and its replies to that table's `suffixes`.
+
+    Wherever an n-gram occurs, it either ends a longer one or opens a text. Only the openings come from the corpus.
+    """
+
+    def endings(table_part: Records) -> tuple[np.ndarray, np.ndarray]:
+        keys, which = suffixes(table_part)
+        return keys, np.bincount(which, table_part["count"]).astype(np.int64)
+
+    def openings(block: Records) -> tuple[np.ndarray, np.ndarray]:
+        starts = offsets_of(block["lengths"])[:-1][block["counted"] & (block["lengths"] >= order - 1)]
+        keys, which = distinct(block["words"].take(block["stream"][starts + np.arange(order)[:, None]]))
+        return keys, np.bincount(which)
+
+    sent = [_send_counts(longer, endings, longer.parts)]
+    # The start of a text is no token by itself.
+    if order > 1:
+        sent.append(_send_counts(corpus, openings, longer.parts))
+    return keep_and_scatter(sent, _total_and_reply, longer.parts)
+
+
+def suffixes(table_part: Records) -> Distinct:
+    """The n-grams of a part without their oldest word."""
+    return distinct(table_part["key"][1:])
+
+
 def encode(blocks: PackedTable, vocabulary: PackedTable, lanes: int = 1) -> PackedTable:
-    """The blocks with the vocabulary's ids for their `words`."""
-    question = Question(itemgetter("words"), ("id",), vocabulary.parts)
+    """The blocks with the vocabulary's ids for their `words`: each id once, and always first the unknown word's."""
+    question = Question(lambda block: distinct(block["words"]), ("id",), vocabulary.parts)
 
     def translate(part: int, block: Records, replies: Records) -> Mapping[str, np.ndarray]:
-        return {**block, "words": question.answers(block, replies)["id"][None]}
+        ids, which = distinct(np.append(question.answers(block, replies)["id"], UNKNOWN)[None])
+        return {**block, "words": ids, "stream": which.take(block["stream"])}
 
     return combine([blocks, ask(question, blocks, vocabulary, lanes)], translate)
 
 
-def windows(block: Records, order: int) -> np.ndarray:
-    """For each place in a block's stream, the n-gram that ends there."""
-    padded = np.pad(block["words"].take(block["stream"]), (order - 1, 0), constant_values=UNKNOWN)
-    return np.lib.stride_tricks.sliding_window_view(padded, order).T
+def ngrams_of(block: Records, order: int) -> list[Distinct]:
+    """For each length up to `order`, an encoded block's distinct n-grams, and which ends at each place of its stream.
+
+    An n-gram is a shorter one and a word. Numbered within the block, the two make a narrow key, however large
+    the vocabulary is. Before the stream stands the first of the shorter ones, which begins with the unknown word.
+    """
+    words, stream = block["words"], block["stream"]
+    found = [(words, stream)]
+    for _ in range(1, order):
+        shorter, ending = found[-1]
+        (contexts, last), which = distinct(np.stack([np.pad(ending[:-1], (1, 0)), stream]))
+        found.append((np.vstack([shorter.take(contexts, axis=1), words.take(last)]), which))
+    return found
 
 
 @dataclass(frozen=True)
 class Question:
-    """Some `values` of a table of so many `parts`, for the `keys` that a part of another table needs."""
+    """Some `values` of a table of so many `parts`, for the distinct `keys` that a part of another table needs."""
 
-    keys: Callable[[Records], np.ndarray]
+    keys: Callable[[Records], Distinct]
     values: Sequence[str]
     parts: int
 
     def answers(self, asker: Records, replies: Records) -> Mapping[str, np.ndarray]:
         """The values for each of an asker's keys, 0 where the table has none. Replies needn't repeat the keys."""
-        keys, which = distinct(self.keys(asker))
+        return self.answers_for(self.keys(asker), replies)
+
+    def answers_for(self, asked: Distinct, replies: Records) -> Mapping[str, np.ndarray]:
+        """`answers` for an asker that has its `keys` at hand."""
+        keys, which = asked
         place_of_reply = np.empty(keys.shape[1], np.int64)
         place_of_reply[stable_order(part_of(keys, self.parts))] = stable_order(replies["sender"])
         places = place_of_reply.take(which)
@@ -118,7 +169,7 @@ def ask(question: Question, askers: PackedTable, table: PackedTable, lanes: int
     """The replies, in the parts of the askers. These share `lanes` copies of the table between them."""
 
     def request(asker: Records) -> Mapping[str, np.ndarray]:
-        keys, _ = distinct(question.keys(asker))
+        keys, _ = question.keys(asker)
         lane = xxhash.xxh3_64_intdigest(keys[0].tobytes()) % lanes
         return {"key": keys, "to": part_of(keys, question.parts) + lane * question.parts}
 
@@ -155,6 +206,15 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist([row], BLOCK)
 
 
+def _counts_in_block(block: Records, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct n-grams of a block, and how often its counted texts hold each."""
+    lengths = block["lengths"]
+    is_counted = np.repeat(block["counted"], lengths)
+    is_counted[concatenated_ranges(offsets_of(lengths)[:-1], lengths.clip(max=order - 2))] = False
+    keys, which = ngrams_of(block, order)[-1]
+    return keys, np.bincount(which[1:][is_counted], minlength=keys.shape[1])
+
+
 def _send_counts(
     blocks: PackedTable, occurrences: Callable[[Records], tuple[np.ndarray, np.ndarray]], parts: int
 ) -> PackedTable:
@@ -170,5 +230,15 @@ def _total(part: int, received: Records) -> Mapping[str, np.ndarray]:
     return {"key": keys, "count": np.bincount(which, received["count"]).astype(np.int64)}
 
 
+def _total_and_reply(asking: Records, *others: Records) -> Sequence[Mapping[str, np.ndarray]]:
+    """The keys that anyone has counted with their sums, and for each record of `asking` the sum of its key."""
+    received = [records for records in (asking, *others) if records]
+    keys, which = distinct(np.hstack([records["key"] for records in received]))
+    counts = np.bincount(which, np.hstack([records["count"] for records in received])).astype(np.int64)
+    seen = np.flatnonzero(counts > 0)
+    kept = {"key": keys.take(seen, axis=1), "count": counts.take(seen)} if len(seen) else {}
+    return kept, {"to": asking["sender"], "count": counts.take(which[: len(asking["sender"])])}
+
+
 def _or_zero(known: Records, name: str, places: np.ndarray) -> np.ndarray:
     return np.pad(known[name], (0, 1)).take(places)

@@ -101,7 +101,7 @@ def combine(tables: Sequence[PackedTable], step: Callable[..., Mapping[str, np.n
     """A table of the same parts, with the records that `step(part, *records)` returns for each."""
 
     def packed(part: int, *records: Records) -> pa.Table:
-        return pa.Table.from_pylist([{"part": part, "origin": part, "arrays": pack(step(part, *records))}], PARCEL)
+        return _whole_part(step(part, *records), part)
 
     return PackedTable(to_rows(tables, packed, PARCEL), tables[0].parts)
 
@@ -111,17 +111,29 @@ def scatter(tables: Sequence[PackedTable], step: Callable[..., Mapping[str, np.n
 
     The records from one sender arrive in the order in which it made them.
     """
-    hops = max(1, math.ceil(math.log(parts, FAN_OUT)))
-    radix = math.ceil(parts ** (1 / hops))
+    route = _Route(parts)
+    return route.deliver(to_rows(tables, lambda part, *records: route.post(step(*records), part), PARCEL))
 
-    def post(part: int, *records: Records) -> pa.Table:
-        made = step(*records)
-        return _parcels({**made, "sender": np.full(len(made["to"]), part, np.int32)}, part, radix ** (hops - 1))
 
-    parcels = to_rows(tables, post, PARCEL)
-    for hops_left in reversed(range(hops - 1)):
-        parcels = _relay(parcels, radix, radix**hops_left)
-    return PackedTable(parcels, parts, gathered=False)
+@contextmanager
+def keep_and_scatter(
+    tables: Sequence[PackedTable], step: Callable[..., Sequence[Mapping[str, np.ndarray]]], parts: int
+) -> Iterator[tuple[PackedTable, PackedTable]]:
+    """The tables of `combine` and `scatter` from a single pass, for the length of a block.
+
+    `step(*records)` returns the arrays that stay in the part, if any, and those of the records that it sends.
+    """
+    route, stays = _Route(parts), pa.field("stays", pa.bool_())
+
+    def both(part: int, *records: Records) -> pa.Table:
+        kept, sent = step(*records)
+        own = [_whole_part(kept, part)] if kept else []
+        parcels = pa.concat_tables([*own, route.post(sent, part)])
+        return parcels.append_column(stays, pa.array(np.arange(len(parcels)) < len(own)))
+
+    with temporary(to_rows(tables, both, PARCEL.append(stays)), "parcels", STORAGE) as rows:
+        staying, leaving = (rows.where(F.col(stays.name) == value).drop(stays.name) for value in (True, False))
+        yield PackedTable(staying, tables[0].parts), route.deliver(leaving)
 
 
 @contextmanager
@@ -162,6 +174,30 @@ def unpack(parcels: pa.Array | pa.ChunkedArray) -> Records:
     return records
 
 
+class _Route:
+    """The way to so many `parts`: in `hops`, each of which chooses among `radix` runs of them."""
+
+    def __init__(self, parts: int):
+        self.parts = parts
+        self.hops = max(1, math.ceil(math.log(parts, FAN_OUT)))
+        self.radix = math.ceil(parts ** (1 / self.hops))
+
+    def post(self, records: Mapping[str, np.ndarray], sender: int) -> pa.Table:
+        """The parcels of the first hop."""
+        senders = np.full(len(records["to"]), sender, np.int32)
+        return _parcels({**records, "sender": senders}, sender, self.radix ** (self.hops - 1))
+
+    def deliver(self, parcels: DataFrame) -> PackedTable:
+        """Posted parcels after the other hops."""
+        for hops_left in reversed(range(self.hops - 1)):
+            parcels = _relay(parcels, self.radix, self.radix**hops_left)
+        return PackedTable(parcels, self.parts, gathered=False)
+
+
+def _whole_part(records: Mapping[str, np.ndarray], part: int) -> pa.Table:
+    return pa.Table.from_pylist([{"part": part, "origin": part, "arrays": pack(records)}], PARCEL)
+
+
 def _parcels(records: Mapping[str, np.ndarray], origin: int, span: int) -> pa.Table:
     """One parcel for each run of `span` parts that gets any record."""
     targets = records["to"] // span
