@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import frame, rows_of
-from tests.support.work import shuffled_during
+from tests.support.work import scans_during, shuffled_during
 from tillhouse.operators.diff import diff_keys
 
 # For each key: its (label, price) rows before and after, and the columns that have changed.
@@ -58,3 +58,40 @@ def test_equal_tables_give_no_row_but_values_swapped_between_keys_do(spark):
     assert diff_keys(old, old, ["a", "b"], F.col("price")).isEmpty()
     swapped = diff_keys(old, old.withColumn("price", 3 - F.col("price")), ["a", "b"], F.col("price"))
     assert rows_of(swapped, "changed_columns") == [("price",)] * 2
+
+
+@pytest.mark.parametrize(
+    ("column", "new_value", "changed_keys", "scans"),
+    [("price", "price + 1", 2_000, 2), ("label", "'b'", 2_000, 2), ("price", "if(price = 7, 8, price)", 1, 3)],
+)
+def test_tables_are_read_a_third_time_only_for_doubles_below_the_greatest(
+    huge_spark, tmp_path, column, new_value, changed_keys, scans
+):
+    rows, found = huge_spark.range(4_000).selectExpr("id % 2000 AS id", "'a' AS label", "double(id) AS price"), []
+    rows.write.parquet(str(tmp_path / "before"))
+    rows.withColumn(column, F.expr(new_value)).write.parquet(str(tmp_path / "after"))
+    old, new = (huge_spark.read.parquet(str(tmp_path / side)) for side in ("before", "after"))
+    scanned = scans_during(huge_spark, lambda: found.extend(rows_of(diff_keys(old, new, ["id"], F.col("price")))))
+    assert [row[1:5] for row in found] == [("changed", column, 2, 2)] * changed_keys
+    assert sum(str(tmp_path / "before") in scan for scan in scanned) == scans
+
+
+def test_a_hot_null_key_with_repeated_rows_is_combined_before_the_shuffle(huge_spark):
+    old = huge_spark.range(10_000, numPartitions=8).selectExpr("if(id < 1000, id, NULL) AS id", "string(NULL) AS label")
+    new, found = old.withColumn("label", F.when(F.isnull("id"), "")), []
+    shuffled = shuffled_during(huge_spark, lambda: found.extend(rows_of(diff_keys(old, new, ["id"], F.lit(1.0)))))
+    assert found == [(None, "changed", "label", 9_000, 9_000, 9_000.0, 9_000.0)]
+    assert shuffled.rows < 9_000
+
+
+def test_empty_tables_null_doubles_and_tables_of_keys_alone_are_compared(spark):
+    rows = frame(spark, "id string, label string, price double", [(None, "a", None)] * 2)
+    relabelled, nothing, keys = rows.withColumn("label", F.lit("b")), rows.limit(0), rows.select("id")
+
+    def compared(old, new):
+        return rows_of(diff_keys(old, new, ["id"], F.lit(1.0)), "id", "change_type", "changed_columns")
+
+    assert compared(nothing, nothing) == []
+    assert compared(nothing, rows) == [(None, "added", None)]
+    assert compared(rows, relabelled) == [(None, "changed", "label")]
+    assert compared(keys, keys.limit(1)) == [(None, "changed", "id")]

@@ -12,12 +12,17 @@ from tillhouse.functions.text import names_where
 from tillhouse.operators.grouping import aggregate_rare_keys
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.sieve import pays_to_sift, sift
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import is_hot_share, lookup
 from tillhouse.scratch import COMPACT, materialize, temporary
+from tillhouse.session import shuffle_tasks
 
 SIDES = ("old", "new")
 HASH_SUM = "decimal(28,0)"
 
+# Keys are first compared in buckets, whose number depends on the cluster. One that holds a hot key stands out.
+BUCKETS_PER_TASK = 4
+MOST_BUCKETS = 16_384
+
 
 def diff_rows(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
     """For tables with one row per key: the keys that were 'added', 'removed' or 'changed'.
@@ -58,27 +63,32 @@ def diff_keys(
 
     The values of a key are never gathered. A sum of their hashes stands for them, which every task can add to.
     Such sums over the whole tables first tell which columns differ under any key, and only those are shuffled.
+    The tables are read once more only if some key has several doubles that neither hash alike nor clearly differ.
     """
-    compared = _unequal_columns(old, new, key)
+    compared, may_be_hot = _unequal_columns(old, new, key)
     doubles = [name for name, kind in old.dtypes if kind == "double" and name in compared]
     parts = [F.struct(*key).alias("key"), F.struct(*compared).alias("row"), amount.alias("amount")]
     rows = union_all(side.select(*parts, F.lit(name).alias("side")) for name, side in zip(SIDES, (old, new)))
-    summaries = aggregate_rare_keys(rows, ["key"], *[_summary(side, compared, doubles).alias(side) for side in SIDES])
+    of_sides = [_summary(side, compared, doubles).alias(side) for side in SIDES]
+    summaries = aggregate_rare_keys(rows, ["key"], *of_sides, may_be_hot=may_be_hot)
 
     before, after = F.col("old"), F.col("new")
     is_resized = before["rows"] != after["rows"]
     differs = dict.fromkeys(sorted(old.columns), is_resized)
     differs |= {name: is_resized | (before["hashes"][name] != after["hashes"][name]) for name in compared}
+    is_open = F.lit(False)
     for name in doubles:
         one, other = before["greatest"][name], after["greatest"][name]
         is_apart = (_lowered(one, tolerance) > other) | (_lowered(other, tolerance) > one)
         differs[name] = is_resized | (one.isNull() != other.isNull()) | is_apart
+        is_open |= (after["rows"] > 1) & (before["hashes"][name] != after["hashes"][name]) & ~differs[name]
 
     figures = {f"{side}_{figure}": F.col(side)[figure] for figure in ("rows", "amount") for side in SIDES}
     verdicts = summaries.where(is_resized | (before["hashes"] != after["hashes"])).select(
         "key",
         F.struct(*[verdict.alias(name) for name, verdict in differs.items()]).alias("differs"),
         *[figure.alias(name) for name, figure in figures.items()],
+        is_open.eqNullSafe(True).alias("is_open"),
     )
     unequal = materialize(verdicts, "unequal-keys", COMPACT)
     if doubles:
@@ -94,12 +104,30 @@ def diff_keys(
     )
 
 
-def _unequal_columns(old: DataFrame, new: DataFrame, key: Sequence[str]) -> list[str]:
-    """The columns besides the key in which some key has other values on one side than on the other."""
-    columns = sorted(name for name in old.columns if name not in key)
+def _unequal_columns(old: DataFrame, new: DataFrame, key: Sequence[str]) -> tuple[list[str], bool]:
+    """The columns besides the key in which some key has other values on one side than on the other.
+
+    The same scan tells whether any key may be hot: none is if no whole bucket of keys is.
+    """
+    spark, columns = old.sparkSession, sorted(name for name in old.columns if name not in key)
     marked = union_all(side.withColumn("_sign", F.lit(sign)) for side, sign in ((old, -1), (new, 1)))
-    balances = [F.sum((F.shiftright(row_digest(*key, name), 1) * F.col("_sign")).cast(HASH_SUM)) for name in columns]
-    return [name for name, balance in zip(columns, marked.agg(*balances).first()) if balance] if columns else []
+    bucket = F.pmod("_key_digest", F.lit(min(shuffle_tasks(spark) * BUCKETS_PER_TASK, MOST_BUCKETS)))
+    buckets = (
+        marked.withColumn("_key_digest", row_digest(*key))
+        .select(bucket.alias("_bucket"), "_sign", *[row_digest("_key_digest", name).alias(name) for name in columns])
+        .groupBy("_bucket")
+        .agg(F.count("*").alias("_rows"), *[_cancels_out(F.col(name), F.col("_sign")).alias(name) for name in columns])
+        .collect()
+    )
+    sizes = [found["_rows"] for found in buckets]
+    unequal = [name for name in columns if not all(found[name] for found in buckets)]
+    return unequal, is_hot_share(spark, max(sizes, default=0), sum(sizes))
+
+
+def _cancels_out(digest: Column, sign: Column) -> Column:
+    # Summed by halves, the digests need no decimals. An overflow only gets the column compared key by key.
+    high, low = (F.try_sum(half * sign) for half in (F.shiftright(digest, 32), digest % 2**32))
+    return high.eqNullSafe(0) & low.eqNullSafe(0)
 
 
 def _summary(side: str, columns: Sequence[str], doubles: Sequence[str]) -> Column:
@@ -115,19 +143,24 @@ def _summary(side: str, columns: Sequence[str], doubles: Sequence[str]) -> Colum
 
 
 def _with_drifted_doubles(unequal: DataFrame, rows: DataFrame, doubles: Sequence[str], tolerance: float) -> DataFrame:
-    """Complete `differs` for the keys with several `rows`, of whose doubles only the greatest were compared."""
-    differs = F.col("differs")
-    is_settled = F.forall(F.array(*[differs[name] for name in doubles]), lambda verdict: verdict.eqNullSafe(True))
-    is_open = (F.col("old_rows") == F.col("new_rows")) & (F.col("new_rows") > 1) & ~is_settled
-    open_keys = unequal.where(is_open).select("key")
+    """Complete `differs` for the open keys: those with several `rows`, whose greatest doubles settled nothing."""
+    is_open = F.col("is_open")
+    if unequal.where(is_open).isEmpty():
+        return unequal
+
+    # Written down, the open keys have their true size, and Spark no longer takes them for as many as all unequal ones.
+    unsettled = materialize(unequal.where(is_open), "open-keys")
+    open_keys = unsettled.select("key")
+    has_hot_key = is_hot_share(rows.sparkSession, *unsettled.agg(F.max("new_rows"), F.sum("new_rows")).first())
     if pays_to_sift(rows, open_keys, ["key"]):
         rows, _ = sift(rows, open_keys, ["key"])
-    drifted = _drifted_doubles(lookup(rows, open_keys, "key"), doubles, tolerance)
+    open_rows = lookup(rows, open_keys, "key", typical_facts=rows if has_hot_key else open_keys)
+    drifted = _drifted_doubles(open_rows, doubles, tolerance)
 
-    completed = differs
+    completed = differs = F.col("differs")
     for name in doubles:
         completed = completed.withField(f"`{name}`", differs[name] | F.array_contains("drifted", name))
-    closed = unequal.where(is_open).join(drifted, "key", "left").withColumn("differs", completed).drop("drifted")
+    closed = unsettled.join(drifted, "key", "left").withColumn("differs", completed).drop("drifted")
     return unequal.where(~is_open).unionByName(closed)
 
 

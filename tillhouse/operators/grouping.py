@@ -10,15 +10,16 @@ from tillhouse.operators.skew import hot_keys
 from tillhouse.sizes import is_large, tasks_for
 
 
-def aggregate_rare_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+def aggregate_rare_keys(rows: DataFrame, keys: Sequence[str], *figures: Column, may_be_hot: bool = True) -> DataFrame:
     """The same as `rows.groupBy(*keys).agg(*figures)`, in tasks whose memory doesn't grow with the table.
 
     Combining before the shuffle would hold all keys that a task reads, spill them and save nothing. So in a large
     table only hot keys are combined first. Other rows go straight to a number of tasks that follows its size.
+    Finding the hot keys takes a scan, which a caller saves if it knows that no key `may_be_hot`.
     """
     if not is_large(rows):
         return rows.groupBy(*keys).agg(*figures)
-    hot = list(hot_keys(rows, keys))
+    hot = list(hot_keys(rows, keys)) if may_be_hot else []
     is_hot = F.xxhash64(*keys).isin(hot)
     rare = rows.where(~is_hot).repartition(tasks_for(rows), *keys).groupBy(*keys).agg(*figures)
     return rare.union(rows.where(is_hot).groupBy(*keys).agg(*figures)) if hot else rare

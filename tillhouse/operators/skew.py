@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
@@ -42,6 +42,12 @@ def hot_keys(
     return {key_hash: found for key_hash, found in draws.items() if len(found) >= DRAWS_OF_A_HOT_KEY}
 
 
+def is_hot_share(spark: SparkSession, part: int, whole: int) -> bool:
+    """Whether `part` of `whole` rows would fill half a task or more. Fewer rows than tasks aren't worth spreading."""
+    tasks = shuffle_tasks(spark)
+    return part >= max(tasks, whole / tasks / 2)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
