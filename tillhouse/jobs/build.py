Work out a build's shared inputs once, not once per reader

Symptom: in production_run_restart, each test and mart scanned the merged sales fact twice, and each step on customers applied their change log again.
Evidence: on the tenfold tables it read 148,108,867 rows in 299 stages and shuffled 612 MB; 16 scans of the merged fact made up 64 million of those rows.
Fix: a build writes down once the few rows that the second scan exists to find, and the customers after their log; its tables, tests and marts read those, and the scratch files go when the build ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2959 -> 3012 s, shuffle 5.69 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 16.43 -> 14.84 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 19860 -> 13233 s, shuffle 46.79 -> 44.32 GB, spill 0.15 -> 0.00 GB, read 144.10 -> 115.48 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 1342 -> 810 MB; with hot keys, at 1 GB of input CPU 3806 -> 2452 s, shuffle 5.60 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 16.40 -> 14.81 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence, Set
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
-from tillhouse.quality.rules import DataTest, Relations, run_tests
-from tillhouse.scratch import short_lived
+from tillhouse.quality.rules import DataTest, Relations, Unique, run_tests
+from tillhouse.scratch import materialize, short_lived
 from tillhouse.session import concurrently
 from tillhouse.tables import Field, Release, TableSpec, Warehouse
 
@@ -52,12 +53,16 @@ class Inputs(Protocol):
 
 @dataclass(frozen=True)
 class Run:
-    """The circumstances of one build. `full_refresh` rebuilds every table that keeps no history."""
+    """The circumstances of one build. `full_refresh` rebuilds every table that keeps no history.
+
+    Reading the `costly_inputs` takes more than a scan, so each is computed once for all tables that need it.
+    """
 
     inputs: Inputs
     warehouse: Warehouse
     run_at: datetime
     full_refresh: bool = False
+    costly_inputs: tuple[str, ...] = ()
 
 
 def store_whole(run: Run, model: Table, rows: DataFrame, notes: Mapping) -> Release:
@@ -135,11 +140,17 @@ class Domain:
         """The tables that are, or derive from, one of the named models or inputs."""
         return [table.name for table in self.tables if self.lineage(table.name) & names]
 
-    def relations(self, inputs: Inputs) -> Relations:
-        """A function from any name in the domain to its rows, derived afresh from `inputs`."""
+    def readers(self, tables: Iterable[Table]) -> Counter[str]:
+        """For each model or input, how many of the `tables` are it or derive from it."""
+        return Counter(name for table in tables for name in self.lineage(table.name))
+
+    def relations(self, inputs: Inputs, computed: Mapping[str, DataFrame] | None = None) -> Relations:
+        """A function from any name in the domain to its rows: those already `computed`, or derived from `inputs`."""
 
         @cache
         def relation(name: str) -> DataFrame:
+            if computed and name in computed:
+                return computed[name]
             model = self.models.get(name)
             return model.derive(*map(relation, model.inputs)) if model else inputs.read(name)
 
@@ -176,11 +187,7 @@ def build(domain: Domain, run: Run) -> Outcome:
     origins = {name: _origin(domain, name, input_states) for name in domain.needed}
 
     earlier = {table.name: run.warehouse.table(table.spec).latest() for table in domain.tables}
-    outdated = [
-        table
-        for table in domain.tables
-        if run.full_refresh or not _is_current(earlier[table.name], origins[table.name])
-    ]
+    outdated = outdated_tables(domain, run, input_states)
     log.info("%s: building %s", domain.name, ", ".join(table.name for table in outdated) or "nothing")
 
     # A broken promise to other domains stops the build before any table is written.
@@ -189,6 +196,10 @@ def build(domain: Domain, run: Run) -> Outcome:
         if table.spec.public:
             table.spec.check_columns(derived(table.name))
 
+    readers = domain.readers(table for table in outdated if not table.new_loads_only)
+    if shared := {name: materialize(derived(name), name) for name in run.costly_inputs if readers[name] > 1}:
+        derived = domain.relations(run.inputs, shared)
+
     def store(table: Table) -> tuple[str, Release]:
         stored, origin, relation = earlier[table.name], origins[table.name], derived
         continues = not run.full_refresh and stored and stored.notes.get("definition") == origin["definition"]
@@ -199,14 +210,30 @@ def build(domain: Domain, run: Run) -> Outcome:
     releases = earlier | dict(concurrently(run.warehouse.spark, [partial(store, table) for table in outdated]))
     built = frozenset(name for name, release in releases.items() if release != earlier[name])
 
+    # A test of uniqueness reads a large table several times.
+    reread = {test.model for test in domain.tests if isinstance(test, Unique)}
+
+    @cache
     def stored_or_derived(name: str) -> DataFrame:
-        return releases[name].read() if name in releases else derived(name)
+        if name not in releases:
+            return derived(name)
+        return (releases[name].for_many_reads() if name in reread else releases[name]).read()
 
     contents = origins | {name: release.version for name, release in releases.items()}
     tested = _update_test_results(domain.tests, run.warehouse, stored_or_derived, contents)
     return Outcome(releases, built, tested, input_states)
 
 
+def outdated_tables(domain: Domain, run: Run, input_states: Mapping[str, object]) -> list[Table]:
+    """The tables that a build has to store when the domain's outside inputs are in these states."""
+    return [
+        table
+        for table in domain.tables
+        if run.full_refresh
+        or not _is_current(run.warehouse.table(table.spec).latest(), _origin(domain, table.name, input_states))
+    ]
+
+
 def _origin(domain: Domain, name: str, input_states: Mapping[str, object]) -> dict:
     """What a model's rows depend on: the state of its outside inputs, and the definitions on the way."""
     lineage = domain.lineage(name)

@@ -1,5 +1,6 @@
 """The entry points of the builds: one domain, or all three in order."""
 
+from collections import Counter
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows
 from tillhouse.functions.time import as_utc
-from tillhouse.jobs.build import Domain, Outcome, Run, build
+from tillhouse.jobs.build import Domain, Outcome, Run, build, outdated_tables
 from tillhouse.jobs.domains import CONSUMERS, PLATFORM, STAGING
 from tillhouse.jobs.published import Published
 from tillhouse.quality.freshness import SOURCE_FRESHNESS, freshness
+from tillhouse.scratch import short_lived
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
+from tillhouse.sources.schemas import CHANGE_LOGS
 from tillhouse.tables import Release, Warehouse
 
 REVENUE_COLUMNS = ("line_revenue", "total_revenue")
@@ -26,7 +29,8 @@ def build_platform(
     """From the raw sources to staging views, marts and snapshot, with test and freshness reports."""
     listings = sources.listings(domain.outside_inputs)
     unchanged = {} if full_refresh else _unchanged_states(target, listings)
-    outcome = build(domain, Run(sources.knowing(unchanged), target, run_at, full_refresh))
+    with_logs = tuple(CHANGE_LOGS) if sources.with_changes else ()
+    outcome = build(domain, Run(sources.knowing(unchanged), target, run_at, full_refresh, costly_inputs=with_logs))
     relation = domain.relations(sources)
     for view in STAGING:
         if set(view.inputs) <= outcome.input_states.keys():
@@ -36,22 +40,38 @@ def build_platform(
 
 
 def build_consumer(
-    domain: Domain, producer: Warehouse, target: Warehouse, run_at: datetime, full_refresh: bool = False
+    domain: Domain,
+    producer: Warehouse,
+    target: Warehouse,
+    run_at: datetime,
+    full_refresh: bool = False,
+    shared: Mapping[str, Release] | None = None,
 ) -> Outcome:
-    """Build and test marketing's or finance's marts from the producer's published tables alone."""
-    return build(domain, Run(Published(producer), target, run_at, full_refresh))
+    """Build and test marketing's or finance's marts from the producer's published tables alone.
 
+    `shared` holds releases of those tables that the caller has opened for several builds.
+    """
+    return build(domain, Run(Published(producer, shared), target, run_at, full_refresh))
 
+
+@short_lived()
 def run_production(
     sources: Sources, warehouse: Warehouse, run_at: datetime, full_refresh: bool = False, platform: Domain = PLATFORM
 ) -> dict[str, Outcome]:
     """Build the platform and then its consumers, each in its own area. After a stop, call it again."""
     producer = warehouse.area(platform.name)
+    produced = build_platform(sources, producer, run_at, full_refresh, platform)
+
+    # What it takes to read a merged table is worked out once for all the marts that are due.
+    versions, readers = {name: release.version for name, release in produced.releases.items()}, Counter()
+    for domain in CONSUMERS:
+        run = Run(Published(producer), warehouse.area(domain.name), run_at, full_refresh)
+        readers += domain.readers(outdated_tables(domain, run, versions))
+    shared = {name: release.for_many_reads() for name, release in produced.releases.items() if readers[name] > 1}
 
     def consume(domain: Domain) -> tuple[str, Outcome]:
-        return domain.name, build_consumer(domain, producer, warehouse.area(domain.name), run_at, full_refresh)
+        return domain.name, build_consumer(domain, producer, warehouse.area(domain.name), run_at, full_refresh, shared)
 
-    produced = build_platform(sources, producer, run_at, full_refresh, platform)
     consumed = concurrently(sources.spark, [partial(consume, domain) for domain in CONSUMERS])
     return {platform.name: produced, **dict(consumed)}
 

@@ -19,7 +19,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -30,7 +30,7 @@ from tillhouse.files import Folder
 from tillhouse.frames import no_rows
 from tillhouse.functions.time import period_start
 from tillhouse.operators.sieve import pays_to_sift, sift
-from tillhouse.scratch import COMPACT, new_folder
+from tillhouse.scratch import COMPACT, materialize, new_folder
 from tillhouse.session import concurrently, with_settings
 from tillhouse.sizes import is_large
 from tillhouse.tables.spec import TableSpec
@@ -139,6 +139,28 @@ class Release(Written):
     number: int
     notes: Mapping
 
+    def for_many_reads(self) -> Release:
+        """The same release for a job that reads it several times, each time in one scan of the files.
+
+        The second scan in `read` only finds the rows that are wrongly suspected of having given way. Here they are
+        materialized once, so the result must not outlive a `short_lived` block in which it was made.
+        """
+        rows, keys = self.located(), (WRITE, *self.spec.merge_keys)
+        if not (self.retirements and pays_to_sift(rows, self.retired(), keys)):
+            return self
+        doubtful, untouched = sift(rows, self.retired(), keys)
+        spared = materialize(self.current(doubtful), "spared-rows", COMPACT)
+        return _SiftedRelease(**vars(self) | {"current_rows": untouched.union(spared)})
+
+
+@dataclass(frozen=True)
+class _SiftedRelease(Release):
+    current_rows: DataFrame = field(repr=False, compare=False)
+
+    def read(self, periods: Column | None = None) -> DataFrame:
+        rows = self.current_rows if periods is None else self.current_rows.where(periods)
+        return rows.drop(WRITE, PERIOD)
+
 
 class StoredTable:
     """The writing side of a table. New rows are always checked against the contract first."""
