@@ -2,13 +2,14 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag
-from tests.support.work import shuffled_during
+from tests.support.work import scans_during, shuffled_during
 from tillhouse.plans.sales import LINE_KEY
 from tillhouse.quality.audits import sales_drift
-from tillhouse.quality.rules import Unique, run_tests
+from tillhouse.quality.rules import NotNull, Unique, run_tests
 from tillhouse.sizes import tasks_for
 
 ROWS = 20_000
@@ -42,3 +43,37 @@ def test_repeated_keys_are_sought_by_hash_in_tasks_that_follow_the_size(huge_spa
     assert found == bag(rows.where("id < 3"), LINE_KEY, "line_revenue", F.lit(2))
     assert shuffled.size < 30 * ROWS
     assert [tasks_for(huge_spark.range(size)) for size in (10, 1 << 25, 1 << 27)] == [8, 32, 128]
+
+
+@pytest.mark.parametrize(
+    ("key", "repeated", "nulls", "scans"),
+    [
+        ("id", 0, 0, 2),
+        ("if(id < 5000, NULL, id)", 0, 5_000, 2),
+        ("if(id = 5, 6, id)", 1, 0, 3),
+        ("bigint(NULL)", 0, ROWS, 1),
+    ],
+)
+def test_a_large_model_is_read_a_third_time_only_if_keys_repeat(huge_spark, tmp_path, key, repeated, nulls, scans):
+    huge_spark.range(ROWS).selectExpr(f"{key} AS key", "id").write.parquet(folder := str(tmp_path / "lines"))
+    rows, tests, found = huge_spark.read.parquet(folder), [Unique("lines", "key"), NotNull("lines", "key")], Counter()
+    scanned = scans_during(
+        huge_spark, lambda: found.update(bag(run_tests(tests, lambda _: rows), "test_name", "failures"))
+    )
+    assert found == Counter([("unique", repeated), ("not_null", nulls)])
+    assert sum(folder in scan for scan in scanned) == scans
+
+
+def test_a_hot_key_of_a_large_model_is_combined_before_the_shuffle(huge_spark):
+    rows, found = huge_spark.range(ROWS).selectExpr("least(id, 1000) AS key"), Counter()
+    tests = [Unique("lines", "key")]
+    shuffled = shuffled_during(huge_spark, lambda: found.update(bag(run_tests(tests, lambda _: rows), "failures")))
+    assert found == Counter([(1,)])
+    assert shuffled.rows < ROWS / 4
+
+
+def test_large_models_pass_on_null_parts_of_keys_and_without_rows(huge_spark):
+    rows = huge_spark.range(2_000).selectExpr("id % 1000 AS a", "if(id % 1000 < 4, double('NaN'), NULL) AS b")
+    models = {"twice": rows, "empty": rows.where("a < 0")}
+    results = run_tests([Unique(name, "a", ("b",)) for name in models], models.get)
+    assert bag(results, "model", "failures", "passed") == Counter([("twice", 4, False), ("empty", 0, True)])

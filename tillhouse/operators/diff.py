@@ -12,17 +12,12 @@ from tillhouse.functions.text import names_where
 from tillhouse.operators.grouping import aggregate_rare_keys
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.sieve import pays_to_sift, sift
-from tillhouse.operators.skew import is_hot_share, lookup
+from tillhouse.operators.skew import is_hot_share, key_bucket, lookup
 from tillhouse.scratch import COMPACT, materialize, temporary
-from tillhouse.session import shuffle_tasks
 
 SIDES = ("old", "new")
 HASH_SUM = "decimal(28,0)"
 
-# Keys are first compared in buckets, whose number depends on the cluster. One that holds a hot key stands out.
-BUCKETS_PER_TASK = 4
-MOST_BUCKETS = 16_384
-
 
 def diff_rows(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
     """For tables with one row per key: the keys that were 'added', 'removed' or 'changed'.
@@ -111,7 +106,7 @@ def _unequal_columns(old: DataFrame, new: DataFrame, key: Sequence[str]) -> tupl
     """
     spark, columns = old.sparkSession, sorted(name for name in old.columns if name not in key)
     marked = union_all(side.withColumn("_sign", F.lit(sign)) for side, sign in ((old, -1), (new, 1)))
-    bucket = F.pmod("_key_digest", F.lit(min(shuffle_tasks(spark) * BUCKETS_PER_TASK, MOST_BUCKETS)))
+    bucket = key_bucket(spark, F.col("_key_digest"))
     buckets = (
         marked.withColumn("_key_digest", row_digest(*key))
         .select(bucket.alias("_bucket"), "_sign", *[row_digest("_key_digest", name).alias(name) for name in columns])

@@ -25,11 +25,19 @@ def aggregate_rare_keys(rows: DataFrame, keys: Sequence[str], *figures: Column,
     return rare.union(rows.where(is_hot).groupBy(*keys).agg(*figures)) if hot else rare
 
 
-def possibly_repeated(rows: DataFrame, *key: str | Column) -> DataFrame:
-    """All rows whose key occurs more than once, and some others. Only a hash of each key is shuffled to find them."""
+def repeated_hashes(rows: DataFrame, *key: str | Column, may_be_hot: bool = True) -> DataFrame:
+    """Each `hash` of a key that several rows have. Without any, the key is unique."""
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    counted = aggregate_rare_keys(hashes, ["hash"], F.count("*").alias("rows"), may_be_hot=may_be_hot)
+    return counted.where(F.col("rows") > 1).select("hash")
+
+
+def possibly_repeated(rows: DataFrame, *key: str | Column, hashes: DataFrame | None = None) -> DataFrame:
+    """All rows whose key occurs more than once, and some others. Only a hash of each key is shuffled to find them.
+
+    A caller that already has the key's `repeated_hashes` passes them as `hashes`.
+    """
     if not is_large(rows):
         return rows
-    key_hash = F.xxhash64(*key)
-    counted = aggregate_rare_keys(rows.select(key_hash.alias("hash")), ["hash"], F.count("*").alias("rows"))
-    suspects, _ = sift_by_hash(rows, key_hash, counted.where(F.col("rows") > 1).select("hash"))
+    suspects, _ = sift_by_hash(rows, F.xxhash64(*key), repeated_hashes(rows, *key) if hashes is None else hashes)
     return suspects

@@ -17,6 +17,10 @@ DRAWS_PER_TASK = 16
 MOST_DRAWS = 32_768
 DRAWS_OF_A_HOT_KEY = 8
 
+# So many buckets that an ordinary one is well below the share of a hot key.
+BUCKETS_PER_TASK = 4
+MOST_BUCKETS = 16_384
+
 
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column] | None = None
@@ -42,6 +46,11 @@ def hot_keys(
     return {key_hash: found for key_hash, found in draws.items() if len(found) >= DRAWS_OF_A_HOT_KEY}
 
 
+def key_bucket(spark: SparkSession, key_hash: Column) -> Column:
+    """One of a fixed number of buckets. A scan can count their rows on the side: if none is hot, no key is."""
+    return F.pmod(key_hash, F.lit(min(shuffle_tasks(spark) * BUCKETS_PER_TASK, MOST_BUCKETS)))
+
+
 def is_hot_share(spark: SparkSession, part: int, whole: int) -> bool:
     """Whether `part` of `whole` rows would fill half a task or more. Fewer rows than tasks aren't worth spreading."""
     tasks = shuffle_tasks(spark)

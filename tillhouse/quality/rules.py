@@ -4,17 +4,21 @@ Each test can list what offends it, and `run_tests` counts the failures of many
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import literal_rows, union_all
-from tillhouse.operators.grouping import possibly_repeated
+from tillhouse.operators.grouping import possibly_repeated, repeated_hashes
 from tillhouse.operators.latest import repeated_keys
+from tillhouse.operators.skew import is_hot_share, key_bucket
+from tillhouse.scratch import materialize
+from tillhouse.session import concurrently
 from tillhouse.sizes import is_large
 
 Relations = Callable[[str], DataFrame]
@@ -146,17 +150,13 @@ def run_tests(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
 
     However many tests there are, each model is scanned once and all share one large shuffle, before
     which equal keys are combined. So a hot key costs nothing. Only the unique keys of a large model are read
-    apart, so that just those which may repeat enter that shuffle.
+    again: once to count their hashes, and once more only if some of these repeat.
     """
-    tests_uniqueness = F.col("test_no").isin([n for n, test in enumerate(tests) if isinstance(test, Unique)])
-    failures = F.when(tests_uniqueness, F.when(F.col("rows") > 1, 1)).when(~F.col("has_parent"), F.col("rows"))
-    counted = (
-        _findings(tests, relation)
-        .groupBy("test_no", "key")
-        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-        .groupBy("test_no")
-        .agg(F.sum(failures).alias("failures"))
-    )
+    unique = {test_no: test for test_no, test in enumerate(tests) if isinstance(test, Unique)}
+    large = {test_no: test for test_no, test in unique.items() if is_large(relation(test.model))}
+    counted = _count_failures(_findings(tests, relation, large), unique)
+    if large:
+        counted = _with_large_keys(counted, large, relation)
     declared = literal_rows(
         counted.sparkSession,
         [
@@ -172,26 +172,63 @@ def run_tests(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
     )
 
 
-def _findings(tests: Sequence[DataTest], relation: Relations) -> DataFrame:
-    """What each row means to each test: its key for a test of keys, an empty key for a rule that it breaks."""
-    by_model, narrowed = defaultdict(list), []
+def _count_failures(findings: DataFrame, unique: Collection[int]) -> DataFrame:
+    """Per test that has findings: its `failures`, the `most_rows` of any key, and `all_rows`."""
+    tests_uniqueness = F.col("test_no").isin(list(unique))
+    failures = F.when(tests_uniqueness, F.when(F.col("rows") > 1, 1)).when(~F.col("has_parent"), F.col("rows"))
+    return (
+        findings.groupBy("test_no", "key")
+        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .groupBy("test_no")
+        .agg(F.sum(failures).alias("failures"), F.max("rows").alias("most_rows"), F.sum("rows").alias("all_rows"))
+    )
+
+
+def _with_large_keys(counted: DataFrame, large: Mapping[int, Unique], relation: Relations) -> DataFrame:
+    """The failures of all tests, given those `counted` with buckets in place of the keys of the `large` ones."""
+    spark, counts = counted.sparkSession, {row.test_no: row for row in counted.collect()}
+
+    def suspects(test_no: int, test: Unique) -> tuple[DataFrame, list[Column]] | None:
+        key = (test.column, *test.together_with)
+        texts = relation(test.model).select([F.col(name).cast("string") for name in key]).dropna()
+        may_be_hot = is_hot_share(spark, counts[test_no].most_rows, counts[test_no].all_rows)
+        hashes = materialize(repeated_hashes(texts, *key, may_be_hot=may_be_hot), "repeated-hashes")
+        if hashes.isEmpty():
+            return None
+        return possibly_repeated(texts, *key, hashes=hashes), [_key_finding(test_no, *key)]
+
+    others = [{"test_no": n, "failures": row.failures} for n, row in counts.items() if n not in large]
+    settled = literal_rows(spark, others, "test_no int, failures bigint")
+    searches = [partial(suspects, n, test) for n, test in large.items() if n in counts]
+    narrowed = [found for found in concurrently(spark, searches) if found]
+    return union_all([settled, _count_failures(_stacked(narrowed), large)]) if narrowed else settled
+
+
+def _findings(tests: Sequence[DataTest], relation: Relations, large: Collection[int]) -> DataFrame:
+    """What each row means to each test: its key for a test of keys, an empty key for a rule that it breaks.
+
+    To the `large` tests of uniqueness it gives only its key's bucket, which tells whether a key may be hot.
+    """
+    by_model = defaultdict(list)
     for test_no, test in enumerate(tests):
         if isinstance(test, RowTest):
             by_model[test.model].append(_finding(test_no, test.is_broken(), F.lit("")))
         elif isinstance(test, Unique):
-            rows, key = relation(test.model), (test.column, *test.together_with)
-            if is_large(rows):
-                texts = rows.select([F.col(name).cast("string") for name in key])
-                narrowed.append((possibly_repeated(texts, *key), [_key_finding(test_no, *key)]))
-            else:
-                by_model[test.model].append(_key_finding(test_no, *key))
+            found = _key_finding(test_no, test.column, *test.together_with)
+            if test_no in large:
+                bucket = key_bucket(relation(test.model).sparkSession, F.xxhash64(found["key"]))
+                found = found.withField("key", bucket.cast("string"))
+            by_model[test.model].append(found)
         elif isinstance(test, Relationship):
             by_model[test.model].append(_key_finding(test_no, test.column))
             by_model[test.parent].append(_key_finding(test_no, test.parent_column, is_parent=True))
         else:
             raise TypeError(f"Can't run a test of the kind {type(test).__name__}.")
-    whole = [(relation(model), found) for model, found in by_model.items()]
-    stacked = union_all(rows.select(F.inline(F.array(*found))) for rows, found in whole + narrowed)
+    return _stacked((relation(model), found) for model, found in by_model.items())
+
+
+def _stacked(parts: Iterable[tuple[DataFrame, list[Column]]]) -> DataFrame:
+    stacked = union_all(rows.select(F.inline(F.array(*found))) for rows, found in parts)
     return stacked.where(F.col("test_no").isNotNull())
 
 
